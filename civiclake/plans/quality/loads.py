@@ -1,0 +1,83 @@
+"""Audits of the raw tables: unreadable dates, incomplete loads, and rows that joins lose."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from civiclake.functions.dates import parse_date
+from civiclake.functions.numbers import round_to_int
+from civiclake.operators.cleaning import nans_to_nulls
+from civiclake.operators.columns import compute_once
+from civiclake.operators.reshape import union_all, unpivot
+from civiclake.plans.inputs import read_input
+
+_DATE_COLUMNS = {
+    "deputies_raw": ("datanascimento", "datafalecimento"),
+    "alignment_raw": ("trimestre",),
+}
+
+
+def unreadable_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date text that the warehouse turns into null, so that those nulls hide no errors."""
+    texts = (
+        unpivot(read_input(spark, data_dir, table), [], columns, "column_name", "date_text").select(
+            F.lit(table).alias("table_name"), "*"
+        )
+        for table, columns in _DATE_COLUMNS.items()
+    )
+    counted = (
+        union_all(*texts)
+        .where("date_text IS NOT NULL")
+        .groupBy("table_name", "column_name", "date_text")
+        .agg(F.expr("count(*) AS n_rows"))
+    )
+    return compute_once(counted, date=parse_date("date_text")).where("date IS NULL").drop("date")
+
+
+def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each alignment load: is its grid of deputies and dates whole, and are values possible?"""
+    alignment = nans_to_nulls(read_input(spark, data_dir, "alignment_raw"))
+    loads = alignment.groupBy("arquivo_origem", "data_carga").agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("count(DISTINCT id) AS n_ids"),
+        F.expr("count(DISTINCT trimestre) AS n_dates"),
+        F.expr("count(DISTINCT id, trimestre) AS n_cells"),
+        F.expr("count_if(perc_governismo IS NULL) AS n_gaps"),
+        F.expr("count_if(perc_governismo < 0 OR perc_governismo > 100) AS n_out_of_range"),
+    )
+    return loads.selectExpr("*", "n_rows = n_cells AND n_cells = n_ids * n_dates AS is_complete")
+
+
+def gold_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each radar id, whether the warehouse's inner joins lose or multiply its rows.
+
+    Counts are multiplied instead of joining the rows, so this is cheap to run before a build.
+    """
+    rows = (
+        read_input(spark, data_dir, "alignment_raw")
+        .where("id IS NOT NULL")
+        .groupBy(F.expr("id AS id_deputado_radar"))
+        .agg(
+            F.expr("count(*) AS n_raw_rows"),
+            F.expr(f"count({round_to_int('perc_governismo')}) AS n_values"),
+        )
+    )
+    deputies = read_input(spark, data_dir, "deputies_raw").groupBy("id").count()
+    mappings = (
+        read_input(spark, data_dir, "crosswalk_raw")
+        .join(deputies, F.expr("id = id_parlamentar"), "left")
+        .groupBy(F.expr("id_parlamentar_voz AS id_deputado_radar"))
+        .agg(F.expr("count(*) AS n_mappings"), F.expr("sum(count) AS n_matches"))
+    )
+    return (
+        rows.join(mappings, "id_deputado_radar", "left")
+        .fillna(0, ["n_mappings", "n_matches"])
+        .selectExpr(
+            "*",
+            "n_values * n_matches AS n_gold_rows",
+            """CASE WHEN n_mappings = 0 THEN 'unmapped'
+                    WHEN n_matches = 0 THEN 'no_deputy'
+                    WHEN n_values = 0 THEN 'no_values'
+                    WHEN n_matches > 1 THEN 'multiplied'
+                    ELSE 'ok' END AS finding""",
+        )
+    )

@@ -1,0 +1,97 @@
+"""Ingesting and monitoring API responses as they arrive."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from civiclake.operators.latest import latest_per_key
+from civiclake.operators.reshape import union_all
+from civiclake.plans.ingestion import alignment, deputies
+from civiclake.plans.ingestion.apis import DEPUTY_LANDING
+from civiclake.plans.inputs import INPUT_SCHEMAS
+from civiclake.plans.schemas import DEPUTY_CONTRACT
+from civiclake.session import cached, run_together
+from civiclake.sources.http import IS_SUCCESS, RESPONSE_ORDER
+from civiclake.sources.lake import Lake
+from civiclake.sources.landing import IS_USABLE
+from civiclake.sources.versions import KeyedTable
+from civiclake.streaming.runner import catch_up, read_stream
+
+_CURRENT_DEPUTY = (
+    f"deputy_id bigint, response_id bigint, fetched_at timestamp_ntz, {DEPUTY_CONTRACT.ddl}"
+)
+_SOURCES = ("roster", "deputy", "alignment")
+_TOO_MANY_REQUESTS = 429
+
+
+def stream_current_deputies(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Keep each deputy's newest valid record; a bad or late response never displaces it."""
+    lake = Lake.at(spark, lake_dir)
+    stored = lake.folder("silver", "current_deputies", _CURRENT_DEPUTY)
+    current = KeyedTable(stored, ["deputy_id"], RESPONSE_ORDER)
+    quarantine = lake.folder("quarantine", "streamed_deputy_documents")
+
+    def store_batch(documents: DataFrame, label: str) -> None:
+        with cached(deputies.judge_documents(documents)) as judged:
+            quarantine.append(deputies.rejected_documents(judged), label)
+            records = deputies.accepted_records(judged).drop("file_name")
+            current.merge(latest_per_key(records, ["deputy_id"], RESPONSE_ORDER), label)
+
+    responses = read_stream(lake, data_dir, "deputy_responses").where(IS_USABLE)
+    catch_up(lake, "current_deputies", DEPUTY_LANDING.with_file_names(responses), store_batch)
+    return current.read()
+
+
+def stream_ingest_alignment(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Append each alignment document to a raw table once, and only if all of it is valid."""
+    lake = Lake.at(spark, lake_dir)
+    schema = f"response_id bigint, {INPUT_SCHEMAS['alignment_raw']}"
+    loads = lake.folder("raw", "alignment_streamed", schema)
+    quarantine = lake.folder("quarantine", "streamed_alignment_documents")
+
+    def store_batch(responses: DataFrame, label: str) -> None:
+        with cached(alignment.judge_documents(alignment.usable_documents(responses))) as judged:
+            quarantine.append(alignment.rejected_documents(judged), label)
+            rows = alignment.accepted_rows(judged, "response_id", "fetched_at")
+            loads.append(rows.withColumn("data_carga", rows.fetched_at).drop("fetched_at"), label)
+
+    responses = read_stream(lake, data_dir, "alignment_responses").where(IS_SUCCESS)
+    catch_up(lake, "ingest_alignment", responses.dropDuplicates(["response_id"]), store_batch)
+    return loads.read()
+
+
+def stream_fetch_health(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Count answers, timeouts, throttling and errors per source and day of fetching."""
+    lake = Lake.at(spark, lake_dir)
+
+    def read_log(source: str) -> DataFrame:
+        return read_stream(lake, data_dir, f"{source}_responses").selectExpr(
+            f"'{source}' AS source_name",
+            "response_id",
+            "date(fetched_at) AS fetch_day",
+            "http_status",
+        )
+
+    logs = run_together(spark, [partial(read_log, source) for source in _SOURCES])
+    counts = (
+        union_all(*logs)
+        .dropDuplicates(["source_name", "response_id"])
+        .groupBy("source_name", "fetch_day")
+        .agg(
+            F.expr("count(*) AS n_responses"),
+            F.expr(f"count_if({IS_SUCCESS}) AS n_ok"),
+            F.expr("count_if(http_status IS NULL) AS n_timeouts"),
+            F.expr(f"count_if(http_status = {_TOO_MANY_REQUESTS}) AS n_throttled"),
+        )
+        .selectExpr("*", "n_responses - n_ok - n_timeouts - n_throttled AS n_errors")
+    )
+    health = lake.folder("audit", "fetch_health", counts.schema)
+    catch_up(lake, "fetch_health", counts, health.replace, output_mode="complete")
+    return health.read()

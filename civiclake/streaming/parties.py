@@ -1,0 +1,111 @@
+"""Party figures that follow the streams, and are corrected when late rows revise the past."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from civiclake.operators.joins import join_dimension
+from civiclake.operators.sequences import with_previous
+from civiclake.plans.analytics.history import party_sightings
+from civiclake.plans.current import PARTY, chamber_series, latest_deputies, newest_values
+from civiclake.plans.inputs import read_input
+from civiclake.sources.http import RESPONSE_ORDER
+from civiclake.sources.lake import Lake
+from civiclake.streaming.runner import catch_up, read_stream
+
+_VALUE = (
+    "id bigint, partido_atual string, trimestre date, perc_governismo_trimestre int,"
+    " data_carga timestamp_ntz"
+)
+_PARTY_QUARTER = (
+    "partido_atual string, trimestre date, n_deputies bigint, sum_perc bigint, mean_perc double,"
+    " last_carga timestamp_ntz"
+)
+_SWITCH = (
+    "response_id bigint, deputy_id bigint, fetched_at timestamp_ntz, from_party string,"
+    " to_party string"
+)
+
+
+def revised_totals(totals: DataFrame, known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The parties' totals once the values that have arrived replace the older ``known`` ones."""
+    earlier = newest_values(known.join(arrived, ["id", "trimestre"], "left_semi"))
+    value = "struct(data_carga, perc_governismo_trimestre AS value)"
+    changes = (
+        arrived.selectExpr("id", "trimestre", "partido_atual", f"{value} AS new")
+        .join(earlier.selectExpr("id", "trimestre", f"{value} AS old"), ["id", "trimestre"], "left")
+        .where("old IS NULL OR new > old")
+        .selectExpr(
+            "partido_atual",
+            "trimestre",
+            "bigint(old IS NULL) AS n_deputies",
+            "bigint(new.value - coalesce(old.value, 0)) AS sum_perc",
+            "new.data_carga AS last_carga",
+        )
+    )
+    return (
+        totals.drop("mean_perc")
+        .unionByName(changes)
+        .groupBy("partido_atual", "trimestre")
+        .agg(
+            F.expr("sum(n_deputies) AS n_deputies"),
+            F.expr("sum(sum_perc) AS sum_perc"),
+            F.expr("sum(sum_perc) / sum(n_deputies) AS mean_perc"),
+            F.expr("max(last_carga) AS last_carga"),
+        )
+    )
+
+
+def stream_party_alignment(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Keep each party's quarterly alignment current as loads arrive and revise earlier values.
+
+    A batch moves the totals by its differences only. Deputies count for the party that they had
+    when the stream first ran in this lake, since a difference must go where the old value went.
+    """
+    lake = Lake.at(spark, lake_dir)
+    crosswalk = read_input(spark, data_dir, "crosswalk_raw")
+    parties = lake.folder("silver", "streamed_parties")
+    parties.replace(latest_deputies(read_input(spark, data_dir, "deputies_raw"), **PARTY), "start")
+    values = lake.folder("silver", "streamed_alignment", _VALUE)
+    totals = lake.folder("gold", "party_alignment", _PARTY_QUARTER)
+
+    def store_batch(loads: DataFrame, label: str) -> None:
+        arrived = join_dimension(chamber_series(loads, crosswalk), parties.read(), "id")
+        written = values.append(arrived, label)
+        known = values.read([path for path in values.current_paths() if path != written])
+        totals.replace(revised_totals(totals.read(), known, values.read([written])), label)
+
+    catch_up(lake, "party_alignment", read_stream(lake, data_dir, "alignment_raw"), store_batch)
+    return totals.read().drop("sum_perc")
+
+
+def party_switches(sightings: DataFrame) -> DataFrame:
+    """The sightings whose party differs from that of the deputy's sighting before."""
+    ordered = with_previous(sightings.distinct(), ["deputy_id"], RESPONSE_ORDER, ["partido"])
+    return ordered.where("partido != previous.partido").selectExpr(
+        "response_id",
+        "deputy_id",
+        "fetched_at",
+        "previous.partido AS from_party",
+        "partido AS to_party",
+    )
+
+
+def stream_party_switches(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Keep the list of party switches; a late response may add, change or remove some."""
+    lake = Lake.at(spark, lake_dir)
+    sightings = lake.folder("silver", "party_sightings")
+    switches = lake.folder("gold", "party_switches", _SWITCH)
+
+    def store_batch(arrived: DataFrame, label: str) -> None:
+        touched = sightings.read([sightings.append(arrived, label)]).select("deputy_id").distinct()
+        untouched = switches.read().join(touched, "deputy_id", "left_anti")
+        redone = party_switches(sightings.read().join(touched, "deputy_id", "left_semi"))
+        switches.replace(redone.unionByName(untouched), label)
+
+    stream = party_sightings(read_stream(lake, data_dir, "deputy_responses")).where("partido != ''")
+    catch_up(lake, "party_switches", stream, store_batch)
+    return switches.read()

@@ -46,7 +46,7 @@ class Run:
         logger.info("Run %s: finished %s", self.run_id, name)
 
 
-def refresh(run: Run, apis: Apis, crosswalk_dir: str, loaded_at: datetime) -> DataFrame:
+def run_refresh(run: Run, apis: Apis, crosswalk_dir: str, loaded_at: datetime) -> DataFrame:
     """Ingest both sources, rebuild and test the warehouse, and return quarterly alignment.
 
     Starting a stopped run again goes on with its unfinished stages. Failed data tests are stored
@@ -82,4 +82,4 @@ def refresh_sources_to_gold(
 ) -> DataFrame:
     """Run the whole refresh on the logged responses; pass a stopped run's id to resume it."""
     run = Run(Lake.at(spark, lake_dir), run_id or uuid.uuid4().hex)
-    return refresh(run, LoggedApis(spark, data_dir), data_dir, REPLAY_LOAD_TIME)
+    return run_refresh(run, LoggedApis(spark, data_dir), data_dir, REPLAY_LOAD_TIME)

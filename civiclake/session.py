@@ -5,14 +5,12 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
 DEFAULT_SETTINGS = {
-    "spark.app.name": "civiclake",
-    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -29,10 +27,12 @@ def build_session() -> SparkSession:
     active = SparkSession.getActiveSession()
     if active is not None:
         return active
-    settings = SparkConf()
+    spark = SparkSession.builder.appName("civiclake").config("spark.ui.enabled", False).getOrCreate()
+    submitted = spark.sparkContext.getConf()
     for key, value in DEFAULT_SETTINGS.items():
-        settings.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=settings).getOrCreate()
+        if not submitted.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from pathlib import PurePosixPath
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from civiclake.sources import storage
 from civiclake.sources.versions import PARQUET, FileFormat, VersionedFolder
 
 LoadMode = Literal["replace", "append", "fail"]
+LOAD_MODES = get_args(LoadMode)
 
 
 class TableExistsError(RuntimeError):
@@ -23,7 +24,7 @@ class TableExistsError(RuntimeError):
 
 def check_load_mode(mode: LoadMode, table: str, exists: bool) -> None:
     """Raise if the mode is unknown or forbids the load."""
-    if mode not in ("replace", "append", "fail"):
+    if mode not in LOAD_MODES:
         raise ValueError(f"Unknown load mode {mode!r}")
     if mode == "fail" and exists:
         raise TableExistsError(f"Table {table} already exists")
@@ -72,6 +73,12 @@ class Lake:
     ) -> VersionedFolder:
         return VersionedFolder(self.spark, self.path(layer, name), schema, file_format)
 
+    def obsolete_paths(self) -> list[str]:
+        """The superseded and unfinished folders of all datasets; the lake itself deletes none."""
+        datasets = storage.glob(self.spark, self.path("*", "*"))
+        folders = (VersionedFolder(self.spark, dataset) for dataset in datasets)
+        return [path for folder in folders for path in folder.obsolete_paths()]
+
     def has_table(self, layer: str, name: str) -> bool:
         return bool(self.folder(layer, name).current_paths())
 

@@ -85,7 +85,9 @@ def clean_text(
     text: str, case: Case = "upper", spaces: Spaces = "keep", symbols: Symbols = "remove"
 ) -> str:
     """``sanitize``, then strip the white space that removed symbols have exposed."""
-    return strip(sanitize(text, case, spaces, symbols))
+    if spaces == "replace":
+        return strip(sanitize(text, case, spaces, symbols))
+    return strip(_apply_options(fold_accents(text), case, spaces, symbols, WHITE_SPACE))
 
 
 def sanitize_name(
@@ -117,6 +119,7 @@ def _apply_options(text: str, case: Case, spaces: Spaces, symbols: Symbols, blan
     if spaces == "replace":
         text = f"replace({text}, ' ', '_')"
     if symbols in ("remove", "replace"):
-        symbol = literal(r"[^\w \p{L}\p{Nd}" + blanks + "]")
+        # The cheap ASCII test comes first and settles most characters.
+        symbol = literal(r"[[^\w ]&&[^\p{L}\p{Nd}" + blanks + "]]")
         text = f"regexp_replace({text}, {symbol}, {literal('_' if symbols == 'replace' else '')})"
     return text

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.numbers import nan_to_null, parse_integer, parse_number
 from civiclake.functions.quoting import literal, quote
+from civiclake.operators.joins import join_summary
 
 REASONS_TYPE = "array<struct<column_name: string, check_name: string>>"
 PASSES = "size(reasons) = 0"
@@ -100,12 +101,12 @@ def count_failures(rows: DataFrame, contract: Contract) -> DataFrame:
     """
     converted, _, failures = _convert(rows, contract, parse_integer)
     counts = ", ".join(
-        f"{literal(column)}, {literal(check)},"
-        f" {'bigint' if check == 'present' else 'count_if'}({condition})"
+        f"({literal(column)}, {literal(check)},"
+        f" {'bigint' if check == 'present' else 'count_if'}({condition}))"
         for (column, check), condition in failures.items()
     )
-    return converted.selectExpr(
-        f"stack({len(failures)}, {counts}) AS (column_name, check_name, failures)"
+    return converted.agg(F.expr(f"array({counts}) AS counts")).selectExpr(
+        "inline(counts) AS (column_name, check_name, failures)"
     )
 
 
@@ -122,16 +123,14 @@ def verdicts(judged: DataFrame, batch: str) -> DataFrame:
 def gate(judged: DataFrame, batch: str) -> Gate:
     """Hold back every row of a batch, such as a file or a load, in which any row fails.
 
-    Rejected rows keep their own ``reasons`` and gain their batch's as ``batch_reasons``. Only the
-    failed batches are joined back, so with mostly sound data the rows are not shuffled.
+    Rejected rows keep their own ``reasons`` and gain their batch's as ``batch_reasons``.
     """
     failed = verdicts(judged.where(FAILS), batch).selectExpr(
-        f"{quote(batch)} AS _batch", "reasons AS batch_reasons"
+        quote(batch), "reasons AS batch_reasons"
     )
-    same_batch = F.expr(f"{quote(batch)} <=> _batch")
     return Gate(
-        accepted=judged.join(failed, same_batch, "left_anti").drop("reasons"),
-        rejected=judged.join(failed, same_batch).drop("_batch"),
+        accepted=join_summary(judged, failed, batch, "left_anti").drop("reasons"),
+        rejected=join_summary(judged, failed, batch),
     )
 
 

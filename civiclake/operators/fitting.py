@@ -7,6 +7,7 @@ sampled. So a fit does not depend on partitioning, cluster size or retried tasks
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,38 +24,48 @@ def _exact_sum(value: str) -> str:
     return f"double(sum(cast(bigint(rint(({value}) * 1e6)) AS decimal(18, 0)))) / 1e6"
 
 
-def _squared_distances(centres: Centres) -> str:
-    """SQL for the array of squared distances from ``vector`` to each centre."""
-    listed = ", ".join(f"array({', '.join(f'{x!r}D' for x in centre)})" for centre in centres)
-    squares = "zip_with(vector, centre, (x, y) -> (x - y) * (x - y))"
-    return f"transform(array({listed}), centre -> aggregate({squares}, 0D, (sum, x) -> sum + x))"
+def _squared_distance(centre: Sequence[float]) -> str:
+    """SQL for the squared distance from ``vector``, spelt out so that Spark can compile it."""
+    gaps = (f"(vector[{axis}] - {position!r}D)" for axis, position in enumerate(centre))
+    return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
 
-def nearest_centre(centres: Centres) -> str:
-    """SQL for the place, from 0, of the centre nearest to ``vector``; the first of equals."""
-    return f"array_min(transform({_squared_distances(centres)}, (x, place) -> (x, place))).place"
+def _nearest(centres: Centres) -> str:
+    """SQL for the squared ``distance`` and the ``place`` of the centre nearest to ``vector``."""
+    choices = (
+        f"struct({_squared_distance(centre)} AS distance, {place} AS place)"
+        for place, centre in enumerate(centres)
+    )
+    return f"array_min(array({', '.join(choices)}))"
+
+
+class Clustering(NamedTuple):
+    """SQL for each row's ``cluster``, counted from 0, and the ``means`` of those clusters."""
+
+    cluster: str
+    means: Centres
 
 
-def fit_centres(
+def fit_k_means(
     vectors: DataFrame, k: int, first_guess: str, tolerance: float = 0.01, max_passes: int = 100
-) -> Centres:
-    """The centres of k-means on the ``vector`` column; fewer if there are fewer distinct vectors.
+) -> Clustering:
+    """Cluster the ``vector`` column; into fewer than ``k`` only if it has fewer distinct values.
 
-    ``first_guess`` is SQL for each row's starting cluster, from 0. Passes go on until at most
-    the fraction ``tolerance`` of rows is nearer to another cluster's mean than to its own's.
+    ``first_guess`` is SQL for each row's starting cluster. Passes go on until at most the
+    fraction ``tolerance`` of rows is nearer to another cluster's mean than to that of its own.
     """
-    centres, _ = _cluster_means(vectors, first_guess, first_guess)
-    centres = _fill_up(vectors, centres, k)
-    if not centres:
-        return []
-    earlier = None
+    means, _ = _cluster_means(vectors, first_guess, before="-1")
+    if not means:
+        return Clustering("0", [])
+    cluster = "-1"
     for _ in range(max_passes):
-        before = nearest_centre(earlier) if earlier else "-1"
-        means, moved = _cluster_means(vectors, nearest_centre(centres), before)
-        if moved <= tolerance:
-            return earlier
-        earlier = centres if len(means) == len(centres) else None
-        centres = _fill_up(vectors, means, len(centres))
+        centres = _fill_up(vectors, means, k)
+        nearest = f"{_nearest(centres)}.place"
+        new_means, moved = _cluster_means(vectors, nearest, before=cluster)
+        if moved <= tolerance and centres == means:
+            return Clustering(cluster, means)
+        # If a centre drew no rows, the places have a gap and cannot be the answer.
+        cluster, means = nearest if len(new_means) == len(centres) else "-1", new_means
     raise RuntimeError(f"The clusters did not settle in {max_passes} passes")
 
 
@@ -77,10 +88,9 @@ def _cluster_means(vectors: DataFrame, cluster: str, before: str) -> tuple[Centr
 
 def _fill_up(vectors: DataFrame, centres: Centres, k: int) -> Centres:
     """Make up for empty clusters with the vectors that lie farthest from every centre."""
-    while 0 < len(centres) < k:
-        gap = f"array_min({_squared_distances(centres)}) AS gap"
-        farthest = vectors.selectExpr(f"max(struct({gap}, vector))").first()[0]
-        if farthest.gap < 1e-9:
+    while len(centres) < k:
+        (farthest,) = vectors.selectExpr(f"max(({_nearest(centres)} AS nearest, vector))").first()
+        if farthest.nearest.distance < 1e-9:
             break
         centres = [*centres, farthest.vector]
     return centres

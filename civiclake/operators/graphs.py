@@ -13,44 +13,56 @@ from civiclake.sources.storage import materialize
 _TIE = "child bigint, parent bigint"
 
 
-def count_reachable(seekers: DataFrame, members: DataFrame) -> DataFrame:
-    """Per ``seeker``, the ``n_members`` that its groups hold together, and the ``least_member``.
+def count_reachable(roles: DataFrame) -> DataFrame:
+    """For each seeker, the ``n_others`` who are members of any of its groups.
 
-    Takes distinct (``seeker``, ``group``) and (``group``, ``member``) rows. Seekers that reach
-    nobody are left out. A seeker's largest group counts by its size, and so do members who are in
-    one group only. Only those in several groups, but not in that largest one, are ever listed.
+    Takes one row per ``group`` and ``id``, which says whether the id ``is_seeker``, ``is_member``
+    or both. Also gives the ``least_member`` of those groups. Seekers who reach nobody else are
+    left out. A seeker's largest group counts by its size, and so do members who are in one group
+    only. Only those in several groups, but not in that largest one, are ever listed.
     """
-    members = materialize(
-        with_group_aggregates(members, ["member"], "group", is_shared="count(*) > 1"), "members"
+    sized = with_group_aggregates(
+        roles,
+        ["group"],
+        spread_by="id",
+        having="is_sought AND size > 0",
+        is_sought="bool_or(is_seeker) AND count(*) > 1",
+        size="count_if(is_member)",
+        least="min(if(is_member, id, NULL))",
     )
-    groups = members.groupBy("group").agg(
-        F.expr("count(*) AS size"),
-        F.expr("count_if(NOT is_shared) AS n_own"),
-        F.expr("min(member) AS least_member"),
+    placed = with_group_aggregates(
+        materialize(sized, "group-sizes"),
+        ["id", "is_seeker", "is_member"],
+        spread_by="group",
+        n_groups="count(*)",
+        largest="max_by(group, struct(size, group))",
+        least_member="min(least)",
     )
-    reached = materialize(seekers.join(groups, "group"), "reached-groups")
-    counted = reached.groupBy("seeker").agg(
-        F.expr("max_by(size - n_own, struct(size, group)) + sum(n_own) AS n_counted"),
-        F.expr("min(least_member) AS least_member"),
+    placed = materialize(placed, "largest-groups")
+    seekers, members = placed.where("is_seeker"), placed.where("is_member")
+    further = _count_further_members(seekers.where("group != largest"), members)
+    return (
+        seekers.where("group = largest")
+        .join(further, "id", "left")
+        .selectExpr("id", "size - int(is_member) + nvl(n_further, 0) AS n_others", "least_member")
     )
 
-    lesser_groups = with_group_aggregates(
-        reached, ["seeker"], "group", largest="max(struct(size, group)).group"
-    ).where("group != largest AND size > n_own")
-    shared = members.where("is_shared").select("group", "member")
+
+def _count_further_members(lesser_groups: DataFrame, members: DataFrame) -> DataFrame:
+    """Per seeker, the members of its lesser groups who are not in its largest."""
+    # A null ``member`` stands for all of a group's members who are in no other.
+    bundled = members.groupBy("group", F.expr("if(n_groups > 1, id, NULL) AS member")).count()
+    in_largest = members.where("n_groups > 1").selectExpr("group AS largest", "id AS member")
     outsiders = (
         lesser_groups.select("largest", "group")
         .distinct()
-        .join(shared, "group")
-        .join(shared.toDF("largest", "member"), ["largest", "member"], "left_anti")
+        .join(bundled, "group")
+        .join(in_largest, ["largest", "member"], "left_anti")
     )
-    listed = (
+    return (
         lesser_groups.join(outsiders, ["largest", "group"])
-        .groupBy("seeker")
-        .agg(F.expr("count(DISTINCT member) AS n_listed"))
-    )
-    return counted.join(listed, "seeker", "left").selectExpr(
-        "seeker", "n_counted + coalesce(n_listed, 0) AS n_members", "least_member"
+        .groupBy("id")
+        .agg(F.expr("sum(if(member IS NULL, count, 0)) + count(DISTINCT member) AS n_further"))
     )
 
 

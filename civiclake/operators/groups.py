@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from civiclake.functions.quoting import quote
 from civiclake.operators.columns import named
 
-_SALTS_PER_PARTITION = 4
+# Salts land on partitions at random, so it takes many of them to fill the partitions evenly.
+_SALTS_PER_PARTITION = 16
 
 
 def with_group_aggregates(

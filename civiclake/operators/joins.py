@@ -30,6 +30,17 @@ def join_dimension(facts: DataFrame, dimension: DataFrame, key: str) -> DataFram
     return dimension.join(facts, key)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate with one row per key; null keys match each other.
+
+    Spark splits a hot key only if both sides come straight from a shuffle, and a plain join would
+    run in the stage that finishes the aggregate. A null-safe one has join keys of its own, so the
+    aggregate is shuffled, and measured for a broadcast, once it is complete.
+    """
+    renamed = summary.withColumnRenamed(key, "_summary_key")
+    return rows.join(renamed, F.expr(f"{quote(key)} <=> _summary_key"), how).drop("_summary_key")
+
+
 def collapse_to_grain(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per distinct combination of the columns, with nulls counted as equal."""
     return rows.selectExpr(*map(quote, columns)).distinct()

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from civiclake.functions.dates import quarter_start
 from civiclake.functions.quoting import literal
 from civiclake.functions.text import clean_text
+from civiclake.operators.checks import check_unique
 from civiclake.operators.columns import compute_once
+from civiclake.operators.joins import join_summary
 from civiclake.operators.latest import latest_per_key
 from civiclake.operators.sequences import spells, with_previous
 from civiclake.plans.current import LOAD_ORDER, quarterly_readings, read_chamber_series
@@ -61,9 +63,9 @@ def deputy_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields of a deputy's record changed from one load to the next, and how."""
     deputies = read_input(spark, data_dir, "deputies_raw")
     fields = [name for name in DEPUTY_CONTRACT.names if name != "id"]
-    # Most deputies were loaded once. Leaving them out spares their wide rows every shuffle.
-    reloaded = deputies.groupBy("id").count().where("count > 1")
-    versions = deputies.join(reloaded, "id", "left_semi").distinct()
+    # Most deputies were loaded once, and their wide rows need not be put in order.
+    reloaded = check_unique(deputies, "id")
+    versions = join_summary(deputies, reloaded, "id", "left_semi").distinct()
     ordered = with_previous(versions, ["id"], LOAD_ORDER, fields).where("previous IS NOT NULL")
     compared = ", ".join(
         f"{literal(name)}, string(previous.{name}), string({name})" for name in fields

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from civiclake.functions.dates import parse_date, quarter_start
 from civiclake.functions.numbers import round_to_int
 from civiclake.operators.columns import compute_once, named
-from civiclake.operators.joins import join_crosswalk, join_dimension
+from civiclake.operators.joins import join_crosswalk, join_dimension, join_summary
 from civiclake.operators.latest import latest_per_key, latest_percentage
 from civiclake.plans.inputs import read_input
 
@@ -28,11 +28,10 @@ def latest_deputies(deputies: DataFrame, **columns: str) -> DataFrame:
     return latest_per_key(narrow, ["id"], LOAD_ORDER).drop(*LOAD_ORDER)
 
 
-def to_chamber_ids(rows: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """Rows with a radar ``id``, once under each chamber id that it is mapped to."""
-    mapped = crosswalk.where("id_parlamentar IS NOT NULL")
-    links = mapped.select("id_parlamentar_voz", "id_parlamentar").distinct()
-    return join_crosswalk(rows, links, "id", "id_parlamentar_voz", "id_parlamentar")
+def distinct_links(crosswalk: DataFrame) -> DataFrame:
+    """Each ``radar_id`` once with each ``chamber_id`` that the crosswalk maps it to."""
+    links = crosswalk.selectExpr("id_parlamentar_voz AS radar_id", "id_parlamentar AS chamber_id")
+    return links.where("radar_id IS NOT NULL AND chamber_id IS NOT NULL").distinct()
 
 
 def quarterly_readings(alignment: DataFrame) -> DataFrame:
@@ -58,15 +57,19 @@ def radar_series(alignment: DataFrame) -> DataFrame:
 
 def chamber_series(alignment: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """``radar_series`` by chamber ``id``, across all the radar ids that are mapped to it."""
-    return newest_values(to_chamber_ids(radar_series(alignment), crosswalk))
+    series, links = radar_series(alignment), distinct_links(crosswalk)
+    return newest_values(join_crosswalk(series, links, "id", "radar_id", "chamber_id"))
 
 
 def overall_percentages(alignment: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Per chamber ``id``, the overall ``perc_governismo`` of the newest load, then the greatest."""
     order = ["data_carga", "total"]
-    known = alignment.where("id IS NOT NULL AND total IS NOT NULL").select("id", *order)
-    mapped = to_chamber_ids(latest_per_key(known, ["id"], order), crosswalk)
-    return latest_per_key(mapped, ["id"], order).selectExpr("id", "total AS perc_governismo")
+    known = alignment.where("id IS NOT NULL AND total IS NOT NULL")
+    newest = latest_per_key(known.selectExpr("id AS radar_id", *order), ["radar_id"], order)
+    mapped = join_summary(distinct_links(crosswalk), newest, "radar_id").drop("radar_id")
+    return latest_per_key(mapped, ["chamber_id"], order).selectExpr(
+        "chamber_id AS id", "total AS perc_governismo"
+    )
 
 
 def read_chamber_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from civiclake.operators.contracts import Check, reasons
 from civiclake.operators.reshape import explode_entries
 from civiclake.plans.ingestion.apis import ALIGNMENT_LANDING, REPLAY_LOAD_TIME, Apis, LoggedApis
 from civiclake.plans.inputs import read_input
-from civiclake.session import cached
+from civiclake.session import cached, spread_if_small
 from civiclake.sources.lake import Lake, add_load_metadata
 from civiclake.sources.landing import IS_USABLE
 
@@ -59,7 +59,7 @@ def judge_documents(documents: DataFrame) -> DataFrame:
     kept. A document that would give no rows is ``empty``, and all others are ``accepted``.
     """
     typed = compute_once(
-        with_entries(documents),
+        with_entries(spread_if_small(documents)),
         deputies=f"transform(filter(entries, e -> e.id IS NOT NULL), entry -> {_TYPED_ENTRY})",
         quarter_keys="""array_distinct(flatten(
             transform(entries, entry -> coalesce(map_keys(entry.trimestral), array()))))""",

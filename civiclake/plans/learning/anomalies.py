@@ -1,6 +1,6 @@
 """Flagging the values, revisions and loads that look like errors of the source.
 
-What is usual is learned from the data itself, with medians, so that the errors do not hide
+What is usual is learned from the data itself, with quantiles, so that the errors do not hide
 themselves. Every ``score`` is a distance from the usual in standard deviations.
 """
 
@@ -19,8 +19,8 @@ from civiclake.plans.inputs import read_input
 from civiclake.session import run_together
 from civiclake.sources.storage import materialize
 
-# The standard deviation of a normal distribution, in units of its median absolute deviation.
-_NORMAL_SPREAD = 1.4826
+# Nine tenths of a normal distribution lie within this many standard deviations of its mean.
+_USUAL_SHARE, _USUAL_DEVIATIONS = 0.9, 1.645
 
 _FINDING_COLUMNS = (
     "finding",
@@ -38,18 +38,16 @@ _FINDING_COLUMNS = (
 def score_quarters(series: DataFrame) -> DataFrame:
     """Each current value against its party's median plus the deputy's own usual gap to that.
 
-    The gap is taken from the two quarters on either side, so a lasting change is not flagged.
+    That gap is a moving median of five quarters, which follows a lasting change but not a spike.
     """
     gaps = with_party_median(series).selectExpr(
         "*", "perc_governismo_trimestre - party_median AS gap"
     )
-    nearby = ", ".join(
-        f"lag(gap, {offset}) OVER (PARTITION BY id ORDER BY trimestre)" for offset in (2, 1, -1, -2)
-    )
+    around = "PARTITION BY id ORDER BY trimestre ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING"
     usual_gap = "(nearby[(size(nearby) - 1) DIV 2] + nearby[size(nearby) DIV 2]) / 2"
     judged = (
-        gaps.selectExpr("*", f"sort_array(array_compact(array({nearby}))) AS nearby")
-        .where("size(nearby) >= 2")
+        gaps.selectExpr("*", f"sort_array(collect_list(gap) OVER ({around})) AS nearby")
+        .where("size(nearby) >= 3")
         .selectExpr(
             "'unusual_quarter' AS finding",
             "id AS id_deputado_congresso",
@@ -97,9 +95,9 @@ def score_loads(alignment: DataFrame) -> DataFrame:
 
 
 def _with_robust_score(judged: DataFrame, peers: Sequence[str], spread_by: str) -> DataFrame:
-    # Errors are counted in tenths of a point, which bounds the memory of an exact median.
-    typical_error = "median(rint(abs(observed - expected) * 10)) / 10"
-    spread = f"greatest({_NORMAL_SPREAD} * {typical_error}, 1D)"
+    # Errors are counted in tenths of a point, which bounds the memory of an exact quantile.
+    usual_error = f"percentile(rint(abs(observed - expected) * 10), {_USUAL_SHARE}) / 10"
+    spread = f"greatest({usual_error} / {_USUAL_DEVIATIONS}, 1D)"
     stored = materialize(judged, "expectations")
     return with_group_aggregates(stored, peers, spread_by, spread=spread).selectExpr(
         "* EXCEPT (spread)", "abs(observed - expected) / spread AS score"

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.operators.fitting import cross_predict, fit_centres, nearest_centre
+from civiclake.operators.fitting import cross_predict, fit_k_means
 from civiclake.operators.neighbours import nearest_neighbours
 from civiclake.plans.current import radar_series, read_party_series
 from civiclake.plans.inputs import read_input
 from civiclake.plans.profiles import all_quarters, store_profiles, with_vectors
+from civiclake.session import small_table
 from civiclake.sources.lake import Lake
 
 
@@ -30,22 +31,19 @@ def alignment_blocs(
     profiles = store_profiles(radar_series(read_input(spark, data_dir, "alignment_raw")))
     quarters = all_quarters(profiles)
     vectors = with_vectors(profiles, quarters)
-    centres = fit_centres(vectors, n_blocs, _equal_bands(profiles, n_blocs))
-    clustered = vectors.selectExpr("*", f"{nearest_centre(centres) if centres else 0} AS cluster")
+    cluster, means = fit_k_means(vectors, n_blocs, _equal_bands(profiles, n_blocs))
 
-    levels = clustered.groupBy("cluster").agg(F.expr("-round(avg(mean_perc), 6)")).collect()
-    ranking = [cluster for cluster, _ in sorted(levels, key=lambda row: row[::-1])]
-    listed = f"cast(array({', '.join(map(str, ranking))}) AS array<int>)"
-    blocs = clustered.selectExpr("*", f"int(array_position({listed}, cluster)) AS bloc")
-
-    by_quarter = F.map_from_arrays(F.lit(quarters).cast("array<date>"), "vector")
-    means = (
-        blocs.select("bloc", F.explode(by_quarter).alias("trimestre", "value"))
-        .groupBy("bloc", "trimestre")
-        .agg(F.expr("avg(value) AS mean_perc"))
-    )
-    Lake.at(spark, lake_dir).folder("models", "bloc_means").replace(means)
-    return blocs.select("id", "n_quarters", "mean_perc", "bloc")
+    # Gaps hold the deputy's own mean, so a mean vector averages to its members' ``mean_perc``.
+    ranking = sorted(range(len(means)), key=lambda place: -sum(means[place]))
+    bloc_means = [
+        (bloc, quarter, mean)
+        for bloc, place in enumerate(ranking, 1)
+        for quarter, mean in zip(quarters, means[place], strict=True)
+    ]
+    model = small_table(spark, bloc_means, "bloc int, trimestre date, mean_perc double")
+    Lake.at(spark, lake_dir).folder("models", "bloc_means").replace(model)
+    bloc = f"int(array_position(array({', '.join(map(str, ranking))}), {cluster})) AS bloc"
+    return vectors.selectExpr("id", "n_quarters", "mean_perc", bloc)
 
 
 def _equal_bands(profiles: DataFrame, n_bands: int) -> str:

@@ -8,7 +8,8 @@ from civiclake.functions.text import blank_to_null
 from civiclake.operators.fuzzy import close_text_pairs
 from civiclake.operators.graphs import connected_members, count_reachable
 from civiclake.operators.groups import with_group_aggregates
-from civiclake.plans.current import latest_deputies
+from civiclake.operators.joins import join_summary
+from civiclake.plans.current import distinct_links, latest_deputies
 from civiclake.plans.inputs import read_input
 from civiclake.sources.storage import materialize
 
@@ -19,19 +20,12 @@ def crosswalk_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chamber ids that the crosswalk misses, invents or maps ambiguously."""
     deputies = read_input(spark, data_dir, "deputies_raw")
     crosswalk = read_input(spark, data_dir, "crosswalk_raw")
-    links = _memberships(crosswalk, "id_parlamentar_voz", "id_parlamentar")
-    shared_links = with_group_aggregates(
-        links, ["group"], "member", having="size > 1", size="count(*)"
-    ).drop("size")
-    # Everyone reaches themselves through their own radar ids.
-    rivals = count_reachable(shared_links.toDF("group", "seeker"), shared_links).selectExpr(
-        "seeker AS id", "n_members - 1 AS n_rivals"
-    )
-    radar_ids = links.groupBy(F.expr("member AS id")).agg(F.expr("count(*) AS n_radar_ids"))
+    links = distinct_links(crosswalk).toDF("group", "id")
+    rivals = count_reachable(links.selectExpr("*", "true AS is_seeker", "true AS is_member"))
     return (
         _chamber_ids(deputies, crosswalk)
-        .join(radar_ids, "id", "left")
-        .join(rivals, "id", "left")
+        .join(links.groupBy("id").agg(F.expr("count(*) AS n_radar_ids")), "id", "left")
+        .join(rivals.selectExpr("id", "n_others AS n_rivals"), "id", "left")
         .fillna(0, ["n_radar_ids", "n_rivals"])
         .selectExpr(
             "id",
@@ -49,24 +43,22 @@ def crosswalk_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a chamber id for each unmapped radar id whose e-mails match exactly one office."""
     crosswalk = read_input(spark, data_dir, "crosswalk_raw").where("id_parlamentar_voz IS NOT NULL")
-    addresses = crosswalk.groupBy(
-        F.expr("id_parlamentar_voz AS seeker"), F.expr(f"{_address('email')} AS group")
-    ).agg(F.expr("count(id_parlamentar) AS n_links"))
-    unmapped = with_group_aggregates(
-        addresses, ["seeker"], "group", having="NOT is_mapped", is_mapped="sum(n_links) > 0"
-    ).select("seeker", "group")
-    offices = _memberships(
-        read_input(spark, data_dir, "deputies_raw"), _address("ultimostatus_gabinete_email"), "id"
+    addresses = crosswalk.selectExpr(f"{_address('email')} AS group", "id_parlamentar_voz AS id")
+    unmapped = (
+        crosswalk.groupBy(F.expr("id_parlamentar_voz AS id"))
+        .agg(F.expr("count(id_parlamentar) AS n_links"))
+        .where("n_links = 0")
     )
-    return (
-        unmapped.select("seeker")
-        .distinct()
-        .join(count_reachable(unmapped, offices), "seeker", "left")
-        .selectExpr(
-            "seeker AS id_deputado_radar",
-            "coalesce(n_members, 0) AS n_candidates",
-            "if(n_members = 1, least_member, NULL) AS id_deputado_congresso",
-        )
+    seekers = join_summary(addresses, unmapped, "id", "left_semi").withColumn("is_seeker", F.lit(True))
+    offices = read_input(spark, data_dir, "deputies_raw").selectExpr(
+        f"{_address('ultimostatus_gabinete_email')} AS group", "id", "false AS is_seeker"
+    )
+    roles = seekers.unionByName(offices).dropna().distinct()
+    candidates = count_reachable(roles.selectExpr("*", "NOT is_seeker AS is_member"))
+    return unmapped.join(candidates, "id", "left").selectExpr(
+        "id AS id_deputado_radar",
+        "coalesce(n_others, 0) AS n_candidates",
+        "if(n_others = 1, least_member, NULL) AS id_deputado_congresso",
     )
 
 

@@ -7,6 +7,7 @@ from civiclake.functions.dates import parse_date
 from civiclake.functions.numbers import round_to_int
 from civiclake.operators.cleaning import nans_to_nulls
 from civiclake.operators.columns import compute_once
+from civiclake.operators.joins import join_summary
 from civiclake.operators.reshape import union_all, unpivot
 from civiclake.plans.inputs import read_input
 
@@ -61,10 +62,14 @@ def gold_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr(f"count({round_to_int('perc_governismo')}) AS n_values"),
         )
     )
-    deputies = read_input(spark, data_dir, "deputies_raw").groupBy("id").count()
+    deputies = (
+        read_input(spark, data_dir, "deputies_raw")
+        .where("id IS NOT NULL")
+        .groupBy(F.expr("id AS id_parlamentar"))
+        .count()
+    )
     mappings = (
-        read_input(spark, data_dir, "crosswalk_raw")
-        .join(deputies, F.expr("id = id_parlamentar"), "left")
+        join_summary(read_input(spark, data_dir, "crosswalk_raw"), deputies, "id_parlamentar", "left")
         .groupBy(F.expr("id_parlamentar_voz AS id_deputado_radar"))
         .agg(F.expr("count(*) AS n_mappings"), F.expr("sum(count) AS n_matches"))
     )

@@ -13,7 +13,7 @@ from civiclake.plans.current import quarterly_readings
 from civiclake.plans.inputs import read_as_stored, read_input
 from civiclake.plans.schemas import ALIGNMENT_CONTRACT, DEPUTY_CONTRACT
 from civiclake.plans.warehouse.models import SOURCES
-from civiclake.session import run_together
+from civiclake.session import run_together, small_table
 from civiclake.sources import storage
 from civiclake.sources.lake import Lake
 
@@ -30,7 +30,7 @@ def infer_contract(spark: SparkSession, data_dir: str, lake_dir: str | None = No
     contract = profiling.infer_contract(staged)
     path = Lake.at(spark, lake_dir).path("contracts", "deputies_staged.json")
     storage.write_text(spark, path, contract.to_json())
-    return spark.createDataFrame(map(astuple, contract.fields), _FIELD_COLUMNS)
+    return small_table(spark, map(astuple, contract.fields), _FIELD_COLUMNS)
 
 
 def coerce_to_contract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,21 @@
 """Session settings, and helpers for jobs that take more than one action."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
+_LEAST_BYTES_PER_SCAN_TASK = 4 * 2**20
+_LEAST_BYTES_PER_PARSING_TASK = 2**17
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where the next step then needs a shuffle of its own.
@@ -35,6 +41,25 @@ def build_session() -> SparkSession:
     return spark
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few values, such as a fitted model, as a DataFrame that needs no Python in its tasks."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal a small input out over the cores before costly parsing; a large one is left alone.
+
+    Spark gives a task some megabytes at least, which can be thousands of compressed documents.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    n_tasks = min(cores, n_bytes // _LEAST_BYTES_PER_PARSING_TASK)
+    is_small = n_bytes < cores * _LEAST_BYTES_PER_SCAN_TASK
+    return rows.repartition(n_tasks) if is_small and n_tasks > 1 else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several actions use them; lost blocks are recomputed."""

@@ -3,11 +3,12 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from civiclake.functions.lists import print_list
 from civiclake.functions.quoting import literal, quote
 from civiclake.operators.columns import compute_once, map_columns
+from civiclake.session import spread_if_small
 from civiclake.sources.versions import FileFormat, VersionedFolder
 
 CSV = FileFormat(
@@ -53,7 +54,13 @@ def read_csv(
     Without a schema, types are inferred in an extra pass, or else all columns are text.
     """
     paths = VersionedFolder(spark, path).current_paths() or [path]
-    return spark.read.load(paths, CSV.name, schema, inferSchema=infer_types, **CSV.options)
+    rows = spark.read.load(paths, CSV.name, schema, inferSchema=infer_types, **CSV.options)
+    first, *others = rows.schema
+    if first.name != "_c0":
+        return rows
+    # Spark names a headless index column itself, and then finds that the header disagrees.
+    as_written = StructType([StructField("", first.dataType), *others])
+    return spark.read.load(paths, CSV.name, as_written, **CSV.options).toDF(*rows.columns)
 
 
 def read_headers(files: DataFrame) -> DataFrame:
@@ -72,7 +79,7 @@ def read_by_header(
     and empty fields are null. Rows also carry the normalised ``header`` and ``has_record``, which
     is false on the single row that stands for a file without records.
     """
-    lines = files.selectExpr(
+    lines = spread_if_small(files).selectExpr(
         "file_name",
         f"regexp_extract_all(trim(LEADING {_BYTE_ORDER_MARK} FROM csv_text), {_RECORD}) AS lines",
     )

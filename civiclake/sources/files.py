@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.functions.numbers import leading_integer
 from civiclake.functions.quoting import quote
+from civiclake.session import small_table
 
 # Spark reports paths as URIs, in which a plus sign is not an encoded space.
 _BASE_NAME = "url_decode(replace(substring_index(uri, '/', -1), '+', '%2B')) AS file_name"
@@ -17,7 +18,7 @@ def read_text_files(spark: SparkSession, path: str, text_column: str = "text") -
     )
     # A scan skips files of zero bytes, so they are taken from the listing that it was planned
     # with. A binary scan without the content column opens no file.
-    listed = spark.createDataFrame([(uri,) for uri in contents.inputFiles()], "uri string")
+    listed = small_table(spark, zip(contents.inputFiles()), "uri string")
     scanned = spark.read.load(path, "binaryFile").selectExpr("_metadata.file_path AS uri")
     blank = listed.selectExpr(_BASE_NAME).exceptAll(scanned.selectExpr(_BASE_NAME))
     return filled.union(blank.selectExpr("file_name", "''"))

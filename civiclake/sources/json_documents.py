@@ -103,27 +103,39 @@ def object_shape(payload: str, key: str) -> Column:
 
     @F.arrow_udf("string")
     def shapes(payloads: pa.Array) -> pa.Array:
-        return pa.array((_shape(text.as_py(), key) for text in payloads), pa.string())
+        decoder = json.JSONDecoder(
+            object_pairs_hook=_outline, parse_int=float, parse_constant=_refuse_constant
+        )
+        outlines = [_outline_under(key, text, decoder) for text in payloads.to_pylist()]
+        listed = {
+            outline: json.dumps(sorted(set(_leaves(outline)))) for outline in set(outlines) - {None}
+        }
+        return pa.array([listed.get(outline) for outline in outlines], pa.string())
 
     return shapes(payload)
 
 
-def _shape(text: str | None, key: str) -> str | None:
+def _outline(members: list[tuple[str, object]]) -> tuple:
+    """An object's keys, each with the type of its value or the outline of its own object."""
+    return tuple((name, value if type(value) is tuple else type(value)) for name, value in members)
+
+
+def _outline_under(key: str, text: str | None, decoder: json.JSONDecoder) -> tuple | None:
     try:
-        document = json.loads(text or "", parse_int=float, parse_constant=_refuse_constant)
+        document = decoder.decode(text or "")
     except (ValueError, RecursionError):
         return None
-    found = document.get(key) if isinstance(document, dict) else None
-    return json.dumps(sorted(set(_leaves(found)))) if isinstance(found, dict) else None
+    found = dict(document).get(key) if isinstance(document, tuple) else None
+    return found if isinstance(found, tuple) else None
 
 
 def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
-def _leaves(found: dict, prefix: str = "") -> Iterator[tuple[str, str]]:
-    for name, value in found.items():
-        if isinstance(value, dict):
-            yield from _leaves(value, f"{prefix}{name}.")
+def _leaves(outline: tuple, prefix: str = "") -> Iterator[tuple[str, str]]:
+    for name, kind in outline:
+        if isinstance(kind, tuple):
+            yield from _leaves(kind, f"{prefix}{name}.")
         else:
-            yield prefix + name, _JSON_TYPES[type(value)]
+            yield prefix + name, _JSON_TYPES[kind]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.operators.joins import join_dimension
+from civiclake.operators.joins import join_dimension, join_summary
 from civiclake.operators.sequences import with_previous
 from civiclake.plans.analytics.history import party_sightings
 from civiclake.plans.current import PARTY, chamber_series, latest_deputies, newest_values
@@ -102,8 +102,8 @@ def stream_party_switches(
 
     def store_batch(arrived: DataFrame, label: str) -> None:
         touched = sightings.read([sightings.append(arrived, label)]).select("deputy_id").distinct()
-        untouched = switches.read().join(touched, "deputy_id", "left_anti")
-        redone = party_switches(sightings.read().join(touched, "deputy_id", "left_semi"))
+        untouched = join_summary(switches.read(), touched, "deputy_id", "left_anti")
+        redone = party_switches(join_summary(sightings.read(), touched, "deputy_id", "left_semi"))
         switches.replace(redone.unionByName(untouched), label)
 
     stream = party_sightings(read_stream(lake, data_dir, "deputy_responses")).where("partido != ''")

@@ -32,11 +32,12 @@ def stream_current_deputies(
     lake = Lake.at(spark, lake_dir)
     stored = lake.folder("silver", "current_deputies", _CURRENT_DEPUTY)
     current = KeyedTable(stored, ["deputy_id"], RESPONSE_ORDER)
-    quarantine = lake.folder("quarantine", "streamed_deputy_documents")
+    quarantine = lake.folder("quarantine", "streamed_deputy_documents", "response_id bigint")
 
     def store_batch(documents: DataFrame, label: str) -> None:
         with cached(deputies.judge_documents(documents)) as judged:
-            quarantine.append(deputies.rejected_documents(judged), label)
+            rejected = deputies.rejected_documents(judged).distinct()
+            quarantine.append(rejected.join(quarantine.read(), "response_id", "left_anti"), label)
             records = deputies.accepted_records(judged).drop("file_name")
             current.merge(latest_per_key(records, ["deputy_id"], RESPONSE_ORDER), label)
 

@@ -3,13 +3,16 @@
 import copy
 import json
 import random
+from contextlib import nullcontext
 from datetime import datetime, timedelta
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from civiclake.plans.inputs import INPUT_SCHEMAS
 from civiclake.plans.schemas import DEPUTY_CONTRACT
+from civiclake.sources.http import HttpTransport
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -60,6 +63,19 @@ def response(response_id, key, body, when=None, status=200):
     }
 
 
+def answering(answers):
+    """A transport whose sessions know a (status, body) for some URLs and time out on others."""
+
+    def request(method, url, **options):
+        if url not in answers:
+            raise TimeoutError(url)
+        status, body = answers[url]
+        text = body if isinstance(body, str) else json.dumps(body)
+        return SimpleNamespace(status_code=status, content=text.encode())
+
+    return HttpTransport(2, lambda: nullcontext(SimpleNamespace(request=request)))
+
+
 def deputy_document(deputy_id, name="Ana", party="PA", **changes):
     """A valid document; ``changes`` sets fields by path, with ``__`` between its keys."""
     record = {

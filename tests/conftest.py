@@ -1,10 +1,13 @@
+import itertools
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from civiclake.sources.lake import Lake
+from civiclake.sources.versions import VersionedFolder
 
 
 @pytest.fixture(scope="session")
@@ -36,3 +39,45 @@ def sample_data():
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake.at(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def settings(spark):
+    """Changes a setting of the session for one test."""
+    changed = []
+
+    def change(key, value):
+        changed.append(key)
+        spark.conf.set(key, value)
+
+    yield change
+    for key in changed:
+        spark.conf.unset(key)
+
+
+@pytest.fixture
+def as_on_a_cluster(settings):
+    """Makes small data take the paths of large data: many tasks and no broadcasts."""
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture
+def stop_write(monkeypatch):
+    """Stops a job in the middle of a write to a dataset, once that has had ``after`` of them."""
+
+    @contextmanager
+    def stopping(dataset, after):
+        write, writes = VersionedFolder._write, itertools.count()
+
+        def write_or_stop(folder, rows, *arguments):
+            if folder.path.endswith(f"/{dataset}") and next(writes) == after:
+                rows = rows.where("assert_true(rand() < 0, 'stopped for the test') IS NULL")
+            return write(folder, rows, *arguments)
+
+        with monkeypatch.context() as patched:
+            patched.setattr(VersionedFolder, "_write", write_or_stop)
+            with pytest.raises(Exception, match="stopped for the test"):
+                yield
+
+    return stopping

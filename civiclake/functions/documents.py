@@ -3,7 +3,7 @@
 from civiclake.functions.quoting import literal
 
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_END_MARK = "end of document"
+_END_MARK = "_end_of_document"
 _OBJECT_WITH_KEY = literal(r'\A\s*+\{\s*+"')
 
 
@@ -13,14 +13,21 @@ def is_well_formed(text: str) -> str:
     Spark's JSON functions ignore whatever follows the first value. So the text is parsed as the
     first item of a list, and is sound only if the mark put behind it comes out as the second.
     """
-    listed = f"""concat('[', {text}, ',"{_END_MARK}"]')"""
-    items = f"from_json({listed}, 'array<string>', {_STRICT_JSON})"
+    items = _parse_before_mark(text, f'"{_END_MARK}"', "string")
     return f"(slice({items}, 2, 2) <=> array('{_END_MARK}'))"
 
 
-def starts_filled_object(text: str) -> str:
-    """Whether text opens a JSON object that has at least one key."""
-    return f"({text} RLIKE {_OBJECT_WITH_KEY})"
+def is_filled_object(text: str) -> str:
+    """Whether text is a well-formed JSON object with at least one key; never null.
+
+    Cheaper than ``is_well_formed``, because the object's members are checked but not copied.
+    """
+    items = _parse_before_mark(text, f'{{"{_END_MARK}": true}}', f"struct<{_END_MARK}: boolean>")
+    return f"({text} RLIKE {_OBJECT_WITH_KEY} AND slice({items}.{_END_MARK}, 2, 2) <=> array(true))"
+
+
+def _parse_before_mark(text: str, mark: str, item_type: str) -> str:
+    return f"from_json(concat('[', {text}, ',{mark}]'), 'array<{item_type}>', {_STRICT_JSON})"
 
 
 def keyed_entries(variant: str, entry_type: str) -> str:

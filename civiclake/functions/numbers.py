@@ -54,9 +54,9 @@ def truncate_number(text: str) -> str:
 
 def variant_to_integer(variant: str, from_text: Callable[[str], str]) -> str:
     """A JSON integer as it is, and JSON text by the rule ``from_text``."""
-    text = f"string({variant})"
-    is_text = f"schema_of_variant({variant}) = 'STRING'"
-    return f"if({is_text}, {from_text(text)}, try_cast({text} AS bigint))"
+    return f"""CASE schema_of_variant({variant})
+        WHEN 'BIGINT' THEN bigint({variant}) WHEN 'STRING' THEN {from_text(f"string({variant})")}
+    END"""
 
 
 def pad_identifier(number: str, width: int = 11, shortest: int = 9) -> str:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from civiclake.functions.numbers import nan_to_null, parse_integer, parse_number
 from civiclake.functions.quoting import literal, quote
 from civiclake.operators.joins import join_summary
+from civiclake.sources.storage import materialize
 
 REASONS_TYPE = "array<struct<column_name: string, check_name: string>>"
 PASSES = "size(reasons) = 0"
@@ -58,10 +59,15 @@ class Check(NamedTuple):
 
 
 class Gate(NamedTuple):
-    """Judged rows split by their batch's verdict; the two parts add up to the input."""
+    """Judged rows split by their batch's verdict; accepted and rejected add up to the input.
+
+    A failed batch has its ``n_bad_rows`` and its distinct, sorted ``batch_reasons``. Rejected rows
+    carry those beside their own ``reasons``.
+    """
 
     accepted: DataFrame
     rejected: DataFrame
+    failed_batches: DataFrame
 
 
 def reasons(failures: Mapping[Check, str]) -> str:
@@ -110,27 +116,23 @@ def count_failures(rows: DataFrame, contract: Contract) -> DataFrame:
     )
 
 
-def verdicts(judged: DataFrame, batch: str) -> DataFrame:
-    """Per value of ``batch``: ``n_rows``, ``n_bad_rows`` and the distinct ``reasons``, sorted."""
-    return judged.groupBy(quote(batch)).agg(
-        F.expr("count(*) AS n_rows"),
-        F.expr(f"count_if({FAILS}) AS n_bad_rows"),
-        # The set holds combinations of checks, so it does not grow with the batch.
-        F.expr("sort_array(array_distinct(flatten(collect_set(reasons)))) AS reasons"),
-    )
-
-
 def gate(judged: DataFrame, batch: str) -> Gate:
     """Hold back every row of a batch, such as a file or a load, in which any row fails.
 
-    Rejected rows keep their own ``reasons`` and gain their batch's as ``batch_reasons``.
+    The failed batches are found once and stored. If they turn out to be few, Spark broadcasts
+    them and the rows themselves are never shuffled.
     """
-    failed = verdicts(judged.where(FAILS), batch).selectExpr(
-        quote(batch), "reasons AS batch_reasons"
+    bad_rows = judged.where(FAILS)
+    failures = bad_rows.groupBy(quote(batch)).agg(
+        F.expr("count(*) AS n_bad_rows"),
+        # The set holds combinations of checks, so it does not grow with the batch.
+        F.expr("sort_array(array_distinct(flatten(collect_set(reasons)))) AS batch_reasons"),
     )
+    failed = materialize(failures, "failed-batches")
     return Gate(
         accepted=join_summary(judged, failed, batch, "left_anti").drop("reasons"),
-        rejected=join_summary(judged, failed, batch),
+        rejected=join_summary(judged, failed, batch).drop("n_bad_rows"),
+        failed_batches=failed,
     )
 
 

@@ -142,7 +142,8 @@ RANKING = f"""
     SELECT id, trimestre, partido_atual, perc_governismo_trimestre,
            rank() OVER (PARTITION BY trimestre ORDER BY value DESC) AS chamber_rank,
            if(partido_atual IS NULL, NULL,
-              rank() OVER (PARTITION BY trimestre, partido_atual ORDER BY value DESC)) AS party_rank,
+              rank() OVER (PARTITION BY trimestre, partido_atual ORDER BY value DESC)
+           ) AS party_rank,
            (rank() OVER (PARTITION BY trimestre ORDER BY value) - 1)
                / count(*) OVER (PARTITION BY trimestre) AS share_below
     FROM (SELECT *, perc_governismo_trimestre AS value FROM {PARTY_SERIES})

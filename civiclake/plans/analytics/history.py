@@ -70,9 +70,8 @@ def deputy_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     compared = ", ".join(
         f"{literal(name)}, string(previous.{name}), string({name})" for name in fields
     )
-    return ordered.selectExpr(
-        "id", *LOAD_ORDER, f"stack({len(fields)}, {compared}) AS (column_name, old_value, new_value)"
-    ).where("old_value IS DISTINCT FROM new_value")
+    by_field = f"stack({len(fields)}, {compared}) AS (column_name, old_value, new_value)"
+    return ordered.selectExpr("id", *LOAD_ORDER, by_field).where("NOT old_value <=> new_value")
 
 
 def party_history(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -90,5 +90,7 @@ def party_dissidents(
             F.expr("avg(gap) AS mean_abs_gap"),
         )
         .where(F.col("n_quarters") >= min_quarters)
-        .select("id", "first_quarter", "last_quarter", "partido_atual", "n_quarters", "mean_abs_gap")
+        .select(
+            "id", "first_quarter", "last_quarter", "partido_atual", "n_quarters", "mean_abs_gap"
+        )
     )

@@ -68,7 +68,8 @@ def usable(log: str) -> str:
 def landed(log: str, key: str) -> str:
     return f"""(
         SELECT * FROM {usable(log)}
-        QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY fetched_at DESC, response_id DESC) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY {key} ORDER BY fetched_at DESC, response_id DESC) = 1
     )"""
 
 

@@ -36,7 +36,8 @@ def digits_once_cleaned(text: str) -> str:
 
 def flatten_documents(documents: DataFrame, integer_type: str = "string") -> DataFrame:
     """Documents with the deputy fields under their JSON paths, and ``has_object``."""
-    fields = object_fields(spread_if_small(documents), "dados", deputy_document_schema(integer_type))
+    schema = deputy_document_schema(integer_type)
+    fields = object_fields(spread_if_small(documents), "dados", schema)
     return fields.withColumn("redeSocial", F.expr(print_list("redeSocial")))
 
 

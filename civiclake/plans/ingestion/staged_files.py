@@ -14,7 +14,7 @@ from civiclake.functions.quoting import literal
 from civiclake.functions.text import sanitize_name
 from civiclake.operators.cleaning import sanitize_values_except
 from civiclake.operators.columns import compute_once
-from civiclake.operators.contracts import FAILS, Check, gate, judge, reasons, verdicts
+from civiclake.operators.contracts import Check, gate, judge, reasons
 from civiclake.plans.ingestion.apis import REPLAY_LOAD_TIME
 from civiclake.plans.ingestion.deputies import as_raw_rows, digits_once_cleaned
 from civiclake.plans.inputs import read_input
@@ -49,10 +49,10 @@ def _to_integer(text: str) -> str:
 def load_files(lake: Lake, files: DataFrame, loaded_at: datetime) -> DataFrame:
     """Replace ``raw.deputies_raw`` with the records of the sound files; quarantine the rest."""
     with cached(judge_files(files)) as judged:
-        failed = verdicts(judged.where(FAILS), "file_name").select("file_name", "reasons")
-        lake.folder("quarantine", "deputy_files").replace(files.join(failed, "file_name"))
-        records = gate(judged, "file_name").accepted.where("has_record")
-        cleaned = sanitize_values_except(records, PROTECTED_COLUMNS)
+        accepted, _, failed = gate(judged, "file_name")
+        faults = failed.selectExpr("file_name", "batch_reasons AS reasons")
+        lake.folder("quarantine", "deputy_files").replace(files.join(faults, "file_name"))
+        cleaned = sanitize_values_except(accepted.where("has_record"), PROTECTED_COLUMNS)
         return lake.publish_table("raw", "deputies_raw", as_raw_rows(cleaned, loaded_at))
 
 

@@ -50,7 +50,8 @@ def forecast_next_quarter(
     )
     latest = F.lit(steps.agg(F.max("trimestre")).first()[0]).cast("date")
     is_training = F.coalesce(steps.next_quarter < latest, F.lit(False))
-    weights = fit_least_squares(steps.where(is_training), [*_FEATURES], "next_value - value", _RIDGE)
+    training = steps.where(is_training)
+    weights = fit_least_squares(training, [*_FEATURES], "next_value - value", _RIDGE)
     model = {name: f"{weight!r}D" for name, weight in zip(_FEATURES, weights, strict=True)}
 
     change = " + ".join(f"{weight} * {name}" for name, weight in model.items())

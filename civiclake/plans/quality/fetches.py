@@ -19,7 +19,8 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = read_input(spark, data_dir, "deputy_responses").where(IS_SUCCESS)
     # Responses share few shapes, so fields are listed per shape rather than per response.
     shapes = (
-        responses.select("response_id", "fetched_at", object_shape("payload", "dados").alias("shape"))
+        responses.withColumn("shape", object_shape("payload", "dados"))
+        .select("response_id", "fetched_at", "shape")
         .distinct()
         .groupBy("shape")
         .agg(
@@ -54,8 +55,9 @@ def roster_reconciliation(
         .distinct()
         .selectExpr("id", "struct(fetched_at, response_id) AS attempt", "is_usable")
     )
+    last_usable = "max(attempt) FILTER (WHERE is_usable)"
     fetched = (
-        with_group_aggregates(attempts, ["id"], "attempt", landed="max(if(is_usable, attempt, NULL))")
+        with_group_aggregates(attempts, ["id"], spread_by="attempt", landed=last_usable)
         .groupBy("id")
         .agg(
             F.expr("count(*) AS n_attempts"),

@@ -43,13 +43,15 @@ def crosswalk_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a chamber id for each unmapped radar id whose e-mails match exactly one office."""
     crosswalk = read_input(spark, data_dir, "crosswalk_raw").where("id_parlamentar_voz IS NOT NULL")
-    addresses = crosswalk.selectExpr(f"{_address('email')} AS group", "id_parlamentar_voz AS id")
+    addresses = crosswalk.selectExpr(
+        f"{_address('email')} AS group", "id_parlamentar_voz AS id", "true AS is_seeker"
+    )
     unmapped = (
         crosswalk.groupBy(F.expr("id_parlamentar_voz AS id"))
         .agg(F.expr("count(id_parlamentar) AS n_links"))
         .where("n_links = 0")
     )
-    seekers = join_summary(addresses, unmapped, "id", "left_semi").withColumn("is_seeker", F.lit(True))
+    seekers = join_summary(addresses, unmapped, "id", "left_semi")
     offices = read_input(spark, data_dir, "deputies_raw").selectExpr(
         f"{_address('ultimostatus_gabinete_email')} AS group", "id", "false AS is_seeker"
     )

@@ -68,8 +68,9 @@ def gold_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.expr("id AS id_parlamentar"))
         .count()
     )
+    crosswalk = read_input(spark, data_dir, "crosswalk_raw")
     mappings = (
-        join_summary(read_input(spark, data_dir, "crosswalk_raw"), deputies, "id_parlamentar", "left")
+        join_summary(crosswalk, deputies, "id_parlamentar", "left")
         .groupBy(F.expr("id_parlamentar_voz AS id_deputado_radar"))
         .agg(F.expr("count(*) AS n_mappings"), F.expr("sum(count) AS n_matches"))
     )

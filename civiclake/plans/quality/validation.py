@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civiclake.operators import profiling
 from civiclake.operators.checks import check_not_null, check_unique
-from civiclake.operators.contracts import coerce, count_failures, gate, judge, verdicts
+from civiclake.operators.contracts import coerce, count_failures, gate, judge
 from civiclake.operators.reshape import union_all
 from civiclake.plans.current import quarterly_readings
 from civiclake.plans.inputs import read_as_stored, read_input
@@ -25,7 +25,7 @@ _FIELD_COLUMNS = (
 
 
 def infer_contract(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Derive a contract from the staged records and save it as ``contracts/deputies_staged.json``."""
+    """Derive a contract from the staged records and save it in the lake's ``contracts``."""
     staged = read_as_stored(spark, data_dir, "deputies_staged").drop("file_name")
     contract = profiling.infer_contract(staged)
     path = Lake.at(spark, lake_dir).path("contracts", "deputies_staged.json")
@@ -55,7 +55,7 @@ def validation_gate(spark: SparkSession, data_dir: str, lake_dir: str | None = N
     staged = read_as_stored(spark, data_dir, "deputies_staged")
     # Typing turns a bad value into null, so the quarantine gets the row as it was staged.
     judged = judge(staged.selectExpr("*", "struct(*) AS staged"), DEPUTY_CONTRACT)
-    accepted, rejected = gate(judged, "file_name")
+    accepted, rejected, failed = gate(judged, "file_name")
     held_back = rejected.select("staged.*", "reasons", "batch_reasons")
     run_together(
         spark,
@@ -64,12 +64,13 @@ def validation_gate(spark: SparkSession, data_dir: str, lake_dir: str | None = N
             lambda: lake.folder("quarantine", "deputies_staged").replace(held_back),
         ],
     )
-    return verdicts(judged, "file_name").selectExpr(
+    files = staged.groupBy("file_name").agg(F.expr("count(*) AS n_rows"))
+    return files.join(failed, "file_name", "left").selectExpr(
         "file_name",
         "n_rows",
-        "n_bad_rows",
-        "array_join(array_distinct(reasons.column_name), ',') AS failed_columns",
-        "n_bad_rows = 0 AS accepted",
+        "coalesce(n_bad_rows, 0) AS n_bad_rows",
+        "concat_ws(',', array_distinct(batch_reasons.column_name)) AS failed_columns",
+        "batch_reasons IS NULL AS accepted",
     )
 
 

@@ -55,10 +55,12 @@ def run_refresh(run: Run, apis: Apis, crosswalk_dir: str, loaded_at: datetime) -
     lake = run.lake
     loaded_at = run.load_time(loaded_at)
 
+    def load_listed_deputies() -> None:
+        load_deputies(lake, apis, read_id_table(lake.spark, id_table_path(lake)), loaded_at)
+
     def ingest_chamber() -> None:
         run.stage("roster", lambda: load_roster(lake, apis))
-        ids = read_id_table(lake.spark, id_table_path(lake))
-        run.stage("deputies", lambda: load_deputies(lake, apis, ids, loaded_at))
+        run.stage("deputies", load_listed_deputies)
 
     def ingest_tracker() -> None:
         run.stage("alignment", lambda: load_alignment(lake, apis, loaded_at))

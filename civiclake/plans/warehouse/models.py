@@ -43,6 +43,7 @@ class Model:
 LINKS_EXAMINED = 4
 _LINKS = pieces("redesociais", LINKS_EXAMINED)
 
+# The published name of each raw field. The room number is the office's ``nome``, not its ``sala``.
 BRONZE_DEPUTIES = Model(
     "bronze_deputies",
     "bronze",

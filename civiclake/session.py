@@ -33,7 +33,8 @@ def build_session() -> SparkSession:
     active = SparkSession.getActiveSession()
     if active is not None:
         return active
-    spark = SparkSession.builder.appName("civiclake").config("spark.ui.enabled", False).getOrCreate()
+    builder = SparkSession.builder.appName("civiclake").config("spark.ui.enabled", False)
+    spark = builder.getOrCreate()
     submitted = spark.sparkContext.getConf()
     for key, value in DEFAULT_SETTINGS.items():
         if not submitted.contains(key):

@@ -7,7 +7,7 @@ from typing import Any, Protocol
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from civiclake.functions.documents import is_well_formed, starts_filled_object
+from civiclake.functions.documents import is_filled_object, is_well_formed
 from civiclake.functions.quoting import literal, quote
 from civiclake.operators.latest import latest_per_key
 from civiclake.sources.lake import utc_now
@@ -21,9 +21,9 @@ IS_SUCCESS = "http_status >= 200 AND http_status <= 299"
 _OUTCOME = f"""CASE
     WHEN http_status IS NULL THEN 'no_answer'
     WHEN NOT ({IS_SUCCESS}) THEN 'http_error'
-    WHEN NOT {is_well_formed("payload")} THEN 'bad_json'
-    WHEN NOT {starts_filled_object("payload")} THEN 'empty'
-    ELSE 'ok' END"""
+    WHEN {is_filled_object("payload")} THEN 'ok'
+    WHEN {is_well_formed("payload")} THEN 'empty'
+    ELSE 'bad_json' END"""
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from civiclake.functions.documents import is_well_formed, starts_filled_object
+from civiclake.functions.documents import is_filled_object
 from civiclake.functions.quoting import literal, quote
 from civiclake.operators.latest import latest_per_key
 from civiclake.sources.http import IS_SUCCESS, RESPONSE_ORDER
@@ -12,7 +12,7 @@ from civiclake.sources.lake import Lake
 from civiclake.sources.versions import PARQUET, FileFormat, KeyedTable
 
 # A response is worth keeping if it succeeded and its body is a whole, non-empty JSON object.
-IS_USABLE = f"{IS_SUCCESS} AND {starts_filled_object('payload')} AND {is_well_formed('payload')}"
+IS_USABLE = f"{IS_SUCCESS} AND {is_filled_object('payload')}"
 
 
 def latest_documents(responses: DataFrame, key: str) -> DataFrame:

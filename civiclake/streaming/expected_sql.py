@@ -5,7 +5,8 @@ from civiclake.plans.ingestion.expected_sql import valid_alignment, valid_deputi
 
 CURRENT_DEPUTIES = f"""
     SELECT * FROM {valid_deputies(usable("deputy_responses"))}
-    QUALIFY row_number() OVER (PARTITION BY deputy_id ORDER BY fetched_at DESC, response_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY deputy_id ORDER BY fetched_at DESC, response_id DESC) = 1
 """
 
 ALIGNMENT_LOADS = f"SELECT * FROM {valid_alignment(usable('alignment_responses'))}"
@@ -18,7 +19,8 @@ PARTY_ALIGNMENT = f"""
 
 PARTY_SWITCHES = f"""
     SELECT response_id, deputy_id, fetched_at,
-           lag(partido) OVER (PARTITION BY deputy_id ORDER BY fetched_at, response_id) AS from_party,
+           lag(partido) OVER (PARTITION BY deputy_id ORDER BY fetched_at, response_id)
+               AS from_party,
            partido AS to_party
     FROM {SIGHTINGS} WHERE partido != '' QUALIFY from_party != to_party
 """

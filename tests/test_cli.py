@@ -39,7 +39,8 @@ def test_step_by_step_from_logs_to_a_report(spark, tmp_path, capsys):
 
     report = tmp_path / "report"
     assert run("run", "party_alignment_quarterly", "--data", lake[1], "--output", report) == 0
-    assert_rows(spark.read.parquet(str(report)).select("partido_atual", "mean_perc"), [("PA", 75.0)])
+    saved = spark.read.parquet(str(report))
+    assert_rows(saved.select("partido_atual", "mean_perc"), [("PA", 75.0)])
 
     crosswalk.write_text(f"{CROSSWALK_HEADER}\n8;;;;;\n")
     assert run("load-crosswalk", crosswalk, *lake, "--mode", "append") == 0

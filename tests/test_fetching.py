@@ -62,7 +62,8 @@ def test_request_defaults_and_options(spark, tmp_path):
 def test_a_fresh_document_replaces_the_landed_one_and_a_failure_does_not(spark, lake):
     def land(ids, answers):
         apis = LiveApis(lake, deputy_url="/{}", transport=answering(answers))
-        return DEPUTY_LANDING.land(lake, apis.deputy_details(small_table(spark, zip(ids), "id long")))
+        documents = apis.deputy_details(small_table(spark, zip(ids), "id bigint"))
+        return DEPUTY_LANDING.land(lake, documents)
 
     land([1, 2, 3], dict.fromkeys(["/1", "/2", "/3"], (200, '{"v": "old"}')))
     landed = land([1, 2, 4], {"/1": (200, '{"v": "new"}'), "/2": (500, '{"v": "error"}')})

@@ -1,6 +1,5 @@
 """The rules for single values, on the cases that a plain cast or trim gets wrong."""
 
-import json
 import re
 from datetime import date
 
@@ -92,7 +91,8 @@ def test_names_keep_runs_and_camel_case():
 def test_rounding_takes_ties_to_even(check):
     limits = {2**31 - 1.4: 2**31 - 1, 2**31 - 0.5: None, -(2**31) - 0.5: -(2**31)}
     missing = {NAN: None, float("-inf"): None, None: None}
-    check(numbers.round_to_int, {86.5: 86, 87.5: 88, 86.7: 87, -0.5: 0} | limits | missing, "double")
+    usual = {86.5: 86, 87.5: 88, 86.7: 87, -0.5: 0}
+    check(numbers.round_to_int, usual | limits | missing, "double")
 
 
 def test_integers_in_text(check):
@@ -164,10 +164,10 @@ def test_keyword_search_is_case_sensitive_and_takes_the_first(check):
 
 
 def test_well_formed_means_exactly_one_json_value(check):
-    sound = ('{"a": [1, {"b": null}]}', " {}\n", "[]", "5", "null", json.dumps("end of document"))
+    sound = ('{"a": [1, {"b": null}]}', " {}\n", "[]", "5", "null", '"text"')
     # Deliberately broken bodies, made up for the test.
     broken = ("", " ", '{"a": 1', '{"a": 1}}', '{"a": 1} x', "{}, {}", "{}]", "{'a': 1}", None)
     lenient = ('{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"a": "\\x"}', '{"a": "\n"}', "{a: 1}")
-    check(
-        documents.is_well_formed, dict.fromkeys(sound, True) | dict.fromkeys(broken + lenient, False)
-    )
+    malformed = dict.fromkeys((*broken, *lenient, '{"a": 1}, {"b": 2}', '{"a": 1}]'), False)
+    check(documents.is_well_formed, dict.fromkeys(sound, True) | malformed)
+    check(documents.is_filled_object, {body: body == sound[0] for body in sound} | malformed)

@@ -25,8 +25,9 @@ def _events():
     """Ordered events of a hot key, with days of none, one, two and many, and of some others."""
     chance = random.Random(3)
     hours = {0: chance.sample(range(1500), 400), 1: [5], 2: [1, 2], 3: range(0, 200, 30)}
+    values = [None, "a", "a", "a", "b"]
     return [
-        (key, datetime(2024, 1, 1) + timedelta(hours=hour), chance.choice([None, "a", "a", "a", "b"]))
+        (key, datetime(2024, 1, 1) + timedelta(hours=hour), chance.choice(values))
         for key, times in hours.items()
         for hour in sorted(times)
     ]
@@ -95,7 +96,8 @@ def test_long_chains_cycles_and_stars_each_form_one_cluster(spark):
     chain = [(f"c{n}", member) for n in range(300) for member in (n, n + 1)]
     cycle = [(f"o{n}", -1 - member % 20) for n in range(20) for member in (n, n + 1)]
     star = [("star", 2**62 + n) for n in range(200)]
-    members = small_table(spark, [*chain, *cycle, *star, ("alone", 999)], "group string, member long")
+    ties = [*chain, *cycle, *star, ("alone", 999)]
+    members = small_table(spark, ties, "group string, member bigint")
     expected = [
         *((n, 0, 301) for n in range(301)),
         *((n, -20, 20) for n in range(-20, 0)),
@@ -109,7 +111,8 @@ def _edit_distance(one, other):
     for row, sign in enumerate(one, 1):
         above, costs = costs, [row]
         for column, other_sign in enumerate(other):
-            costs.append(min(costs[-1] + 1, above[column + 1] + 1, above[column] + (sign != other_sign)))
+            substituted = above[column] + (sign != other_sign)
+            costs.append(min(costs[-1] + 1, above[column + 1] + 1, substituted))
     return costs[-1]
 
 

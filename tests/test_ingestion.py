@@ -140,7 +140,10 @@ def test_one_bad_entry_stops_only_its_own_document(spark, lake, tmp_path):
             (5, 0, 0, 0, 0, 0, "empty"),
         ],
     )
-    faults = {2: [("n", "is_number")], 3: [("perc_governismo", "is_number"), ("trimestre", "has_date")]}
+    faults = {
+        2: [("n", "is_number")],
+        3: [("perc_governismo", "is_number"), ("trimestre", "has_date")],
+    }
     assert _reasons(lake, "alignment_documents") == _reasons(lake, "alignment_batches") == faults
 
 

@@ -108,7 +108,7 @@ def test_the_forecast_beats_repeating_the_last_value(spark, data_dir, matrix, la
     assert found.predicted_perc.between(0, 100).all()
 
     model = lake.folder("models", "forecast").read().first()
-    assert model.rmse == pytest.approx(((found.predicted_perc - found.actual_perc) ** 2).mean() ** 0.5)
+    assert model.rmse**2 == pytest.approx(((found.predicted_perc - found.actual_perc) ** 2).mean())
     assert model.rmse < 0.9 * model.last_value_rmse
 
 
@@ -163,9 +163,9 @@ def test_planted_faults_are_flagged_and_little_else(spark, tmp_path):
         for key, values in enumerate(percentages)
     ]
     broken_load = [raw_reading(1000 + key, 0, 250.0, loaded=9) for key in range(30)]
-    found = alignment_anomalies(spark, _chamber(tmp_path, percentages, parties, revisions + broken_load))
+    folder = _chamber(tmp_path, percentages, parties, revisions + broken_load)
     assert_rows(
-        found.select("finding", "id_deputado_congresso", "id_deputado_radar", "trimestre", "data_carga"),
+        alignment_anomalies(spark, folder).drop("arquivo_origem", "observed", "expected", "score"),
         [
             ("unusual_quarter", 0, None, date(2024, 1, 1), day(0)),
             ("unusual_revision", None, 1004, date(2024, 10, 1), day(0)),

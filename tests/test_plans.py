@@ -29,10 +29,10 @@ def plan_of(capsys):
 
 
 def test_parsing_cleaning_and_typing_need_no_shuffle_and_no_python(spark, data_dir, plan_of):
-    deputy_documents = DEPUTY_LANDING.with_file_names(read_input(spark, data_dir, "deputy_responses"))
+    details = DEPUTY_LANDING.with_file_names(read_input(spark, data_dir, "deputy_responses"))
     pages = alignment.usable_documents(read_input(spark, data_dir, "alignment_responses"))
     for rows in (
-        deputies.accepted_records(deputies.judge_documents(deputy_documents)),
+        deputies.accepted_records(deputies.judge_documents(details)),
         alignment.accepted_rows(alignment.judge_documents(pages)),
         staged_files.judge_files(read_input(spark, data_dir, "deputy_csv_files")),
         build.bronze_deputies(spark, data_dir),

@@ -91,10 +91,10 @@ def test_column_profiles_are_exact_but_for_distinct_counts(spark, sample_data):
         table = data_dir / f"{profile.table_name}.parquet"
         column = pq.read_table(table, columns=[profile.column_name])[0].to_pandas()
         values, kind = column.dropna(), column.dtype.kind
-        bounds = (values.min(), values.max())
+        bounds, no_bounds = (values.min(), values.max()), (None, None)
         assert (profile.n_rows, profile.n_missing) == (len(column), len(column) - len(values))
-        assert (profile.min_number, profile.max_number) == (bounds if kind in "if" else (None, None))
-        assert (profile.min_time, profile.max_time) == (bounds if kind == "M" else (None, None))
+        assert (profile.min_number, profile.max_number) == (bounds if kind in "if" else no_bounds)
+        assert (profile.min_time, profile.max_time) == (bounds if kind == "M" else no_bounds)
         assert _is_close_count(profile.approx_distinct, values.nunique())
 
 

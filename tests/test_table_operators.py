@@ -57,7 +57,9 @@ def test_flattening_keeps_lists_and_survives_null_parents(spark):
     assert_rows(flat, [(1, [2]), (None, None)])
 
 
-@pytest.mark.parametrize("entries", ["map('x', struct(1), 'y', struct(1))", "array(struct(1), struct(1))"])
+@pytest.mark.parametrize(
+    "entries", ["map('x', struct(1), 'y', struct(1))", "array(struct(1), struct(1))"]
+)
 def test_entries_of_maps_and_lists_explode_alike(spark, entries):
     rows = spark.sql(f"SELECT 7 AS page, {entries} AS entries")
     assert_rows(reshape.explode_entries(rows, "entries"), [(7, 1), (7, 1)])
@@ -108,7 +110,8 @@ def test_the_latest_row_is_taken_whole(spark):
         [("old", 1, 1, 9), (None, 1, 2, 2), ("tied", 1, 2, 1), ("x", None, 1, 1)],
         "value string, key int, time int, turn int",
     )
-    assert_rows(latest_per_key(rows, ["key"], ["time", "turn"]), [(None, 1, 2, 2), ("x", None, 1, 1)])
+    latest = latest_per_key(rows, ["key"], ["time", "turn"])
+    assert_rows(latest, [(None, 1, 2, 2), ("x", None, 1, 1)])
 
 
 @pytest.mark.parametrize("year", [1900, 2025, 4000])

@@ -18,6 +18,7 @@ from tests.comparing import assert_rows
 FILE = "file_name string, csv_text string"
 cells = st.text(st.sampled_from('a0é #;"\\\r\n\t'), max_size=6)
 records = st.lists(st.tuples(cells, cells, cells), min_size=20, max_size=20)
+quotings = st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 few_examples = settings(max_examples=6, deadline=None, derandomize=True, database=None)
 
 
@@ -59,7 +60,7 @@ def test_a_file_with_another_header_is_not_bound_by_position(spark, tmp_path):
 
 
 @few_examples
-@given(records, st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]), st.sampled_from(["\n", "\r\n"]))
+@given(records, quotings, st.sampled_from(["\n", "\r\n"]))
 def test_records_of_any_dialect_are_split_exactly(spark, values, quoting, line_end):
     text = io.StringIO()
     writer = csv.writer(text, delimiter=";", quoting=quoting, lineterminator=line_end)

@@ -9,7 +9,15 @@ from civiclake.plans.analytics import exports
 from civiclake.plans.warehouse import build, merges
 from civiclake.plans.warehouse.models import MODELS, SOURCES
 from civiclake.sources.delimited import read_csv
-from tests.builders import day, deputy_document, link, raw_deputy, raw_reading, response, write_tables
+from tests.builders import (
+    day,
+    deputy_document,
+    link,
+    raw_deputy,
+    raw_reading,
+    response,
+    write_tables,
+)
 from tests.comparing import assert_rows
 
 
@@ -69,7 +77,7 @@ def test_the_dimension_reports_repeated_ids_and_keeps_them(spark, data_dir, capl
     assert "dim_deputies.id fails the test unique" in caplog.text
 
 
-def test_a_stopped_upsert_leaves_the_table_and_a_restart_finishes(spark, lake, data_dir, stop_write):
+def test_a_stopped_upsert_leaves_the_table_readable(spark, lake, data_dir, stop_write):
     with stop_write("deputies_current", after=1):
         merges.upsert_deputies(spark, data_dir, lake.root)
     assert lake.reopen_table("raw", "deputies_current").count() == 2

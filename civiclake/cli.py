@@ -8,6 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from civiclake import storage
 from civiclake.jobs import all_jobs, jobs_by_topic
 from civiclake.operators import profiling
 from civiclake.operators.contracts import Contract, count_failures
@@ -21,7 +22,6 @@ from civiclake.plans.refresh import Run, run_refresh
 from civiclake.plans.warehouse.build import warehouse_build, warehouse_tests
 from civiclake.plans.warehouse.models import MODELS
 from civiclake.session import build_session
-from civiclake.sources import storage
 from civiclake.sources.delimited import read_csv
 from civiclake.sources.files import read_text_files
 from civiclake.sources.http import HttpTransport

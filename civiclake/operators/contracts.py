@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from civiclake.functions.numbers import nan_to_null, parse_integer, parse_number
 from civiclake.functions.quoting import literal, quote
 from civiclake.operators.joins import join_summary
-from civiclake.sources.storage import materialize
+from civiclake.storage import materialize
 
 REASONS_TYPE = "array<struct<column_name: string, check_name: string>>"
 PASSES = "size(reasons) = 0"

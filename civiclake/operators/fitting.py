@@ -24,19 +24,15 @@ def _exact_sum(value: str) -> str:
     return f"double(sum(cast(bigint(rint(({value}) * 1e6)) AS decimal(18, 0)))) / 1e6"
 
 
-def _squared_distance(centre: Sequence[float]) -> str:
-    """SQL for the squared distance from ``vector``, spelt out so that Spark can compile it."""
-    gaps = (f"(vector[{axis}] - {position!r}D)" for axis, position in enumerate(centre))
-    return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
-
 def _nearest(centres: Centres) -> str:
-    """SQL for the squared ``distance`` and the ``place`` of the centre nearest to ``vector``."""
-    choices = (
-        f"struct({_squared_distance(centre)} AS distance, {place} AS place)"
-        for place, centre in enumerate(centres)
-    )
-    return f"array_min(array({', '.join(choices)}))"
+    """SQL for the squared ``distance`` and the ``place`` of the centre nearest to ``vector``.
+
+    The centres are one constant array, so a new pass does not compile new code.
+    """
+    listed = ", ".join(f"array({', '.join(f'{x!r}D' for x in centre)})" for centre in centres)
+    squares = "zip_with(vector, centre, (x, y) -> (x - y) * (x - y))"
+    choice = f"(aggregate({squares}, 0D, (sum, x) -> sum + x) AS distance, place)"
+    return f"array_min(transform(array({listed}), (centre, place) -> {choice}))"
 
 
 class Clustering(NamedTuple):

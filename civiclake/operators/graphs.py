@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.operators.groups import with_group_aggregates
-from civiclake.sources.storage import materialize
+from civiclake.storage import materialize
 
 _TIE = "child bigint, parent bigint"
 

@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.operators.vectors import from_matrix, to_matrix
+from civiclake.session import small_table
 
 # The cells are drawn up from a sample of bounded size, and each rests on several of its vectors.
 _MAX_SAMPLE = 2**18
+_SAMPLE_PER_CELL = 32
 _MIN_SAMPLE_PER_CELL = 8
-_DISTANCES_AT_ONCE = 2**18
+_MAX_CELL_SIZE = 2**16
+_DISTANCES_AT_ONCE = 2**17
 
 _VISIT = "cell bigint, id bigint, vector array<double>, radius double, is_resident boolean"
 _CANDIDATE = "id bigint, neighbour_id bigint, distance double"
@@ -98,8 +101,10 @@ def nearest_neighbours(
     """
     n_vectors = vectors.count()
     if n_vectors == 0:
-        return _best_per_id(vectors.sparkSession.createDataFrame([], _CANDIDATE), k)
-    n_sampled = min(_MAX_SAMPLE, max(1024, 64 * n_vectors // cell_size))
+        return _best_per_id(small_table(vectors.sparkSession, [], _CANDIDATE), k)
+    # Once the sample cannot grow, the cells do, so that a vector still visits few of them.
+    cell_size = max(cell_size, min(n_vectors * _SAMPLE_PER_CELL // _MAX_SAMPLE, _MAX_CELL_SIZE))
+    n_sampled = min(_MAX_SAMPLE, _SAMPLE_PER_CELL * (n_vectors // cell_size + 4))
     # Sampling by a hash of the id gives the same cells however the rows are partitioned.
     drawn = vectors.where(f"xxhash64(id) / {2.0**64} + 0.5 <= {n_sampled / n_vectors}")
     sample = to_matrix(drawn.select("id", "vector").toArrow().sort_by("id")["vector"])
@@ -175,14 +180,13 @@ def _squared_distances(
     vectors: np.ndarray, others: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The matrix of squared distances, in slabs that fit the cache, with their rows' places."""
-    other_squares = (others**2).sum(axis=1)
+    # With two more coordinates on each side, one product gives |x|^2 - 2xy + |y|^2.
+    left = np.column_stack([vectors, (vectors**2).sum(axis=1), np.ones(len(vectors))])
+    right = np.vstack([-2 * others.T, np.ones(len(others)), (others**2).sum(axis=1)])
     step = max(1, _DISTANCES_AT_ONCE // len(others))
     for start in range(0, len(vectors), step):
-        slab = vectors[start : start + step]
-        squares = (-2 * slab) @ others.T
-        squares += other_squares
-        squares += (slab**2).sum(axis=1, keepdims=True)
-        yield np.arange(start, start + len(slab)), squares
+        squares = left[start : start + step] @ right
+        yield np.arange(start, start + len(squares)), squares
 
 
 def _best_per_id(candidates: DataFrame, k: int) -> DataFrame:

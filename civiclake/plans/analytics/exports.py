@@ -19,7 +19,7 @@ from civiclake.plans.schemas import SEATED
 from civiclake.sources.delimited import CSV
 from civiclake.sources.json_documents import JSON_LINES
 from civiclake.sources.lake import Lake
-from civiclake.sources.storage import materialize
+from civiclake.storage import materialize
 
 
 def contact_directory(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from civiclake.operators.columns import compute_once, named
 from civiclake.operators.joins import join_crosswalk, join_dimension, join_summary
 from civiclake.operators.latest import latest_per_key, latest_percentage
 from civiclake.plans.inputs import read_input
+from civiclake.sources.versions import KeyedTable, VersionedFolder
 
 # Of several raw rows of one deputy, the greatest in these columns is the latest.
 LOAD_ORDER = ("data_carga", "arquivo_origem")
@@ -48,6 +49,11 @@ def newest_values(values: DataFrame) -> DataFrame:
     return latest_percentage(values, ["id", "trimestre"], "perc_governismo_trimestre", "data_carga")
 
 
+def newest_values_table(folder: VersionedFolder) -> KeyedTable:
+    """A stored table that keeps the ``newest_values`` of all that is merged into it."""
+    return KeyedTable(folder, ["id", "trimestre"], ["data_carga", "perc_governismo_trimestre"])
+
+
 def radar_series(alignment: DataFrame) -> DataFrame:
     """One whole percentage per radar ``id`` and quarter, with the time it was loaded."""
     readings = quarterly_readings(alignment.where("id IS NOT NULL"))

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions.numbers import is_plain_decimal, parse_integer
-from civiclake.functions.quoting import literal
 from civiclake.functions.text import sanitize_name
 from civiclake.operators.cleaning import sanitize_values_except
 from civiclake.operators.columns import compute_once
@@ -28,16 +27,11 @@ from civiclake.sources.lake import Lake
 def judge_files(files: DataFrame) -> DataFrame:
     """The files' typed records, with the faults of record and header in ``reasons``."""
     records = read_by_header(files, DEPUTY_CONTRACT.names, sanitize_name)
-    header_failures = {
-        Check("header", "distinct_names"): "size(array_distinct(header)) < size(header)",
-        **{
-            Check(name, "present"): f"NOT array_contains(header, {literal(name)})"
-            for name in DEPUTY_CONTRACT.names
-        },
-    }
+    clash = reasons({Check("header", "distinct_names"): "repeats_names"})
+    missing = "transform(missing_columns, column_name -> (column_name, 'present' AS check_name))"
     return judge(records, DEPUTY_CONTRACT, _to_integer).selectExpr(
-        "* EXCEPT (header, reasons)",
-        f"concat({reasons(header_failures)}, if(has_record, reasons, array())) AS reasons",
+        "* EXCEPT (repeats_names, missing_columns, reasons)",
+        f"concat({clash}, {missing}, if(has_record, reasons, array())) AS reasons",
     )
 
 
@@ -80,7 +74,7 @@ def read_staged_records(
         DEPUTY_CONTRACT.names,
         lambda name: f"lower(replace({name}, '.', '_'))",
     )
-    return records.where("has_record").drop("header", "has_record")
+    return records.where("has_record").select("file_name", *DEPUTY_CONTRACT.names)
 
 
 def header_names(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civiclake import storage
 from civiclake.plans.schemas import ALIGNMENT_CONTRACT, DEPUTY_CONTRACT
-from civiclake.sources import storage
 from civiclake.sources.versions import VersionedFolder
 
 _LINEAGE = "arquivo_origem string, data_carga timestamp_ntz"
@@ -33,7 +33,9 @@ def input_path(spark: SparkSession, data_dir: str, table: str) -> str:
     stored = VersionedFolder(spark, f"{data_dir}/raw/{table}").current_paths()
     if not stored:
         raise FileNotFoundError(f"No table {table} in {data_dir}")
-    return stored[-1]
+    if len(stored) > 1:
+        raise ValueError(f"Table {table} is stored in several parts; read it with Lake.folder")
+    return stored[0]
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -17,7 +17,7 @@ from civiclake.plans.analytics.parties import with_party_median
 from civiclake.plans.current import read_party_series
 from civiclake.plans.inputs import read_input
 from civiclake.session import run_together
-from civiclake.sources.storage import materialize
+from civiclake.storage import materialize
 
 # Nine tenths of a normal distribution lie within this many standard deviations of its mean.
 _USUAL_SHARE, _USUAL_DEVIATIONS = 0.9, 1.645

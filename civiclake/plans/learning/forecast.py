@@ -12,7 +12,7 @@ from civiclake.operators.fitting import fit_least_squares
 from civiclake.plans.current import radar_series
 from civiclake.plans.inputs import read_input
 from civiclake.sources.lake import Lake
-from civiclake.sources.storage import materialize
+from civiclake.storage import materialize
 
 _IN_TIME = "PARTITION BY id ORDER BY trimestre"
 

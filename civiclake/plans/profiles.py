@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.sources.storage import materialize
+from civiclake.storage import materialize
 
 
 def store_profiles(series: DataFrame, *attributes: str) -> DataFrame:

@@ -11,7 +11,7 @@ from civiclake.operators.groups import with_group_aggregates
 from civiclake.operators.joins import join_summary
 from civiclake.plans.current import distinct_links, latest_deputies
 from civiclake.plans.inputs import read_input
-from civiclake.sources.storage import materialize
+from civiclake.storage import materialize
 
 _BIRTH = ("data_nascimento", "town")
 

@@ -5,6 +5,7 @@ from dataclasses import astuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclake import storage
 from civiclake.operators import profiling
 from civiclake.operators.checks import check_not_null, check_unique
 from civiclake.operators.contracts import coerce, count_failures, gate, judge
@@ -14,7 +15,6 @@ from civiclake.plans.inputs import read_as_stored, read_input
 from civiclake.plans.schemas import ALIGNMENT_CONTRACT, DEPUTY_CONTRACT
 from civiclake.plans.warehouse.models import SOURCES
 from civiclake.session import run_together, small_table
-from civiclake.sources import storage
 from civiclake.sources.lake import Lake
 
 TABLE_CONTRACTS = {"deputies_staged": DEPUTY_CONTRACT, "alignment_raw": ALIGNMENT_CONTRACT}

@@ -8,13 +8,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civiclake import storage
 from civiclake.plans.ingestion.alignment import load_alignment
 from civiclake.plans.ingestion.apis import REPLAY_LOAD_TIME, Apis, LoggedApis
 from civiclake.plans.ingestion.deputies import load_deputies
 from civiclake.plans.ingestion.roster import id_table_path, load_roster, read_id_table
 from civiclake.plans.warehouse.build import build_models, declare_sources, run_warehouse_tests
 from civiclake.session import run_together
-from civiclake.sources import storage
 from civiclake.sources.lake import Lake
 
 logger = logging.getLogger(__name__)

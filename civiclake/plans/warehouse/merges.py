@@ -7,13 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.operators.latest import latest_per_key
-from civiclake.plans.current import LOAD_ORDER, radar_series
+from civiclake.plans.current import LOAD_ORDER, newest_values_table, radar_series
 from civiclake.plans.ingestion.apis import REPLAY_LOAD_TIME, LoggedApis
 from civiclake.plans.ingestion.deputies import as_raw_rows, fresh_records
 from civiclake.plans.inputs import read_input
 from civiclake.sources.http import RESPONSE_ORDER
 from civiclake.sources.lake import Lake
-from civiclake.sources.versions import KeyedTable
 
 Period = tuple[str | None, str | None]
 
@@ -81,11 +80,7 @@ def merge_alignment_loads(
     """
     run_id = run_id or uuid.uuid4().hex
     alignment = read_input(spark, data_dir, "alignment_raw")
-    newest = KeyedTable(
-        Lake.at(spark, lake_dir).folder("silver", "alignment_newest"),
-        keys=["id", "trimestre"],
-        order=["data_carga", "perc_governismo_trimestre"],
-    )
+    newest = newest_values_table(Lake.at(spark, lake_dir).folder("silver", "alignment_newest"))
     for number, (start, end) in enumerate(periods):
         loads = alignment.where(alignment.data_carga >= start) if start else alignment
         loads = loads.where(loads.data_carga < end) if end else loads

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from civiclake.functions.lists import print_list
-from civiclake.functions.quoting import literal, quote
+from civiclake.functions.quoting import literal, literal_array, quote
 from civiclake.operators.columns import compute_once, map_columns
 from civiclake.session import spread_if_small
 from civiclake.sources.versions import FileFormat, VersionedFolder
@@ -34,6 +34,7 @@ _RECORD = literal(rf"(?!\r?\n|\z)({_FIELD}(?:;{_FIELD})*+)")
 _FIELD_AFTER_SEPARATOR = literal(rf";((?:{_QUOTED})?+[^;]*+)")
 _OUTER_QUOTES = literal(r'\A"((?:[^"]++|"")*+)"')
 _BYTE_ORDER_MARK = literal("\N{ZERO WIDTH NO-BREAK SPACE}")
+_TEXT = f"trim(LEADING {_BYTE_ORDER_MARK} FROM csv_text)"
 
 
 def write_csv(rows: DataFrame, folder: str) -> str:
@@ -65,7 +66,7 @@ def read_csv(
 
 def read_headers(files: DataFrame) -> DataFrame:
     """Each ``file_name`` with its ``header``: the names on the first non-blank line."""
-    first_record = f"regexp_substr(trim(LEADING {_BYTE_ORDER_MARK} FROM csv_text), {_RECORD})"
+    first_record = f"regexp_substr({_TEXT}, {_RECORD})"
     return compute_once(files, header=_values(first_record)).select("file_name", "header")
 
 
@@ -76,33 +77,45 @@ def read_by_header(
 
     Spark's reader needs one header for all files. Here each file's fields are bound by its own
     names, once ``normalize`` has been applied to them; of equal names the first counts. Missing
-    and empty fields are null. Rows also carry the normalised ``header`` and ``has_record``, which
-    is false on the single row that stands for a file without records.
+    and empty fields are null. Rows also tell their file's ``missing_columns``, whether it
+    ``repeats_names``, and ``has_record``: false on the one row of a file without records.
     """
-    lines = spread_if_small(files).selectExpr(
-        "file_name",
-        f"regexp_extract_all(trim(LEADING {_BYTE_ORDER_MARK} FROM csv_text), {_RECORD}) AS lines",
-    )
+    lines = spread_if_small(files).selectExpr("file_name", f"{_records(_TEXT)} AS lines")
     header = f"transform({_values('get(lines, 0)')}, name -> {normalize('name')})"
-    headed = lines.selectExpr("file_name", "lines", f"coalesce({header}, array()) AS header")
-    places = ", ".join(f"int(array_position(header, {literal(name)})) - 1" for name in columns)
-    records = headed.selectExpr("*", f"array({places}) AS places").selectExpr(
-        "file_name", "header", "places", "explode_outer(slice(lines, 2, size(lines))) AS record"
+    headed = compute_once(lines, header=f"coalesce({header}, array())")
+    wanted = literal_array(columns)
+    bound = compute_once(
+        headed,
+        places=f"""if(header = {wanted}, sequence(0, {len(columns) - 1}),
+                      transform({wanted}, name -> int(array_position(header, name)) - 1))""",
+        missing_columns=f"array_except({wanted}, header)",
+        repeats_names="size(array_distinct(header)) < size(header)",
+    )
+    records = bound.selectExpr(
+        "* EXCEPT (lines, header)", "explode_outer(slice(lines, 2, size(lines))) AS record"
     )
-    split = compute_once(records, fields=_values("record"))
-    return split.selectExpr(
+    return compute_once(records, fields=_values("record")).selectExpr(
         "file_name",
-        "header",
+        "missing_columns",
+        "repeats_names",
         "record IS NOT NULL AS has_record",
         *(
-            f"nullif(get(fields, places[{place}]), '') AS {quote(name)}"
+            f"nullif(get(fields, get(places, {place})), '') AS {quote(name)}"
             for place, name in enumerate(columns)
         ),
     )
 
 
+def _records(text: str) -> str:
+    """A file's records as an array, without blank lines. Plain text needs no pattern."""
+    is_plain = f"""NOT contains({text}, '"') AND NOT contains({text}, '\\r')"""
+    lines = f"array_remove(split({text}, '\\n'), '')"
+    return f"if({is_plain}, {lines}, regexp_extract_all({text}, {_RECORD}))"
+
+
 def _values(record: str) -> str:
     """The fields of one record as an array, with their quoting undone."""
     fields = f"regexp_extract_all(concat(';', {record}), {_FIELD_AFTER_SEPARATOR})"
     unquoted = f"""replace(regexp_replace(field, {_OUTER_QUOTES}, '$1'), '""', '"')"""
-    return f"""transform({fields}, field -> if(startswith(field, '"'), {unquoted}, field))"""
+    values = f"""transform({fields}, field -> if(startswith(field, '"'), {unquoted}, field))"""
+    return f"""if(contains({record}, '"'), {values}, split({record}, ';'))"""

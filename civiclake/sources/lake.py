@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from civiclake import storage
 from civiclake.functions.quoting import literal, quote
 from civiclake.operators.cleaning import nans_to_nulls
-from civiclake.sources import storage
 from civiclake.sources.versions import PARQUET, FileFormat, VersionedFolder
 
 LoadMode = Literal["replace", "append", "fail"]

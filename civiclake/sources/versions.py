@@ -12,8 +12,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from civiclake import storage
 from civiclake.operators.latest import latest_per_key
-from civiclake.sources import storage
 
 _VERSION_NAME = re.compile(r"/(?P<number>\d{8})-(?P<kind>[a-z]+)-?(?P<label>[\w.-]*)$")
 _COMPLETE = "/_SUCCESS"

@@ -6,10 +6,17 @@ from pyspark.sql import functions as F
 from civiclake.operators.joins import join_dimension, join_summary
 from civiclake.operators.sequences import with_previous
 from civiclake.plans.analytics.history import party_sightings
-from civiclake.plans.current import PARTY, chamber_series, latest_deputies, newest_values
+from civiclake.plans.current import (
+    PARTY,
+    chamber_series,
+    latest_deputies,
+    newest_values,
+    newest_values_table,
+)
 from civiclake.plans.inputs import read_input
 from civiclake.sources.http import RESPONSE_ORDER
 from civiclake.sources.lake import Lake
+from civiclake.storage import materialize
 from civiclake.streaming.runner import catch_up, read_stream
 
 _VALUE = (
@@ -67,14 +74,15 @@ def stream_party_alignment(
     crosswalk = read_input(spark, data_dir, "crosswalk_raw")
     parties = lake.folder("silver", "streamed_parties")
     parties.replace(latest_deputies(read_input(spark, data_dir, "deputies_raw"), **PARTY), "start")
-    values = lake.folder("silver", "streamed_alignment", _VALUE)
+    values = newest_values_table(lake.folder("silver", "streamed_alignment", _VALUE))
     totals = lake.folder("gold", "party_alignment", _PARTY_QUARTER)
 
     def store_batch(loads: DataFrame, label: str) -> None:
-        arrived = join_dimension(chamber_series(loads, crosswalk), parties.read(), "id")
-        written = values.append(arrived, label)
-        known = values.read([path for path in values.current_paths() if path != written])
-        totals.replace(revised_totals(totals.read(), known, values.read([written])), label)
+        series = join_dimension(chamber_series(loads, crosswalk), parties.read(), "id")
+        arrived = materialize(series, "arrived-values")
+        # Totals come first: until they are stored, a replay must still find the earlier values.
+        totals.replace(revised_totals(totals.read(), values.folder.read(), arrived), label)
+        values.merge(arrived, label)
 
     catch_up(lake, "party_alignment", read_stream(lake, data_dir, "alignment_raw"), store_batch)
     return totals.read().drop("sum_perc")

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclake.operators.contracts import PASSES
 from civiclake.operators.latest import latest_per_key
 from civiclake.operators.reshape import union_all
 from civiclake.plans.ingestion import alignment, deputies
@@ -38,8 +39,8 @@ def stream_current_deputies(
         with cached(deputies.judge_documents(documents)) as judged:
             rejected = deputies.rejected_documents(judged).distinct()
             quarantine.append(rejected.join(quarantine.read(), "response_id", "left_anti"), label)
-            records = deputies.accepted_records(judged).drop("file_name")
-            current.merge(latest_per_key(records, ["deputy_id"], RESPONSE_ORDER), label)
+            newest = latest_per_key(judged.where(PASSES), ["deputy_id"], RESPONSE_ORDER)
+            current.merge(deputies.accepted_records(newest).drop("file_name"), label)
 
     responses = read_stream(lake, data_dir, "deputy_responses").where(IS_USABLE)
     catch_up(lake, "current_deputies", DEPUTY_LANDING.with_file_names(responses), store_batch)

@@ -5,8 +5,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from civiclake import storage
 from civiclake.plans.inputs import INPUT_SCHEMAS, input_path, read_input
-from civiclake.sources import storage
 from civiclake.sources.lake import Lake
 from civiclake.sources.versions import FileFormat
 
@@ -14,6 +14,8 @@ from civiclake.sources.versions import FileFormat
 CATCH_UP_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
+_ROWS_WORTH_A_FILE = 10_000
+
 
 def read_stream(lake: Lake, data_dir: str, table: str) -> DataFrame:
     """An input table as a stream with its declared schema.
@@ -23,16 +25,21 @@ def read_stream(lake: Lake, data_dir: str, table: str) -> DataFrame:
     """
     spark, path = lake.spark, input_path(lake.spark, data_dir, table)
     if not storage.is_folder(spark, path):
-        rows = read_input(spark, data_dir, table)
-        rows_per_file = math.ceil(rows.count() / CATCH_UP_BATCHES)
-        in_parts = FileFormat("parquet", {"maxRecordsPerFile": str(rows_per_file)})
-        path = lake.folder("inbox", table, file_format=in_parts).replace(rows, label="backlog")
+        path = _cut_into_files(lake, table, read_input(spark, data_dir, table))
     n_files = storage.count_files(spark, f"{path}/*.parquet")
     files_per_batch = min(max(1, math.ceil(n_files / CATCH_UP_BATCHES)), MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(INPUT_SCHEMAS[table])
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
+def _cut_into_files(lake: Lake, table: str, rows: DataFrame) -> str:
+    """Write a backlog once, with a file per core in each batch unless they would be tiny."""
+    per_batch = math.ceil(rows.count() / CATCH_UP_BATCHES)
+    n_files = min(lake.spark.sparkContext.defaultParallelism, 1 + per_batch // _ROWS_WORTH_A_FILE)
+    in_parts = FileFormat("parquet", {"maxRecordsPerFile": str(math.ceil(per_batch / n_files))})
+    return lake.folder("inbox", table, file_format=in_parts).replace(rows, label="backlog")
+
+
 def catch_up(
     lake: Lake,
     name: str,

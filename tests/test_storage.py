@@ -6,8 +6,8 @@ from types import SimpleNamespace
 
 import pytest
 
+from civiclake import storage
 from civiclake.session import small_table
-from civiclake.sources import storage
 from civiclake.sources.jdbc import Database
 from civiclake.sources.lake import TableExistsError
 from civiclake.sources.versions import KeyedTable, VersionedFolder

@@ -10,12 +10,13 @@ from tests.comparing import assert_matches_sql, assert_rows
 STREAMED = ("roster_responses", "deputy_responses", "alignment_responses", "alignment_raw")
 STATIC = ("deputies_raw", "crosswalk_raw")
 
-# Each job, the dataset that a batch writes last, and what the job returns.
+# Each job, the dataset whose write is stopped, and what the job returns.
 JOBS = (
     (responses.stream_current_deputies, "current_deputies", expected_sql.CURRENT_DEPUTIES),
     (responses.stream_ingest_alignment, "alignment_streamed", expected_sql.ALIGNMENT_LOADS),
     (responses.stream_fetch_health, "fetch_health", expected_sql.FETCH_HEALTH),
     (party_figures.stream_party_alignment, "party_alignment", expected_sql.PARTY_ALIGNMENT),
+    (party_figures.stream_party_alignment, "streamed_alignment", expected_sql.PARTY_ALIGNMENT),
     (party_figures.stream_party_switches, "party_switches", expected_sql.PARTY_SWITCHES),
 )
 

@@ -19,6 +19,8 @@ from civiclake.operators.vectors import to_matrix
 
 Centres = list[list[float]]
 
+_NO_CLUSTER = "-1"
+
 
 def _exact_sum(value: str) -> str:
     return f"double(sum(cast(bigint(rint(({value}) * 1e6)) AS decimal(18, 0)))) / 1e6"
@@ -50,10 +52,10 @@ def fit_k_means(
     ``first_guess`` is SQL for each row's starting cluster. Passes go on until at most the
     fraction ``tolerance`` of rows is nearer to another cluster's mean than to that of its own.
     """
-    means, _ = _cluster_means(vectors, first_guess, before="-1")
+    means, _ = _cluster_means(vectors, first_guess, before=_NO_CLUSTER)
     if not means:
         return Clustering("0", [])
-    cluster = "-1"
+    cluster = _NO_CLUSTER
     for _ in range(max_passes):
         centres = _fill_up(vectors, means, k)
         nearest = f"{_nearest(centres)}.place"
@@ -61,7 +63,8 @@ def fit_k_means(
         if moved <= tolerance and centres == means:
             return Clustering(cluster, means)
         # If a centre drew no rows, the places have a gap and cannot be the answer.
-        cluster, means = nearest if len(new_means) == len(centres) else "-1", new_means
+        cluster = nearest if len(new_means) == len(centres) else _NO_CLUSTER
+        means = new_means
     raise RuntimeError(f"The clusters did not settle in {max_passes} passes")
 
 

@@ -46,10 +46,16 @@ _ENTRY_FAULTS = {
 
 
 def with_entries(documents: DataFrame) -> DataFrame:
-    """Add ``entries``: the objects in a document's ``parlamentares``, with figures as text."""
-    envelope = "from_json(payload, 'parlamentares variant').parlamentares"
-    opened = compute_once(documents, envelope=envelope)
-    return compute_once(opened, entries=keyed_entries("envelope", _ENTRY)).drop("envelope")
+    """Add ``entries``: the objects in a document's ``parlamentares``, with figures as text.
+
+    A document ``is_unreadable`` if they name a key twice or exceed Spark's limit of 128 MB.
+    """
+    envelope = "from_json(payload, 'parlamentares variant, _corrupt_record string')"
+    return compute_once(
+        compute_once(documents, envelope=envelope),
+        entries=keyed_entries("envelope.parlamentares", _ENTRY),
+        is_unreadable="envelope._corrupt_record IS NOT NULL",
+    ).drop("envelope")
 
 
 def judge_documents(documents: DataFrame) -> DataFrame:
@@ -79,10 +85,11 @@ def judge_documents(documents: DataFrame) -> DataFrame:
         for figure, fault in _ENTRY_FAULTS.items()
     }
     failures[Check("trimestre", "has_date")] = "n_undated_keys > 0"
-    is_faulty = "n_bad_entries + n_undated_keys > 0"
+    failures[Check("parlamentares", "is_readable")] = "is_unreadable"
+    is_faulty = "is_unreadable OR n_bad_entries + n_undated_keys > 0"
     return counted.selectExpr(
-        "* EXCEPT (entries, payload)",
-        f"""CASE WHEN n_entries = 0 OR n_quarter_keys = 0 THEN 'empty'
+        "* EXCEPT (entries, is_unreadable, payload)",
+        f"""CASE WHEN NOT is_unreadable AND (n_entries = 0 OR n_quarter_keys = 0) THEN 'empty'
                  WHEN {is_faulty} THEN 'rejected' ELSE 'accepted' END AS verdict""",
         f"{reasons(failures)} AS reasons",
         f"if({is_faulty}, payload, NULL) AS payload",

@@ -35,9 +35,11 @@ def build_session() -> SparkSession:
         return active
     builder = SparkSession.builder.appName("civiclake").config("spark.ui.enabled", False)
     spark = builder.getOrCreate()
-    submitted = spark.sparkContext.getConf()
-    for key, value in DEFAULT_SETTINGS.items():
-        if not submitted.contains(key):
+    context, defaults = spark.sparkContext, dict(DEFAULT_SETTINGS)
+    if context.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    for key, value in defaults.items():
+        if not context.getConf().contains(key):
             spark.conf.set(key, value)
     return spark
 

@@ -16,7 +16,14 @@ from civiclake.sources.files import read_text_files
 from civiclake.sources.versions import FileFormat
 
 JSON_LINES = FileFormat(
-    "json", {"ignoreNullFields": False, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    "json",
+    {
+        "ignoreNullFields": False,
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+        # By default, a text of over 20 million characters is silently read back as null.
+        "maxStringLen": str(2**31 - 1),
+        "mode": "FAILFAST",
+    },
 )
 
 _JSON_TYPES = {str: "string", float: "number", bool: "boolean", list: "array", type(None): "null"}

@@ -112,7 +112,7 @@ class VersionedFolder:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.save(path, self.file_format.name, **self.file_format.options)
+        writer.options(**self.file_format.options).save(path, self.file_format.name)
         return path
 
 

@@ -52,6 +52,12 @@ def test_the_roster_takes_each_page_s_latest_usable_document(spark, lake, tmp_pa
     assert_rows(read_csv(spark, roster.id_table_path(lake), found.schema), found.collect())
 
 
+def test_a_very_large_page_lands_whole(spark, tmp_path):
+    page = {"dados": [{"id": key, "nome": "x" * 10_000} for key in range(2100)]}
+    data_dir = write_tables(tmp_path, roster_responses=[response(1, 1, page)])
+    assert roster.ingest_roster(spark, data_dir).count() == 2100
+
+
 def test_an_unreadable_id_table_stops_the_job(spark, tmp_path):
     (tmp_path / "ids.csv").write_text(";id\n0;7\n1;8.0\n2;\n")
     assert_rows(roster.read_id_table(spark, str(tmp_path / "ids.csv")), [(7,), (8,), (None,)])
@@ -121,6 +127,7 @@ def test_one_bad_entry_stops_only_its_own_document(spark, lake, tmp_path):
         5: "closed",
     }
     log = [response(page, page, {"parlamentares": entries}) for page, entries in pages.items()]
+    log.append(response(6, 6, '{"parlamentares": {"twice": {"id": 1}, "twice": {"id": 2}}}'))
     data_dir = write_tables(tmp_path / "data", alignment_responses=log + log)
     assert_rows(
         alignment.ingest_alignment(spark, data_dir, lake.root).drop("arquivo_origem", "data_carga"),
@@ -138,11 +145,13 @@ def test_one_bad_entry_stops_only_its_own_document(spark, lake, tmp_path):
             (3, 1, 0, 2, 1, 1, "rejected"),
             (4, 1, 0, 0, 0, 1, "empty"),
             (5, 0, 0, 0, 0, 0, "empty"),
+            (6, 0, 0, 0, 0, 0, "rejected"),
         ],
     )
     faults = {
         2: [("n", "is_number")],
         3: [("perc_governismo", "is_number"), ("trimestre", "has_date")],
+        6: [("parlamentares", "is_readable")],
     }
     assert _reasons(lake, "alignment_documents") == _reasons(lake, "alignment_batches") == faults
 

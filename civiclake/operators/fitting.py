@@ -37,6 +37,11 @@ def _nearest(centres: Centres) -> str:
     return f"array_min(transform(array({listed}), (centre, place) -> {choice}))"
 
 
+def nearest_centre(centres: Centres) -> str:
+    """SQL for the place, from 0, of the centre nearest to ``vector``; the first of equals."""
+    return f"{_nearest(centres)}.place"
+
+
 class Clustering(NamedTuple):
     """SQL for each row's ``cluster``, counted from 0, and the ``means`` of those clusters."""
 
@@ -58,7 +63,7 @@ def fit_k_means(
     cluster = _NO_CLUSTER
     for _ in range(max_passes):
         centres = _fill_up(vectors, means, k)
-        nearest = f"{_nearest(centres)}.place"
+        nearest = nearest_centre(centres)
         new_means, moved = _cluster_means(vectors, nearest, before=cluster)
         if moved <= tolerance and centres == means:
             return Clustering(cluster, means)

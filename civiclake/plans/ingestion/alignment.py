@@ -19,7 +19,6 @@ from civiclake.plans.ingestion.apis import ALIGNMENT_LANDING, REPLAY_LOAD_TIME,
 from civiclake.plans.inputs import read_input
 from civiclake.session import cached, spread_if_small
 from civiclake.sources.lake import Lake, add_load_metadata
-from civiclake.sources.landing import IS_USABLE
 
 _ENTRY = (
     "struct<id: string, afavor: string, n: string, total: string,"
@@ -118,11 +117,6 @@ def rejected_documents(judged: DataFrame) -> DataFrame:
     )
 
 
-def usable_documents(responses: DataFrame) -> DataFrame:
-    """Every usable response of the log as a document, not only each page's latest."""
-    return ALIGNMENT_LANDING.with_file_names(responses.where(IS_USABLE))
-
-
 def load_alignment(lake: Lake, apis: Apis, loaded_at: datetime) -> DataFrame:
     """Land and judge the pages, and replace ``raw.alignment_raw`` unless none of them passes."""
     landed = ALIGNMENT_LANDING.land(lake, apis.alignment_pages())
@@ -144,7 +138,8 @@ def alignment_batch_gate(
 ) -> DataFrame:
     """Decide for every alignment document received whether it may be loaded."""
     lake = Lake.at(spark, lake_dir)
-    judged = judge_documents(usable_documents(read_input(spark, data_dir, "alignment_responses")))
+    responses = read_input(spark, data_dir, "alignment_responses")
+    judged = judge_documents(ALIGNMENT_LANDING.usable_documents(responses))
     # Repeated deliveries are removed after judging, when a row no longer carries its document.
     stored = lake.folder("audit", "alignment_verdicts")
     stored.replace(judged.drop("deputies", "quarter_keys").distinct())

@@ -135,6 +135,35 @@ INGESTED_ALIGNMENT = f"""
 
 ALIGNMENT_VERDICTS = f"{_judged_alignment(usable('alignment_responses'))} SELECT * FROM verdicts"
 
+_FAILED_DEPUTY_CHECKS = " UNION ALL ".join(
+    f"""SELECT 'deputy' AS source_name, deputy_id AS key, response_id, fetched_at,
+               '{name}' AS column_name,
+               if({_field_text(name)} IS NULL, 'not_null', 'coercible') AS check_name
+        FROM details WHERE has_object AND {_field_value(name)} IS NULL"""
+    for name in REQUIRED_COLUMNS
+)
+
+FAILED_CHECKS = f"""
+    {_judged_alignment(usable("alignment_responses"))}, faults AS (
+        SELECT response_id, figure, 'is_number' AS check_name
+        FROM entries, unnest(['id', 'afavor', 'n', 'total']) AS figures (figure)
+        WHERE has_id AND NOT {_is_number("entry ->> figure")}
+        UNION SELECT response_id, 'perc_governismo', 'is_number'
+        FROM entries, unnest(entry ->> '$.trimestral.*.total') AS cells (total)
+        WHERE has_id AND total IS NOT NULL AND NOT {_is_number("total")}
+        UNION SELECT response_id, 'trimestre', 'has_date' FROM quarter_keys WHERE date_text = ''
+    ), details AS (
+        SELECT *, (json_type(body, '$.dados') = 'OBJECT') IS TRUE AS has_object
+        FROM {usable("deputy_responses")}
+    )
+    {_FAILED_DEPUTY_CHECKS}
+    UNION ALL SELECT 'deputy', deputy_id, response_id, fetched_at, 'dados', 'is_object'
+    FROM details WHERE NOT has_object
+    UNION ALL SELECT 'alignment', pagina, response_id, fetched_at, figure, check_name
+    FROM documents JOIN verdicts USING (response_id, pagina) JOIN faults USING (response_id)
+    WHERE verdict = 'rejected'
+"""
+
 STAGED_DOCUMENTS = f"""
     SELECT deputy_id, {", ".join(f"{_field_text(name)} AS {name}" for name in DEPUTY_COLUMNS)}
     FROM {_LANDED_DEPUTIES} WHERE json_type(body, '$.dados') = 'OBJECT'

@@ -26,10 +26,13 @@ INPUT_SCHEMAS = {
 
 
 def input_path(spark: SparkSession, data_dir: str, table: str) -> str:
-    """Where a table lies: at ``<table>.parquet``, or in the raw layer of a lake."""
+    """Where a table lies: at ``<table>.parquet``, or in the logs or raw layer of a lake."""
     plain = f"{data_dir}/{table}.parquet"
     if storage.exists(spark, plain):
         return plain
+    if storage.exists(spark, f"{data_dir}/logs/{table}"):
+        # A pattern, so that a stream also sees the fetches that are logged later.
+        return f"{data_dir}/logs/{table}/*"
     stored = VersionedFolder(spark, f"{data_dir}/raw/{table}").current_paths()
     if not stored:
         raise FileNotFoundError(f"No table {table} in {data_dir}")

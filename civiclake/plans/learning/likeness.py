@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.operators.fitting import cross_predict, fit_k_means
+from civiclake.operators.fitting import cross_predict, fit_k_means, nearest_centre
 from civiclake.operators.neighbours import nearest_neighbours
 from civiclake.plans.current import radar_series, read_party_series
 from civiclake.plans.inputs import read_input
@@ -26,7 +26,7 @@ def alignment_blocs(
 ) -> DataFrame:
     """Learn voting blocs without looking at parties; bloc 1 is the closest to the government.
 
-    Each bloc's mean per quarter is stored in ``models/bloc_means``, to assign new deputies by.
+    Each bloc's mean per quarter is stored in ``models/bloc_means``, for ``assign_blocs``.
     """
     profiles = store_profiles(radar_series(read_input(spark, data_dir, "alignment_raw")))
     quarters = all_quarters(profiles)
@@ -46,6 +46,13 @@ def alignment_blocs(
     return vectors.selectExpr("id", "n_quarters", "mean_perc", bloc)
 
 
+def assign_blocs(series: DataFrame, bloc_means: DataFrame) -> DataFrame:
+    """The ``bloc`` whose stored means lie nearest to each ``id`` of a series."""
+    means = bloc_means.toPandas().pivot(index="bloc", columns="trimestre", values="mean_perc")
+    vectors = with_vectors(store_profiles(series), list(means.columns))
+    return vectors.selectExpr("id", f"1 + {nearest_centre(means.to_numpy().tolist())} AS bloc")
+
+
 def _equal_bands(profiles: DataFrame, n_bands: int) -> str:
     """SQL that sorts deputies into about equally large bands of mean alignment, from 0."""
     # Two decimals leave 10,001 possible means, which bounds the memory of an exact percentile.

@@ -10,6 +10,7 @@ from civiclake.plans.expected_sql import (
     usable,
     whole,
 )
+from civiclake.plans.ingestion.expected_sql import FAILED_CHECKS
 
 
 def _integer(text: str) -> str:
@@ -108,6 +109,13 @@ UNREADABLE_DATES = " UNION ALL ".join(
     )
 )
 
+REJECTION_REASONS = f"""
+    SELECT source_name, column_name, check_name, count(DISTINCT response_id) AS n_responses,
+           count(DISTINCT key) AS n_keys, min(fetched_at) AS first_seen,
+           max(fetched_at) AS last_seen
+    FROM ({FAILED_CHECKS}) GROUP BY ALL
+"""
+
 FETCH_STATES = f"""
     WITH last_usable AS (
         SELECT deputy_id AS id, max((fetched_at, response_id)) AS attempt,

@@ -1,10 +1,12 @@
-"""Audits of the deputy fetch log: what the API has sent, and what has not landed yet."""
+"""Audits of the fetch logs: what the APIs have sent, why it fails, and what has not landed."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions.quoting import literal_array
 from civiclake.operators.groups import with_group_aggregates
+from civiclake.plans.ingestion import alignment, deputies
+from civiclake.plans.ingestion.apis import ALIGNMENT_LANDING, DEPUTY_LANDING
 from civiclake.plans.inputs import read_input
 from civiclake.plans.schemas import DEPUTY_FIELDS
 from civiclake.sources.delimited import write_csv
@@ -42,6 +44,31 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which checks the sources' documents fail, how often and since when, to report upstream.
+
+    Every usable response counts once per failed check, also if a newer one has replaced it.
+    """
+    details = DEPUTY_LANDING.usable_documents(read_input(spark, data_dir, "deputy_responses"))
+    pages = ALIGNMENT_LANDING.usable_documents(read_input(spark, data_dir, "alignment_responses"))
+    per_check = ("response_id", "fetched_at", "inline(reasons)")
+    of_deputies = deputies.judge_documents(details).selectExpr(
+        "'deputy' AS source_name", "deputy_id AS key", *per_check
+    )
+    rejected_pages = alignment.judge_documents(pages).where("verdict = 'rejected'")
+    return (
+        of_deputies.union(rejected_pages.selectExpr("'alignment'", "pagina", *per_check))
+        .distinct()
+        .groupBy("source_name", "column_name", "check_name")
+        .agg(
+            F.expr("count(*) AS n_responses"),
+            F.expr("count(DISTINCT key) AS n_keys"),
+            F.expr("min(fetched_at) AS first_seen"),
+            F.expr("max(fetched_at) AS last_seen"),
+        )
+    )
+
+
 def roster_reconciliation(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:

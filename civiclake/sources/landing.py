@@ -34,18 +34,22 @@ class Landing:
     file_name: str
     file_format: FileFormat = PARQUET
 
-    def with_file_names(self, documents: DataFrame) -> DataFrame:
-        key = quote(self.key)
-        file_name = f"replace({literal(self.file_name)}, '{{}}', string({key})) AS file_name"
-        return documents.selectExpr(key, file_name, "response_id", "fetched_at", "payload")
+    def usable_documents(self, responses: DataFrame) -> DataFrame:
+        """Every usable response, not only each key's latest, in the form in which it would land."""
+        return self._with_file_names(responses.where(IS_USABLE))
 
     def land(self, lake: Lake, documents: DataFrame) -> DataFrame:
         """Merge ``latest_documents`` in, and return all that has landed.
 
         A newer document replaces its key's older one; keys without a new one keep theirs.
         """
-        named = self.with_file_names(documents)
+        named = self._with_file_names(documents)
         folder = lake.folder("landing", self.name, named.schema, self.file_format)
         landed = KeyedTable(folder, [self.key], RESPONSE_ORDER)
         landed.merge(named)
         return landed.read()
+
+    def _with_file_names(self, documents: DataFrame) -> DataFrame:
+        key = quote(self.key)
+        file_name = f"replace({literal(self.file_name)}, '{{}}', string({key})) AS file_name"
+        return documents.selectExpr(key, file_name, "response_id", "fetched_at", "payload")

@@ -24,9 +24,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
+def is_file(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).isDirectory()
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
 def count_files(spark: SparkSession, pattern: str) -> int:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.operators.joins import join_dimension, join_summary
+from civiclake.operators.latest import latest_per_key
 from civiclake.operators.sequences import with_previous
 from civiclake.plans.analytics.history import party_sightings
 from civiclake.plans.current import (
@@ -88,16 +89,27 @@ def stream_party_alignment(
     return totals.read().drop("sum_perc")
 
 
-def party_switches(sightings: DataFrame) -> DataFrame:
-    """The sightings whose party differs from that of the deputy's sighting before."""
-    ordered = with_previous(sightings.distinct(), ["deputy_id"], RESPONSE_ORDER, ["partido"])
-    return ordered.where("partido != previous.partido").selectExpr(
+def revised_switches(switches: DataFrame, sightings: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The switches once the ``arrived`` ones among all sightings have taken their place in time.
+
+    Only the part of a deputy's history from their earliest new sighting on is gone through again.
+    """
+    touched = arrived.groupBy("deputy_id").agg(F.expr("min(fetched_at) AS since"))
+    # All earlier sightings share the null slot, which leaves the last of them to compare with.
+    slotted = join_summary(sightings, touched, "deputy_id").selectExpr(
+        "* EXCEPT (since)", "if(fetched_at >= since, response_id, NULL) AS slot"
+    )
+    recent = latest_per_key(slotted, ["deputy_id", "slot"], RESPONSE_ORDER)
+    ordered = with_previous(recent, ["deputy_id"], RESPONSE_ORDER, ["partido"])
+    redone = ordered.where("partido != previous.partido").selectExpr(
         "response_id",
         "deputy_id",
         "fetched_at",
         "previous.partido AS from_party",
         "partido AS to_party",
     )
+    known = join_summary(switches, touched, "deputy_id", "left")
+    return redone.unionByName(known.where("since IS NULL OR fetched_at < since").drop("since"))
 
 
 def stream_party_switches(
@@ -108,11 +120,9 @@ def stream_party_switches(
     sightings = lake.folder("silver", "party_sightings")
     switches = lake.folder("gold", "party_switches", _SWITCH)
 
-    def store_batch(arrived: DataFrame, label: str) -> None:
-        touched = sightings.read([sightings.append(arrived, label)]).select("deputy_id").distinct()
-        untouched = join_summary(switches.read(), touched, "deputy_id", "left_anti")
-        redone = party_switches(join_summary(sightings.read(), touched, "deputy_id", "left_semi"))
-        switches.replace(redone.unionByName(untouched), label)
+    def store_batch(batch: DataFrame, label: str) -> None:
+        arrived = sightings.read([sightings.append(batch, label)])
+        switches.replace(revised_switches(switches.read(), sightings.read(), arrived), label)
 
     stream = party_sightings(read_stream(lake, data_dir, "deputy_responses")).where("partido != ''")
     catch_up(lake, "party_switches", stream, store_batch)

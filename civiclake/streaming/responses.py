@@ -9,13 +9,12 @@ from civiclake.operators.contracts import PASSES
 from civiclake.operators.latest import latest_per_key
 from civiclake.operators.reshape import union_all
 from civiclake.plans.ingestion import alignment, deputies
-from civiclake.plans.ingestion.apis import DEPUTY_LANDING
+from civiclake.plans.ingestion.apis import ALIGNMENT_LANDING, DEPUTY_LANDING
 from civiclake.plans.inputs import INPUT_SCHEMAS
 from civiclake.plans.schemas import DEPUTY_CONTRACT
 from civiclake.session import cached, run_together
 from civiclake.sources.http import IS_SUCCESS, RESPONSE_ORDER
 from civiclake.sources.lake import Lake
-from civiclake.sources.landing import IS_USABLE
 from civiclake.sources.versions import KeyedTable
 from civiclake.streaming.runner import catch_up, read_stream
 
@@ -42,8 +41,8 @@ def stream_current_deputies(
             newest = latest_per_key(judged.where(PASSES), ["deputy_id"], RESPONSE_ORDER)
             current.merge(deputies.accepted_records(newest).drop("file_name"), label)
 
-    responses = read_stream(lake, data_dir, "deputy_responses").where(IS_USABLE)
-    catch_up(lake, "current_deputies", DEPUTY_LANDING.with_file_names(responses), store_batch)
+    responses = read_stream(lake, data_dir, "deputy_responses")
+    catch_up(lake, "current_deputies", DEPUTY_LANDING.usable_documents(responses), store_batch)
     return current.read()
 
 
@@ -57,7 +56,8 @@ def stream_ingest_alignment(
     quarantine = lake.folder("quarantine", "streamed_alignment_documents")
 
     def store_batch(responses: DataFrame, label: str) -> None:
-        with cached(alignment.judge_documents(alignment.usable_documents(responses))) as judged:
+        documents = ALIGNMENT_LANDING.usable_documents(responses)
+        with cached(alignment.judge_documents(documents)) as judged:
             quarantine.append(alignment.rejected_documents(judged), label)
             rows = alignment.accepted_rows(judged, "response_id", "fetched_at")
             loads.append(rows.withColumn("data_carga", rows.fetched_at).drop("fetched_at"), label)

@@ -24,7 +24,7 @@ def read_stream(lake: Lake, data_dir: str, table: str) -> DataFrame:
     be read in parts, so it is first cut into several, in arrival order, in the lake's inbox.
     """
     spark, path = lake.spark, input_path(lake.spark, data_dir, table)
-    if not storage.is_folder(spark, path):
+    if storage.is_file(spark, path):
         path = _cut_into_files(lake, table, read_input(spark, data_dir, table))
     n_files = storage.count_files(spark, f"{path}/*.parquet")
     files_per_batch = min(max(1, math.ceil(n_files / CATCH_UP_BATCHES)), MAX_FILES_PER_BATCH)

@@ -7,8 +7,10 @@ import pytest
 from civiclake.plans import refresh
 from civiclake.plans.ingestion import alignment, deputies, roster
 from civiclake.plans.ingestion.apis import LiveApis, LoggedApis
+from civiclake.plans.quality.fetches import rejection_reasons
 from civiclake.plans.schemas import DEPUTY_FIELDS
 from civiclake.sources.delimited import read_csv
+from civiclake.streaming.responses import stream_fetch_health
 from tests.builders import (
     alignment_entry,
     answering,
@@ -212,6 +214,13 @@ def test_from_live_answers_to_gold(spark, lake, chamber_dir):
     )
     assert_rows(lake.folder("audit", "warehouse_tests").read().select("passed"), [(True,)] * 7)
 
+    health = stream_fetch_health(spark, lake.root).groupBy("source_name").sum("n_ok", "n_timeouts")
+    assert_rows(health, [("roster", 1, 0), ("deputy", 5, 1), ("alignment", 1, 0)])
+    assert_rows(
+        rejection_reasons(spark, lake.root).drop("first_seen", "last_seen"),
+        [("deputy", "ultimostatus_gabinete_email", "not_null", 1, 1)],
+    )
+
 
 @pytest.mark.parametrize("stopped_at", ["load_deputies", "run_warehouse_tests"])
 def test_a_restarted_refresh_redoes_nothing(spark, lake, chamber_dir, monkeypatch, stopped_at):

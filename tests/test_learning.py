@@ -6,10 +6,17 @@ from datetime import date
 import numpy as np
 import pytest
 
+from civiclake.plans.current import radar_series
 from civiclake.plans.expected_sql import RADAR_SERIES
+from civiclake.plans.inputs import read_input
 from civiclake.plans.learning.anomalies import alignment_anomalies
 from civiclake.plans.learning.forecast import forecast_next_quarter
-from civiclake.plans.learning.likeness import alignment_blocs, predict_party, similar_deputies
+from civiclake.plans.learning.likeness import (
+    alignment_blocs,
+    assign_blocs,
+    predict_party,
+    similar_deputies,
+)
 from tests.builders import day, link, raw_deputy, raw_reading, write_tables
 from tests.comparing import assert_rows, rows_of, run_sql
 
@@ -74,13 +81,16 @@ def test_blocs_are_tight_ordered_and_stored(spark, data_dir, matrix, lake):
 
     vectors, blocs = _vectors(matrix), found.bloc.to_numpy() - 1
     means = np.stack([vectors[blocs == bloc].mean(axis=0) for bloc in range(4)])
-    assert (((vectors[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == blocs).mean() >= 0.99
+    nearest = ((vectors[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)
+    assert (nearest == blocs).mean() >= 0.99
     bands = np.array_split(vectors[found.mean_perc.argsort()], 4)
     scatter_in_bands = sum(((band - band.mean(axis=0)) ** 2).sum() for band in bands)
     assert ((vectors - means[blocs]) ** 2).sum() <= scatter_in_bands
 
-    stored = lake.folder("models", "bloc_means").read().sort("bloc", "trimestre").toPandas()
-    assert np.allclose(stored.mean_perc, means.ravel())
+    stored = lake.folder("models", "bloc_means").read()
+    assert np.allclose(stored.sort("bloc", "trimestre").toPandas().mean_perc, means.ravel())
+    assigned = assign_blocs(radar_series(read_input(spark, data_dir, "alignment_raw")), stored)
+    assert_rows(assigned, zip(found.id.tolist(), (nearest + 1).tolist(), strict=True))
 
 
 @pytest.mark.parametrize(

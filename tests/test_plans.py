@@ -4,7 +4,7 @@ import pytest
 
 from civiclake.plans.analytics import parties
 from civiclake.plans.ingestion import alignment, deputies, staged_files
-from civiclake.plans.ingestion.apis import DEPUTY_LANDING
+from civiclake.plans.ingestion.apis import ALIGNMENT_LANDING, DEPUTY_LANDING
 from civiclake.plans.inputs import read_input
 from civiclake.plans.preparation import cleaning, layouts, relations
 from civiclake.plans.quality import raw_tables, validation
@@ -29,8 +29,8 @@ def plan_of(capsys):
 
 
 def test_parsing_cleaning_and_typing_need_no_shuffle_and_no_python(spark, data_dir, plan_of):
-    details = DEPUTY_LANDING.with_file_names(read_input(spark, data_dir, "deputy_responses"))
-    pages = alignment.usable_documents(read_input(spark, data_dir, "alignment_responses"))
+    details = DEPUTY_LANDING.usable_documents(read_input(spark, data_dir, "deputy_responses"))
+    pages = ALIGNMENT_LANDING.usable_documents(read_input(spark, data_dir, "alignment_responses"))
     for rows in (
         deputies.accepted_records(deputies.judge_documents(details)),
         alignment.accepted_rows(alignment.judge_documents(pages)),

@@ -24,7 +24,6 @@ def count_reachable(roles: DataFrame) -> DataFrame:
     sized = with_group_aggregates(
         roles,
         ["group"],
-        spread_by="id",
         having="is_sought AND size > 0",
         is_sought="bool_or(is_seeker) AND count(*) > 1",
         size="count_if(is_member)",
@@ -33,7 +32,6 @@ def count_reachable(roles: DataFrame) -> DataFrame:
     placed = with_group_aggregates(
         materialize(sized, "group-sizes"),
         ["id", "is_seeker", "is_member"],
-        spread_by="group",
         n_groups="count(*)",
         largest="max_by(group, struct(size, group))",
         least_member="min(least)",
@@ -73,7 +71,7 @@ def connected_members(members: DataFrame) -> DataFrame:
     member, and ``cluster_size``. Members that share no group are left out.
     """
     tied = with_group_aggregates(
-        members, ["group"], "member", having="hub < last", hub="min(member)", last="max(member)"
+        members, ["group"], having="hub < last", hub="min(member)", last="max(member)"
     )
     ties = materialize(tied.select("member", "hub").distinct(), "ties")
     # This hash is one-to-one on 64-bit integers. It puts the members in random order, in which
@@ -87,7 +85,7 @@ def connected_members(members: DataFrame) -> DataFrame:
         .selectExpr("member", "coalesce(parent, child) AS root")
     )
     clusters = with_group_aggregates(
-        placed, ["root"], "member", cluster_id="min(member)", cluster_size="count(*)"
+        placed, ["root"], cluster_id="min(member)", cluster_size="count(*)"
     )
     return clusters.drop("root")
 

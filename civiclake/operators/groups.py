@@ -13,16 +13,16 @@ _SALTS_PER_PARTITION = 16
 
 
 def with_group_aggregates(
-    rows: DataFrame, keys: Sequence[str], spread_by: str, having: str = "true", **aggregates: str
+    rows: DataFrame, keys: Sequence[str], having: str = "true", **aggregates: str
 ) -> DataFrame:
     """Add SQL aggregates over each row's group, keeping the groups that ``having`` accepts.
 
     A window, or a join back on the keys, would put a whole group in one task. Here rows are
-    salted by ``spread_by``, a column that varies within a group, and the group's aggregates go to
+    salted by a hash of their values, so they should be distinct, and the group's aggregates go to
     just those salts that it uses. Null keys form a group.
     """
     n_salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.selectExpr("*", f"pmod(xxhash64({quote(spread_by)}), {n_salts}) AS _salt")
+    salted = rows.selectExpr("*", f"pmod(xxhash64(*), {n_salts}) AS _salt")
     copies = {f"_key_{place}": quote(key) for place, key in enumerate(keys)}
     groups = (
         salted.groupBy(*map(F.expr, named(copies)))

@@ -62,10 +62,7 @@ def alignment_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_party_median(series: DataFrame) -> DataFrame:
     """Add ``party_median``: the median of the row's party in its quarter."""
     return with_group_aggregates(
-        series,
-        ["partido_atual", "trimestre"],
-        spread_by="id",
-        party_median="median(perc_governismo_trimestre)",
+        series, ["partido_atual", "trimestre"], party_median="median(perc_governismo_trimestre)"
     )
 
 

@@ -57,7 +57,7 @@ def score_quarters(series: DataFrame) -> DataFrame:
             f"greatest(0D, least(100D, party_median + {usual_gap})) AS expected",
         )
     )
-    return _with_robust_score(judged, ["trimestre"], spread_by="id_deputado_congresso")
+    return _with_robust_score(judged, ["trimestre"])
 
 
 def score_revisions(alignment: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def score_revisions(alignment: DataFrame) -> DataFrame:
         "old_value AS expected",
         f"{quarter_number('data_carga')} - {quarter_number('trimestre')} AS age",
     )
-    return _with_robust_score(judged, ["age"], spread_by="observed").drop("age")
+    return _with_robust_score(judged, ["age"]).drop("age")
 
 
 def score_loads(alignment: DataFrame) -> DataFrame:
@@ -94,12 +94,12 @@ def score_loads(alignment: DataFrame) -> DataFrame:
     )
 
 
-def _with_robust_score(judged: DataFrame, peers: Sequence[str], spread_by: str) -> DataFrame:
+def _with_robust_score(judged: DataFrame, peers: Sequence[str]) -> DataFrame:
     # Errors are counted in tenths of a point, which bounds the memory of an exact quantile.
     usual_error = f"percentile(rint(abs(observed - expected) * 10), {_USUAL_SHARE}) / 10"
     spread = f"greatest({usual_error} / {_USUAL_DEVIATIONS}, 1D)"
     stored = materialize(judged, "expectations")
-    return with_group_aggregates(stored, peers, spread_by, spread=spread).selectExpr(
+    return with_group_aggregates(stored, peers, spread=spread).selectExpr(
         "* EXCEPT (spread)", "abs(observed - expected) / spread AS score"
     )
 

@@ -84,7 +84,7 @@ def roster_reconciliation(
     )
     last_usable = "max(attempt) FILTER (WHERE is_usable)"
     fetched = (
-        with_group_aggregates(attempts, ["id"], spread_by="attempt", landed=last_usable)
+        with_group_aggregates(attempts, ["id"], landed=last_usable)
         .groupBy("id")
         .agg(
             F.expr("count(*) AS n_attempts"),

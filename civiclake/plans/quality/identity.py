@@ -74,7 +74,7 @@ def near_duplicate_deputies(spark: SparkSession, data_dir: str) -> DataFrame:
         cpf="cpf",
     ).where("data_nascimento IS NOT NULL AND town != '' AND name != ''")
     people = materialize(
-        with_group_aggregates(latest, _BIRTH, "id", having="n_ids > 1", n_ids="count(*)"), "people"
+        with_group_aggregates(latest, _BIRTH, having="n_ids > 1", n_ids="count(*)"), "people"
     )
     equal_names = people.selectExpr(*_BIRTH, "name", "name", "0").distinct()
     name_pairs = close_text_pairs(people, _BIRTH, "name").union(equal_names)

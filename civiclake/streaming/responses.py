@@ -16,7 +16,7 @@ from civiclake.session import cached, run_together
 from civiclake.sources.http import IS_SUCCESS, RESPONSE_ORDER
 from civiclake.sources.lake import Lake
 from civiclake.sources.versions import KeyedTable
-from civiclake.streaming.runner import catch_up, read_stream
+from civiclake.streaming.runner import catch_up, drop_repeats, read_stream
 
 _CURRENT_DEPUTY = (
     f"deputy_id bigint, response_id bigint, fetched_at timestamp_ntz, {DEPUTY_CONTRACT.ddl}"
@@ -63,7 +63,7 @@ def stream_ingest_alignment(
             loads.append(rows.withColumn("data_carga", rows.fetched_at).drop("fetched_at"), label)
 
     responses = read_stream(lake, data_dir, "alignment_responses").where(IS_SUCCESS)
-    catch_up(lake, "ingest_alignment", responses.dropDuplicates(["response_id"]), store_batch)
+    catch_up(lake, "ingest_alignment", drop_repeats(responses, ["response_id"]), store_batch)
     return loads.read()
 
 
@@ -83,8 +83,7 @@ def stream_fetch_health(
 
     logs = run_together(spark, [partial(read_log, source) for source in _SOURCES])
     counts = (
-        union_all(*logs)
-        .dropDuplicates(["source_name", "response_id"])
+        drop_repeats(union_all(*logs), ["source_name", "response_id"])
         .groupBy("source_name", "fetch_day")
         .agg(
             F.expr("count(*) AS n_responses"),

@@ -1,8 +1,9 @@
 """Reading an input table as a stream, and running a stream until it has caught up."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from civiclake import storage
@@ -40,6 +41,21 @@ def _cut_into_files(lake: Lake, table: str, rows: DataFrame) -> str:
     return lake.folder("inbox", table, file_format=in_parts).replace(rows, label="backlog")
 
 
+def drop_repeats(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Each row once, however far apart its deliveries; rows with equal keys must be copies.
+
+    A stream's ``dropDuplicates`` sends all copies of a row to one task, so each task first thins
+    out its own.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from rows.aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+
+
 def catch_up(
     lake: Lake,
     name: str,

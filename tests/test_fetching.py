@@ -4,6 +4,8 @@ import json
 from contextlib import nullcontext
 from types import SimpleNamespace
 
+import pytest
+
 from civiclake.plans.ingestion.apis import DEPUTY_LANDING, LiveApis
 from civiclake.session import small_table
 from civiclake.sources.http import HttpTransport, RequestOptions, fetch_json
@@ -39,6 +41,12 @@ def test_every_key_gets_one_request_and_an_outcome(spark, tmp_path):
     assert_rows(answers, answers.collect())
 
 
+def test_the_default_session_reports_a_failure_instead_of_raising(spark, tmp_path):
+    pytest.importorskip("requests")
+    answers = fetch_json(spark.range(2), "id", "unknown://{}", HttpTransport(), str(tmp_path))
+    assert_rows(answers.select("id", "outcome"), [(0, "no_answer"), (1, "no_answer")])
+
+
 def test_request_defaults_and_options(spark, tmp_path):
     def sent(options):
         keys = small_table(spark, [("a b/c",)], "name string")

@@ -62,7 +62,7 @@ def test_spells_join_up_across_days(spark):
 
 def test_group_aggregates_reach_every_row_of_a_hot_group_in_many_tasks(spark):
     rows = spark.range(3000).selectExpr("id", "if(id < 2900, NULL, id DIV 2) AS key")
-    totals = with_group_aggregates(rows, ["key"], "id", size="count(*)")
+    totals = with_group_aggregates(rows, ["key"], size="count(*)")
     assert_rows(totals.groupBy("size").count(), [(2900, 2900), (2, 100)])
     assert _largest_share(totals) < 0.3
 

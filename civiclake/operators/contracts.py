@@ -59,7 +59,7 @@ class Check(NamedTuple):
 
 
 class Gate(NamedTuple):
-    """Judged rows split by their batch's verdict; accepted and rejected add up to the input.
+    """Checked rows split by their batch's verdict; accepted and rejected add up to the input.
 
     A failed batch has its ``n_bad_rows`` and its distinct, sorted ``batch_reasons``. Rejected rows
     carry those beside their own ``reasons``.
@@ -79,7 +79,7 @@ def reasons(failures: Mapping[Check, str]) -> str:
     return f"cast(concat(array(){listed}) AS {REASONS_TYPE})"
 
 
-def judge(
+def validate(
     rows: DataFrame, contract: Contract, to_integer: Callable[[str], str] = parse_integer
 ) -> DataFrame:
     """Cast the declared columns to their types and add each row's failed checks as ``reasons``.
@@ -95,7 +95,7 @@ def judge(
 def coerce(rows: DataFrame, contract: Contract) -> DataFrame:
     """Cast the declared columns, and name those that did not convert in ``failed_columns``."""
     unconverted = "filter(reasons, reason -> reason.check_name = 'coercible').column_name"
-    return judge(rows, contract).selectExpr(
+    return validate(rows, contract).selectExpr(
         "* EXCEPT (reasons)", f"array_join({unconverted}, ',') AS failed_columns"
     )
 
@@ -116,13 +116,13 @@ def count_failures(rows: DataFrame, contract: Contract) -> DataFrame:
     )
 
 
-def gate(judged: DataFrame, batch: str) -> Gate:
+def gate(checked: DataFrame, batch: str) -> Gate:
     """Hold back every row of a batch, such as a file or a load, in which any row fails.
 
     The failed batches are found once and stored. If they turn out to be few, Spark broadcasts
     them and the rows themselves are never shuffled.
     """
-    bad_rows = judged.where(FAILS)
+    bad_rows = checked.where(FAILS)
     failures = bad_rows.groupBy(quote(batch)).agg(
         F.expr("count(*) AS n_bad_rows"),
         # The set holds combinations of checks, so it does not grow with the batch.
@@ -130,8 +130,8 @@ def gate(judged: DataFrame, batch: str) -> Gate:
     )
     failed = materialize(failures, "failed-batches")
     return Gate(
-        accepted=join_summary(judged, failed, batch, "left_anti").drop("reasons"),
-        rejected=join_summary(judged, failed, batch).drop("n_bad_rows"),
+        accepted=join_summary(checked, failed, batch, "left_anti").drop("reasons"),
+        rejected=join_summary(checked, failed, batch).drop("n_bad_rows"),
         failed_batches=failed,
     )
 

@@ -1,7 +1,7 @@
-"""The tracker's alignment documents: judged as whole batches, and reshaped to long rows.
+"""The tracker's alignment documents: checked as whole batches, and reshaped to long rows.
 
 A document keys its entries by deputy and its figures by date. Both are read as maps, so a new
-deputy or quarter is new data, not a new schema. A document is judged and reshaped within its own
+deputy or quarter is new data, not a new schema. A document is checked and reshaped within its own
 row, so nothing here shuffles.
 """
 
@@ -57,7 +57,7 @@ def with_entries(documents: DataFrame) -> DataFrame:
     ).drop("envelope")
 
 
-def judge_documents(documents: DataFrame) -> DataFrame:
+def validate_documents(documents: DataFrame) -> DataFrame:
     """Add each document's typed ``deputies``, ``quarter_keys``, counts and ``verdict``.
 
     One bad entry or undated key rejects the document, with ``reasons``; only then is its body
@@ -95,9 +95,9 @@ def judge_documents(documents: DataFrame) -> DataFrame:
     )
 
 
-def accepted_rows(judged: DataFrame, *document_columns: str) -> DataFrame:
+def accepted_rows(checked: DataFrame, *document_columns: str) -> DataFrame:
     """The full grid of deputies and quarter keys of each accepted document, gaps as nulls."""
-    accepted = judged.where("verdict = 'accepted'").select(
+    accepted = checked.where("verdict = 'accepted'").select(
         *document_columns, "file_name", "quarter_keys", "deputies"
     )
     grid = explode_entries(accepted, "deputies").selectExpr("*", "explode(quarter_keys) AS key")
@@ -110,19 +110,19 @@ def accepted_rows(judged: DataFrame, *document_columns: str) -> DataFrame:
     )
 
 
-def rejected_documents(judged: DataFrame) -> DataFrame:
+def rejected_documents(checked: DataFrame) -> DataFrame:
     """The documents that failed, whole and with their reasons."""
-    return judged.where("verdict = 'rejected'").select(
+    return checked.where("verdict = 'rejected'").select(
         "pagina", "file_name", "response_id", "fetched_at", "payload", "reasons"
     )
 
 
 def load_alignment(lake: Lake, apis: Apis, loaded_at: datetime) -> DataFrame:
-    """Land and judge the pages, and replace ``raw.alignment_raw`` unless none of them passes."""
+    """Land and validate the pages, and replace ``raw.alignment_raw`` unless none of them passes."""
     landed = ALIGNMENT_LANDING.land(lake, apis.alignment_pages())
-    with cached(judge_documents(landed)) as judged:
-        lake.folder("quarantine", "alignment_documents").replace(rejected_documents(judged))
-        rows = add_load_metadata(accepted_rows(judged), loaded_at)
+    with cached(validate_documents(landed)) as checked:
+        lake.folder("quarantine", "alignment_documents").replace(rejected_documents(checked))
+        rows = add_load_metadata(accepted_rows(checked), loaded_at)
         if lake.has_table("raw", "alignment_raw") and rows.isEmpty():
             return lake.reopen_table("raw", "alignment_raw")
         return lake.publish_table("raw", "alignment_raw", rows)
@@ -139,10 +139,10 @@ def alignment_batch_gate(
     """Decide for every alignment document received whether it may be loaded."""
     lake = Lake.at(spark, lake_dir)
     responses = read_input(spark, data_dir, "alignment_responses")
-    judged = judge_documents(ALIGNMENT_LANDING.usable_documents(responses))
-    # Repeated deliveries are removed after judging, when a row no longer carries its document.
+    checked = validate_documents(ALIGNMENT_LANDING.usable_documents(responses))
+    # Repeated deliveries are removed after validation, when a row no longer carries its document.
     stored = lake.folder("audit", "alignment_verdicts")
-    stored.replace(judged.drop("deputies", "quarter_keys").distinct())
+    stored.replace(checked.drop("deputies", "quarter_keys").distinct())
     verdicts = stored.read()
     lake.folder("quarantine", "alignment_batches").replace(rejected_documents(verdicts))
     return verdicts.select(

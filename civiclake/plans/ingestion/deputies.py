@@ -12,7 +12,7 @@ from civiclake.functions.numbers import parse_digits, variant_to_integer
 from civiclake.functions.quoting import quote
 from civiclake.functions.text import clean_text
 from civiclake.operators.cleaning import sanitize_column_names, sanitize_values_except
-from civiclake.operators.contracts import FAILS, PASSES, Check, judge, reasons
+from civiclake.operators.contracts import FAILS, PASSES, Check, reasons, validate
 from civiclake.plans.ingestion.apis import DEPUTY_LANDING, REPLAY_LOAD_TIME, Apis, LoggedApis
 from civiclake.plans.inputs import read_input
 from civiclake.plans.schemas import (
@@ -41,29 +41,29 @@ def flatten_documents(documents: DataFrame, integer_type: str = "string") -> Dat
     return fields.withColumn("redeSocial", F.expr(print_list("redeSocial")))
 
 
-def judge_documents(documents: DataFrame) -> DataFrame:
+def validate_documents(documents: DataFrame) -> DataFrame:
     """Landed documents with their typed fields and ``reasons``; only rejects keep their body."""
     fields = sanitize_column_names(flatten_documents(documents, integer_type="variant"))
-    judged = judge(
+    checked = validate(
         fields, DEPUTY_CONTRACT, lambda value: variant_to_integer(value, digits_once_cleaned)
     )
     no_record = reasons({Check("dados", "is_object"): "true"})
-    return judged.selectExpr(
+    return checked.selectExpr(
         "* EXCEPT (has_object, payload, reasons)",
         f"if({FAILS}, payload, NULL) AS payload",
         f"if(has_object, reasons, {no_record}) AS reasons",
     )
 
 
-def accepted_records(judged: DataFrame) -> DataFrame:
+def accepted_records(checked: DataFrame) -> DataFrame:
     """The cleaned fields of the documents that passed, beside where each came from."""
-    accepted = judged.where(PASSES).drop("payload", "reasons")
+    accepted = checked.where(PASSES).drop("payload", "reasons")
     return sanitize_values_except(accepted, PROTECTED_COLUMNS)
 
 
-def rejected_documents(judged: DataFrame) -> DataFrame:
+def rejected_documents(checked: DataFrame) -> DataFrame:
     """The documents that failed, whole and with their reasons."""
-    return judged.where(FAILS).select(*_DOCUMENT_COLUMNS, "reasons")
+    return checked.where(FAILS).select(*_DOCUMENT_COLUMNS, "reasons")
 
 
 def as_raw_rows(records: DataFrame, loaded_at: datetime, *extra_columns: str) -> DataFrame:
@@ -79,9 +79,9 @@ def fresh_records(lake: Lake, apis: Apis, ids: DataFrame) -> Iterator[DataFrame]
     Documents landed by earlier runs count too, so deputies who have left keep their record.
     """
     landed = DEPUTY_LANDING.land(lake, apis.deputy_details(ids))
-    with cached(judge_documents(landed)) as judged:
-        lake.folder("quarantine", "deputy_documents").replace(rejected_documents(judged))
-        yield accepted_records(judged)
+    with cached(validate_documents(landed)) as checked:
+        lake.folder("quarantine", "deputy_documents").replace(rejected_documents(checked))
+        yield accepted_records(checked)
 
 
 def load_deputies(lake: Lake, apis: Apis, ids: DataFrame, loaded_at: datetime) -> DataFrame:

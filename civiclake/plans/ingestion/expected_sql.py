@@ -49,7 +49,7 @@ def _is_number(text: str) -> str:
     return f"coalesce(isfinite(try_cast({text} AS DOUBLE)), false)"
 
 
-def _judged_alignment(documents: str) -> str:
+def _checked_alignment(documents: str) -> str:
     has_figures = " AND ".join(
         _is_number(f"entry ->> '{name}'") for name in ("id", "afavor", "n", "total")
     )
@@ -91,7 +91,7 @@ def valid_alignment(documents: str) -> str:
         for name in ("id", "afavor", "n")
     )
     return f"""(
-        {_judged_alignment(documents)}
+        {_checked_alignment(documents)}
         SELECT response_id, {counts},
                round_even(try_cast(entry ->> 'total' AS DOUBLE), 0)::BIGINT AS total,
                date_text AS trimestre,
@@ -133,7 +133,7 @@ INGESTED_ALIGNMENT = f"""
     FROM {valid_alignment(landed("alignment_responses", "pagina"))}
 """
 
-ALIGNMENT_VERDICTS = f"{_judged_alignment(usable('alignment_responses'))} SELECT * FROM verdicts"
+ALIGNMENT_VERDICTS = f"{_checked_alignment(usable('alignment_responses'))} SELECT * FROM verdicts"
 
 _FAILED_DEPUTY_CHECKS = " UNION ALL ".join(
     f"""SELECT 'deputy' AS source_name, deputy_id AS key, response_id, fetched_at,
@@ -144,7 +144,7 @@ _FAILED_DEPUTY_CHECKS = " UNION ALL ".join(
 )
 
 FAILED_CHECKS = f"""
-    {_judged_alignment(usable("alignment_responses"))}, faults AS (
+    {_checked_alignment(usable("alignment_responses"))}, faults AS (
         SELECT response_id, figure, 'is_number' AS check_name
         FROM entries, unnest(['id', 'afavor', 'n', 'total']) AS figures (figure)
         WHERE has_id AND NOT {_is_number("entry ->> figure")}

@@ -13,7 +13,7 @@ from civiclake.functions.numbers import is_plain_decimal, parse_integer
 from civiclake.functions.text import sanitize_name
 from civiclake.operators.cleaning import sanitize_values_except
 from civiclake.operators.columns import compute_once
-from civiclake.operators.contracts import Check, gate, judge, reasons
+from civiclake.operators.contracts import Check, gate, reasons, validate
 from civiclake.plans.ingestion.apis import REPLAY_LOAD_TIME
 from civiclake.plans.ingestion.deputies import as_raw_rows, digits_once_cleaned
 from civiclake.plans.inputs import read_input
@@ -24,12 +24,12 @@ from civiclake.sources.files import read_text_files, with_file_key
 from civiclake.sources.lake import Lake
 
 
-def judge_files(files: DataFrame) -> DataFrame:
+def validate_files(files: DataFrame) -> DataFrame:
     """The files' typed records, with the faults of record and header in ``reasons``."""
     records = read_by_header(files, DEPUTY_CONTRACT.names, sanitize_name)
     clash = reasons({Check("header", "distinct_names"): "repeats_names"})
     missing = "transform(missing_columns, column_name -> (column_name, 'present' AS check_name))"
-    return judge(records, DEPUTY_CONTRACT, _to_integer).selectExpr(
+    return validate(records, DEPUTY_CONTRACT, _to_integer).selectExpr(
         "* EXCEPT (repeats_names, missing_columns, reasons)",
         f"concat({clash}, {missing}, if(has_record, reasons, array())) AS reasons",
     )
@@ -42,8 +42,8 @@ def _to_integer(text: str) -> str:
 
 def load_files(lake: Lake, files: DataFrame, loaded_at: datetime) -> DataFrame:
     """Replace ``raw.deputies_raw`` with the records of the sound files; quarantine the rest."""
-    with cached(judge_files(files)) as judged:
-        accepted, _, failed = gate(judged, "file_name")
+    with cached(validate_files(files)) as checked:
+        accepted, _, failed = gate(checked, "file_name")
         faults = failed.selectExpr("file_name", "batch_reasons AS reasons")
         lake.folder("quarantine", "deputy_files").replace(files.join(faults, "file_name"))
         cleaned = sanitize_values_except(accepted.where("has_record"), PROTECTED_COLUMNS)

@@ -45,7 +45,7 @@ def score_quarters(series: DataFrame) -> DataFrame:
     )
     around = "PARTITION BY id ORDER BY trimestre ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING"
     usual_gap = "(nearby[(size(nearby) - 1) DIV 2] + nearby[size(nearby) DIV 2]) / 2"
-    judged = (
+    checked = (
         gaps.selectExpr("*", f"sort_array(collect_list(gap) OVER ({around})) AS nearby")
         .where("size(nearby) >= 3")
         .selectExpr(
@@ -57,12 +57,12 @@ def score_quarters(series: DataFrame) -> DataFrame:
             f"greatest(0D, least(100D, party_median + {usual_gap})) AS expected",
         )
     )
-    return _with_robust_score(judged, ["trimestre"])
+    return _with_robust_score(checked, ["trimestre"])
 
 
 def score_revisions(alignment: DataFrame) -> DataFrame:
     """Each revision against the size of the others that were made at the same age of a quarter."""
-    judged = revisions(alignment).selectExpr(
+    checked = revisions(alignment).selectExpr(
         "'unusual_revision' AS finding",
         "id AS id_deputado_radar",
         "trimestre",
@@ -71,7 +71,7 @@ def score_revisions(alignment: DataFrame) -> DataFrame:
         "old_value AS expected",
         f"{quarter_number('data_carga')} - {quarter_number('trimestre')} AS age",
     )
-    return _with_robust_score(judged, ["age"]).drop("age")
+    return _with_robust_score(checked, ["age"]).drop("age")
 
 
 def score_loads(alignment: DataFrame) -> DataFrame:
@@ -94,11 +94,11 @@ def score_loads(alignment: DataFrame) -> DataFrame:
     )
 
 
-def _with_robust_score(judged: DataFrame, peers: Sequence[str]) -> DataFrame:
+def _with_robust_score(checked: DataFrame, peers: Sequence[str]) -> DataFrame:
     # Errors are counted in tenths of a point, which bounds the memory of an exact quantile.
     usual_error = f"percentile(rint(abs(observed - expected) * 10), {_USUAL_SHARE}) / 10"
     spread = f"greatest({usual_error} / {_USUAL_DEVIATIONS}, 1D)"
-    stored = materialize(judged, "expectations")
+    stored = materialize(checked, "expectations")
     return with_group_aggregates(stored, peers, spread=spread).selectExpr(
         "* EXCEPT (spread)", "abs(observed - expected) / spread AS score"
     )

@@ -52,10 +52,10 @@ def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     details = DEPUTY_LANDING.usable_documents(read_input(spark, data_dir, "deputy_responses"))
     pages = ALIGNMENT_LANDING.usable_documents(read_input(spark, data_dir, "alignment_responses"))
     per_check = ("response_id", "fetched_at", "inline(reasons)")
-    of_deputies = deputies.judge_documents(details).selectExpr(
+    of_deputies = deputies.validate_documents(details).selectExpr(
         "'deputy' AS source_name", "deputy_id AS key", *per_check
     )
-    rejected_pages = alignment.judge_documents(pages).where("verdict = 'rejected'")
+    rejected_pages = alignment.validate_documents(pages).where("verdict = 'rejected'")
     return (
         of_deputies.union(rejected_pages.selectExpr("'alignment'", "pagina", *per_check))
         .distinct()

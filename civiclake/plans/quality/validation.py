@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from civiclake import storage
 from civiclake.operators import profiling
 from civiclake.operators.checks import check_not_null, check_unique
-from civiclake.operators.contracts import coerce, count_failures, gate, judge
+from civiclake.operators.contracts import coerce, count_failures, gate, validate
 from civiclake.operators.reshape import union_all
 from civiclake.plans.current import quarterly_readings
 from civiclake.plans.inputs import read_as_stored, read_input
@@ -54,8 +54,8 @@ def validation_gate(spark: SparkSession, data_dir: str, lake_dir: str | None = N
     lake = Lake.at(spark, lake_dir)
     staged = read_as_stored(spark, data_dir, "deputies_staged")
     # Typing turns a bad value into null, so the quarantine gets the row as it was staged.
-    judged = judge(staged.selectExpr("*", "struct(*) AS staged"), DEPUTY_CONTRACT)
-    accepted, rejected, failed = gate(judged, "file_name")
+    checked = validate(staged.selectExpr("*", "struct(*) AS staged"), DEPUTY_CONTRACT)
+    accepted, rejected, failed = gate(checked, "file_name")
     held_back = rejected.select("staged.*", "reasons", "batch_reasons")
     run_together(
         spark,

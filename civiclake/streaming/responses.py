@@ -35,10 +35,10 @@ def stream_current_deputies(
     quarantine = lake.folder("quarantine", "streamed_deputy_documents", "response_id bigint")
 
     def store_batch(documents: DataFrame, label: str) -> None:
-        with cached(deputies.judge_documents(documents)) as judged:
-            rejected = deputies.rejected_documents(judged).distinct()
+        with cached(deputies.validate_documents(documents)) as checked:
+            rejected = deputies.rejected_documents(checked).distinct()
             quarantine.append(rejected.join(quarantine.read(), "response_id", "left_anti"), label)
-            newest = latest_per_key(judged.where(PASSES), ["deputy_id"], RESPONSE_ORDER)
+            newest = latest_per_key(checked.where(PASSES), ["deputy_id"], RESPONSE_ORDER)
             current.merge(deputies.accepted_records(newest).drop("file_name"), label)
 
     responses = read_stream(lake, data_dir, "deputy_responses")
@@ -57,9 +57,9 @@ def stream_ingest_alignment(
 
     def store_batch(responses: DataFrame, label: str) -> None:
         documents = ALIGNMENT_LANDING.usable_documents(responses)
-        with cached(alignment.judge_documents(documents)) as judged:
-            quarantine.append(alignment.rejected_documents(judged), label)
-            rows = alignment.accepted_rows(judged, "response_id", "fetched_at")
+        with cached(alignment.validate_documents(documents)) as checked:
+            quarantine.append(alignment.rejected_documents(checked), label)
+            rows = alignment.accepted_rows(checked, "response_id", "fetched_at")
             loads.append(rows.withColumn("data_carga", rows.fetched_at).drop("fetched_at"), label)
 
     responses = read_stream(lake, data_dir, "alignment_responses").where(IS_SUCCESS)

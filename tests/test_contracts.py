@@ -60,8 +60,8 @@ def test_a_missing_column_is_reported_once_whatever_the_rows(spark, n_rows):
 @given(st.lists(st.tuples(st.sampled_from("abcde") | st.none(), st.sampled_from("11111x"))))
 def test_a_gate_splits_the_input_by_whole_batches(spark, values):
     rows = small_table(spark, values, "file string, id string")
-    judged = contracts.judge(rows, Contract((Field("id", "bigint"),)))
-    accepted, rejected, failed = contracts.gate(judged, "file")
+    checked = contracts.validate(rows, Contract((Field("id", "bigint"),)))
+    accepted, rejected, failed = contracts.gate(checked, "file")
     bad_files = {file for file, value in values if value == "x"}
     assert_rows(failed.select("file"), zip(bad_files))
     assert_rows(accepted, [(file, 1) for file, _ in values if file not in bad_files])

@@ -70,7 +70,7 @@ def test_an_unreadable_id_table_stops_the_job(spark, tmp_path):
         roster.read_id_table(spark, str(tmp_path / "absent.csv"))
 
 
-def test_deputy_documents_are_judged_one_by_one(spark, lake, tmp_path):
+def test_deputy_documents_are_validated_one_by_one(spark, lake, tmp_path):
     documents = {
         1: deputy_document(-1, "José D'Ávila .", None, cpf="123.456.789-09", redeSocial=["a", "é"]),
         2: deputy_document(2, "?", cpf=5, sexo=1, redeSocial="none", undeclared={"a": []}),

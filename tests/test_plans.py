@@ -32,9 +32,9 @@ def test_parsing_cleaning_and_typing_need_no_shuffle_and_no_python(spark, data_d
     details = DEPUTY_LANDING.usable_documents(read_input(spark, data_dir, "deputy_responses"))
     pages = ALIGNMENT_LANDING.usable_documents(read_input(spark, data_dir, "alignment_responses"))
     for rows in (
-        deputies.accepted_records(deputies.judge_documents(details)),
-        alignment.accepted_rows(alignment.judge_documents(pages)),
-        staged_files.judge_files(read_input(spark, data_dir, "deputy_csv_files")),
+        deputies.accepted_records(deputies.validate_documents(details)),
+        alignment.accepted_rows(alignment.validate_documents(pages)),
+        staged_files.validate_files(read_input(spark, data_dir, "deputy_csv_files")),
         build.bronze_deputies(spark, data_dir),
         cleaning.sanitize_staged_records(spark, data_dir),
         layouts.unpivot_quarter_columns(spark, data_dir),

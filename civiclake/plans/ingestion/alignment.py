@@ -2,7 +2,7 @@
 
 A document keys its entries by deputy and its figures by date. Both are read as maps, so a new
 deputy or quarter is new data, not a new schema. A document is checked and reshaped within its own
-row, so nothing here shuffles.
+row, without a grouping or a join.
 """
 
 from datetime import datetime
@@ -17,6 +17,7 @@ from civiclake.operators.contracts import Check, reasons
 from civiclake.operators.reshape import explode_entries
 from civiclake.plans.ingestion.apis import ALIGNMENT_LANDING, REPLAY_LOAD_TIME, Apis, LoggedApis
 from civiclake.plans.inputs import read_input
+from civiclake.plans.schemas import ALIGNMENT_CONTRACT
 from civiclake.session import cached, spread_if_small
 from civiclake.sources.lake import Lake, add_load_metadata
 
@@ -24,7 +25,7 @@ _ENTRY = (
     "struct<id: string, afavor: string, n: string, total: string,"
     " trimestral: map<string, struct<total: string>>>"
 )
-_FIGURES = ("id", "afavor", "n", "total")
+_FIGURES = [field.name for field in ALIGNMENT_CONTRACT.fields if field.data_type == "bigint"]
 
 _TYPED_ENTRY = f"""struct(
     {truncate_number("entry.id")} AS id,

@@ -112,7 +112,7 @@ def alignment_anomalies(spark: SparkSession, data_dir: str, min_score: float = 4
     alignment = read_input(spark, data_dir, "alignment_raw")
     series = read_party_series(spark, data_dir)
     quarters, revised = run_together(
-        spark, [lambda: score_quarters(series), lambda: score_revisions(alignment)]
+        spark, lambda: score_quarters(series), lambda: score_revisions(alignment)
     )
     scored = quarters.unionByName(revised, allowMissingColumns=True).unionByName(
         score_loads(alignment), allowMissingColumns=True

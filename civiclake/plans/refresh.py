@@ -65,7 +65,7 @@ def run_refresh(run: Run, apis: Apis, crosswalk_dir: str, loaded_at: datetime) -
     def ingest_tracker() -> None:
         run.stage("alignment", lambda: load_alignment(lake, apis, loaded_at))
 
-    run_together(lake.spark, [ingest_chamber, ingest_tracker])
+    run_together(lake.spark, ingest_chamber, ingest_tracker)
 
     # A new session may have an empty catalog, so names are always published again. The label
     # keeps the silver tables that this run has already written from being computed twice.

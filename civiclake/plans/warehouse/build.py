@@ -38,7 +38,7 @@ def build_models(lake: Lake, chosen: Sequence[Model] = MODELS, label: str = "")
 
 
 def _publish_all(lake: Lake, independent: Sequence[Model], label: str) -> None:
-    run_together(lake.spark, [partial(_publish, lake, model, label) for model in independent])
+    run_together(lake.spark, *(partial(_publish, lake, model, label) for model in independent))
 
 
 def _publish(lake: Lake, model: Model, label: str) -> None:

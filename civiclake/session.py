@@ -73,7 +73,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]

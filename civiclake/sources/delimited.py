@@ -52,10 +52,13 @@ def read_csv(
 ) -> DataFrame:
     """Read a file, a folder of files with one header, or the latest export of ``write_csv``.
 
-    Without a schema, types are inferred in an extra pass, or else all columns are text.
+    A value that does not fit the schema fails the read. Without one, types are inferred in an
+    extra pass, or else all columns are text.
     """
     paths = VersionedFolder(spark, path).current_paths() or [path]
-    rows = spark.read.load(paths, CSV.name, schema, inferSchema=infer_types, **CSV.options)
+    if schema is not None:
+        return spark.read.load(paths, CSV.name, schema, mode="FAILFAST", **CSV.options)
+    rows = spark.read.load(paths, CSV.name, inferSchema=infer_types, **CSV.options)
     first, *others = rows.schema
     if first.name != "_c0":
         return rows

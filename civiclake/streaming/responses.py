@@ -12,11 +12,11 @@ from civiclake.plans.ingestion import alignment, deputies
 from civiclake.plans.ingestion.apis import ALIGNMENT_LANDING, DEPUTY_LANDING
 from civiclake.plans.inputs import INPUT_SCHEMAS
 from civiclake.plans.schemas import DEPUTY_CONTRACT
-from civiclake.session import cached, run_together
+from civiclake.session import run_together
 from civiclake.sources.http import IS_SUCCESS, RESPONSE_ORDER
 from civiclake.sources.lake import Lake
 from civiclake.sources.versions import KeyedTable
-from civiclake.streaming.runner import catch_up, drop_repeats, read_stream
+from civiclake.streaming.runner import catch_up, computed, drop_repeats, read_stream
 
 _CURRENT_DEPUTY = (
     f"deputy_id bigint, response_id bigint, fetched_at timestamp_ntz, {DEPUTY_CONTRACT.ddl}"
@@ -35,11 +35,16 @@ def stream_current_deputies(
     quarantine = lake.folder("quarantine", "streamed_deputy_documents", "response_id bigint")
 
     def store_batch(documents: DataFrame, label: str) -> None:
-        with cached(deputies.validate_documents(documents)) as checked:
+        with computed(deputies.validate_documents(documents)) as checked:
             rejected = deputies.rejected_documents(checked).distinct()
-            quarantine.append(rejected.join(quarantine.read(), "response_id", "left_anti"), label)
+            newly_rejected = rejected.join(quarantine.read(), "response_id", "left_anti")
             newest = latest_per_key(checked.where(PASSES), ["deputy_id"], RESPONSE_ORDER)
-            current.merge(deputies.accepted_records(newest).drop("file_name"), label)
+            records = deputies.accepted_records(newest).drop("file_name")
+            run_together(
+                spark,
+                lambda: quarantine.append(newly_rejected, label),
+                lambda: current.merge(records, label),
+            )
 
     responses = read_stream(lake, data_dir, "deputy_responses")
     catch_up(lake, "current_deputies", DEPUTY_LANDING.usable_documents(responses), store_batch)
@@ -57,10 +62,14 @@ def stream_ingest_alignment(
 
     def store_batch(responses: DataFrame, label: str) -> None:
         documents = ALIGNMENT_LANDING.usable_documents(responses)
-        with cached(alignment.validate_documents(documents)) as checked:
-            quarantine.append(alignment.rejected_documents(checked), label)
+        with computed(alignment.validate_documents(documents)) as checked:
             rows = alignment.accepted_rows(checked, "response_id", "fetched_at")
-            loads.append(rows.withColumn("data_carga", rows.fetched_at).drop("fetched_at"), label)
+            stamped = rows.selectExpr("* EXCEPT (fetched_at)", "fetched_at AS data_carga")
+            run_together(
+                spark,
+                lambda: quarantine.append(alignment.rejected_documents(checked), label),
+                lambda: loads.append(stamped, label),
+            )
 
     responses = read_stream(lake, data_dir, "alignment_responses").where(IS_SUCCESS)
     catch_up(lake, "ingest_alignment", drop_repeats(responses, ["response_id"]), store_batch)
@@ -81,7 +90,7 @@ def stream_fetch_health(
             "http_status",
         )
 
-    logs = run_together(spark, [partial(read_log, source) for source in _SOURCES])
+    logs = run_together(spark, *(partial(read_log, source) for source in _SOURCES))
     counts = (
         drop_repeats(union_all(*logs), ["source_name", "response_id"])
         .groupBy("source_name", "fetch_day")
@@ -94,5 +103,10 @@ def stream_fetch_health(
         .selectExpr("*", "n_responses - n_ok - n_timeouts - n_throttled AS n_errors")
     )
     health = lake.folder("audit", "fetch_health", counts.schema)
-    catch_up(lake, "fetch_health", counts, health.replace, output_mode="complete")
+
+    def store_batch(batch: DataFrame, label: str) -> None:
+        with computed(batch) as all_counts:
+            health.replace(all_counts, label)
+
+    catch_up(lake, "fetch_health", counts, store_batch, output_mode="complete")
     return health.read()

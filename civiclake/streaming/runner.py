@@ -2,12 +2,14 @@
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from civiclake import storage
 from civiclake.plans.inputs import INPUT_SCHEMAS, input_path, read_input
+from civiclake.session import cached
 from civiclake.sources.lake import Lake
 from civiclake.sources.versions import FileFormat
 
@@ -56,6 +58,18 @@ def drop_repeats(stream: DataFrame, keys: list[str]) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
 
 
+@contextmanager
+def computed(batch: DataFrame) -> Iterator[DataFrame]:
+    """A micro-batch, computed to its end and cached.
+
+    Spark commits a stream's state only as the rows are computed. That must happen even when a
+    replayed batch finds all of its writes done.
+    """
+    with cached(batch):
+        batch.write.format("noop").mode("append").save()
+        yield batch
+
+
 def catch_up(
     lake: Lake,
     name: str,

@@ -64,16 +64,21 @@ def as_on_a_cluster(settings):
 
 @pytest.fixture
 def stop_write(monkeypatch):
-    """Stops a job in the middle of a write to a dataset, once that has had ``after`` of them."""
+    """Stops a job in a write to a dataset, once that has had ``after`` of them.
+
+    The stop comes in the middle of the write, or with ``completed`` just when it has finished.
+    """
 
     @contextmanager
-    def stopping(dataset, after):
+    def stopping(dataset, after, completed=False):
         write, writes = VersionedFolder._write, itertools.count()
 
         def write_or_stop(folder, rows, *arguments):
-            if folder.path.endswith(f"/{dataset}") and next(writes) == after:
-                rows = rows.where("assert_true(rand() < 0, 'stopped for the test') IS NULL")
-            return write(folder, rows, *arguments)
+            if not (folder.path.endswith(f"/{dataset}") and next(writes) == after):
+                return write(folder, rows, *arguments)
+            failing = rows.where("assert_true(rand() < 0, 'stopped for the test') IS NULL")
+            write(folder, rows if completed else failing, *arguments)
+            raise InterruptedError("stopped for the test")
 
         with monkeypatch.context() as patched:
             patched.setattr(VersionedFolder, "_write", write_or_stop)

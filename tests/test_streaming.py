@@ -40,6 +40,8 @@ def test_a_stream_resumes_and_takes_late_rows(
     assert_matches_sql(job(spark, str(data_dir), lake.root), expected, data_dir)
 
     deliver(STREAMED, "late-and-repeated", slice(None, None, -1))
+    with stop_write(dataset, after=0, completed=True):
+        job(spark, str(data_dir), lake.root)
     assert_matches_sql(job(spark, str(data_dir), lake.root), expected, data_dir)
 
     for folder in (tmp_path / "lake" / "quarantine").glob("*"):

@@ -59,6 +59,12 @@ def test_a_file_with_another_header_is_not_bound_by_position(spark, tmp_path):
         read_csv(spark, str(tmp_path), "a int, b int").collect()
 
 
+def test_a_value_of_the_wrong_type_is_not_silently_lost(spark, tmp_path):
+    (tmp_path / "typo.csv").write_text("a;b\n1;2x\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_csv(spark, str(tmp_path), "a int, b int").collect()
+
+
 @few_examples
 @given(records, quotings, st.sampled_from(["\n", "\r\n"]))
 def test_records_of_any_dialect_are_split_exactly(spark, values, quoting, line_end):

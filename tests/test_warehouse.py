@@ -72,6 +72,13 @@ def test_rebuilds_replace_and_may_change_how_models_are_stored(spark, lake, data
     assert sizes(MODELS) == first
 
 
+def test_a_rebuild_recovers_from_names_whose_data_is_gone(spark, lake, data_dir):
+    before = build.gold_alignment_quarterly(spark, data_dir).collect()
+    for layer, name in (("raw", "alignment_raw"), ("silver", "dim_deputies")):
+        lake.declare_table(layer, name, lake.path("gone", name), "other int")
+    assert_rows(build.gold_alignment_quarterly(spark, data_dir), before)
+
+
 def test_the_dimension_reports_repeated_ids_and_keeps_them(spark, data_dir, caplog):
     assert build.dim_deputies(spark, data_dir).count() == 3
     assert "dim_deputies.id fails the test unique" in caplog.text

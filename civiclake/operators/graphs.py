@@ -118,7 +118,10 @@ def _tie_to_least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _point_at_roots(forest: DataFrame) -> DataFrame:
-    """Replace parents by grandparents, halving every tree's height, until all are roots."""
+    """Replace parents by grandparents, halving every tree's height, until all are roots.
+
+    The root of a huge tree is a hot key, which Spark can split as both sides are stored rows.
+    """
     while True:
         steps = forest.join(forest.toDF("parent", "grandparent"), "parent", "left")
         if steps.where("grandparent IS NOT NULL").isEmpty():

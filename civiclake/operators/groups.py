@@ -10,6 +10,8 @@ from civiclake.operators.columns import named
 
 # Salts land on partitions at random, so it takes many of them to fill the partitions evenly.
 _SALTS_PER_PARTITION = 16
+# Every task reports the salts that it saw to a single one, which limits how many are worth having.
+_MAX_SALTS = 1024
 
 
 def with_group_aggregates(
@@ -21,7 +23,8 @@ def with_group_aggregates(
     salted by a hash of their values, so they should be distinct, and the group's aggregates go to
     just those salts that it uses. Null keys form a group.
     """
-    n_salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = min(_SALTS_PER_PARTITION * n_partitions, _MAX_SALTS)
     salted = rows.selectExpr("*", f"pmod(xxhash64(*), {n_salts}) AS _salt")
     copies = {f"_key_{place}": quote(key) for place, key in enumerate(keys)}
     groups = (

@@ -57,7 +57,8 @@ def join_derived_columns(
 
     A key in k rows gives k * k rows, so a key that is small in bytes, and invisible to adaptive
     skew handling, can still swamp a task. Each key is therefore cut into slices of about
-    ``rows_per_slice`` rows that join separately. Where keys are unique, a projection is cheaper.
+    ``rows_per_slice`` rows that join separately; exact copies share a slice. Where keys are
+    unique, a projection is cheaper.
     """
     keyed = rows.where(f"{quote(key)} IS NOT NULL")
     sliced_keys = (

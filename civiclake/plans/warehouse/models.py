@@ -3,6 +3,10 @@
 Bronze types and renames the raw tables, silver is a star schema under chamber ids, and gold
 answers how often each deputy votes with the government. Models are SQL so that any of them can
 be stored as a view.
+
+The quarterly fact and the gold views keep every row of a deputy who was reloaded constantly. Their
+joins carry no hints and read nothing aggregated on the key, so Spark either broadcasts a side that
+it has found to be small or splits the hot key's partition among tasks.
 """
 
 from dataclasses import dataclass, replace

@@ -15,6 +15,7 @@ Result = TypeVar("Result")
 
 _LEAST_BYTES_PER_SCAN_TASK = 4 * 2**20
 _LEAST_BYTES_PER_PARSING_TASK = 2**17
+_MAX_PARSING_TASKS = 64
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -56,7 +57,7 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
 
     Spark gives a task some megabytes at least, which can be thousands of compressed documents.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cores = min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_PARSING_TASKS)
     n_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     n_tasks = min(cores, n_bytes // _LEAST_BYTES_PER_PARSING_TASK)
     is_small = n_bytes < cores * _LEAST_BYTES_PER_SCAN_TASK

@@ -5,6 +5,7 @@ from datetime import datetime, timezone
 from pathlib import PurePosixPath
 from typing import Literal, get_args
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -88,8 +89,10 @@ class Lake:
 
     def publish_view(self, layer: str, name: str, query: str) -> None:
         """Store a query over published tables and views under a name."""
-        self._clear_name(layer, name)
-        self.spark.sql(f"CREATE VIEW {_qualified(layer, name)} AS {query}")
+        qualified = _qualified(layer, name)
+        if self._claim_name(layer, name) == "TABLE":
+            self.spark.sql(f"DROP TABLE {qualified}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {query}")
 
     def publish_table(self, layer: str, name: str, rows: DataFrame, label: str = "") -> DataFrame:
         """Replace a table and read it back; its name moves to the new rows once they are whole."""
@@ -97,12 +100,20 @@ class Lake:
         return self.scan(layer, name)
 
     def declare_table(self, layer: str, name: str, location: str, schema: StructType | str) -> None:
-        """Give a name to Parquet data where it lies, without copying it."""
+        """Give a name to Parquet data where it lies, without copying it.
+
+        Unless its columns change, a table is moved in one step, so readers never miss it.
+        """
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
-        self._clear_name(layer, name)
-        path = storage.absolute(self.spark, location)
-        self.spark.catalog.createTable(_qualified(layer, name), path, "parquet", schema)
+        qualified, path = _qualified(layer, name), storage.absolute(self.spark, location)
+        kind = self._claim_name(layer, name)
+        if kind == "TABLE" and self._has_columns(qualified, schema):
+            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION {literal(path)}")
+            return
+        if kind:
+            self.spark.sql(f"DROP {kind} {qualified}")
+        self.spark.catalog.createTable(qualified, path, "parquet", schema)
 
     def reopen_table(self, layer: str, name: str) -> DataFrame:
         """Name and read a table that an earlier run stored."""
@@ -129,17 +140,24 @@ class Lake:
             return self.scan("raw", name)
         return self.publish_table("raw", name, stamped)
 
-    def _clear_name(self, layer: str, name: str) -> None:
-        """Make a name available in its layer's schema, leaving all files alone."""
+    def _claim_name(self, layer: str, name: str) -> Literal["TABLE", "VIEW"] | None:
+        """What has the name now. Creates the layer's schema, and refuses a managed table."""
         qualified = _qualified(layer, name)
         if not self.spark.catalog.tableExists(qualified):
             location = literal(self.path(layer))
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote(layer)} LOCATION {location}")
-            return
+            return None
         kind = self.spark.catalog.getTable(qualified).tableType
         if kind == "MANAGED":
             raise TableExistsError(f"{qualified} is a managed table; dropping it would lose data")
-        self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {qualified}")
+        return "VIEW" if kind == "VIEW" else "TABLE"
+
+    def _has_columns(self, table: str, schema: StructType) -> bool:
+        try:
+            return self.spark.table(table).schema.simpleString() == schema.simpleString()
+        except AnalysisException:
+            # Its files are gone.
+            return False
 
 
 def _qualified(layer: str, name: str) -> str:

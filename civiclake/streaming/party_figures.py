@@ -82,7 +82,8 @@ def stream_party_alignment(
         series = join_dimension(chamber_series(loads, crosswalk), parties.read(), "id")
         arrived = materialize(series, "arrived-values")
         # Totals come first: until they are stored, a replay must still find the earlier values.
-        totals.replace(revised_totals(totals.read(), values.folder.read(), arrived), label)
+        revised = revised_totals(totals.read(), values.folder.read(), arrived)
+        lake.publish_table("gold", "party_alignment", revised, label)
         values.merge(arrived, label)
 
     catch_up(lake, "party_alignment", read_stream(lake, data_dir, "alignment_raw"), store_batch)
@@ -122,7 +123,8 @@ def stream_party_switches(
 
     def store_batch(batch: DataFrame, label: str) -> None:
         arrived = sightings.read([sightings.append(batch, label)])
-        switches.replace(revised_switches(switches.read(), sightings.read(), arrived), label)
+        revised = revised_switches(switches.read(), sightings.read(), arrived)
+        lake.publish_table("gold", "party_switches", revised, label)
 
     stream = party_sightings(read_stream(lake, data_dir, "deputy_responses")).where("partido != ''")
     catch_up(lake, "party_switches", stream, store_batch)

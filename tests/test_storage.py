@@ -9,7 +9,7 @@ import pytest
 from civiclake import storage
 from civiclake.session import small_table
 from civiclake.sources.jdbc import Database
-from civiclake.sources.lake import TableExistsError
+from civiclake.sources.lake import Lake, TableExistsError
 from civiclake.sources.versions import KeyedTable, VersionedFolder
 from tests.comparing import assert_rows
 
@@ -76,6 +76,15 @@ def test_load_modes(spark, lake):
     assert_rows(spark.table("raw.t"), [(None, "a.csv", first), (None, "b.csv", second)])
 
 
+def test_a_replaced_table_keeps_its_place_in_the_catalog(spark, tmp_path):
+    lake = Lake.at(spark, str(tmp_path / "São João's 50% lake"))
+    lake.publish_table("gold", "numbers", spark.range(3))
+    spark.sql("COMMENT ON TABLE gold.numbers IS 'kept'")
+    assert lake.publish_table("gold", "numbers", spark.range(1)).count() == 1
+    assert spark.catalog.getTable("gold.numbers").description == "kept"
+    assert lake.publish_table("gold", "numbers", spark.range(1).toDF("new")).columns == ["new"]
+
+
 def test_somebody_s_managed_table_is_never_dropped(spark, lake):
     spark.range(3).write.saveAsTable("default.theirs")
     with pytest.raises(TableExistsError, match="managed"):

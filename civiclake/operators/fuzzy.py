@@ -1,8 +1,9 @@
 """Finding all texts within two edits of each other, without comparing all pairs.
 
 A text is cut into segments. Two edits touch two of them at most, so a close text shares all the
-others, each at a nearly known place. Texts meet only where they share such a remainder, which
-keeps the join small even if a third of the table lies in one block. No pair is missed.
+others, each at a nearly known place. Texts meet only in the bucket of such shared segments, which
+keeps the join small even if a third of the table lies in one block. Where a bucket is crowded, its
+texts are cut again within the two segments in which they differ. No pair is missed.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,38 +12,61 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 
 from civiclake.functions.quoting import quote
+from civiclake.operators.reshape import union_all
+from civiclake.storage import materialize
 
 MAX_EDITS = 2
 
 
 def close_text_pairs(
-    rows: DataFrame, block: Sequence[str], text: str, segments: int = 5
+    rows: DataFrame, block: Sequence[str], text: str, segments: int = 5, crowded_above: int = 256
 ) -> DataFrame:
     """Within each block, the different texts at edit ``distance`` 1 or 2, each pair once.
 
-    Returns the block's columns, ``text_a`` and the greater ``text_b``. More segments give fewer
-    false meetings, but more keys per text.
+    Returns the block's columns, ``text_a`` and the greater ``text_b``. More ``segments``, from
+    three up, give fewer false meetings but more buckets per text.
     """
-    block_columns = [quote(name) for name in block]
-    texts = rows.selectExpr(*block_columns, f"{quote(text)} AS text").distinct()
-    masks = list(_masks(segments))
-    unshifted = [mask for mask in masks if mask[2:] == (0, 0)]
-    shorter = _remainders(texts, block_columns, unshifted, segments, "shorter")
-    longer = _remainders(texts, block_columns, masks, segments, "longer")
+    texts = (
+        rows.selectExpr(f"struct({', '.join(map(quote, block))}) AS block", quote(text))
+        .toDF("block", "text")
+        .distinct()
+        .selectExpr("*", "xxhash64(block) AS bucket", "text AS rest")
+    )
     return (
-        shorter.join(longer, [*block, "remainder"])
-        .where("shorter != longer")
+        union_all(*_meetings(texts, segments, crowded_above))
+        .where("text != other")
         .selectExpr(
-            *block_columns,
-            "least(shorter, longer) AS text_a",
-            "greatest(shorter, longer) AS text_b",
-            f"levenshtein(shorter, longer, {MAX_EDITS}) AS distance",
+            "block.*",
+            "least(text, other) AS text_a",
+            "greatest(text, other) AS text_b",
+            f"levenshtein(text, other, {MAX_EDITS}) AS distance",
         )
         .where("distance > 0")
         .distinct()
     )
 
 
+def _meetings(texts: DataFrame, segments: int, crowded_above: int) -> Iterator[DataFrame]:
+    """Each ``text`` beside the ``other`` ones that it shares a bucket with, level by level."""
+    masks = list(_masks(segments))
+    unshifted = [mask for mask in masks if mask[2:] == (0, 0)]
+    shorter = longer = texts
+    while True:
+        shorter, longer = _masked(shorter, unshifted, segments), _masked(longer, masks, segments)
+        others = longer.selectExpr("block", "bucket", "text AS other")
+        # Texts that differ in two characters at most are all real pairs, however many they are.
+        sizes = shorter.where(f"length(rest) > {MAX_EDITS}").groupBy("bucket").count()
+        crowded = materialize(sizes.where(f"count > {crowded_above}"), "crowded-buckets")
+        if crowded.isEmpty():
+            yield shorter.join(others, ["bucket", "block"])
+            return
+        yield shorter.join(crowded, "bucket", "left_anti").join(others, ["bucket", "block"])
+        shorter, longer = (
+            materialize(side.join(crowded, "bucket", "left_semi").distinct(), "crowded-texts")
+            for side in (shorter, longer)
+        )
+
+
 def _masks(segments: int) -> Iterator[tuple[int, int, int, int]]:
     """Each way that two edits can fall: the two segments that hold them, how much longer the
     text becomes, and how far the segments between those two are shifted."""
@@ -53,21 +77,30 @@ def _masks(segments: int) -> Iterator[tuple[int, int, int, int]]:
                 yield first, second, growth, shift
 
 
-def _remainders(
-    texts: DataFrame, block_columns: Sequence[str], masks: Sequence[tuple], segments: int, name: str
-) -> DataFrame:
-    """Each text, as ``name``, with a hash of what every mask leaves of it."""
-    size = "(length(text) - growth)"
+def _masked(texts: DataFrame, masks: Sequence[tuple], segments: int) -> DataFrame:
+    """Each text once per mask. Of its ``rest``, the part that is still to be compared, the two
+    masked segments remain and the others are hashed into its ``bucket``."""
+    listed = f"inline(array({', '.join(map(str, masks))})) AS (first, second, growth, shift)"
+    size = "(length(rest) - growth)"
+    cut = texts.selectExpr("*", listed).selectExpr(
+        "*",
+        f"int(first * {size} DIV {segments}) AS first_start",
+        f"int((first + 1) * {size} DIV {segments}) + shift AS first_end",
+        f"int(second * {size} DIV {segments}) + shift AS second_start",
+        f"int((second + 1) * {size} DIV {segments}) + growth AS second_end",
+    )
 
-    def cut(segment: str) -> str:
-        return f"int(({segment}) * {size} DIV {segments})"
+    def part(start: str, end: str) -> str:
+        return f"substr(rest, {start} + 1, {end} - {start})"
 
-    before = f"left(text, {cut('first')})"
-    between = f"substr(text, {cut('first + 1')} + shift + 1, {cut('second')} - {cut('first + 1')})"
-    after = f"right(text, {size} - {cut('second + 1')})"
-    listed = f"inline(array({', '.join(map(str, masks))})) AS (first, second, growth, shift)"
-    return texts.selectExpr("*", listed).selectExpr(
-        *block_columns,
-        f"text AS {name}",
-        f"xxhash64({size}, first, second, {before}, {between}, {after}) AS remainder",
+    shared = (
+        part("0", "first_start"),
+        part("first_end", "second_start"),
+        part("second_end", "length(rest)"),
+    )
+    return cut.selectExpr(
+        "block",
+        "text",
+        f"xxhash64(bucket, {size}, first, second, {', '.join(shared)}) AS bucket",
+        f"{part('first_start', 'first_end')} || {part('second_start', 'second_end')} AS rest",
     )

@@ -69,12 +69,13 @@ def stream_party_alignment(
     """Keep each party's quarterly alignment current as loads arrive and revise earlier values.
 
     A batch moves the totals by its differences only. Deputies count for the party that they had
-    when the stream first ran in this lake, since a difference must go where the old value went.
+    when the stream first knew them, since a difference must go where the old value went.
     """
     lake = Lake.at(spark, lake_dir)
     crosswalk = read_input(spark, data_dir, "crosswalk_raw")
-    parties = lake.folder("silver", "streamed_parties")
-    parties.replace(latest_deputies(read_input(spark, data_dir, "deputies_raw"), **PARTY), "start")
+    deputies = latest_deputies(read_input(spark, data_dir, "deputies_raw"), **PARTY)
+    parties = lake.folder("silver", "streamed_parties", deputies.schema)
+    parties.append(deputies.join(parties.read(), "id", "left_anti"))
     values = newest_values_table(lake.folder("silver", "streamed_alignment", _VALUE))
     totals = lake.folder("gold", "party_alignment", _PARTY_QUARTER)
 

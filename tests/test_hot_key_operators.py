@@ -116,8 +116,8 @@ def _edit_distance(one, other):
     return costs[-1]
 
 
-@pytest.mark.parametrize("segments", [3, 5, 8])
-def test_no_close_pair_of_texts_is_missed(spark, segments):
+@pytest.mark.parametrize(("segments", "crowded_above"), [(3, 256), (5, 256), (8, 256), (5, 1)])
+def test_no_close_pair_of_texts_is_missed(spark, segments, crowded_above):
     chance, texts = random.Random(segments), set()
     for original in ["", "ab", "abab🌻", "ana maria de lima", "aaaaaaaaaaab"] * 60:
         signs = list(original)
@@ -128,7 +128,16 @@ def test_no_close_pair_of_texts_is_missed(spark, segments):
     rows = small_table(spark, [(1, text) for text in texts] + [(2, "ab")], "block int, name string")
     distances = ((a, b, _edit_distance(a, b)) for a, b in combinations(sorted(texts), 2))
     expected = [(1, *pair) for pair in distances if pair[2] <= 2]
-    assert_rows(close_text_pairs(rows, ["block"], "name", segments), expected)
+    assert_rows(close_text_pairs(rows, ["block"], "name", segments, crowded_above), expected)
+
+
+def test_a_crowd_of_texts_with_one_long_beginning_is_not_compared_pairwise(spark):
+    beginning = "A VERY LONG AND VERY COMMON BEGINNING "
+    crowd = spark.range(30_000).selectExpr(f"'{beginning}' || left(md5(string(id)), 20) AS name")
+    misspelt = crowd.first().name
+    rows = crowd.union(small_table(spark, [(misspelt + "x",)], "name string"))
+    pairs = close_text_pairs(rows.selectExpr("1 AS block", "name"), ["block"], "name")
+    assert_rows(pairs, [(1, misspelt, misspelt + "x", 1)])
 
 
 def _neighbour_distances(spark, points, k, **options):

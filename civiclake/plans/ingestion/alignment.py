@@ -48,7 +48,7 @@ _ENTRY_FAULTS = {
 def with_entries(documents: DataFrame) -> DataFrame:
     """Add ``entries``: the objects in a document's ``parlamentares``, with figures as text.
 
-    A document ``is_unreadable`` if they name a key twice or exceed Spark's limit of 128 MB.
+    A document ``is_unreadable`` if they name a key twice or exceed Spark's variant size limit.
     """
     envelope = "from_json(payload, 'parlamentares variant, _corrupt_record string')"
     return compute_once(

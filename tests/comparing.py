@@ -51,4 +51,7 @@ def assert_matches_sql(result, query, data_dir):
     found, wanted = result.toArrow(), run_sql(query, data_dir)
     assert found.schema.names == wanted.schema.names
     assert found.schema.types == wanted.schema.types
-    assert_rows(found, wanted)
+    order = [(name, "ascending") for name in found.schema.names]
+    # Most results are exactly equal, which Arrow sees much faster than a row-by-row comparison.
+    if found.sort_by(order).columns != wanted.sort_by(order).columns:
+        assert_rows(found, wanted)

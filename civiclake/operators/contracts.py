@@ -20,13 +20,18 @@ FAILS = "size(reasons) > 0"
 
 @dataclass(frozen=True)
 class Field:
-    """A declared column. ``data_type`` is a Spark SQL type name; the bounds are inclusive."""
+    """A declared column. ``data_type`` is a Spark SQL type name.
+
+    All bounds are inclusive; those of a date or time are text that casts to the column's type.
+    """
 
     name: str
     data_type: str = "string"
     nullable: bool = True
     min_value: float | None = None
     max_value: float | None = None
+    min_time: str | None = None
+    max_time: str | None = None
 
 
 @dataclass(frozen=True)
@@ -172,7 +177,12 @@ def _value_failures(field: Field, value: str, typed: str) -> Iterator[tuple[str,
         yield "not_null", f"{value} IS NULL"
     if field.data_type != "string":
         yield "coercible", f"{value} IS NOT NULL AND {typed} IS NULL"
-    if field.min_value is not None:
-        yield "min_value", f"{typed} < double('{field.min_value}')"
-    if field.max_value is not None:
-        yield "max_value", f"{typed} > double('{field.max_value}')"
+    bounds = (
+        ("min_value", "<", field.min_value, "double"),
+        ("max_value", ">", field.max_value, "double"),
+        ("min_time", "<", field.min_time, field.data_type),
+        ("max_time", ">", field.max_time, field.data_type),
+    )
+    for check, beyond, bound, bound_type in bounds:
+        if bound is not None:
+            yield check, f"{typed} {beyond} cast({literal(str(bound))} AS {bound_type})"

@@ -16,23 +16,27 @@ from civiclake.functions.quoting import literal, quote
 from civiclake.operators.cleaning import nans_to_nulls
 from civiclake.operators.contracts import Contract, Field
 
+_TIME_TYPES = TimestampNTZType | TimestampType | DateType
+
 # 2**14 registers per sketch give a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
 def describe_columns(rows: DataFrame) -> DataFrame:
-    """Per column: its narrowest ``data_type``, whether it is ``nullable``, and numeric bounds.
+    """Per column: its narrowest ``data_type``, whether it is ``nullable``, and its bounds.
 
     A text column is ``bigint`` if all its values are integers, and ``double`` if some of them
     have a fraction. Typed columns keep their type.
     """
     cells = ", ".join(_cell(field) for field in rows.schema)
+    stacked = f"stack({len(rows.columns)}, {cells})"
     summaries = (
         nans_to_nulls(rows)
-        .selectExpr(f"stack({len(rows.columns)}, {cells}) AS (column_name, is_null, text, number)")
+        .selectExpr(f"{stacked} AS (column_name, is_null, text, number, time)")
         .selectExpr(
             "column_name",
             "is_null",
+            "time",
             "contains(text, '.') AS has_fraction",
             f"if({parse_integer('text')} IS NULL, number, double(text)) AS number",
         )
@@ -43,6 +47,8 @@ def describe_columns(rows: DataFrame) -> DataFrame:
             F.expr("count(number) > 0 AND bool_and(is_null OR number IS NOT NULL) AS is_numeric"),
             F.expr("min(number) AS least"),
             F.expr("max(number) AS greatest"),
+            F.expr("string(min(time)) AS min_time"),
+            F.expr("string(max(time)) AS max_time"),
         )
     )
     # Listing the columns separately keeps them in the result when the table is empty.
@@ -55,6 +61,8 @@ def describe_columns(rows: DataFrame) -> DataFrame:
         "coalesce(nullable, false) AS nullable",
         "if(is_numeric, least, NULL) AS min_value",
         "if(is_numeric, greatest, NULL) AS max_value",
+        "min_time",
+        "max_time",
     )
 
 
@@ -62,7 +70,9 @@ def _cell(field: StructField) -> str:
     value = quote(field.name)
     text = value if isinstance(field.dataType, StringType) else "NULL"
     number = value if isinstance(field.dataType, NumericType) else "NULL"
-    return f"{literal(field.name)}, {value} IS NULL, string({text}), double({number})"
+    time = value if isinstance(field.dataType, _TIME_TYPES) else "NULL"
+    typed = f"string({text}), double({number}), cast({time} AS timestamp_ntz)"
+    return f"{literal(field.name)}, {value} IS NULL, {typed}"
 
 
 def infer_contract(rows: DataFrame) -> Contract:
@@ -80,7 +90,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 def _profile(field: StructField) -> str:
     value = quote(field.name)
     is_number = isinstance(field.dataType, NumericType)
-    is_time = isinstance(field.dataType, TimestampNTZType | TimestampType | DateType)
+    is_time = isinstance(field.dataType, _TIME_TYPES)
     hashed = f"if({value} IS NULL, NULL, xxhash64({value}))"
     return f"""struct(
         {literal(field.name)} AS column_name,

@@ -21,6 +21,8 @@ from civiclake.plans.schemas import ALIGNMENT_CONTRACT
 from civiclake.session import cached, spread_if_small
 from civiclake.sources.lake import Lake, add_load_metadata
 
+_MAX_GRID_PER_TASK = 100_000
+
 _ENTRY = (
     "struct<id: string, afavor: string, n: string, total: string,"
     " trimestral: map<string, struct<total: string>>>"
@@ -96,12 +98,18 @@ def validate_documents(documents: DataFrame) -> DataFrame:
     )
 
 
-def accepted_rows(checked: DataFrame, *document_columns: str) -> DataFrame:
-    """The full grid of deputies and quarter keys of each accepted document, gaps as nulls."""
+def accepted_rows(checked: DataFrame, *document_columns: str, deal_out: bool = False) -> DataFrame:
+    """The full grid of deputies and quarter keys of each accepted document, gaps as nulls.
+
+    ``deal_out`` shuffles the deputies first, so that a huge document's rows come from many tasks.
+    """
     accepted = checked.where("verdict = 'accepted'").select(
         *document_columns, "file_name", "quarter_keys", "deputies"
     )
-    grid = explode_entries(accepted, "deputies").selectExpr("*", "explode(quarter_keys) AS key")
+    deputies = explode_entries(accepted, "deputies")
+    if deal_out:
+        deputies = deputies.hint("rebalance")
+    grid = deputies.selectExpr("*", "explode(quarter_keys) AS key")
     return grid.selectExpr(
         *document_columns,
         *_FIGURES,
@@ -123,10 +131,12 @@ def load_alignment(lake: Lake, apis: Apis, loaded_at: datetime) -> DataFrame:
     landed = ALIGNMENT_LANDING.land(lake, apis.alignment_pages())
     with cached(validate_documents(landed)) as checked:
         lake.folder("quarantine", "alignment_documents").replace(rejected_documents(checked))
-        rows = add_load_metadata(accepted_rows(checked), loaded_at)
-        if lake.has_table("raw", "alignment_raw") and rows.isEmpty():
+        accepted = checked.where("verdict = 'accepted'")
+        (largest_grid,) = accepted.selectExpr("nvl(max(n_entries * n_quarter_keys), 0)").first()
+        if largest_grid == 0 and lake.has_table("raw", "alignment_raw"):
             return lake.reopen_table("raw", "alignment_raw")
-        return lake.publish_table("raw", "alignment_raw", rows)
+        rows = accepted_rows(checked, deal_out=largest_grid > _MAX_GRID_PER_TASK)
+        return lake.publish_table("raw", "alignment_raw", add_load_metadata(rows, loaded_at))
 
 
 def ingest_alignment(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -20,7 +20,8 @@ from civiclake.sources.lake import Lake
 TABLE_CONTRACTS = {"deputies_staged": DEPUTY_CONTRACT, "alignment_raw": ALIGNMENT_CONTRACT}
 
 _FIELD_COLUMNS = (
-    "column_name string, data_type string, nullable boolean, min_value double, max_value double"
+    "column_name string, data_type string, nullable boolean, min_value double, max_value double,"
+    " min_time string, max_time string"
 )
 
 
@@ -30,7 +31,9 @@ def infer_contract(spark: SparkSession, data_dir: str, lake_dir: str | None = No
     contract = profiling.infer_contract(staged)
     path = Lake.at(spark, lake_dir).path("contracts", "deputies_staged.json")
     storage.write_text(spark, path, contract.to_json())
-    return small_table(spark, map(astuple, contract.fields), _FIELD_COLUMNS)
+    fields = small_table(spark, map(astuple, contract.fields), _FIELD_COLUMNS)
+    # Staged records are all text, so they have no time bounds.
+    return fields.drop("min_time", "max_time")
 
 
 def coerce_to_contract(spark: SparkSession, data_dir: str) -> DataFrame:

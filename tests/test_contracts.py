@@ -90,6 +90,16 @@ def test_a_table_passes_the_contract_inferred_from_it(spark):
     assert _failures(rows, inferred) == {}
 
 
+@pytest.mark.parametrize("data_type", ["date", "timestamp", "timestamp_ntz"])
+def test_inferred_time_bounds_catch_earlier_and_later_rows(spark, data_type):
+    def days(first, last):
+        day = "DATE '2024-01-10' + int(id)"
+        return spark.range(first, last + 1).selectExpr(f"cast({day} AS {data_type}) AS day")
+
+    inferred = Contract.from_json(profiling.infer_contract(days(0, 3)).to_json())
+    assert _failures(days(-1, 5), inferred) == {("day", "min_time"): 1, ("day", "max_time"): 2}
+
+
 def test_data_tests_report_rows_and_values(spark):
     rows = small_table(spark, [(1, 1), (1, None), (None, None), (None, 2)], "a int, b int")
     assert_rows(checks.check_unique(rows, "a"), [(1, 2)])

@@ -158,6 +158,15 @@ def test_one_bad_entry_stops_only_its_own_document(spark, lake, tmp_path):
     assert _reasons(lake, "alignment_documents") == _reasons(lake, "alignment_batches") == faults
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_the_rows_of_one_huge_document_are_written_by_many_tasks(spark, tmp_path):
+    entries = [alignment_entry(key, {f"{2000 + key % 60}-03-31": 5}) for key in range(2000)]
+    log = [response(1, 1, {"parlamentares": entries})]
+    loaded = alignment.ingest_alignment(spark, write_tables(tmp_path, alignment_responses=log))
+    assert_rows(loaded.groupBy("perc_governismo").count(), [(5.0, 2000), (None, 2000 * 59)])
+    assert len(loaded.inputFiles()) > 1
+
+
 def test_the_alignment_table_stays_intact_if_no_document_passes(spark, lake, tmp_path):
     for number, afavor in enumerate([3, None]):
         document = {"parlamentares": [alignment_entry(1, {"2023-03-31": 5}, afavor=afavor)]}

@@ -77,7 +77,7 @@ def connected_members(members: DataFrame) -> DataFrame:
     # This hash is one-to-one on 64-bit integers. It puts the members in random order, in which
     # even a long chain of consecutive ids collapses in a logarithmic number of passes.
     scrambled = ties.selectExpr("xxhash64(member) AS child", "xxhash64(hub) AS parent")
-    roots = _point_at_roots(_reduce_to_forest(scrambled))
+    roots = connected_roots(scrambled)
     placed = (
         ties.selectExpr("member", "xxhash64(member) AS child")
         .distinct()
@@ -90,6 +90,18 @@ def connected_members(members: DataFrame) -> DataFrame:
     return clusters.drop("root")
 
 
+def connected_roots(ties: DataFrame, ties_per_task: int = 1_000_000) -> DataFrame:
+    """Rewire stored (``child``, ``parent``) ties so that each leads straight to the least node.
+
+    The least node of a component has no row. Nodes should be numbered in random order. Tasks
+    first merge ``ties_per_task`` ties each, and then pass on only what is left open.
+    """
+    n_tasks = ties.count() // ties_per_task + 1
+    if n_tasks == 1:
+        return materialize(ties.coalesce(1).mapInArrow(_tie_to_least, _TIE), "forest")
+    return _point_at_roots(_reduce_to_forest(ties.repartition(n_tasks)))
+
+
 def _reduce_to_forest(ties: DataFrame) -> DataFrame:
     """Rewire ties, keeping what they connect, until every child has one parent, a lesser node."""
     while True:

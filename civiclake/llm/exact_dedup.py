@@ -42,7 +42,7 @@ def drop_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """One row of ``docs`` for each distinct text, with all its columns."""
     winners = frequent_texts(_digests(docs), counters)
     contenders = (
-        docs.select(tables.doc_id(), _digest(), tables.whole_row())
+        docs.select(tables.doc_id(), tables.digest(), tables.whole_row())
         .join(F.broadcast(winners), "digest", "left")
         .where("group_size IS NULL OR doc_id <=> winner.doc_id")
     )
@@ -72,12 +72,8 @@ def frequent_texts(digests: DataFrame, counters: int) -> DataFrame:
     return tables.stored(verified.where("group_size > 1"), "frequent-texts")
 
 
-def _digest() -> Column:
-    return F.unhex(F.sha2(tables.text(), 256)).alias("digest")
-
-
 def _digests(docs: DataFrame) -> DataFrame:
-    return tables.numbered(docs.select(tables.doc_id(), _digest()), "digests")
+    return tables.numbered(docs.select(tables.doc_id(), tables.digest()), "digests")
 
 
 def _winner() -> Column:

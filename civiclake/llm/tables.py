@@ -19,6 +19,11 @@ def text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def digest() -> Column:
+    """The SHA-256 of the text in UTF-8."""
+    return F.unhex(F.sha2(text(), 256)).alias("digest")
+
+
 def whole_row() -> Column:
     """All columns in one struct, ``document``, where no working column can clash with them."""
     return F.struct("*").alias("document")

@@ -1,16 +1,25 @@
 """Reading texts inside tasks, a bounded amount at a time."""
 
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+Batches = Iterator[pa.RecordBatch]
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * 2**20
 
 # Lower-cases A-Z and turns every other ASCII character but a digit into a space.
 _WORD_BYTES = bytes(
     byte if byte > 127 else ord(chr(byte).lower()) if chr(byte).isalnum() else ord(" ")
     for byte in range(256)
 )
+# Latin-1 signs, general punctuation, and the spaces and stops of East Asian scripts.
+_OTHER_PUNCTUATION = re.compile("[\u00a0-\u00bf\u2000-\u206f\u3000-\u3003\uff01\uff0c\uff1f]")
 
 
 def split_words(text: str) -> list[bytes]:
@@ -18,12 +27,36 @@ def split_words(text: str) -> list[bytes]:
     return text.encode().translate(_WORD_BYTES).split()
 
 
-def in_chunks(
-    batches: Iterable[pa.RecordBatch], n_bytes: int = 2**20, column: str = "text"
-) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices that hold at most ``n_bytes`` of a column, plus one whole value."""
-    for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64)
-        _, starts = np.unique((sizes.cumsum() - sizes) // n_bytes, return_index=True)
-        for start, end in zip(starts, [*starts[1:], len(batch)]):
-            yield batch.slice(start, end - start)
+def split_loosely(text: str) -> list[bytes]:
+    """Like ``split_words``, but with all case and the common punctuation of any script gone."""
+    return split_words(text if text.isascii() else _OTHER_PUNCTUATION.sub(" ", text.lower()))
+
+
+def map_batches(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` for wide rows.
+
+    Spark's default batches of long texts take hundreds of megabytes outside the heap. So this
+    gives the session a smaller batch size, unless it has chosen one.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    return rows.mapInArrow(function, schema)
+
+
+def map_texts(rows: DataFrame, describe: Callable[[str], tuple], columns: str) -> DataFrame:
+    """Replace ``text`` by the ``columns``, given as DDL, that a function makes of each text."""
+    added = StructType.fromDDL(columns)
+    record = pa.struct(to_arrow_schema(added))
+
+    def describe_batches(batches: Batches) -> Batches:
+        for batch in batches:
+            values = pa.array(list(map(describe, batch["text"].to_pylist())), record)
+            others = batch.drop_columns("text")
+            yield pa.record_batch(
+                [*others.columns, *values.flatten()], [*others.schema.names, *added.names]
+            )
+
+    return map_batches(rows, describe_batches, StructType([*rows.drop("text").schema, *added]))

@@ -1,9 +1,28 @@
 """The corpus operators applied, with production settings, to the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from civiclake.llm import exact_dedup, mixing, quality
+from civiclake.llm import (
+    exact_dedup,
+    language_id,
+    licenses,
+    mixing,
+    near_dedup,
+    packing,
+    page_archives,
+    quality,
+    token_files,
+    toxicity,
+    warc,
+)
+from civiclake.llm.tokenizing import tokenizer_file
 from civiclake.plans.inputs import read_input
+from civiclake.storage import scratch_path
+
+SEQUENCE_TOKENS = 4096
+SEQUENCE_TOKENIZER, SEQUENCE_END_ID = "word_bpe_49k.json", 1
+FILE_TOKENIZER, FILE_END_ID = "byte_bpe_50k.json", 0
 
 # The standard mix: sources weigh 5, 2, 1 in turn, and share one and a half times all words.
 MIX_WEIGHTS = (5, 2, 1)
@@ -16,6 +35,34 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.find_exact_copies(_documents(spark, data_dir))
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, named after the one document of it that stays."""
+    return near_dedup.find_near_copies(_documents(spark, data_dir))
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses whose notices each document carries."""
+    return licenses.scan_licenses(_documents(spark, data_dir))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the ``held_out`` fifth of them."""
+    docs = _documents(spark, data_dir)
+    model = language_id.fit_languages(docs.where(~_held_out()))
+    return language_id.identify_languages(docs, model).select(
+        "doc_id", _held_out(), "lang_pred", "score", "ambiguous"
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the ``held_out`` fifth's labels."""
+    docs, labels = _documents(spark, data_dir), read_input(spark, data_dir, "labels")
+    model = toxicity.fit_toxicity(toxicity.attach_labels(docs, labels.where(~_held_out())))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", _held_out(), "score", "predicted", "evidence"
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes from each document, beside its source's target."""
     return plan_standard_mix(_documents(spark, data_dir)).selectExpr(
@@ -28,6 +75,47 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_documents(_documents(spark, data_dir), host="source")
 
 
+def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Archive the pages, normalise the archives, and report each page as it is read back.
+
+    A new ``folder`` gets the archives as single streams in ``whole``, and normalised in ``indexed``.
+    """
+    folder = folder or scratch_path(spark, "archives")
+    archives = page_archives.write_pages(read_input(spark, data_dir, "pages"), f"{folder}/whole")
+    indexed = f"{folder}/indexed"
+    warc.normalise_archives(archives, indexed)
+    records = warc.read_records(warc.read_index(spark, indexed), indexed)
+    return page_archives.read_pages(records).drop("html")
+
+
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The place of every piece of every document in a training sequence, and its ids' checksum."""
+    docs = _documents(spark, data_dir)
+    pieces = cut_standard_pieces(docs, tokenizer_dir).drop("ids")
+    return packing.pack_pieces(pieces, SEQUENCE_TOKENS, packing.count_streams(docs))
+
+
+def encoded_documents(
+    spark: SparkSession, data_dir: str, folder: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the documents as token files, and report each as it is decoded from them."""
+    folder = folder or scratch_path(spark, "token-files")
+    tokenizer = tokenizer_file(FILE_TOKENIZER, tokenizer_dir)
+    token_files.write_token_files(_documents(spark, data_dir), folder, tokenizer, FILE_END_ID)
+    return token_files.read_token_files(spark, folder).selectExpr(
+        "doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32"
+    )
+
+
+def cut_standard_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces of at most one standard sequence, with their ids and a checksum."""
+    tokenizer = tokenizer_file(SEQUENCE_TOKENIZER, tokenizer_dir)
+    pieces = packing.cut_documents(docs, tokenizer, SEQUENCE_END_ID, SEQUENCE_TOKENS)
+    return pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32", "ids")
+
+
 def plan_standard_mix(docs: DataFrame) -> DataFrame:
     """The copies of each document that bring every source to its share of the standard mix."""
     sizes = mixing.measure_documents(docs)
@@ -39,3 +127,8 @@ def plan_standard_mix(docs: DataFrame) -> DataFrame:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "documents")
+
+
+def _held_out() -> Column:
+    """A fixed fifth of the documents, on which a model can be judged. A null id is not in it."""
+    return F.expr("nvl(crc32(string(doc_id)) % 5 = 0, false)").alias("held_out")

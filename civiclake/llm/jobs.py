@@ -59,7 +59,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = _documents(spark, data_dir), read_input(spark, data_dir, "labels")
     model = toxicity.fit_toxicity(toxicity.attach_labels(docs, labels.where(~_held_out())))
     return toxicity.score_toxicity(docs, model).select(
-        "doc_id", _held_out(), "score", "predicted", "evidence"
+        "doc_id", _held_out(), "score", "predicted", "n_suspect_windows"
     )
 
 

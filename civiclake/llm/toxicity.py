@@ -1,56 +1,54 @@
-"""Toxicity scores from how much better a text compresses with a dictionary of toxic text.
+"""Toxicity scores from where a text compresses better with a dictionary of toxic text.
 
 Two zstandard dictionaries are trained, one from toxic documents and one from ordinary ones. Each
-window of a text is compressed with both. The bytes that the toxic dictionary saves in the text's
-best few windows are its evidence, and a threshold calibrated on all examples makes that a score.
+window of a text is compressed with both. A window is suspect if the toxic dictionary saves enough
+bytes, and a text is toxic if it has enough distinct suspect windows. Both thresholds are calibrated
+on all examples. A window is one word with the gaps around it: an insult saves a handful of bytes,
+which the chance matches of a longer window would drown.
 
-A toxic document is mostly ordinary text, so dictionaries of each side's commonest content differ
-mainly by chance. They are therefore trained on the contrast. The toxic one gets the words and word
-stems that mark toxic documents. The ordinary one gets the stretches of ordinary text that the
-toxic one would match too, which cancels them out.
+A toxic document is mostly ordinary text, so dictionaries of each side's commonest content would
+differ mainly by chance. They are therefore trained on the contrast. The toxic one gets the windows
+that mark toxic documents. The ordinary one gets the stretches of ordinary text that the toxic one
+would match too, which cancels them out.
 
 Only the text enters a score. Each row is scored by itself, repeated or not; an empty text has no
-evidence. Without examples of both kinds nothing is learned, and nothing is called toxic.
+windows. Without examples of both kinds nothing is learned, and nothing is called toxic.
 """
 
-import heapq
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-import ahocorasick
-import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.llm import tables
-from civiclake.llm.texts import Batches, map_batches, map_texts, split_loosely
+from civiclake.llm.texts import map_texts, split_loosely
 
-WINDOW_WORDS = 16
-DICTIONARY_ENTRIES = 4096
+DICTIONARY_ENTRIES = 8192
 
-_BEST_WINDOWS = 3
-# With this gap between words, the shortest match is four bytes at either end of a word.
-_GAP, _MIN_MATCH = b"   ", 7
-_STEM_BYTES, _MAX_WORD_BYTES = _MIN_MATCH - len(_GAP), 32
+# With this gap around words, the shortest match is three bytes at either end of a word.
+_GAP, _MIN_MATCH = b"   ", 6
 # Makes every window compressible, so that its length shows each match and not just the larger ones.
-_BALLAST = b"\x01" * 48
-# Zstandard sizes its hash table by the dictionary, and in a small table entries get lost.
-_LEAST_DICTIONARY_BYTES = 2**15
-_MIN_TOXIC_SHARE = 0.8
-_MARKERS_PER_EXAMPLE = 8
+_BALLAST = b"\x01" * 32
+# The savings, in bytes, from which calibration may call a window suspect; one may be mere rounding.
+_SAVINGS = (2, 3, 4, 5, 6)
+_REMEMBERED_WINDOWS = 400_000
+
+_STEM_LETTERS, _MAX_WORD_BYTES = range(4, 9), 40
+_MIN_TOXIC_SHARE = 0.6
+_MARKERS_PER_EXAMPLE, _WEAKEST_MARKER = 8, 1 / 16
 _MOST_EXAMPLES_NEEDED = 32
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The contents of both dictionaries, and the bytes of evidence at which the score is 0.5."""
+    """Both dictionaries, and how many windows must save how many bytes for a text to be toxic."""
 
     toxic_dictionary: bytes
     ordinary_dictionary: bytes
-    threshold: float
-    window_words: int = WINDOW_WORDS
+    min_saving: int
+    min_windows: int
 
 
 def attach_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -73,168 +71,191 @@ def attach_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def fit_toxicity(
-    examples: DataFrame,
-    window_words: int = WINDOW_WORDS,
-    dictionary_entries: int = DICTIONARY_ENTRIES,
-) -> ToxicityModel:
+def fit_toxicity(examples: DataFrame, dictionary_entries: int = DICTIONARY_ENTRIES) -> ToxicityModel:
     """Train and calibrate on the ``text`` of all rows whose ``toxic`` flag is not null."""
-    labelled = examples.select(tables.text(), F.col("toxic").cast("boolean")).dropna()
-    examples = tables.numbered(labelled, "toxicity-examples")
-    counts = _pieces(examples).groupBy("piece").agg(
+    labelled = examples.select(F.col("toxic").cast("boolean"), tables.text()).dropna()
+    examples = map_texts(labelled, _distinct_words, "words string")
+    examples = tables.numbered(examples, "toxicity-examples")
+    words = examples.selectExpr("row_id", "toxic", "explode(split(words, ' ')) AS word").where(
+        f"octet_length(word) BETWEEN 1 AND {_MAX_WORD_BYTES}"
+    )
+    counts = words.groupBy("word").agg(
         F.expr("count_if(toxic) AS n_toxic"), F.expr("count(*) AS n_examples")
     )
-    counts = tables.stored(counts, "piece-counts")
-    markers = _find_markers(examples, counts, dictionary_entries)
-    look_alikes = _find_look_alikes(counts, markers, dictionary_entries) if markers else []
-    toxic, ordinary = _dictionary(markers), _dictionary(look_alikes)
+    counts = tables.stored(counts, "word-counts")
 
-    measured = _measure(examples.select("toxic", "text"), toxic, ordinary, window_words)
-    threshold = calibrate(measured.groupBy("evidence", "toxic").count().collect())
-    return ToxicityModel(toxic, ordinary, threshold, window_words)
+    markers = _find_markers(words.where("toxic"), counts, dictionary_entries)
+    toxic = _dictionary([_GAP + marker + _GAP for marker in markers])
+    ordinary = _dictionary(_find_look_alikes(counts, markers, dictionary_entries))
 
+    measured = _count_suspect_windows(examples.selectExpr("toxic", "words AS text"), toxic, ordinary)
+    by_saving = measured.select("toxic", F.explode("windows").alias("saving", "n_windows"))
+    histogram = by_saving.groupBy("saving", "n_windows", "toxic").count().collect()
+    return ToxicityModel(toxic, ordinary, *calibrate(histogram))
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per row: ``doc_id``, a ``score`` from 0 to 1, ``predicted`` and the ``evidence`` in bytes.
 
-    ``first_word`` is where the window with the most evidence starts, or null if none has any.
-    """
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Per row: ``doc_id``, a ``score`` from 0 to 1, ``predicted`` and ``n_suspect_windows``."""
     texts = docs.select(tables.doc_id(), tables.text())
-    measured = _measure(
-        texts, model.toxic_dictionary, model.ordinary_dictionary, model.window_words
-    )
-    score = 1 / (1 + F.exp(4 * (1 - F.col("evidence") / model.threshold)))
-    return measured.withColumn("score", score).selectExpr(
-        "doc_id", "score", "int(score >= 0.5) AS predicted", "evidence", "first_word"
+    measured = _count_suspect_windows(texts, model.toxic_dictionary, model.ordinary_dictionary)
+    n_windows = F.col("windows")[model.min_saving]
+    score = 1 / (1 + F.exp(2 * (model.min_windows - 0.5 - n_windows)))
+    return measured.select(
+        "doc_id",
+        score.alias("score"),
+        (score >= 0.5).cast("int").alias("predicted"),
+        n_windows.alias("n_suspect_windows"),
     )
 
 
-def calibrate(histogram: Sequence[tuple[int, bool, int]]) -> float:
-    """The positive threshold that misjudges the fewest of (evidence, is toxic, count) examples.
+def calibrate(histogram: Sequence[tuple[int, int, bool, int]]) -> tuple[int, int]:
+    """The least saving and number of windows that misjudge the fewest examples.
 
-    It lies halfway between two amounts of evidence; of equally good ones the middle one is taken.
+    Takes how many examples there are by saving, number of windows that reach it, and toxic flag.
     """
-    amounts = sorted({0, *(evidence for evidence, _, _ in histogram)})
-    cuts = [(low + high) / 2 for low, high in zip(amounts, [*amounts[1:], amounts[-1] + 2])]
-    errors = [sum(n for evidence, toxic, n in histogram if (evidence > cut) != toxic) for cut in cuts]
-    best = [cut for cut, n_errors in zip(cuts, errors) if n_errors == min(errors)]
-    return best[(len(best) - 1) // 2]
 
+    def n_errors(thresholds: tuple[int, int]) -> int:
+        min_saving, min_windows = thresholds
+        return sum(
+            n_examples
+            for saving, n_windows, toxic, n_examples in histogram
+            if saving == min_saving and (n_windows >= min_windows) != toxic
+        )
 
-def _pieces(examples: DataFrame) -> DataFrame:
-    """One row for each distinct word and stem of an example, spelt as they stand in a window."""
+    choices = sorted({(saving, n_windows + 1) for saving, n_windows, _, _ in histogram})
+    return min(choices, key=n_errors, default=(_SAVINGS[0], 1))
 
-    def list_pieces(text: str) -> tuple[list[bytes]]:
-        words = set(split_loosely(text))
-        stems = {_GAP + word[:_STEM_BYTES] for word in words if len(word) >= _STEM_BYTES}
-        return ([*stems, *(_GAP + word + _GAP for word in words if len(word) <= _MAX_WORD_BYTES)],)
 
-    listed = map_texts(examples, list_pieces, "pieces array<binary>")
-    return listed.select("row_id", "toxic", F.explode("pieces").alias("piece"))
+def _distinct_words(text: str) -> tuple[bytes]:
+    return (b" ".join(dict.fromkeys(split_loosely(text))),)
 
 
-def _find_markers(examples: DataFrame, counts: DataFrame, limit: int) -> list[bytes]:
-    """The pieces that best explain why examples are toxic, the most common first.
+def _find_markers(toxic_words: DataFrame, counts: DataFrame, limit: int) -> list[bytes]:
+    """The words that best explain why examples are toxic, the most common first.
 
-    Any rare word of a much copied toxic document looks toxic too. So each example names only those
-    of its suspect pieces that are about as common as its most common one.
+    A mostly toxic word has the support of the toxic examples of its best stem, which lets the rare
+    forms of an insult in. Any rare word of a much copied toxic document looks toxic too, so each
+    example names only its few best supported words.
     """
-    suspects = counts.where(
-        f"n_toxic >= {_least_significant_count(counts)}"
-        f" AND n_toxic >= {_MIN_TOXIC_SHARE} * n_examples"
+    stems = F.array_distinct(F.array("word", *(F.left("word", F.lit(n)) for n in _STEM_LETTERS)))
+    stemmed = counts.withColumn("stem", F.explode(stems))
+    stem_counts = stemmed.groupBy("stem").agg(
+        F.expr("sum(n_toxic) AS n_toxic"), F.expr("sum(n_examples) AS n_examples")
+    )
+    stem_counts = tables.stored(stem_counts.where("n_examples > 1"), "stem-counts")
+    mostly_toxic = f"n_toxic >= {_MIN_TOXIC_SHARE} * n_examples"
+    telling = stem_counts.where(f"{mostly_toxic} AND n_toxic >= {_least_telling(stem_counts)}")
+    suspects = (
+        stemmed.where(mostly_toxic)
+        .join(telling.selectExpr("stem", "n_toxic AS support"), "stem")
+        .groupBy("word")
+        .agg(F.max("support").alias("support"))
     )
-    most_common_first = Window.partitionBy("row_id").orderBy(F.desc("n_toxic"), "piece")
+    best_first = Window.partitionBy("row_id").orderBy(F.desc("support"), "word")
     named = (
-        _pieces(examples.where("toxic"))
-        .join(tables.stored(suspects, "suspect-pieces"), "piece")
-        .withColumn("place", F.row_number().over(most_common_first))
-        .withColumn("most", F.first("n_toxic").over(most_common_first))
-        .where(f"place <= {_MARKERS_PER_EXAMPLE} AND 8 * n_toxic >= most")
+        toxic_words.join(tables.stored(suspects, "suspect-words"), "word")
+        .withColumn("place", F.row_number().over(best_first))
+        .withColumn("best", F.first("support").over(best_first))
+        .where(f"place <= {_MARKERS_PER_EXAMPLE} AND support >= {_WEAKEST_MARKER} * best")
     )
-    return _most_common(named.groupBy("piece").count(), limit)
+    return _most_common(named.groupBy(F.expr("binary(word) AS entry")).count(), limit)
 
 
-def _least_significant_count(counts: DataFrame) -> int:
-    """In how many toxic examples a piece must be before hardly any would get there by chance."""
+def _least_telling(counts: DataFrame) -> int:
+    """In how many toxic examples a stem must be before hardly any would get there by chance."""
     by_count = (
         counts.groupBy(F.least("n_examples", F.lit(_MOST_EXAMPLES_NEEDED)).alias("n"))
-        .agg(*map(F.expr, ("count(*) pieces", "sum(n_toxic) toxic", "sum(n_examples) total")))
+        .agg(*map(F.expr, ("count(*) stems", "sum(n_toxic) toxic", "sum(n_examples) total")))
         .collect()
     )
     n_toxic, total = sum(row.toxic for row in by_count), sum(row.total for row in by_count)
     if n_toxic == total:
         return total + 1
     for needed in range(2, _MOST_EXAMPLES_NEEDED):
-        n_pieces = sum(row.pieces for row in by_count if row.n >= needed)
-        if n_pieces * math.pow(n_toxic / total, needed) < 1:
+        if sum(row.stems for row in by_count if row.n >= needed) * (n_toxic / total) ** needed < 1:
             return needed
     return _MOST_EXAMPLES_NEEDED
 
 
 def _find_look_alikes(counts: DataFrame, markers: list[bytes], limit: int) -> list[bytes]:
-    """The longest stretches that pieces of ordinary examples share with parts of markers."""
-
-    def find_stretches(batches: Batches) -> Batches:
-        parts, whole = ahocorasick.Automaton(), set(markers)
-        for marker in markers:
-            for end in range(_MIN_MATCH, len(marker) + 1):
-                for start in range(end - _MIN_MATCH + 1):
-                    parts.add_word(marker[start:end].decode("latin-1"), marker[start:end])
-        parts.make_automaton()
-
-        def longest_part(piece: bytes) -> bytes | None:
-            found = (part for _, part in parts.iter(piece.decode("latin-1")))
-            longest = max(found, key=len, default=None)
-            return None if longest in whole else longest
-
-        for batch in batches:
-            stretches = pa.array(map(longest_part, batch["piece"].to_pylist()), pa.binary())
-            yield pa.record_batch({"piece": stretches, "n": batch["n"]}).drop_null()
-
-    ordinary = counts.selectExpr("piece", "n_examples - n_toxic AS n").where("n > 0")
-    stretches = map_batches(ordinary, find_stretches, "piece binary, n bigint")
-    return _most_common(stretches.groupBy("piece").agg(F.sum("n").alias("count")), limit)
+    """The stretches that other words of ordinary examples share with the markers' windows."""
+    parts = {
+        window[start:end]
+        for window in (_GAP + marker + _GAP for marker in markers)
+        for start in range(len(window))
+        for end in range(start + _MIN_MATCH, len(window) + 1)
+    }
+
+    def longest_parts(window: bytes) -> Iterator[bytes]:
+        covered = 0
+        for start in range(len(window) - _MIN_MATCH + 1):
+            if window[start : (end := start + _MIN_MATCH)] in parts:
+                while end < len(window) and window[start : end + 1] in parts:
+                    end += 1
+                if end > covered:
+                    yield window[start : (covered := end)]
+
+    def find_stretches(word: str) -> tuple[list[bytes]]:
+        window = _GAP + word.encode() + _GAP
+        return ([] if window in parts else list(longest_parts(window)),)
+
+    ordinary = counts.selectExpr("n_examples - n_toxic AS n", "word AS text").where("n > 0")
+    stretches = map_texts(ordinary, find_stretches, "stretches array<binary>")
+    entries = stretches.select("n", F.explode("stretches").alias("entry"))
+    return _most_common(entries.groupBy("entry").agg(F.sum("n").alias("count")), limit)
 
 
 def _most_common(counted: DataFrame, limit: int) -> list[bytes]:
-    return [bytes(row.piece) for row in counted.orderBy(F.desc("count"), "piece").take(limit)]
+    return [bytes(row.entry) for row in counted.orderBy(F.desc("count"), "entry").take(limit)]
 
 
 def _dictionary(entries: list[bytes]) -> bytes:
     """Matches near a dictionary's end are the cheapest, so the first entries go last."""
-    return b"\0".join([*reversed(entries), bytes(8)]).rjust(_LEAST_DICTIONARY_BYTES, b"\0")
-
-
-def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    """A compressor that leaves unmatched bytes as they are, so that lengths differ by matches."""
-    parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=_MIN_MATCH, hash_log=16
-    )
-    dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
-
+    return b"\0".join([bytes(8), *reversed(entries), bytes(8)])
 
-class _Comparison:
-    """Measures texts with both dictionaries. Its compressors are made where it is first called."""
 
-    def __init__(self, toxic: bytes, ordinary: bytes, window_words: int):
-        self._dictionaries, self._window_words = (toxic, ordinary), window_words
-        self._compressors = None
+class _Savings(dict):
+    """The bytes that the toxic dictionary saves on each word's window, measured when first asked."""
 
-    def __call__(self, text: str) -> tuple[int, int | None]:
-        self._compressors = self._compressors or list(map(_compressor, self._dictionaries))
-        as_toxic, as_ordinary = (compressor.compress for compressor in self._compressors)
-        words, width = split_loosely(text), self._window_words
-        windows = (
-            _GAP.join([b"\x01", *words[start : start + width], _BALLAST])
-            for start in range(0, len(words), width)
+    def __init__(self, toxic: bytes, ordinary: bytes):
+        super().__init__()
+        # A deep search finds the longest match however many entries start alike.
+        parameters = zstandard.ZstdCompressionParameters(
+            strategy=zstandard.STRATEGY_LAZY2,
+            min_match=_MIN_MATCH,
+            search_log=9,
+            hash_log=14,
+            chain_log=16,
+        )
+        self._as_toxic, self._as_ordinary = (
+            zstandard.ZstdCompressor(
+                dict_data=zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT),
+                compression_params=parameters,
+            ).compress
+            for content in (toxic, ordinary)
         )
-        savings = [len(as_ordinary(window)) - len(as_toxic(window)) for window in windows]
-        # Lengths are whole bytes, so a single one may be no more than rounding.
-        best = [saving for saving in heapq.nlargest(_BEST_WINDOWS, savings) if saving > 1]
-        return sum(best), savings.index(best[0]) * width if best else None
-
 
-def _measure(rows: DataFrame, toxic: bytes, ordinary: bytes, window_words: int) -> DataFrame:
-    compare = _Comparison(toxic, ordinary, window_words)
-    return map_texts(rows, compare, "evidence bigint, first_word bigint")
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= _REMEMBERED_WINDOWS:
+            self.clear()
+        window = _GAP.join((b"\x01", word, _BALLAST))
+        saving = len(self._as_ordinary(window)) - len(self._as_toxic(window))
+        if len(word) <= _MAX_WORD_BYTES:
+            self[word] = saving
+        return saving
+
+
+def _count_suspect_windows(rows: DataFrame, toxic: bytes, ordinary: bytes) -> DataFrame:
+    """Replace ``text`` by ``windows``: for each saving, how many distinct windows reach it."""
+    shared = rows.sparkSession.sparkContext.broadcast({"dictionaries": (toxic, ordinary)})
+
+    def count(text: str) -> tuple[list[tuple[int, int]]]:
+        # A worker keeps a broadcast value from task to task, and with it the savings that it knows.
+        state = shared.value
+        if "savings" not in state:
+            state["savings"] = _Savings(*state["dictionaries"])
+        savings = map(state["savings"].__getitem__, set(split_loosely(text)))
+        notable = [saving for saving in savings if saving >= _SAVINGS[0]]
+        return ([(least, sum(saving >= least for saving in notable)) for least in _SAVINGS],)
+
+    return map_texts(rows, count, "windows map<int, bigint>")

@@ -1,12 +1,22 @@
-"""Tests on JSON text as an API sent it."""
+"""Parsing and testing JSON text as an API sent it."""
 
-from civiclake.functions.quoting import literal
+from civiclake.functions.quoting import literal, quote
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# By default, a document with a very long text or number, or very deep nesting, reads as malformed.
+NO_PARSER_LIMITS = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_of_document"
 _OBJECT_WITH_KEY = literal(r'\A\s*+\{\s*+"')
 
 
+def parse_json(text: str, schema: str) -> str:
+    """Standard JSON of any size as a value of the given type."""
+    options = (_STRICT_JSON | NO_PARSER_LIMITS).items()
+    listed = ", ".join(f"'{name}', '{value}'" for name, value in options)
+    return f"from_json({text}, {literal(schema)}, map({listed}))"
+
+
 def is_well_formed(text: str) -> str:
     """Whether text is exactly one JSON value; never null.
 
@@ -27,14 +37,29 @@ def is_filled_object(text: str) -> str:
 
 
 def _parse_before_mark(text: str, mark: str, item_type: str) -> str:
-    return f"from_json(concat('[', {text}, ',{mark}]'), 'array<{item_type}>', {_STRICT_JSON})"
+    return parse_json(f"concat('[', {text}, ',{mark}]')", f"array<{item_type}>")
 
 
-def keyed_entries(variant: str, entry_type: str) -> str:
-    """The objects in a variant list, or under any key of a variant object, as a typed array.
+def keyed_entries(document: str, key: str, entry_type: str) -> str:
+    """The objects in the list under ``key``, or in the object there, as a typed array.
 
-    Items that are no objects are left out, and any other value holds no entries.
+    Items that are no objects are left out, and any other value holds no entries. Each entry is
+    read as a variant of its own, so one of the wrong type spoils no other and their number has no
+    limit. If a variant cannot hold one, for its size or a key named twice, they are read as text.
     """
-    as_map = f"map_values(try_cast({variant} AS map<string, {entry_type}>))"
-    as_list = f"try_cast({variant} AS array<{entry_type}>)"
-    return f"array_compact(coalesce({as_map}, {as_list}, array()))"
+
+    def items(item_type: str) -> str:
+        as_map = _member_if_sound(document, key, f"map<string, {item_type}>")
+        as_list = _member_if_sound(document, key, f"array<{item_type}>")
+        return f"coalesce(map_values({as_map}), {as_list})"
+
+    from_variants = f"try_cast({items('variant')} AS array<{entry_type}>)"
+    objects = f"filter({items('string')}, item -> startswith(item, '{{'))"
+    from_texts = f"transform({objects}, item -> {parse_json('item', entry_type)})"
+    return f"array_compact(coalesce({from_variants}, {from_texts}, array()))"
+
+
+def _member_if_sound(document: str, key: str, data_type: str) -> str:
+    """A document's member, or null unless all of it has the type."""
+    parsed = parse_json(document, f"{quote(key)} {data_type}, _corrupt_record string")
+    return f"transform(array({parsed}), p -> if(p._corrupt_record IS NULL, p.{quote(key)}, NULL))[0]"

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.dates import quarter_start
 from civiclake.functions.quoting import literal
+from civiclake.functions.documents import parse_json
 from civiclake.functions.text import clean_text
 from civiclake.operators.checks import check_unique
 from civiclake.operators.columns import compute_once
@@ -23,7 +24,7 @@ _STATUS_SCHEMA = "dados struct<ultimoStatus: struct<siglaPartido: string>>"
 
 def party_sightings(responses: DataFrame) -> DataFrame:
     """The responses that show a deputy's status, each with the cleaned ``partido``, if any."""
-    status = f"from_json(payload, '{_STATUS_SCHEMA}').dados.ultimoStatus"
+    status = f"{parse_json('payload', _STATUS_SCHEMA)}.dados.ultimoStatus"
     shown = compute_once(responses.where(IS_USABLE), status=status).where("status IS NOT NULL")
     return compute_once(shown, partido=clean_text("status.siglaPartido")).select(
         "deputy_id", "fetched_at", "response_id", "partido"

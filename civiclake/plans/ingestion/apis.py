@@ -1,16 +1,19 @@
 """Where documents come from, live or from stored fetch logs, and where they land."""
 
+import re
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Protocol
+from urllib.parse import parse_qs, urljoin, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civiclake.operators.reshape import union_all
 from civiclake.plans.inputs import read_input
 from civiclake.sources.http import HttpTransport, ReplayTransport, Transport, fetch_json
-from civiclake.sources.json_documents import JSON_LINES
+from civiclake.sources.json_documents import JSON_LINES, list_items
 from civiclake.sources.lake import Lake
-from civiclake.sources.landing import Landing, latest_documents
+from civiclake.sources.landing import Landing, latest_documents, usable_responses
 
 # The roster is small and gets looked at by hand, so it lands as text.
 ROSTER_LANDING = Landing("roster", "pagina", "id_deputados_{}.json", JSON_LINES)
@@ -28,7 +31,7 @@ BACKFILL_CUTOFF = "2025-01-01"
 
 
 class Apis(Protocol):
-    """The chamber's API and the vote tracker. Each method gives one usable document per key."""
+    """The chamber's API and the vote tracker. Methods give the latest usable document per key."""
 
     def roster_pages(self) -> DataFrame:
         """The pages of the list of sitting deputies, by ``pagina``."""
@@ -39,6 +42,9 @@ class Apis(Protocol):
     def alignment_pages(self) -> DataFrame:
         """The tracker's alignment documents, by ``pagina``."""
 
+    def alignment_versions(self) -> DataFrame:
+        """Like ``alignment_pages``, but with every version that can be had, perhaps repeated."""
+
 
 @dataclass(frozen=True)
 class LoggedApis:
@@ -61,34 +67,62 @@ class LoggedApis:
     def alignment_pages(self) -> DataFrame:
         return self._documents("alignment_responses", "pagina")
 
+    def alignment_versions(self) -> DataFrame:
+        log = read_input(self.spark, self.data_dir, "alignment_responses")
+        return usable_responses(log, "pagina")
+
     def _documents(self, log: str, key: str) -> DataFrame:
         return latest_documents(read_input(self.spark, self.data_dir, log), key)
 
 
 @dataclass(frozen=True)
 class LiveApis:
-    """Answers fetched now, and logged in the lake. ``{}`` in a URL takes the page or the id."""
+    """Answers fetched now, and logged in the lake. ``{}`` in a URL takes the page or the id.
+
+    Paged lists are followed by their ``links`` to the end. A given number of pages is fetched all
+    at once instead, and raises if the last of them names a next one.
+    """
 
     lake: Lake
     roster_url: str | None = None
     deputy_url: str | None = None
     alignment_url: str | None = None
-    n_roster_pages: int = 1
-    n_alignment_pages: int = 1
+    n_roster_pages: int | None = None
+    n_alignment_pages: int | None = None
     transport: Transport = HttpTransport()
 
     def roster_pages(self) -> DataFrame:
-        return self._fetch("roster_responses", self._pages(self.n_roster_pages), self.roster_url)
+        return self._fetch_pages("roster_responses", self.roster_url, self.n_roster_pages)
 
     def deputy_details(self, ids: DataFrame) -> DataFrame:
         return self._fetch("deputy_responses", ids.selectExpr("id AS deputy_id"), self.deputy_url)
 
     def alignment_pages(self) -> DataFrame:
-        pages = self._pages(self.n_alignment_pages)
-        return self._fetch("alignment_responses", pages, self.alignment_url)
-
-    def _pages(self, count: int) -> DataFrame:
-        return self.lake.spark.range(1, count + 1).toDF("pagina")
+        return self._fetch_pages("alignment_responses", self.alignment_url, self.n_alignment_pages)
+
+    def alignment_versions(self) -> DataFrame:
+        return self.alignment_pages()
+
+    def _fetch_pages(self, log: str, url: str | None, n_pages: int | None) -> DataFrame:
+        """Once a ``last`` link has told their number, the remaining pages are fetched together."""
+        waves, followed, first, last = [], set(), 1, n_pages or 1
+        end_is_known = n_pages is not None
+        while True:
+            keys = self.lake.spark.range(first, last + 1).toDF("pagina")
+            waves.append(self._fetch(log, keys, url))
+            newest = waves[-1].where(f"pagina = {last}").select("payload")
+            links = dict(list_items(newest, "links", "rel string, href string").collect())
+            if not links.get("next"):
+                if last > 1 and not end_is_known and newest.isEmpty():
+                    raise RuntimeError(f"Page {last} of {log} failed, and more may follow it")
+                return union_all(*waves)
+            if n_pages or links["next"] in followed:
+                raise RuntimeError(f"The pages of {log} do not end with page {last}")
+            followed.add(links["next"])
+            if "{}" not in url:
+                url = urljoin(url, links["next"])
+            announced = _page_number(links.get("last"), url)
+            first, last, end_is_known = last + 1, max(last + 1, announced), announced > last
 
     def _fetch(self, log: str, keys: DataFrame, url: str | None) -> DataFrame:
         if url is None:
@@ -98,6 +132,13 @@ class LiveApis:
         return latest_documents(answers, key)
 
 
+def _page_number(link: str | None, url_template: str) -> int:
+    """A link's value for the query parameter that takes the page in the template, or else 0."""
+    parameter = re.search(r"[?&]([^=&]+)=\{\}", url_template)
+    values = parse_qs(urlsplit(link or "").query).get(parameter and parameter[1], [""])
+    return int(values[0]) if values[0].isdecimal() else 0
+
+
 def fetch_json_by_key(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Request the details of every listed deputy, and record what became of each request."""
     answers = fetch_json(

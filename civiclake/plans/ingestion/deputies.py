@@ -21,7 +21,7 @@ from civiclake.plans.schemas import (
     PROTECTED_COLUMNS,
     deputy_document_schema,
 )
-from civiclake.session import cached, spread_if_small
+from civiclake.session import cached
 from civiclake.sources.delimited import write_csv
 from civiclake.sources.json_documents import object_fields
 from civiclake.sources.lake import Lake, add_load_metadata
@@ -37,7 +37,7 @@ def digits_once_cleaned(text: str) -> str:
 def flatten_documents(documents: DataFrame, integer_type: str = "string") -> DataFrame:
     """Documents with the deputy fields under their JSON paths, and ``has_object``."""
     schema = deputy_document_schema(integer_type)
-    fields = object_fields(spread_if_small(documents), "dados", schema)
+    fields = object_fields(documents, "dados", schema)
     return fields.withColumn("redeSocial", F.expr(print_list("redeSocial")))
 
 

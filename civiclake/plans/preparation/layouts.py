@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civiclake.functions.documents import parse_json
 from civiclake.operators.cleaning import nans_to_nulls, sanitize_column_names
 from civiclake.operators.columns import rename_by_regex, select_by_name
 from civiclake.operators.reshape import drop_null_rows, explode_entries, flatten_structs, unpivot
@@ -72,7 +73,7 @@ def personal_details(spark: SparkSession, data_dir: str) -> DataFrame:
 def offices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The office that lies three levels deep in each deputy's latest document, as columns."""
     documents = LoggedApis(spark, data_dir).deputy_details()
-    nested = f"from_json(payload, 'dados struct<ultimoStatus: struct<{_OFFICE}>>')"
+    nested = parse_json("payload", f"dados struct<ultimoStatus: struct<{_OFFICE}>>")
     parsed = documents.selectExpr("deputy_id", f"{nested}.dados AS dados")
     return sanitize_column_names(flatten_structs(parsed))
 

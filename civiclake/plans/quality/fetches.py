@@ -10,27 +10,33 @@ from civiclake.plans.ingestion.apis import ALIGNMENT_LANDING, DEPUTY_LANDING
 from civiclake.plans.inputs import read_input
 from civiclake.plans.schemas import DEPUTY_FIELDS
 from civiclake.sources.delimited import write_csv
-from civiclake.sources.http import IS_SUCCESS
-from civiclake.sources.json_documents import object_shape
+from civiclake.sources.json_documents import object_shape, shape_key
 from civiclake.sources.lake import Lake
 from civiclake.sources.landing import IS_USABLE
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field and JSON type that the deputy API has sent, when, and whether it is declared."""
-    responses = read_input(spark, data_dir, "deputy_responses").where(IS_SUCCESS)
-    # Responses share few shapes, so fields are listed per shape rather than per response.
-    shapes = (
-        responses.withColumn("shape", object_shape("payload", "dados"))
-        .select("response_id", "fetched_at", "shape")
+    responses = read_input(spark, data_dir, "deputy_responses")
+    # Responses share few shapes, so only one example of each shape is walked for its fields.
+    counts = (
+        responses.where(IS_USABLE)
+        .selectExpr("response_id", "fetched_at", f"{shape_key('dados')} AS shape_key")
         .distinct()
-        .groupBy("shape")
+        .groupBy("shape_key")
         .agg(
+            F.expr("min(response_id) AS response_id"),
             F.expr("count(*) AS n_responses"),
             F.expr("min(fetched_at) AS first_seen"),
             F.expr("max(fetched_at) AS last_seen"),
         )
     )
+    shapes = (
+        materialize(counts, "shapes")
+        .join(responses.select("response_id", "payload"), "response_id")
+        .dropDuplicates(["shape_key"])
+        .withColumn("shape", object_shape("payload", "dados"))
+    )
     leaves = shapes.selectExpr("*", "explode(from_json(shape, 'array<array<string>>')) AS leaf")
     declared = literal_array(path.lower() for path in DEPUTY_FIELDS)
     return (

@@ -13,10 +13,6 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
-_LEAST_BYTES_PER_SCAN_TASK = 4 * 2**20
-_LEAST_BYTES_PER_PARSING_TASK = 2**17
-_MAX_PARSING_TASKS = 64
-
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where the next step then needs a shuffle of its own.
@@ -52,16 +48,16 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Deal a small input out over the cores before costly parsing; a large one is left alone.
+def n_shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows over all tasks, by keys or else evenly, before work that multiplies them.
 
-    Spark gives a task some megabytes at least, which can be thousands of compressed documents.
+    Spark sizes its own shuffles by bytes, and would merge rows that are still small into one task.
     """
-    cores = min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_PARSING_TASKS)
-    n_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    n_tasks = min(cores, n_bytes // _LEAST_BYTES_PER_PARSING_TASK)
-    is_small = n_bytes < cores * _LEAST_BYTES_PER_SCAN_TASK
-    return rows.repartition(n_tasks) if is_small and n_tasks > 1 else rows
+    return rows.repartition(n_shuffle_tasks(rows.sparkSession), *keys)
 
 
 @contextmanager

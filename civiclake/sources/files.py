@@ -1,27 +1,63 @@
 """Folders of small text files as tables with one row per file."""
 
+import itertools
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from civiclake import storage
 from civiclake.functions.numbers import leading_integer
 from civiclake.functions.quoting import quote
-from civiclake.session import small_table
+from civiclake.storage import arrow_location
 
-# Spark reports paths as URIs, in which a plus sign is not an encoded space.
-_BASE_NAME = "url_decode(replace(substring_index(uri, '/', -1), '+', '%2B')) AS file_name"
+# What Spark and Hadoop leave beside the files that they write.
+_MARKER = re.compile(r"_SUCCESS|\..*\.crc")
+_BYTES_PER_TASK = 64 * 2**20
+_BYTES_PER_OPENING = 2**16
+_FILES_PER_BATCH = 32
 
 
 def read_text_files(spark: SparkSession, path: str, text_column: str = "text") -> DataFrame:
-    """The base name and whole UTF-8 content of a file, or of every file in a folder."""
-    contents = spark.read.text(path, wholetext=True)
-    filled = contents.selectExpr("_metadata.file_path AS uri", "value").selectExpr(
-        _BASE_NAME, f"value AS {quote(text_column)}"
+    """The base name and whole UTF-8 content of a file, or of every file in a folder.
+
+    Spark's own scans skip empty files and those whose names start with ``_`` or a dot. So the
+    folder is listed once, into a table, and tasks read their shares of it.
+    """
+    if not storage.exists(spark, path):
+        raise FileNotFoundError(f"No such file or folder: {path}")
+    path = storage.absolute(spark, path)
+
+    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, location = arrow_location(path)
+        found = [file_system.get_file_info(location)]
+        if not found[0].is_file:
+            found = file_system.get_file_info(fs.FileSelector(location))
+        files = (file for file in found if file.is_file and not _MARKER.fullmatch(file.base_name))
+        for some in itertools.batched(files, 10_000):
+            yield pa.RecordBatch.from_pylist([{"path": f.path, "size": f.size} for f in some])
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, _ = arrow_location(path)
+
+        def read(location: str) -> bytes:
+            with file_system.open_input_stream(location) as file:
+                return file.read()
+
+        for batch in batches:
+            for paths in itertools.batched(batch["path"].to_pylist(), _FILES_PER_BATCH):
+                yield pa.record_batch({"path": paths, "content": list(map(read, paths))})
+
+    listing = spark.range(1, numPartitions=1).mapInArrow(list_files, "path string, size bigint")
+    listing = storage.materialize(listing, "listing")
+    (cost,) = listing.selectExpr(f"nvl(sum(size + {_BYTES_PER_OPENING}), 0)").first()
+    n_tasks = max(cost // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    contents = listing.repartition(n_tasks).mapInArrow(read_files, "path string, content binary")
+    return contents.selectExpr(
+        "substring_index(path, '/', -1) AS file_name", f"string(content) AS {quote(text_column)}"
     )
-    # A scan skips files of zero bytes, so they are taken from the listing that it was planned
-    # with. A binary scan without the content column opens no file.
-    listed = small_table(spark, zip(contents.inputFiles()), "uri string")
-    scanned = spark.read.load(path, "binaryFile").selectExpr("_metadata.file_path AS uri")
-    blank = listed.selectExpr(_BASE_NAME).exceptAll(scanned.selectExpr(_BASE_NAME))
-    return filled.union(blank.selectExpr("file_name", "''"))
 
 
 def with_file_key(files: DataFrame, key: str = "id") -> DataFrame:

@@ -42,8 +42,8 @@ class Transport(Protocol):
     """Whatever answers a table of requests."""
 
     def send(self, requests: DataFrame, options: RequestOptions) -> DataFrame:
-        """Each (``key``, ``url``) with its ``response_id``, ``fetched_at``, ``http_status`` and
-        ``payload``. The status of an unanswered request is null."""
+        """Each (``key``, ``url``) with its ``response_id``, ``fetched_at``, ``http_status``,
+        ``payload`` and ``error``. The status of an unanswered request is null."""
 
 
 def _open_requests_session() -> Any:
@@ -69,10 +69,10 @@ class HttpTransport:
             with self.open_session() as session:
                 for batch in batches:
                     answers = [_ask(session, url, options) for url in batch["url"]]
-                    columns = ["fetched_at", "http_status", "payload"]
+                    columns = ["fetched_at", "http_status", "payload", "error"]
                     yield batch.join(pd.DataFrame(answers, batch.index, columns))
 
-        answer_columns = "fetched_at timestamp_ntz, http_status int, payload string"
+        answer_columns = "fetched_at timestamp_ntz, http_status int, payload string, error string"
         return (
             requests.repartition(self.connections, "key")
             .mapInPandas(answer_all, f"{requests.schema.toDDL()}, {answer_columns}")
@@ -81,7 +81,7 @@ class HttpTransport:
 
 
 def _ask(session: Any, url: str, options: RequestOptions) -> tuple:
-    """The time, status and body of one answer; a failed request has only the time."""
+    """The time, status and body of one answer; a request that fails in any way has its error."""
     try:
         response = session.request(
             options.method,
@@ -92,9 +92,10 @@ def _ask(session: Any, url: str, options: RequestOptions) -> tuple:
             json=options.json_body,
             timeout=options.timeout_seconds,
         )
-    except OSError:
-        return utc_now(), None, None
-    return utc_now(), response.status_code, response.content.decode("utf-8-sig", "replace")
+        body = response.content.decode("utf-8-sig", "replace")
+    except Exception as error:
+        return utc_now(), None, None, repr(error)
+    return utc_now(), response.status_code, body, None
 
 
 @dataclass(frozen=True)
@@ -106,7 +107,8 @@ class ReplayTransport:
 
     def send(self, requests: DataFrame, options: RequestOptions) -> DataFrame:
         answers = self.log.withColumnRenamed(self.log_key, "key")
-        return requests.join(latest_per_key(answers, ["key"], RESPONSE_ORDER), "key", "left")
+        answered = requests.join(latest_per_key(answers, ["key"], RESPONSE_ORDER), "key", "left")
+        return answered.selectExpr("*", "string(NULL) AS error")
 
 
 def fetch_json(
@@ -140,6 +142,7 @@ def fetch_json(
         "http_status",
         f"{_OUTCOME} AS outcome",
         "payload",
+        "error",
     )
     spark = keys.sparkSession
     stored = VersionedFolder(spark, log_folder).append(answers)

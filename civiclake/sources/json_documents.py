@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from civiclake.functions.documents import is_well_formed
-from civiclake.functions.quoting import literal, quote
+from civiclake.functions.documents import NO_PARSER_LIMITS, is_well_formed, parse_json
+from civiclake.functions.quoting import quote
 from civiclake.operators.columns import compute_once
 from civiclake.operators.reshape import explode_entries, flatten_structs
 from civiclake.sources.files import read_text_files
@@ -20,9 +20,8 @@ JSON_LINES = FileFormat(
     {
         "ignoreNullFields": False,
         "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-        # By default, a text of over 20 million characters is silently read back as null.
-        "maxStringLen": str(2**31 - 1),
         "mode": "FAILFAST",
+        **NO_PARSER_LIMITS,
     },
 )
 
@@ -35,7 +34,7 @@ def list_items(documents: DataFrame, key: str, item_schema: str) -> DataFrame:
     Nested values are not flattened. A document without such a list gives no rows.
     """
     # Items are read as variants first, so that one of the wrong type spoils no other.
-    listed = f"from_json(payload, {literal(quote(key) + ' array<variant>')}).{quote(key)}"
+    listed = _member(key, "array<variant>")
     items = f"array_compact(try_cast({listed} AS array<struct<{item_schema}>>))"
     return explode_entries(compute_once(documents, _items=items).drop("payload"), "_items")
 
@@ -47,10 +46,10 @@ def object_fields(documents: DataFrame, key: str | None, schema: str) -> DataFra
     ignored, and a field declared as text takes any JSON value.
     """
     if key is None:
-        parsed = f"from_json(payload, {literal(schema)})"
+        parsed = parse_json("payload", schema)
         found = rf"if(payload RLIKE '^\\s*\\{{', {parsed}, NULL)"
     else:
-        found = f"from_json(payload, {literal(f'{quote(key)} struct<{schema}>')}).{quote(key)}"
+        found = _member(key, f"struct<{schema}>")
     return flatten_structs(
         compute_once(documents, _object=found).selectExpr(
             "* EXCEPT (_object)", "_object IS NOT NULL AS has_object", "_object.*"
@@ -90,22 +89,35 @@ def read_json_object(
     return object_fields(documents, key, schema).where("has_object").drop("payload", "has_object")
 
 
+def _member(key: str, data_type: str) -> str:
+    return f"{parse_json('payload', f'{quote(key)} {data_type}')}.{quote(key)}"
+
+
 def _read_documents(spark: SparkSession, path: str) -> DataFrame:
     return read_text_files(spark, path, "payload").where(is_well_formed("payload"))
 
 
 def _inferred_type(spark: SparkSession, path: str, key: str | None) -> DataType | None:
-    schema = spark.read.json(path, multiLine=True, mode="DROPMALFORMED").schema
+    reader = spark.read.options(**NO_PARSER_LIMITS)
+    schema = reader.json(path, multiLine=True, mode="DROPMALFORMED").schema
     if key is None:
         return schema or None
     return schema[key].dataType if key in schema.names else None
 
 
+def shape_key(key: str) -> str:
+    """SQL for a digest that payloads share only if the objects under ``key`` have the same leaves.
+
+    A payload that no variant can hold has a digest of its own.
+    """
+    return f"unhex(sha2(nvl(schema_of_variant({_member(key, 'variant')}), payload), 256))"
+
+
 def object_shape(payload: str, key: str) -> Column:
     """The leaves of the object under ``key``, as the JSON text of sorted [path, type] pairs.
 
-    Null if the document is malformed or has no such object. This runs in Python, on Arrow
-    batches, because no built-in function descends to a depth that is not known beforehand.
+    Null if the document is malformed or has no such object. This walks documents in Python, so
+    apply it to one document per ``shape_key``.
     """
 
     @F.arrow_udf("string")

@@ -15,10 +15,13 @@ from civiclake.sources.versions import PARQUET, FileFormat, KeyedTable
 IS_USABLE = f"{IS_SUCCESS} AND {is_filled_object('payload')}"
 
 
+def usable_responses(responses: DataFrame, key: str) -> DataFrame:
+    return responses.where(IS_USABLE).select(key, "response_id", "fetched_at", "payload")
+
+
 def latest_documents(responses: DataFrame, key: str) -> DataFrame:
     """The latest usable response of each key."""
-    usable = responses.where(IS_USABLE).select(key, "response_id", "fetched_at", "payload")
-    return latest_per_key(usable, [key], RESPONSE_ORDER)
+    return latest_per_key(usable_responses(responses, key), [key], RESPONSE_ORDER)
 
 
 @dataclass(frozen=True)
@@ -36,20 +39,20 @@ class Landing:
 
     def usable_documents(self, responses: DataFrame) -> DataFrame:
         """Every usable response, not only each key's latest, in the form in which it would land."""
-        return self._with_file_names(responses.where(IS_USABLE))
+        return self.with_file_names(responses.where(IS_USABLE))
 
     def land(self, lake: Lake, documents: DataFrame) -> DataFrame:
         """Merge ``latest_documents`` in, and return all that has landed.
 
         A newer document replaces its key's older one; keys without a new one keep theirs.
         """
-        named = self._with_file_names(documents)
+        named = self.with_file_names(documents)
         folder = lake.folder("landing", self.name, named.schema, self.file_format)
         landed = KeyedTable(folder, [self.key], RESPONSE_ORDER)
         landed.merge(named)
         return landed.read()
 
-    def _with_file_names(self, documents: DataFrame) -> DataFrame:
+    def with_file_names(self, documents: DataFrame) -> DataFrame:
         key = quote(self.key)
         file_name = f"replace({literal(self.file_name)}, '{{}}', string({key})) AS file_name"
         return documents.selectExpr(key, file_name, "response_id", "fetched_at", "payload")

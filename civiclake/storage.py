@@ -1,9 +1,12 @@
 """Small files and listings on any file system that Spark can reach, and shared scratch space."""
 
+import re
 import tempfile
 import uuid
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -19,6 +22,11 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
+    """For use in tasks: Arrow's file system for an ``absolute`` path, and the path in its terms."""
+    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe="/:@"))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -41,6 +49,20 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def move_files(spark: SparkSession, pattern: str, folder: str) -> None:
+    """Move the files that match a pattern into a folder of the same file system."""
+    for path in glob(spark, pattern):
+        file_system, source = _locate(spark, path)
+        _, target = _locate(spark, f"{folder}/{source.getName()}")
+        if not file_system.rename(source, target):
+            raise OSError(f"Could not move {path} to {folder}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as a contract."""
     file_system, location = _locate(spark, path)
@@ -62,10 +84,19 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder that ``spark.checkpoint.dir`` names.
+    """An unused path in this application's part of the folder that ``spark.checkpoint.dir`` names."""
+    shared, application = _shared_folder(spark), spark.sparkContext.applicationId
+    return f"{shared}/civiclake-{application}/{purpose}-{uuid.uuid4().hex}"
 
-    Only a session on a single machine may leave that unset; it then gets a temporary folder.
-    """
+
+def leftover_scratch(spark: SparkSession) -> list[str]:
+    """The scratch folders of other applications, which nothing needs once those have ended."""
+    folders = glob(spark, f"{_shared_folder(spark)}/civiclake-*")
+    return [path for path in folders if not path.endswith(spark.sparkContext.applicationId)]
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    """Only a session on a single machine may leave the setting out; it gets a temporary folder."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -73,7 +104,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="civiclake-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return shared.rstrip("/")
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -83,3 +83,37 @@ def test_a_fresh_document_replaces_the_landed_one_and_a_failure_does_not(spark,
             ("3_deputado.json", '{"v": "old"}'),
         ],
     )
+
+
+def test_any_exception_fails_only_its_own_request(spark, tmp_path):
+    def request(method, url, **options):
+        return SimpleNamespace(status_code=200, content=b'{"share": %d}' % (1 // int(url)))
+
+    transport = HttpTransport(1, lambda: nullcontext(SimpleNamespace(request=request)))
+    failed, answered = fetch_json(spark.range(2), "id", "{}", transport, str(tmp_path)).sort("id").take(2)
+    assert (failed.outcome, answered.outcome, answered.error) == ("no_answer", "ok", None)
+    assert failed.error.startswith("ZeroDivisionError")
+
+
+def _paged(**extra_links):
+    def page(number):
+        links = extra_links | ({"next": f"/?p={number + 1}"} if number < 3 else {})
+        return 200, {"dados": [], "links": [{"rel": rel, "href": to} for rel, to in links.items()]}
+
+    return {f"/?p={number}": page(number) for number in (1, 2, 3)}
+
+
+@pytest.mark.parametrize(
+    ("url", "links"), [("/?p={}", {}), ("/?p={}", {"last": "/?p=3"}), ("/?p=1", {})]
+)
+def test_a_paged_list_arrives_whole(lake, url, links):
+    pages = LiveApis(lake, url, transport=answering(_paged(**links))).roster_pages()
+    assert_rows(pages.select("pagina"), [(1,), (2,), (3,)])
+
+
+def test_a_list_that_would_be_cut_short_raises(lake):
+    with pytest.raises(RuntimeError, match="do not end with page 2"):
+        LiveApis(lake, "/?p={}", n_roster_pages=2, transport=answering(_paged())).roster_pages()
+    broken = answering(_paged() | {"/?p=2": (500, "")})
+    with pytest.raises(RuntimeError, match="Page 2"):
+        LiveApis(lake, "/?p={}", transport=broken).roster_pages()

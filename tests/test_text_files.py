@@ -97,10 +97,11 @@ def test_every_file_of_a_folder_is_read_under_its_base_name(spark, tmp_path):
     folder = tmp_path / "12 files"
     folder.mkdir()
     files = {"007_a (cópia+1) 50%.csv": "a\r\nb", "old_7.csv": "\n", "8 blank.csv": ""}
-    for name, text in files.items():
+    files |= {"_2_deputado.csv": "é", ".3_deputado.csv": "b"}
+    for name, text in (files | {"_SUCCESS": "", ".old_7.csv.crc": "crc"}).items():
         (folder / name).write_bytes(text.encode())
     found = with_file_key(read_text_files(spark, str(folder)))
-    assert_rows(found, zip(files, [7, None, 8], files.values(), strict=True))
+    assert_rows(found, zip(files, [7, None, 8, None, None], files.values(), strict=True))
 
 
 @pytest.fixture

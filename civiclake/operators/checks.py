@@ -1,7 +1,7 @@
 """Data tests. Each returns what fails it, so no rows means a pass."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -38,15 +38,31 @@ def check_unique(rows: DataFrame, column: str) -> DataFrame:
 
 
 def run_data_tests(tests: Sequence[DataTest], table: Callable[[str], DataFrame]) -> DataFrame:
-    """One row per test with its ``failures`` and whether it ``passed``; all tests run."""
-    checks = {"not_null": check_not_null, "unique": check_unique}
-    results = (
-        checks[test.test_name](table(test.table_name), test.column_name).selectExpr(
-            f"{literal(test.table_name)} AS table_name",
-            f"{literal(test.column_name)} AS column_name",
-            f"{literal(test.test_name)} AS test_name",
-            "count(*) AS failures",
-        )
-        for test in tests
-    )
+    """One row per test with its ``failures`` and whether it ``passed``; all tests run.
+
+    A table's tests share one scan of the tested columns, unless several of those must be unique.
+    """
+    results = []
+    for name in dict.fromkeys(test.table_name for test in tests):
+        own = [test for test in tests if test.table_name == name]
+        further_keys = [test for test in own if test.test_name == "unique"][1:]
+        together = [test for test in own if test not in further_keys]
+        rows = table(name)
+        results += [_count_failures(rows, together)]
+        results += [_count_failures(rows, [test]) for test in further_keys]
     return union_all(*results).selectExpr("*", "failures = 0 AS passed")
+
+
+def _count_failures(rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
+    """Run tests of which at most one is of uniqueness."""
+    keys = [quote(test.column_name) for test in tests if test.test_name == "unique"]
+    per_key, results = [], []
+    for number, test in enumerate(tests):
+        column = quote(test.column_name)
+        is_unique = test.test_name == "unique"
+        failures = f"bigint(count({column}) > 1)" if is_unique else f"count_if({column} IS NULL)"
+        per_key.append(F.expr(f"{failures} AS _failures_{number}"))
+        subject = ", ".join(f"{literal(value)} AS {name}" for name, value in asdict(test).items())
+        results.append(f"struct({subject}, nvl(sum(_failures_{number}), 0) AS failures)")
+    totals = rows.groupBy(*keys).agg(*per_key).selectExpr(f"array({', '.join(results)}) AS results")
+    return totals.selectExpr("inline(results)")

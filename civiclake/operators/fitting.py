@@ -50,18 +50,19 @@ class Clustering(NamedTuple):
 
 
 def fit_k_means(
-    vectors: DataFrame, k: int, first_guess: str, tolerance: float = 0.01, max_passes: int = 100
+    vectors: DataFrame, k: int, first_guess: str, tolerance: float = 0.01
 ) -> Clustering:
     """Cluster the ``vector`` column; into fewer than ``k`` only if it has fewer distinct values.
 
     ``first_guess`` is SQL for each row's starting cluster. Passes go on until at most the
     fraction ``tolerance`` of rows is nearer to another cluster's mean than to that of its own.
+    Every pass that moves a row lowers the scatter, so they come to an end.
     """
     means, _ = _cluster_means(vectors, first_guess, before=_NO_CLUSTER)
     if not means:
         return Clustering("0", [])
     cluster = _NO_CLUSTER
-    for _ in range(max_passes):
+    while True:
         centres = _fill_up(vectors, means, k)
         nearest = nearest_centre(centres)
         new_means, moved = _cluster_means(vectors, nearest, before=cluster)
@@ -70,7 +71,6 @@ def fit_k_means(
         # If a centre drew no rows, the places have a gap and cannot be the answer.
         cluster = nearest if len(new_means) == len(centres) else _NO_CLUSTER
         means = new_means
-    raise RuntimeError(f"The clusters did not settle in {max_passes} passes")
 
 
 def _cluster_means(vectors: DataFrame, cluster: str, before: str) -> tuple[Centres, float]:

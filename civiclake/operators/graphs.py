@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.operators.groups import with_group_aggregates
+from civiclake.operators.joins import join_summary
 from civiclake.storage import materialize
 
 _TIE = "child bigint, parent bigint"
 
 
-def count_reachable(roles: DataFrame) -> DataFrame:
+def count_reachable(roles: DataFrame, small_group: int = 8) -> DataFrame:
     """For each seeker, the ``n_others`` who are members of any of its groups.
 
     Takes one row per ``group`` and ``id``, which says whether the id ``is_seeker``, ``is_member``
     or both. Also gives the ``least_member`` of those groups. Seekers who reach nobody else are
-    left out. A seeker's largest group counts by its size, and so do members who are in one group
-    only. Only those in several groups, but not in that largest one, are ever listed.
+    left out. Ids that are in the same large groups share a signature, and are counted together.
+    Only groups of up to ``small_group`` members are gone through member by member.
     """
     sized = with_group_aggregates(
         roles,
@@ -27,41 +28,60 @@ def count_reachable(roles: DataFrame) -> DataFrame:
         having="is_sought AND size > 0",
         is_sought="bool_or(is_seeker) AND count(*) > 1",
         size="count_if(is_member)",
+        is_large=f"count_if(is_member) > {small_group}",
         least="min(if(is_member, id, NULL))",
     )
+    # The set of an id's large groups, as 128 bits, since one id may be in very many.
+    halves = (f"bit_xor(if(is_large, xxhash64({seed}, group), 0))" for seed in (1, 2))
     placed = with_group_aggregates(
         materialize(sized, "group-sizes"),
         ["id", "is_seeker", "is_member"],
-        n_groups="count(*)",
+        signature=f"struct({', '.join(halves)})",
         largest="max_by(group, struct(size, group))",
         least_member="min(least)",
     )
-    placed = materialize(placed, "largest-groups")
-    seekers, members = placed.where("is_seeker"), placed.where("is_member")
-    further = _count_further_members(seekers.where("group != largest"), members)
+    placed = materialize(placed, "signatures")
+    seekers = placed.where("is_seeker")
+    members = placed.where("is_member").selectExpr(
+        "group", "is_large", "id AS member", "signature AS other"
+    )
+
+    kinds = members.where("is_large").groupBy("group", "other").count()
+    in_largest = kinds.selectExpr("group AS largest", "other")
+    beyond = _signatures_beyond_largest(seekers.where("is_large"), kinds, in_largest)
+    through_large = beyond.groupBy("signature").agg(F.expr("sum(count) AS n_beyond"))
+    through_small = (
+        seekers.where("NOT is_large")
+        .join(members.where("NOT is_large"), "group")
+        .join(in_largest, ["largest", "other"], "left_anti")
+        .join(beyond, ["signature", "other"], "left_anti")
+        .groupBy("id")
+        .agg(F.expr("count(DISTINCT member) AS n_listed"))
+    )
+    n_reached = "if(is_large, size, 0) + nvl(n_beyond, 0) + nvl(n_listed, 0)"
     return (
-        seekers.where("group = largest")
-        .join(further, "id", "left")
-        .selectExpr("id", "size - int(is_member) + nvl(n_further, 0) AS n_others", "least_member")
+        join_summary(seekers.where("group = largest"), through_large, "signature", "left")
+        .join(through_small, "id", "left")
+        .selectExpr("id", f"{n_reached} - int(is_member) AS n_others", "least_member")
     )
 
 
-def _count_further_members(lesser_groups: DataFrame, members: DataFrame) -> DataFrame:
-    """Per seeker, the members of its lesser groups who are not in its largest."""
-    # A null ``member`` stands for all of a group's members who are in no other.
-    bundled = members.groupBy("group", F.expr("if(n_groups > 1, id, NULL) AS member")).count()
-    in_largest = members.where("n_groups > 1").selectExpr("group AS largest", "id AS member")
+def _signatures_beyond_largest(
+    seekers: DataFrame, kinds: DataFrame, in_largest: DataFrame
+) -> DataFrame:
+    """Per signature, each ``other`` one, with its ``count``, that only its lesser groups hold.
+
+    The largest group counts by its size, so the signatures within it are never paired.
+    """
+    lesser = seekers.where("group != largest").select("signature", "largest", "group").distinct()
     outsiders = (
-        lesser_groups.select("largest", "group")
+        lesser.select("largest", "group")
         .distinct()
-        .join(bundled, "group")
-        .join(in_largest, ["largest", "member"], "left_anti")
-    )
-    return (
-        lesser_groups.join(outsiders, ["largest", "group"])
-        .groupBy("id")
-        .agg(F.expr("sum(if(member IS NULL, count, 0)) + count(DISTINCT member) AS n_further"))
+        .join(kinds, "group")
+        .join(in_largest, ["largest", "other"], "left_anti")
     )
+    pairs = lesser.join(outsiders, ["largest", "group"]).select("signature", "other", "count")
+    return materialize(pairs.distinct(), "further-signatures")
 
 
 def connected_members(members: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.quoting import quote
 from civiclake.operators.columns import named
+from civiclake.session import n_shuffle_tasks
 
 # Salts land on partitions at random, so it takes many of them to fill the partitions evenly.
 _SALTS_PER_PARTITION = 16
@@ -23,8 +24,7 @@ def with_group_aggregates(
     salted by a hash of their values, so they should be distinct, and the group's aggregates go to
     just those salts that it uses. Null keys form a group.
     """
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_salts = min(_SALTS_PER_PARTITION * n_partitions, _MAX_SALTS)
+    n_salts = min(_SALTS_PER_PARTITION * n_shuffle_tasks(rows.sparkSession), _MAX_SALTS)
     salted = rows.selectExpr("*", f"pmod(xxhash64(*), {n_salts}) AS _salt")
     copies = {f"_key_{place}": quote(key) for place, key in enumerate(keys)}
     groups = (

@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.quoting import quote
 from civiclake.operators.columns import named, select_renamed
+from civiclake.session import deal_out, n_shuffle_tasks
+
+_ROWS_PER_SLICE = 16
+# Slices land on tasks at random, so it takes many of them to fill the tasks evenly.
+_SLICES_PER_TASK = 16
 
 
 def join_crosswalk(
@@ -46,30 +51,40 @@ def collapse_to_grain(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.selectExpr(*map(quote, columns)).distinct()
 
 
-def join_derived_columns(
-    rows: DataFrame,
-    key: str,
-    kept: Sequence[str],
-    derived: Mapping[str, str],
-    rows_per_slice: int = 256,
-) -> DataFrame:
-    """Pair the ``kept`` columns of each row with those ``derived`` from every row of its key.
+def join_in_slices(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join that spreads the pairs of a key over all tasks.
 
-    A key in k rows gives k * k rows, so a key that is small in bytes, and invisible to adaptive
-    skew handling, can still swamp a task. Each key is therefore cut into slices of about
-    ``rows_per_slice`` rows that join separately; exact copies share a slice. Where keys are
-    unique, a projection is cheaper.
+    A key in k rows of each side gives k * k rows, so a key that is small in bytes, and invisible to
+    adaptive skew handling, can still swamp a task. Its left rows, exact copies included, are
+    therefore dealt out to slices, and each slice gets a copy of its right rows.
     """
-    keyed = rows.where(f"{quote(key)} IS NOT NULL")
+    columns, key_columns = list(map(quote, left.columns)), list(map(quote, keys))
+    most = F.lit(_SLICES_PER_TASK * n_shuffle_tasks(left.sparkSession))
     sliced_keys = (
-        keyed.groupBy(quote(key))
-        .agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices"))
+        left.groupBy(*key_columns)
+        .agg(F.least(F.ceil(F.count("*") / _ROWS_PER_SLICE), most).alias("_slices"))
         .where("_slices > 1")
     )
-    sized = keyed.join(sliced_keys, key, "left").fillna({"_slices": 1})
-    own = [quote(name) for name in (key, *kept)]
-    left = sized.selectExpr(*own, f"pmod(xxhash64({', '.join(own)}), _slices) AS _slice")
-    right = sized.selectExpr(quote(key), *named(derived), "_slices").withColumn(
-        "_slice", F.expr("explode(sequence(0, _slices - 1))")
+    # Numbering the copies of a row, unlike a random salt, gives a repeated task the same slices.
+    numbered = left.groupBy(*columns).agg(F.expr("count(*) AS _copies"))
+    numbered = numbered.selectExpr(*columns, "explode(sequence(1, _copies)) AS _copy")
+    left_slices = numbered.join(sliced_keys, list(keys), "left").selectExpr(
+        *columns, f"pmod(xxhash64({', '.join(columns)}, _copy), nvl(_slices, 1)) AS _slice"
+    )
+    right_copies = right.join(sliced_keys, list(keys), "left").selectExpr(
+        "* EXCEPT (_slices)", "explode(sequence(0L, nvl(_slices, 1) - 1)) AS _slice"
     )
-    return left.join(right, [key, "_slice"]).drop("_slice", "_slices")
+    one, other = (deal_out(side, *key_columns, "_slice") for side in (left_slices, right_copies))
+    return one.join(other, [*keys, "_slice"]).drop("_slice")
+
+
+def join_derived_columns(
+    rows: DataFrame, key: str, kept: Sequence[str], derived: Mapping[str, str]
+) -> DataFrame:
+    """Pair the ``kept`` columns of each row with those ``derived`` from every row of its key.
+
+    Where keys are unique, a projection is cheaper.
+    """
+    keyed = rows.where(f"{quote(key)} IS NOT NULL")
+    own = keyed.selectExpr(*map(quote, (key, *kept)))
+    return join_in_slices(own, keyed.selectExpr(quote(key), *named(derived)), [key])

@@ -27,12 +27,12 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 def latest_percentage(rows: DataFrame, keys: Sequence[str], value: str, time: str) -> DataFrame:
     """Per key, the whole percentage (0 to 100) with the greatest time, then the greatest one.
 
-    Time and value are packed into one 64-bit rank. A fixed-width rank lets Spark aggregate by
-    hash, about twice as fast as the sort that ``latest_per_key`` needs. Times past the year 4800
-    do not fit and fail the job.
+    Time and value are packed into one decimal rank, the value below the time's microseconds. A
+    fixed-width rank lets Spark aggregate by hash, where ``latest_per_key`` has to sort.
     """
     value, time = quote(value), quote(time)
-    rank = f"({time} - TIMESTAMP_NTZ '2000-01-01') * 101 + {value} * INTERVAL 1 MICROSECOND"
+    seconds = f"cast({time} - TIMESTAMP_NTZ '2000-01-01' AS decimal(18, 6))"
+    rank = f"{seconds} + cast({value} AS decimal(3)) * 0.000000001"
     return rows.groupBy(*map(quote, keys)).agg(
         F.expr(f"max_by({value}, {rank}) AS {value}"), F.expr(f"max({time}) AS {time}")
     )

@@ -1,9 +1,10 @@
 """Nearest neighbours among many short vectors, as a spatially partitioned self-join.
 
-Space is cut into cells that hold about equally many vectors. A first grouping finds, for each
-vector, a radius within which its own cell has enough neighbours. A second sends the vector to
-every other cell that lies close enough to beat that. No candidate is dropped for any other
-reason, so the stated accuracy holds for every row on any data.
+Space is cut into districts that hold about equally many vectors, and the task that has a district
+cuts it into cells, whose size does not depend on the table's. A first grouping finds, for each
+vector, a radius within which its own cell has enough neighbours. A second takes the vector to
+every cell, of any district, that lies close enough to beat that. No candidate is dropped for any
+other reason, so the stated accuracy holds for every row on any data.
 """
 
 import math
@@ -18,14 +19,15 @@ from pyspark.sql import functions as F
 from civiclake.operators.vectors import from_matrix, to_matrix
 from civiclake.session import small_table
 
-# The cells are drawn up from a sample of bounded size, and each rests on several of its vectors.
+# The districts are drawn up from a sample of bounded size, and each rests on several of its vectors.
 _MAX_SAMPLE = 2**18
-_SAMPLE_PER_CELL = 32
+_SAMPLE_PER_DISTRICT = 32
+_MIN_CELLS_PER_DISTRICT = 4
 _MIN_SAMPLE_PER_CELL = 8
-_MAX_CELL_SIZE = 2**16
 _DISTANCES_AT_ONCE = 2**17
 
-_VISIT = "cell bigint, id bigint, vector array<double>, radius double, is_resident boolean"
+# A vector's ``cell`` is -1 in any district but its own.
+_VISIT = "district bigint, cell bigint, id bigint, vector array<double>, radius double, reach double"
 _CANDIDATE = "id bigint, neighbour_id bigint, distance double"
 
 
@@ -57,6 +59,13 @@ class _Cells:
         root, _ = _cut_up(sample @ axes, sample_per_cell, first_cell=0)
         return cls(axes, root)
 
+    def homes(self, vectors: np.ndarray, salts: np.ndarray) -> np.ndarray:
+        """The cell of each vector; its salt chooses among those of one region."""
+        homes = np.zeros(len(vectors), np.int64)
+        for region, places in self.within(vectors, reach=np.zeros(len(vectors))):
+            homes[places] = region.start + salts[places] % len(region)
+        return homes
+
     def within(self, vectors: np.ndarray, reach: np.ndarray) -> Iterator[tuple[range, np.ndarray]]:
         """Each region's cells, with the places of the vectors that have it within their reach."""
         points = vectors @ self.axes
@@ -102,80 +111,92 @@ def nearest_neighbours(
     n_vectors = vectors.count()
     if n_vectors == 0:
         return _best_per_id(small_table(vectors.sparkSession, [], _CANDIDATE), k)
-    # Once the sample cannot grow, the cells do, so that a vector still visits few of them.
-    cell_size = max(cell_size, min(n_vectors * _SAMPLE_PER_CELL // _MAX_SAMPLE, _MAX_CELL_SIZE))
-    n_sampled = min(_MAX_SAMPLE, _SAMPLE_PER_CELL * (n_vectors // cell_size + 4))
-    # Sampling by a hash of the id gives the same cells however the rows are partitioned.
-    drawn = vectors.where(f"xxhash64(id) / {2.0**64} + 0.5 <= {n_sampled / n_vectors}")
+    n_districts = min(
+        math.ceil(n_vectors / (_MIN_CELLS_PER_DISTRICT * cell_size)),
+        _MAX_SAMPLE // _SAMPLE_PER_DISTRICT,
+    )
+    share = _SAMPLE_PER_DISTRICT * (n_districts + 4) / n_vectors
+    # Sampling by a hash of the id gives the same districts however the rows are partitioned.
+    drawn = vectors.where(f"xxhash64(id) / {2.0**64} + 0.5 <= {share}")
     sample = to_matrix(drawn.select("id", "vector").toArrow().sort_by("id")["vector"])
-    cells = _Cells.fit(sample, sample_per_cell=cell_size * len(sample) / n_vectors)
+    districts = _Cells.fit(sample, sample_per_cell=len(sample) / n_districts)
 
     @F.arrow_udf("bigint")
-    def home_cell(vector: pa.Array, salt: pa.Array) -> pa.Array:
-        homes, salts = np.zeros(len(vector), np.int64), salt.to_numpy()
-        for region, places in cells.within(to_matrix(vector), reach=np.zeros(len(vector))):
-            homes[places] = region.start + salts[places] % len(region)
-        return pa.array(homes)
+    def home(vector: pa.Array, salt: pa.Array) -> pa.Array:
+        return pa.array(districts.homes(to_matrix(vector), salt.to_numpy()))
 
     def plan_visits(residents: pa.Table) -> pa.Table:
-        return _plan_visits(residents, cells, k, ratio, margin)
+        return _plan_visits(residents.sort_by("id"), districts, cell_size, k, ratio, margin)
 
     def meet(visits: pa.Table) -> pa.Table:
-        return _meet(visits, k)
+        return _meet(visits.sort_by("id"), districts.axes, k)
 
     housed = vectors.select(
-        home_cell("vector", F.expr("xxhash64(id, 'cell')")).alias("cell"), "id", "vector"
+        home("vector", F.expr("xxhash64(id, 'district')")).alias("district"), "id", "vector"
     )
-    visits = housed.groupBy("cell").applyInArrow(plan_visits, _VISIT)
-    return _best_per_id(visits.groupBy("cell").applyInArrow(meet, _CANDIDATE), k)
+    visits = housed.groupBy("district").applyInArrow(plan_visits, _VISIT)
+    return _best_per_id(visits.groupBy("district").applyInArrow(meet, _CANDIDATE), k)
 
 
 def _plan_visits(
-    residents: pa.Table, cells: _Cells, k: int, ratio: float, margin: float
+    residents: pa.Table, districts: _Cells, cell_size: int, k: int, ratio: float, margin: float
 ) -> pa.Table:
-    """A cell's vectors, each once for its own cell and once for every cell it has to search."""
-    home, vectors = residents["cell"][0].as_py(), to_matrix(residents["vector"])
+    """A district's vectors, each once in its cell and once for every other district to search."""
+    home, vectors = residents["district"][0].as_py(), to_matrix(residents["vector"])
+    everyone = np.arange(len(vectors))
+    cells = _Cells.fit(vectors, cell_size).homes(vectors, everyone)
     radii = np.full(len(vectors), np.inf)
-    if len(vectors) > k:
-        for places, squares in _squared_distances(vectors, vectors):
-            radii[places] = np.sqrt(np.partition(squares, k, axis=1)[:, k].clip(0))
-    trips = [(home, np.arange(len(vectors)))]
-    for region, places in cells.within(vectors, reach=(radii - margin) / ratio - 1e-6):
-        trips += [(cell, places) for cell in region if cell != home]
-    visited = np.concatenate([np.full(len(places), cell) for cell, places in trips])
+    for members in _members_by_cell(cells):
+        if len(members) > k:
+            for places, squares in _squared_distances(vectors[members], vectors[members]):
+                radii[members[places]] = np.sqrt(np.partition(squares, k, axis=1)[:, k].clip(0))
+    reach = (radii - margin) / ratio - 1e-6
+    trips = [(home, everyone)]
+    for region, places in districts.within(vectors, reach):
+        trips += [(district, places) for district in region if district != home]
+    visited = np.concatenate([np.full(len(places), district) for district, places in trips])
     visitors = np.concatenate([places for _, places in trips])
     return pa.table(
         {
-            "cell": visited,
+            "district": visited,
+            "cell": np.where(visited == home, cells[visitors], -1),
             "id": residents["id"].take(visitors),
             "vector": from_matrix(vectors[visitors]),
             "radius": radii[visitors],
-            "is_resident": visited == home,
+            "reach": reach[visitors],
         }
     )
 
 
-def _meet(visits: pa.Table, k: int) -> pa.Table:
-    """For each visitor of a cell, the ``k`` nearest residents that lie within its radius."""
+def _meet(visits: pa.Table, axes: np.ndarray, k: int) -> pa.Table:
+    """For each vector, the ``k`` nearest within its radius in every cell that it reaches."""
     ids, vectors = visits["id"].to_numpy(), to_matrix(visits["vector"])
+    points, reach = vectors @ axes, visits["reach"].to_numpy()
     limits = visits["radius"].to_numpy() ** 2 + 1e-6
-    residents = np.flatnonzero(visits["is_resident"].to_numpy())
-    residents = residents[ids[residents].argsort()]
-    # One more than k, since a resident also meets itself.
-    n_kept = min(k + 1, len(residents))
     pairs = []
-    for places, squares in _squared_distances(vectors, vectors[residents]):
-        hopeful = squares.min(axis=1) <= limits[places]
-        places, squares = places[hopeful], squares[hopeful]
-        nearest = np.argpartition(squares, n_kept - 1, axis=1)[:, :n_kept]
-        rows, ranks = np.nonzero(np.take_along_axis(squares, nearest, 1) <= limits[places, None])
-        pairs.append(np.stack([places[rows], residents[nearest[rows, ranks]]]))
+    for members in _members_by_cell(visits["cell"].to_numpy()):
+        nearest_in_box = points.clip(points[members].min(axis=0), points[members].max(axis=0))
+        is_seeker = np.linalg.norm(points - nearest_in_box, axis=1) <= reach
+        is_seeker[members] = True
+        seekers = np.flatnonzero(is_seeker)
+        # One more than k, since a member also meets itself.
+        n_kept = min(k + 1, len(members))
+        for places, squares in _squared_distances(vectors[seekers], vectors[members]):
+            hopeful = squares.min(axis=1) <= limits[seekers[places]]
+            places, squares = seekers[places[hopeful]], squares[hopeful]
+            nearest = np.argpartition(squares, n_kept - 1, axis=1)[:, :n_kept]
+            rows, ranks = np.nonzero(np.take_along_axis(squares, nearest, 1) <= limits[places, None])
+            pairs.append(np.stack([places[rows], members[nearest[rows, ranks]]]))
     met = np.hstack(pairs)
     visitor, resident = met[:, met[0] != met[1]]
     distances = np.linalg.norm(vectors[visitor] - vectors[resident], axis=1)
     return pa.table({"id": ids[visitor], "neighbour_id": ids[resident], "distance": distances})
 
 
+def _members_by_cell(cells: np.ndarray) -> Iterator[np.ndarray]:
+    return (np.flatnonzero(cells == cell) for cell in np.unique(cells[cells >= 0]))
+
+
 def _squared_distances(
     vectors: np.ndarray, others: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

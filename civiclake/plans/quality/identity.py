@@ -8,7 +8,7 @@ from civiclake.functions.text import blank_to_null
 from civiclake.operators.fuzzy import close_text_pairs
 from civiclake.operators.graphs import connected_members, count_reachable
 from civiclake.operators.groups import with_group_aggregates
-from civiclake.operators.joins import join_summary
+from civiclake.operators.joins import join_in_slices, join_summary
 from civiclake.plans.current import distinct_links, latest_deputies
 from civiclake.plans.inputs import read_input
 from civiclake.storage import materialize
@@ -80,9 +80,9 @@ def near_duplicate_deputies(spark: SparkSession, data_dir: str) -> DataFrame:
     name_pairs = close_text_pairs(people, _BIRTH, "name").union(equal_names)
     one = people.selectExpr(*_BIRTH, "name AS text_a", "id AS one_id", "cpf AS one_cpf")
     other = people.selectExpr(*_BIRTH, "name AS text_b", "id AS other_id", "cpf AS other_cpf")
+    seekers = materialize(name_pairs.join(one, [*_BIRTH, "text_a"]), "close-names")
     return (
-        name_pairs.join(one, [*_BIRTH, "text_a"])
-        .join(other, [*_BIRTH, "text_b"])
+        join_in_slices(seekers, other, [*_BIRTH, "text_b"])
         .where("distance > 0 OR one_id < other_id")
         .selectExpr(
             "least(one_id, other_id) AS id_a",

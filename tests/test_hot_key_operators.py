@@ -7,9 +7,10 @@ from itertools import combinations, groupby, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from civiclake.operators.fuzzy import close_text_pairs
-from civiclake.operators.graphs import connected_members, count_reachable
+from civiclake.operators.graphs import connected_members, connected_roots, count_reachable
 from civiclake.operators.groups import with_group_aggregates
 from civiclake.operators.neighbours import nearest_neighbours
 from civiclake.operators.sequences import spells, with_previous
@@ -67,8 +68,8 @@ def test_group_aggregates_reach_every_row_of_a_hot_group_in_many_tasks(spark):
     assert _largest_share(totals) < 0.3
 
 
-@pytest.mark.parametrize("both_roles", [True, False])
-def test_reachable_members_are_counted_once(spark, both_roles):
+@pytest.mark.parametrize(("both_roles", "small_group"), [(True, 8), (True, 4), (False, 2)])
+def test_reachable_members_are_counted_once(spark, both_roles, small_group):
     chance = random.Random(5)
     ties = {(chance.choice([0, 0, 1, 1, *range(25)]), chance.randrange(60)) for _ in range(160)}
     ties |= {(group, 0) for group in range(5, 40)} | {(99, 98)}
@@ -80,7 +81,7 @@ def test_reachable_members_are_counted_once(spark, both_roles):
             reached.setdefault(seeker, set()).update(members)
     table = small_table(spark, roles, "group int, id int, is_seeker boolean, is_member boolean")
     expected = [(n, len(members - {n}), min(members)) for n, members in reached.items()]
-    assert_rows(count_reachable(table), expected)
+    assert_rows(count_reachable(table, small_group), expected)
 
 
 def test_two_huge_overlapping_groups_are_counted_without_pairs(spark):
@@ -92,6 +93,21 @@ def test_two_huge_overlapping_groups_are_counted_without_pairs(spark):
     assert_rows(counts.groupBy("n_others").count(), [(199999, 200000), (299999, 100000)])
 
 
+@pytest.mark.parametrize("n_groups", [3, 5])
+def test_groups_that_all_overlap_are_counted_without_pairs(spark, n_groups):
+    overlaps, shared = list(map(list, combinations(range(n_groups), 2))), 100_000 // (n_groups - 1)
+    groups = F.lit(overlaps)[(F.col("id") % len(overlaps)).cast("int")]
+    ties = spark.range(shared * len(overlaps)).select(F.explode(groups).alias("group"), "id")
+    counts = count_reachable(ties.selectExpr("*", "true AS is_seeker", "true AS is_member"))
+    assert_rows(counts.groupBy("n_others").count(), [(199_999 - shared, shared * len(overlaps))])
+
+
+def test_ties_that_no_task_sees_together_are_still_merged(spark):
+    chain = spark.range(400).selectExpr("xxhash64(id) AS child", "xxhash64(id + 1) AS parent")
+    roots = connected_roots(chain, ties_per_task=50)
+    assert [n_children for _, n_children in roots.groupBy("parent").count().collect()] == [400]
+
+
 def test_long_chains_cycles_and_stars_each_form_one_cluster(spark):
     chain = [(f"c{n}", member) for n in range(300) for member in (n, n + 1)]
     cycle = [(f"o{n}", -1 - member % 20) for n in range(20) for member in (n, n + 1)]

@@ -63,7 +63,7 @@ def publish_quarter_matrix(
 ) -> DataFrame:
     """Export one line per deputy and year with a column per quarter, in a folder per year.
 
-    With ``years``, only those are published again and the others stay in place.
+    The years that the data has, or only ``years`` of them, are replaced; all others stay in place.
     """
     series = read_party_series(spark, data_dir).withColumn("ano", F.year("trimestre"))
     if years:
@@ -74,8 +74,5 @@ def publish_quarter_matrix(
     )
     matrix = materialize(series.groupBy("id", "ano", "partido_atual").agg(*cells), "quarter-matrix")
     export = Lake.at(spark, lake_dir).folder("exports", "quarter_matrix", file_format=CSV)
-    if years:
-        export.replace_partitions(matrix, "ano")
-    else:
-        export.replace(matrix, partition_by=["ano"])
+    export.replace_partitions(matrix, "ano")
     return matrix

@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from civiclake.functions.lists import print_list
 from civiclake.functions.quoting import literal, literal_array, quote
 from civiclake.operators.columns import compute_once, map_columns
-from civiclake.session import spread_if_small
+from civiclake.session import deal_out
 from civiclake.sources.versions import FileFormat, VersionedFolder
 
 CSV = FileFormat(
@@ -50,21 +50,26 @@ def write_csv(rows: DataFrame, folder: str) -> str:
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | str | None = None, infer_types: bool = True
 ) -> DataFrame:
-    """Read a file, a folder of files with one header, or the latest export of ``write_csv``.
+    """Read a file, a folder of files with one header, or the current rows of an export.
 
     A value that does not fit the schema fails the read. Without one, types are inferred in an
     extra pass, or else all columns are text.
     """
-    paths = VersionedFolder(spark, path).current_paths() or [path]
+    is_export = bool(VersionedFolder(spark, path).current_paths())
+
+    def load(columns: StructType | str | None, **options: str | bool) -> DataFrame:
+        as_asked = FileFormat(CSV.name, {**CSV.options, **options})
+        return VersionedFolder(spark, path, columns, as_asked).read(None if is_export else [path])
+
     if schema is not None:
-        return spark.read.load(paths, CSV.name, schema, mode="FAILFAST", **CSV.options)
-    rows = spark.read.load(paths, CSV.name, inferSchema=infer_types, **CSV.options)
+        return load(schema, mode="FAILFAST")
+    rows = load(None, inferSchema=infer_types)
     first, *others = rows.schema
     if first.name != "_c0":
         return rows
     # Spark names a headless index column itself, and then finds that the header disagrees.
     as_written = StructType([StructField("", first.dataType), *others])
-    return spark.read.load(paths, CSV.name, as_written, **CSV.options).toDF(*rows.columns)
+    return load(as_written).toDF(*rows.columns)
 
 
 def read_headers(files: DataFrame) -> DataFrame:
@@ -83,7 +88,7 @@ def read_by_header(
     and empty fields are null. Rows also tell their file's ``missing_columns``, whether it
     ``repeats_names``, and ``has_record``: false on the one row of a file without records.
     """
-    lines = spread_if_small(files).selectExpr("file_name", f"{_records(_TEXT)} AS lines")
+    lines = files.selectExpr("file_name", f"{_records(_TEXT)} AS lines")
     header = f"transform({_values('get(lines, 0)')}, name -> {normalize('name')})"
     headed = compute_once(lines, header=f"coalesce({header}, array())")
     wanted = literal_array(columns)
@@ -97,7 +102,7 @@ def read_by_header(
     records = bound.selectExpr(
         "* EXCEPT (lines, header)", "explode_outer(slice(lines, 2, size(lines))) AS record"
     )
-    return compute_once(records, fields=_values("record")).selectExpr(
+    return compute_once(deal_out(records), fields=_values("record")).selectExpr(
         "file_name",
         "missing_columns",
         "repeats_names",

@@ -1,14 +1,18 @@
 """The lake: a folder per layer, whose tables and views Spark's catalog knows by name."""
 
-from dataclasses import dataclass
+import logging
+import zlib
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import cached_property
 from pathlib import PurePosixPath
 from typing import Literal, get_args
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from civiclake import storage
 from civiclake.functions.quoting import literal, quote
@@ -18,6 +22,11 @@ from civiclake.sources.versions import PARQUET, FileFormat, VersionedFolder
 LoadMode = Literal["replace", "append", "fail"]
 LOAD_MODES = get_args(LoadMode)
 
+logger = logging.getLogger(__name__)
+
+# An empty schema whose comment is the root of the lake that owns the plain schema names.
+OWNER_SCHEMA = "civiclake"
+
 
 class TableExistsError(RuntimeError):
     """A load in mode ``fail`` met an existing table."""
@@ -45,22 +54,54 @@ def add_load_metadata(
     return rows.withColumns(stamps)
 
 
+def as_loaded(rows: DataFrame, loaded_at: datetime | None, file_name: str | None) -> DataFrame:
+    """Rows as any load stores them: with their lineage, and with NaN as null."""
+    return add_load_metadata(nans_to_nulls(rows), loaded_at or utc_now(), file_name)
+
+
+@dataclass(frozen=True)
+class Description:
+    """What the catalog says about a table or view, and about its columns, in their order."""
+
+    summary: str
+    columns: Mapping[str, str] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class Lake:
     """Everything the jobs store, under ``root/<layer>/<name>``.
 
     Each layer is also a schema of the catalog. Tables are external: the folders are the truth,
-    and a session with an empty catalog finds them again. The catalog has one set of names, which
-    point at the lake that was used last.
+    and a session with an empty catalog finds them again.
+
+    The plain schema names, such as ``gold``, belong to the first lasting lake that publishes. Other
+    lakes get names of their own, so they cannot disturb its readers. A scratch lake merely borrows
+    the plain names while nobody owns them, and a private one never uses them.
     """
 
     spark: SparkSession
     root: str
+    kind: Literal["lasting", "scratch", "private"] = "lasting"
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str | None = None) -> "Lake":
+    def at(cls, spark: SparkSession, root: str | None = None, private: bool = False) -> "Lake":
         """The lake at ``root``, or a new, empty one in the cluster's shared scratch space."""
-        return cls(spark, storage.absolute(spark, root or storage.scratch_path(spark, "lake")))
+        if root:
+            return cls(spark, storage.absolute(spark, root))
+        scratch = storage.absolute(spark, storage.scratch_path(spark, "lake"))
+        return cls(spark, scratch, "private" if private else "scratch")
+
+    def take_over_names(self) -> None:
+        """Become the owner of the plain schema names, which whatever is published next moves."""
+        # Ownership lapses with the lake's folder, so that must exist even if only views follow.
+        storage.make_folder(self.spark, self.root)
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {OWNER_SCHEMA}")
+        self.spark.sql(f"COMMENT ON SCHEMA {OWNER_SCHEMA} IS {literal(self.root)}")
+        vars(self).pop("_schema_prefix", None)
+
+    def qualified(self, layer: str, name: str) -> str:
+        """The name under which SQL finds a table or view of this lake."""
+        return f"{quote(self._schema_prefix + layer)}.{quote(name)}"
 
     def path(self, *parts: str) -> str:
         return "/".join((self.root, *parts))
@@ -85,35 +126,57 @@ class Lake:
 
     def scan(self, layer: str, name: str) -> DataFrame:
         """Read a published table or view by name."""
-        return self.spark.table(_qualified(layer, name))
+        return self.spark.table(self.qualified(layer, name))
 
-    def publish_view(self, layer: str, name: str, query: str) -> None:
+    def publish_view(
+        self, layer: str, name: str, query: str, description: Description | None = None
+    ) -> None:
         """Store a query over published tables and views under a name."""
-        qualified = _qualified(layer, name)
+        heading = self.qualified(layer, name)
         if self._claim_name(layer, name) == "TABLE":
-            self.spark.sql(f"DROP TABLE {qualified}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {query}")
-
-    def publish_table(self, layer: str, name: str, rows: DataFrame, label: str = "") -> DataFrame:
+            self.spark.sql(f"DROP TABLE {heading}")
+        if description:
+            columns = description.columns.items()
+            listed = ", ".join(f"{quote(name)} COMMENT {literal(text)}" for name, text in columns)
+            heading += f" {listed and f'({listed})'} COMMENT {literal(description.summary)}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {heading} AS {query}")
+
+    def publish_table(
+        self,
+        layer: str,
+        name: str,
+        rows: DataFrame,
+        label: str = "",
+        description: Description | None = None,
+    ) -> DataFrame:
         """Replace a table and read it back; its name moves to the new rows once they are whole."""
-        self.declare_table(layer, name, self.folder(layer, name).replace(rows, label), rows.schema)
+        location = self.folder(layer, name).replace(rows, label)
+        self.declare_table(layer, name, location, rows.schema, description)
         return self.scan(layer, name)
 
-    def declare_table(self, layer: str, name: str, location: str, schema: StructType | str) -> None:
+    def declare_table(
+        self,
+        layer: str,
+        name: str,
+        location: str,
+        schema: StructType | str,
+        description: Description | None = None,
+    ) -> None:
         """Give a name to Parquet data where it lies, without copying it.
 
-        Unless its columns change, a table is moved in one step, so readers never miss it.
+        Unless its columns or their descriptions change, a table is moved in one step, so readers
+        never miss it and its comments stay.
         """
-        if isinstance(schema, str):
-            schema = StructType.fromDDL(schema)
-        qualified, path = _qualified(layer, name), storage.absolute(self.spark, location)
+        schema = _with_comments(schema, description.columns if description else {})
+        qualified, path = self.qualified(layer, name), storage.absolute(self.spark, location)
         kind = self._claim_name(layer, name)
-        if kind == "TABLE" and self._has_columns(qualified, schema):
+        if kind == "TABLE" and self._is_declared_as(qualified, schema, description):
             self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION {literal(path)}")
             return
         if kind:
             self.spark.sql(f"DROP {kind} {qualified}")
-        self.spark.catalog.createTable(qualified, path, "parquet", schema)
+        summary = description and description.summary
+        self.spark.catalog.createTable(qualified, path, "parquet", schema, summary)
 
     def reopen_table(self, layer: str, name: str) -> DataFrame:
         """Name and read a table that an earlier run stored."""
@@ -122,6 +185,26 @@ class Lake:
         self.declare_table(layer, name, stored.current_paths()[-1], schema)
         return self.scan(layer, name)
 
+    def append_to_table(self, layer: str, name: str, rows: DataFrame, label: str = "") -> DataFrame:
+        """Add rows to a table, or start it with them, and read it back.
+
+        Columns are matched by name, and absent ones become null. The rows are written aside and
+        their files then moved in, so repeating a label after a stop completes the append once.
+        """
+        if not self.has_table(layer, name):
+            self.folder(layer, name).replace(rows.where("false"))
+        stored = self.reopen_table(layer, name).schema
+        if unknown := sorted(set(rows.columns) - set(stored.names)):
+            raise ValueError(f"Table {layer}.{name} has no columns {unknown}; replace it instead")
+        absent = {column: F.lit(None) for column in stored.names if column not in rows.columns}
+        written = self.folder("appends", f"{layer}.{name}").append(
+            rows.withColumns(absent).to(stored), label
+        )
+        location = self.folder(layer, name).current_paths()[-1]
+        storage.move_files(self.spark, f"{written}/part-*", location)
+        self.spark.catalog.refreshTable(self.qualified(layer, name))
+        return self.scan(layer, name)
+
     def load_table(
         self,
         name: str,
@@ -131,34 +214,53 @@ class Lake:
         loaded_at: datetime | None = None,
     ) -> DataFrame:
         """Stamp rows with their lineage, store them in the raw layer, and read the table back."""
-        exists = self.has_table("raw", name)
-        check_load_mode(mode, f"raw.{name}", exists)
-        stamped = add_load_metadata(nans_to_nulls(rows), loaded_at or utc_now(), file_name)
-        if mode == "append" and exists:
-            self.reopen_table("raw", name)
-            stamped.write.saveAsTable(_qualified("raw", name), "parquet", "append")
-            return self.scan("raw", name)
-        return self.publish_table("raw", name, stamped)
+        check_load_mode(mode, f"raw.{name}", self.has_table("raw", name))
+        store = self.append_to_table if mode == "append" else self.publish_table
+        return store("raw", name, as_loaded(rows, loaded_at, file_name))
+
+    @cached_property
+    def _schema_prefix(self) -> str:
+        catalog = self.spark.catalog
+        owner = catalog.databaseExists(OWNER_SCHEMA) and catalog.getDatabase(OWNER_SCHEMA).description
+        if owner == self.root:
+            return ""
+        if self.kind != "private" and not (owner and storage.exists(self.spark, owner)):
+            if self.kind == "lasting":
+                self.take_over_names()
+            return ""
+        prefix = f"lake_{zlib.crc32(self.root.encode()):08x}_"
+        logger.info("The lake at %s publishes in the schemas %s*", self.root, prefix)
+        return prefix
 
     def _claim_name(self, layer: str, name: str) -> Literal["TABLE", "VIEW"] | None:
         """What has the name now. Creates the layer's schema, and refuses a managed table."""
-        qualified = _qualified(layer, name)
+        qualified = self.qualified(layer, name)
         if not self.spark.catalog.tableExists(qualified):
-            location = literal(self.path(layer))
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote(layer)} LOCATION {location}")
+            schema, location = quote(self._schema_prefix + layer), literal(self.path(layer))
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {location}")
             return None
         kind = self.spark.catalog.getTable(qualified).tableType
         if kind == "MANAGED":
             raise TableExistsError(f"{qualified} is a managed table; dropping it would lose data")
         return "VIEW" if kind == "VIEW" else "TABLE"
 
-    def _has_columns(self, table: str, schema: StructType) -> bool:
+    def _is_declared_as(
+        self, table: str, schema: StructType, description: Description | None
+    ) -> bool:
         try:
-            return self.spark.table(table).schema.simpleString() == schema.simpleString()
+            declared = self.spark.table(table).schema
         except AnalysisException:
             # Its files are gone.
             return False
+        if declared.simpleString() != schema.simpleString():
+            return False
+        return not description or (
+            [column.metadata for column in declared] == [column.metadata for column in schema]
+            and self.spark.catalog.getTable(table).description == description.summary
+        )
 
 
-def _qualified(layer: str, name: str) -> str:
-    return f"{quote(layer)}.{quote(name)}"
+def _with_comments(schema: StructType | str, comments: Mapping[str, str]) -> StructType:
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    noted = {name: {"comment": text} for name, text in comments.items()}
+    return StructType([StructField(c.name, c.dataType, True, noted.get(c.name)) for c in columns])

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from civiclake import storage
 from civiclake.operators.latest import latest_per_key
+from civiclake.operators.reshape import union_all
 
 _VERSION_NAME = re.compile(r"/(?P<number>\d{8})-(?P<kind>[a-z]+)-?(?P<label>[\w.-]*)$")
 _COMPLETE = "/_SUCCESS"
@@ -47,45 +48,48 @@ class VersionedFolder:
         """Make these the dataset's only rows; returns the folder that holds them."""
         return self._write(rows, "replace", label, partition_by)
 
-    def append(self, rows: DataFrame, label: str = "") -> str:
+    def append(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> str:
         """Add rows to the dataset; returns the folder that holds them."""
-        return self._write(rows, "append", label, ())
+        return self._write(rows, "append", label, partition_by)
 
-    def replace_partitions(self, rows: DataFrame, column: str) -> str:
+    def replace_partitions(self, rows: DataFrame, column: str, label: str = "") -> str:
         """Replace those partitions by ``column`` that the rows have; the others stay in place."""
-        return self._write(rows, "partitions", "", [column])
+        return self._write(rows, "partitions", label, [column])
+
+    def partition_parts(self) -> dict[str, list[str]]:
+        """The folders that now make up each partition, by names such as ``ano=2024``."""
+        kinds = {version.string: version["kind"] for version in self._current_versions()}
+        parts: dict[str, list[str]] = {}
+        for folder in storage.glob(self.spark, f"{self.path}/*/*=*"):
+            version, _, name = folder.rpartition("/")
+            if version in kinds:
+                earlier = parts.get(name, []) if kinds[version] == "append" else []
+                parts[name] = [*earlier, folder]
+        return parts
 
     def current_partitions(self) -> dict[str, str]:
-        """The folder that now holds each partition, by names such as ``ano=2024``."""
-        return {
-            folder.rpartition("/")[2]: folder
-            for path in self.current_paths()
-            for folder in storage.glob(self.spark, f"{path}/*=*")
-        }
-
-    def read(self, paths: Sequence[str] | None = None) -> DataFrame:
+        """The folder that was written last for each partition."""
+        return {name: parts[-1] for name, parts in self.partition_parts().items()}
+
+    def read(self, paths: Sequence[str] | None = None, **options: str) -> DataFrame:
         """The rows as of now, or those of some writes; later writes do not change the result."""
-        paths = self.current_paths() if paths is None else list(paths)
-        if not paths and self.schema is None:
-            raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        if any(path.endswith("-partitions") for path in paths):
-            raise ValueError(f"{self.path} was replaced in parts; read its current partitions")
-        return self.spark.read.load(
-            paths, self.file_format.name, self.schema, **self.file_format.options
-        )
+        if paths is None:
+            versions = self._current_versions()
+            if any(version["kind"] == "partitions" for version in versions):
+                return self._read_partitions()
+            paths = [version.string for version in versions]
+        return self._load(paths, **options)
 
     def current_paths(self) -> list[str]:
         """The folders that make up the dataset, oldest first."""
-        current = []
-        for version in self._complete_versions():
-            if version["kind"] == "replace":
-                current.clear()
-            current.append(version.string)
-        return current
+        return [version.string for version in self._current_versions()]
 
     def obsolete_paths(self) -> list[str]:
         """Superseded and unfinished folders, for a retention job to remove between runs."""
         current = set(self.current_paths())
+        if in_use := self._partitions_by_version():
+            # The last write stays even if it has no rows, since a replay looks for its label.
+            current = {*in_use, max(current)}
         return [version.string for version in self._versions() if version.string not in current]
 
     def find(self, label: str) -> str | None:
@@ -93,6 +97,33 @@ class VersionedFolder:
         labelled = (found.string for found in self._complete_versions() if found["label"] == label)
         return next(labelled, None)
 
+    def _load(self, paths: Sequence[str], **options: str) -> DataFrame:
+        if not paths and self.schema is None:
+            raise FileNotFoundError(f"Nothing has been written to {self.path}")
+        return self.spark.read.load(
+            list(paths), self.file_format.name, self.schema, **self.file_format.options, **options
+        )
+
+    def _read_partitions(self) -> DataFrame:
+        in_use = self._partitions_by_version().items()
+        tables = [self._load(folders, basePath=version) for version, folders in in_use]
+        return union_all(*tables) if tables else self._load([])
+
+    def _partitions_by_version(self) -> dict[str, list[str]]:
+        by_version: dict[str, list[str]] = {}
+        for parts in self.partition_parts().values():
+            for folder in parts:
+                by_version.setdefault(folder.rpartition("/")[0], []).append(folder)
+        return by_version
+
+    def _current_versions(self) -> list[re.Match[str]]:
+        current = []
+        for version in self._complete_versions():
+            if version["kind"] == "replace":
+                current.clear()
+            current.append(version)
+        return current
+
     def _versions(self, containing: str = "") -> list[re.Match[str]]:
         found = storage.glob(self.spark, f"{self.path}/*{containing}")
         names = (_VERSION_NAME.search(path.removesuffix(containing)) for path in found)

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from civiclake.sources.lake import Lake
+from civiclake.sources.lake import OWNER_SCHEMA, Lake
 from civiclake.sources.versions import VersionedFolder
 
 
@@ -33,9 +33,19 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_data():
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(autouse=True)
+def unowned_names():
+    """Frees the catalog's plain schema names after each test, for the next one's lake."""
+    yield
+    if session := SparkSession.getActiveSession():
+        session.sql(f"DROP SCHEMA IF EXISTS {OWNER_SCHEMA}")
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake.at(spark, str(tmp_path / "lake"))
@@ -57,7 +67,10 @@ def settings(spark):
 
 @pytest.fixture
 def as_on_a_cluster(settings):
-    """Makes small data take the paths of large data: many tasks and no broadcasts."""
+    """Makes small data take the paths of large data: many tasks and no broadcasts.
+
+    This is for checking results. That work is spread must be shown with the default settings.
+    """
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
 

@@ -7,7 +7,9 @@ from types import SimpleNamespace
 import pytest
 
 from civiclake import storage
+from civiclake.plans.warehouse.loads import Delivery, load_deliveries
 from civiclake.session import small_table
+from civiclake.sources.buckets import BUCKETS_SETTING, BucketedTable
 from civiclake.sources.jdbc import Database
 from civiclake.sources.lake import Lake, TableExistsError
 from civiclake.sources.versions import KeyedTable, VersionedFolder
@@ -134,7 +136,57 @@ def test_values_survive_the_database(spark, database):
     database.write(rows, "notes", "append")
     with pytest.raises(TableExistsError):
         database.write(rows, "notes", "fail")
-    assert_rows(database.query("SELECT * FROM notes", split_on="id"), values * 2)
+    assert_rows(database.read("notes", split_on="id"), values * 2)
+    answer = database.query("SELECT * FROM notes", in_parallel=True)
+    database.execute("DROP TABLE notes")
+    assert_rows(answer, values * 2)
+    assert database.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'").isEmpty()
+
+
+def test_both_stores_follow_an_export_whose_columns_change(spark, lake, database):
+    first, second = datetime(2026, 1, 1), datetime(2026, 1, 2)
+    deliveries = [
+        Delivery(spark.sql("SELECT 1L AS id, 'x' AS dropped"), file_name="in/old.csv"),
+        Delivery(spark.sql("SELECT 2L AS id, double('NaN') AS a, 5 AS b"), "replace", "n.csv", first),
+        Delivery(spark.sql("SELECT 0.5D AS a, bigint(NULL) AS id"), "append", None, second),
+    ]
+    found = load_deliveries(lake, database, "export", deliveries)
+    assert found.columns == ["store", "id", "a", "b", "arquivo_origem", "data_carga"]
+    rows = [(2, None, 5, "n.csv", first), (None, 0.5, None, None, second)]
+    assert_rows(found, [(store, *row) for store in ("lake", "database") for row in rows])
+    with pytest.raises(ValueError, match="no columns"):
+        lake.load_table("export", spark.sql("SELECT 1 AS unknown"), "append")
+
+
+def test_a_stopped_append_is_completed_once(spark, lake, stop_write):
+    lake.publish_table("raw", "numbers", spark.range(1))
+    with stop_write("raw.numbers", after=0, completed=True):
+        lake.append_to_table("raw", "numbers", spark.range(2), "batch")
+    assert lake.scan("raw", "numbers").count() == 1
+    for _ in range(2):
+        assert lake.append_to_table("raw", "numbers", spark.range(2), "batch").count() == 3
+
+
+def test_buckets_are_read_alone_compacted_and_emptied(spark, lake, settings):
+    table = BucketedTable(lake.folder("state", "numbers", "id bigint"), "id", max_parts=2)
+    table.touched_by(spark.range(100)).add(spark.range(100), "all")
+    settings(BUCKETS_SETTING, "5")
+    one = table.touched_by(spark.range(1))
+    n_own = one.read().count()
+    assert 0 < n_own < 20
+    for label in ("again", "compacted"):
+        one.add(spark.range(1), label)
+    assert len(one.read().inputFiles()) == 1
+    one.replace(spark.range(0), "emptied")
+    assert table.read().count() == 100 - n_own
+    assert [path.rpartition("-")[2] for path in lake.obsolete_paths()] == ["again", "compacted"]
+
+
+def test_other_applications_scratch_folders_are_listed(spark):
+    storage.materialize(spark.range(1), "own")
+    earlier = Path(spark.conf.get("spark.checkpoint.dir"), "civiclake-earlier")
+    earlier.mkdir()
+    assert storage.leftover_scratch(spark) == [f"file:{earlier}"]
 
 
 def test_a_failed_load_or_query_raises_and_changes_nothing(spark, database):
@@ -142,7 +194,7 @@ def test_a_failed_load_or_query_raises_and_changes_nothing(spark, database):
     with pytest.raises(Exception, match="stopped"):
         database.write(_failing_halfway(spark), "numbers")
     with pytest.raises(Exception, match="other"):
-        database.write(spark.range(5).toDF("other"), "numbers")
+        database.write(spark.range(5).toDF("other"), "numbers", "append")
     with pytest.raises(Exception, match="(?i)absent"):
         database.query("SELECT * FROM absent")
     assert_rows(database.query("SELECT * FROM numbers"), [(0,), (1,)])

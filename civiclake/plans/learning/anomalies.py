@@ -1,10 +1,11 @@
 """Flagging the values, revisions and loads that look like errors of the source.
 
-What is usual is learned from the data itself, with quantiles, so that the errors do not hide
-themselves. Every ``score`` is a distance from the usual in standard deviations.
+What is usual is learned from the data itself, with medians, so that errors cannot hide themselves
+until they make up half of it. Every ``score`` is a distance from the usual in standard deviations.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,23 +13,28 @@ from pyspark.sql import functions as F
 from civiclake.functions.dates import parse_date, quarter_number
 from civiclake.operators.cleaning import nans_to_nulls
 from civiclake.operators.groups import with_group_aggregates
+from civiclake.operators.joins import join_crosswalk
 from civiclake.plans.analytics.history import revisions
 from civiclake.plans.analytics.parties import with_party_median
-from civiclake.plans.current import read_party_series
+from civiclake.plans.current import distinct_links, quarterly_readings, read_party_series
 from civiclake.plans.inputs import read_input
 from civiclake.session import run_together
 from civiclake.storage import materialize
 
-# Nine tenths of a normal distribution lie within this many standard deviations of its mean.
-_USUAL_SHARE, _USUAL_DEVIATIONS = 0.9, 1.645
+# Half, and nine tenths, of a normal distribution lie within so many standard deviations.
+_HALF_WITHIN, _MOST_WITHIN = 0.6745, 1.645
+# Honest loads may differ by a vote or two, which is worth about so many points.
+_LEAST_LOAD_SPREAD = 2.0
+_MIN_VALUES_PER_LOAD = 5
+_LOADS_COMPARED_TOGETHER = 1000
 
+_LOAD = ("arquivo_origem", "data_carga")
 _FINDING_COLUMNS = (
     "finding",
     "id_deputado_congresso",
     "id_deputado_radar",
     "trimestre",
-    "arquivo_origem",
-    "data_carga",
+    *_LOAD,
     "observed",
     "expected",
     "score",
@@ -44,7 +50,6 @@ def score_quarters(series: DataFrame) -> DataFrame:
         "*", "perc_governismo_trimestre - party_median AS gap"
     )
     around = "PARTITION BY id ORDER BY trimestre ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING"
-    usual_gap = "(nearby[(size(nearby) - 1) DIV 2] + nearby[size(nearby) DIV 2]) / 2"
     checked = (
         gaps.selectExpr("*", f"sort_array(collect_list(gap) OVER ({around})) AS nearby")
         .where("size(nearby) >= 3")
@@ -54,7 +59,7 @@ def score_quarters(series: DataFrame) -> DataFrame:
             "trimestre",
             "data_carga",
             "double(perc_governismo_trimestre) AS observed",
-            f"greatest(0D, least(100D, party_median + {usual_gap})) AS expected",
+            f"greatest(0D, least(100D, party_median + {_middle('nearby')})) AS expected",
         )
     )
     return _with_robust_score(checked, ["trimestre"])
@@ -82,7 +87,7 @@ def score_loads(alignment: DataFrame) -> DataFrame:
     )
     loads = (
         nans_to_nulls(alignment)
-        .groupBy("arquivo_origem", "data_carga")
+        .groupBy(*_LOAD)
         .agg(F.expr("count(*) AS n_rows"), F.expr(f"double(count_if({is_unusable})) AS observed"))
     )
     usual_rate = loads.selectExpr("sum(observed) / sum(n_rows)").scalar()
@@ -94,27 +99,134 @@ def score_loads(alignment: DataFrame) -> DataFrame:
     )
 
 
-def _with_robust_score(checked: DataFrame, peers: Sequence[str]) -> DataFrame:
-    # Errors are counted in tenths of a point, which bounds the memory of an exact quantile.
-    usual_error = f"percentile(rint(abs(observed - expected) * 10), {_USUAL_SHARE}) / 10"
-    spread = f"greatest({usual_error} / {_USUAL_DEVIATIONS}, 1D)"
-    stored = materialize(checked, "expectations")
-    return with_group_aggregates(stored, peers, spread=spread).selectExpr(
-        "* EXCEPT (spread)", "abs(observed - expected) / spread AS score"
+def score_disagreements(alignment: DataFrame) -> DataFrame:
+    """Each load's median distance from what the loads around it say about the same quarters.
+
+    This finds loads that are well typed but wrong throughout: scaled, inverted, shifted, zeroed or
+    filed under the wrong deputies. Three or more loads outvote one. Of only two, the later one is
+    doubted, and only if it has too few values that can be put to a vote.
+    """
+    voted = _with_consensus(alignment).where("consensus IS NOT NULL")
+    distance = "abs(value - consensus)"
+    loads = voted.groupBy(*_LOAD).agg(
+        F.expr(
+            f"""CASE WHEN count_if(is_voted) >= {_MIN_VALUES_PER_LOAD}
+                     THEN {_quantile(f"if(is_voted, {distance}, NULL)", 0.5)}
+                     WHEN count(*) >= {_MIN_VALUES_PER_LOAD} THEN {_quantile(distance, 0.5)}
+                END AS observed"""
+        )
+    )
+    loads = materialize(loads.where("observed IS NOT NULL"), "load-distances")
+    usual = loads.selectExpr(_quantile("observed", 0.5)).scalar()
+    spread = f"greatest(expected / {_HALF_WITHIN}, {_LEAST_LOAD_SPREAD})"
+    return loads.withColumn("expected", usual).selectExpr(
+        "'contradicted_load' AS finding", "*", f"(observed - expected) / {spread} AS score"
     )
 
 
 def alignment_anomalies(spark: SparkSession, data_dir: str, min_score: float = 4.0) -> DataFrame:
-    """The deputy quarters, revisions and loads that lie far from what is usual.
+    """The deputy quarters, revisions and loads that lie far from what is usual, by source file.
 
-    ``observed`` and ``expected`` are percentages, or for a load, numbers of unusable rows.
+    ``observed`` and ``expected`` are percentages; for an ``unusual_load`` numbers of unusable rows,
+    and for a ``contradicted_load`` points of distance from other loads.
     """
     alignment = read_input(spark, data_dir, "alignment_raw")
+    links = distinct_links(read_input(spark, data_dir, "crosswalk_raw"))
     series = read_party_series(spark, data_dir)
-    quarters, revised = run_together(
-        spark, lambda: score_quarters(series), lambda: score_revisions(alignment)
+    scores = run_together(
+        spark,
+        lambda: score_quarters(series),
+        lambda: score_revisions(alignment),
+        lambda: score_disagreements(alignment),
+        lambda: score_loads(alignment),
+    )
+    quarters, revised, *loads = (scored.where(scored.score >= min_score) for scored in scores)
+    readings = quarterly_readings(alignment)
+    mapped = join_crosswalk(readings, links, "id", "radar_id", "chamber_id")
+    findings = [
+        _with_source_file(quarters, mapped, "id_deputado_congresso"),
+        _with_source_file(revised, readings, "id_deputado_radar"),
+        *loads,
+    ]
+    stacked = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), findings)
+    return stacked.select(*_FINDING_COLUMNS)
+
+
+def screen_unchecked_loads(spark: SparkSession, data_dir: str, min_score: float = 4.0) -> DataFrame:
+    """Say which unreviewed loads the other loads contradict, before any of them is let in.
+
+    ``distance`` is a load's median distance from the others in points; it is null, and the load
+    ``unconfirmed``, where too few of its values occur in another. The ``contradicted`` rows are a
+    list that ``withdraw_loads`` takes.
+    """
+    alignment = read_input(spark, data_dir, "alignment_unchecked")
+    sizes = alignment.groupBy(*_LOAD).agg(F.expr("count(*) AS n_rows"))
+    return sizes.join(score_disagreements(alignment), list(_LOAD), "left").selectExpr(
+        *_LOAD,
+        "n_rows",
+        "observed AS distance",
+        "score",
+        f"""CASE WHEN score >= {min_score} THEN 'contradicted'
+                 WHEN score IS NULL THEN 'unconfirmed' ELSE 'plausible' END AS verdict""",
+    )
+
+
+def _with_consensus(alignment: DataFrame) -> DataFrame:
+    """Each load's ``value`` per radar id and quarter, and the ``consensus`` of the nearby loads.
+
+    The loads of a deputy who was reloaded constantly are dealt out to sets of bounded size.
+    """
+    versions = (
+        quarterly_readings(alignment.where("id IS NOT NULL"))
+        .groupBy("id", "trimestre", *_LOAD)
+        .agg(F.expr("max(perc_governismo) AS value"))
     )
-    scored = quarters.unionByName(revised, allowMissingColumns=True).unionByName(
-        score_loads(alignment), allowMissingColumns=True
+    sized = with_group_aggregates(
+        versions, ["id", "trimestre"], n_sets=f"ceil(count(*) / {_LOADS_COMPARED_TOGETHER})"
     )
-    return scored.where(scored.score >= min_score).select(*_FINDING_COLUMNS)
+    in_time = f"""PARTITION BY id, trimestre, pmod(xxhash64({", ".join(_LOAD)}), n_sets)
+                  ORDER BY data_carga, arquivo_origem"""
+    around = f"{in_time} ROWS BETWEEN 4 PRECEDING AND 4 FOLLOWING"
+    return sized.selectExpr(
+        *_LOAD,
+        "value",
+        f"lag(value) OVER ({in_time}) AS previous",
+        f"sort_array(collect_list(value) OVER ({around})) AS nearby",
+    ).selectExpr(
+        *_LOAD,
+        "value",
+        "size(nearby) >= 3 AS is_voted",
+        f"if(size(nearby) >= 3, {_middle('nearby')}, previous) AS consensus",
+    )
+
+
+def _with_source_file(findings: DataFrame, readings: DataFrame, id_column: str) -> DataFrame:
+    """Add the file whose reading of that load time is nearest to the observed value."""
+    keys = [id_column, "trimestre", "data_carga"]
+    nearest = "min(struct(abs(perc_governismo - observed), arquivo_origem)).arquivo_origem"
+    return (
+        findings.join(readings.withColumnRenamed("id", id_column), keys)
+        .groupBy(*findings.columns)
+        .agg(F.expr(f"{nearest} AS arquivo_origem"))
+    )
+
+
+def _with_robust_score(checked: DataFrame, peers: Sequence[str]) -> DataFrame:
+    """The spread follows the errors' tail, but never beyond thrice what their median implies."""
+    error = "abs(observed - expected)"
+    by_median = f"{_quantile(error, 0.5)} / {_HALF_WITHIN}"
+    by_tail = f"{_quantile(error, 0.9)} / {_MOST_WITHIN}"
+    spread = f"greatest(least({by_tail}, 3 * {by_median}), 1D)"
+    stored = materialize(checked, "expectations")
+    return with_group_aggregates(stored, peers, spread=spread).selectExpr(
+        "* EXCEPT (spread)", f"{error} / spread AS score"
+    )
+
+
+def _quantile(points: str, share: float) -> str:
+    """Counting in tenths of a point bounds the memory of an exact quantile."""
+    return f"percentile(rint({points} * 10), {share}) / 10"
+
+
+def _middle(ascending: str) -> str:
+    return f"({ascending}[(size({ascending}) - 1) DIV 2] + {ascending}[size({ascending}) DIV 2]) / 2"

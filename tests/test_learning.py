@@ -9,7 +9,7 @@ import pytest
 from civiclake.plans.current import radar_series
 from civiclake.plans.expected_sql import RADAR_SERIES
 from civiclake.plans.inputs import read_input
-from civiclake.plans.learning.anomalies import alignment_anomalies
+from civiclake.plans.learning.anomalies import alignment_anomalies, screen_unchecked_loads
 from civiclake.plans.learning.forecast import forecast_next_quarter
 from civiclake.plans.learning.likeness import (
     alignment_blocs,
@@ -175,10 +175,41 @@ def test_planted_faults_are_flagged_and_little_else(spark, tmp_path):
     broken_load = [raw_reading(1000 + key, 0, 250.0, loaded=9) for key in range(30)]
     folder = _chamber(tmp_path, percentages, parties, revisions + broken_load)
     assert_rows(
-        alignment_anomalies(spark, folder).drop("arquivo_origem", "observed", "expected", "score"),
+        alignment_anomalies(spark, folder).drop("observed", "expected", "score"),
         [
-            ("unusual_quarter", 0, None, date(2024, 1, 1), day(0)),
-            ("unusual_revision", None, 1004, date(2024, 10, 1), day(0)),
-            ("unusual_load", None, None, None, day(9)),
+            ("unusual_quarter", 0, None, date(2024, 1, 1), "load.json", day(0)),
+            ("unusual_revision", None, 1004, date(2024, 10, 1), "load.json", day(0)),
+            ("unusual_load", None, None, None, "load.json", day(9)),
         ],
     )
+
+
+def test_loads_that_are_wrong_throughout_are_named_and_honest_ones_are_not(spark, tmp_path):
+    # Faults made up for the test, each with the one of four loads that it spoils.
+    faults = {
+        "scaled": (3, lambda value: value / 100),
+        "inverted": (1, lambda value: 100 - value),
+        "shifted": (0, lambda value: max(value - 30, 0.0)),
+        "honest": (None, None),
+    }
+    chance, percentages = random.Random(4), _two_parties(50)[0]
+    rows = [
+        raw_reading(
+            100 * page + key,
+            quarter,
+            spoil(value) if load == spoilt else value + chance.uniform(-2, 2),
+            loaded=load,
+            arquivo_origem=f"{name}-{load}",
+        )
+        for page, (name, (spoilt, spoil)) in enumerate(faults.items())
+        for load in range(4)
+        for key, values in enumerate(percentages)
+        for quarter, value in enumerate(values)
+    ]
+    folder = write_tables(tmp_path, alignment_raw=rows, alignment_unchecked=rows)
+    wrong = [("scaled-3",), ("inverted-1",), ("shifted-0",)]
+    found = alignment_anomalies(spark, folder).select("finding", "arquivo_origem").distinct().collect()
+    assert_rows([(name,) for finding, name in found if finding == "contradicted_load"], wrong)
+    assert not any(name.startswith("honest") for _, name in found)
+    screened = screen_unchecked_loads(spark, folder).where("verdict != 'plausible'")
+    assert_rows(screened.select("arquivo_origem"), wrong)

@@ -15,10 +15,12 @@ from civiclake.operators.contracts import Contract, count_failures
 from civiclake.plans.ingestion.alignment import load_alignment
 from civiclake.plans.ingestion.apis import Apis, LiveApis, LoggedApis
 from civiclake.plans.ingestion.deputies import load_deputies
-from civiclake.plans.ingestion.roster import id_table_path, load_roster, read_id_table
+from civiclake.plans.ingestion.roster import id_table_path, load_roster
 from civiclake.plans.ingestion.staged_files import load_files
-from civiclake.plans.inputs import INPUT_SCHEMAS, read_as_stored
-from civiclake.plans.refresh import Run, run_refresh
+from civiclake.plans.inputs import INPUT_SCHEMAS, read_as_stored, read_id_table
+from civiclake.plans.refresh import run_refresh
+from civiclake.plans.runs import Run
+from civiclake.plans.warehouse import updates
 from civiclake.plans.warehouse.build import warehouse_build, warehouse_tests
 from civiclake.plans.warehouse.models import MODELS
 from civiclake.session import build_session
@@ -68,8 +70,12 @@ def load_crosswalk(args: Arguments) -> None:
 def load_database(args: Arguments) -> None:
     """Copy a table into the relational database that the JDBC settings name."""
     spark = build_session()
+    database, table = Database.from_settings(spark), args.into or args.table
     rows = read_as_stored(spark, args.data, args.table)
-    Database.from_settings(spark).write(rows, args.into or args.table, args.mode)
+    if args.stamp or args.file_name:
+        database.load(table, rows, args.mode, args.file_name, args.loaded_at)
+    else:
+        database.write(rows, table, args.mode)
 
 
 def infer_contract(args: Arguments) -> None:
@@ -94,7 +100,7 @@ def build_warehouse(args: Arguments) -> None:
 
 def test_warehouse(args: Arguments) -> int:
     """Run the declared data tests; the exit status is 1 if any fails."""
-    return _print_checks(warehouse_tests(build_session(), args.data or args.lake, args.lake))
+    return _print_checks(warehouse_tests(build_session(), args.data or args.lake))
 
 
 def refresh(args: Arguments) -> None:
@@ -106,6 +112,27 @@ def refresh(args: Arguments) -> None:
     _report("gold.gold_alignment_quarterly", gold)
 
 
+def update_warehouse(args: Arguments) -> None:
+    """Carry new deputies and alignment documents through to gold; resumes a stopped update."""
+    lake = _lake(args)
+    changes = updates.update_warehouse(
+        lake.spark, args.data or args.lake, args.lake, _apis(lake, args), args.loaded_at
+    )
+    _report("gold.alignment_changes", changes)
+
+
+def withdraw_loads(args: Arguments) -> None:
+    """Take faulty loads out of the raw alignment table; build-warehouse then updates the models."""
+    spark, columns = build_session(), "arquivo_origem string, data_carga timestamp_ntz"
+    loads = read_csv(spark, args.loads, columns) if args.loads else None
+    _report("corrections", updates.withdraw_loads(spark, args.data or args.lake, args.lake, loads))
+
+
+def take_over_names(args: Arguments) -> None:
+    """Let this lake, instead of another, publish under the plain schema names from now on."""
+    _lake(args).take_over_names()
+
+
 def run(args: Arguments) -> None:
     """Run one of the listed jobs, and show its first rows or save them all."""
     job = all_jobs()[args.job]
@@ -126,8 +153,9 @@ def list_jobs(args: Arguments) -> None:
 
 
 def list_obsolete(args: Arguments) -> None:
-    """List the superseded and unfinished folders of a lake, which may be removed between runs."""
-    for path in _lake(args).obsolete_paths():
+    """List superseded, unfinished and scratch folders, which may be removed between runs."""
+    lake = _lake(args)
+    for path in [*lake.obsolete_paths(), *storage.leftover_scratch(lake.spark)]:
         print(path)
 
 
@@ -184,8 +212,8 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     apis.add_argument("--roster-url", help="address of the roster; {} takes the page")
     apis.add_argument("--deputy-url", help="address of a deputy's details; {} takes the id")
     apis.add_argument("--alignment-url", help="address of the alignment; {} takes the page")
-    apis.add_argument("--roster-pages", type=int, default=1)
-    apis.add_argument("--alignment-pages", type=int, default=1)
+    apis.add_argument("--roster-pages", type=int, help="default: follow the links to the end")
+    apis.add_argument("--alignment-pages", type=int, help="default: follow the links to the end")
     apis.add_argument("--connections", type=int, default=8, help="requests in flight at once")
     return options
 
@@ -213,7 +241,14 @@ def _parser() -> argparse.ArgumentParser:
     add(load_staged, "path", "lake", "time")
     add(load_crosswalk, "path", "lake", "mode", "time")
 
-    database = add(load_database, "mode")
+    add(update_warehouse, "lake", "raw", "apis", "time")
+    add(withdraw_loads, "lake", "raw").add_argument(
+        "--loads", help="file of arquivo_origem;data_carga (default: loads with impossible values)"
+    )
+
+    database = add(load_database, "mode", "time")
+    database.add_argument("--stamp", action="store_true", help="add the load time to each row")
+    database.add_argument("--file-name", help="add this source file, and the load time")
     database.add_argument("table")
     database.add_argument("--data", required=True, help="folder of input tables, or a lake")
     database.add_argument("--into", help="name in the database (default: the table's)")
@@ -232,6 +267,7 @@ def _parser() -> argparse.ArgumentParser:
     one_job.add_argument("--data", required=True, help="folder of input tables, or a lake")
     one_job.add_argument("--lake", help="where the job stores things (default: scratch space)")
     one_job.add_argument("--output", help="new folder in which to save the result as Parquet")
+    add(take_over_names, "lake")
     add(list_jobs)
     add(list_obsolete, "lake")
     return parser

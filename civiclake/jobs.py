@@ -11,7 +11,7 @@ from civiclake.plans.ingestion import alignment, apis, deputies, roster, staged_
 from civiclake.plans.learning import anomalies, forecast, likeness
 from civiclake.plans.preparation import cleaning, conversions, layouts, links, relations
 from civiclake.plans.quality import fetches, identity, raw_tables, validation
-from civiclake.plans.warehouse import build, loads, merges
+from civiclake.plans.warehouse import build, catalog, loads, merges, updates
 from civiclake.streaming import party_figures, responses
 
 Job = Callable[..., DataFrame]
@@ -19,7 +19,7 @@ Job = Callable[..., DataFrame]
 _MODULES_BY_TOPIC = {
     "ingestion": (refresh, apis, roster, deputies, alignment, staged_files),
     "preparation": (cleaning, conversions, layouts, links, relations),
-    "warehouse": (build, loads, merges),
+    "warehouse": (build, catalog, loads, merges, updates),
     "quality": (validation, fetches, raw_tables, identity),
     "analytics": (parties, summaries, trends, history, exports),
     "learning": (likeness, forecast, anomalies),

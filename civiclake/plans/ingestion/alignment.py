@@ -1,10 +1,11 @@
 """The tracker's alignment documents: checked as whole batches, and reshaped to long rows.
 
 A document keys its entries by deputy and its figures by date. Both are read as maps, so a new
-deputy or quarter is new data, not a new schema. A document is checked and reshaped within its own
-row, without a grouping or a join.
+deputy or quarter is new data, not a new schema. A document is checked within its own row, without
+a grouping or a join. Its deputies are then dealt out, so its rows come from many tasks.
 """
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,12 @@ from civiclake.operators.columns import compute_once
 from civiclake.operators.contracts import Check, reasons
 from civiclake.operators.reshape import explode_entries
 from civiclake.plans.ingestion.apis import ALIGNMENT_LANDING, REPLAY_LOAD_TIME, Apis, LoggedApis
-from civiclake.plans.inputs import read_input
+from civiclake.plans.inputs import INPUT_SCHEMAS, read_input
 from civiclake.plans.schemas import ALIGNMENT_CONTRACT
-from civiclake.session import cached, spread_if_small
+from civiclake.session import cached, deal_out, run_together
+from civiclake.sources.buckets import BucketedTable
 from civiclake.sources.lake import Lake, add_load_metadata
-
-_MAX_GRID_PER_TASK = 100_000
+from civiclake.sources.versions import VersionedFolder
 
 _ENTRY = (
     "struct<id: string, afavor: string, n: string, total: string,"
@@ -48,16 +49,8 @@ _ENTRY_FAULTS = {
 
 
 def with_entries(documents: DataFrame) -> DataFrame:
-    """Add ``entries``: the objects in a document's ``parlamentares``, with figures as text.
-
-    A document ``is_unreadable`` if they name a key twice or exceed Spark's variant size limit.
-    """
-    envelope = "from_json(payload, 'parlamentares variant, _corrupt_record string')"
-    return compute_once(
-        compute_once(documents, envelope=envelope),
-        entries=keyed_entries("envelope.parlamentares", _ENTRY),
-        is_unreadable="envelope._corrupt_record IS NOT NULL",
-    ).drop("envelope")
+    """Add ``entries``: the objects in a document's ``parlamentares``, with figures as text."""
+    return compute_once(documents, entries=keyed_entries("payload", "parlamentares", _ENTRY))
 
 
 def validate_documents(documents: DataFrame) -> DataFrame:
@@ -67,7 +60,7 @@ def validate_documents(documents: DataFrame) -> DataFrame:
     kept. A document that would give no rows is ``empty``, and all others are ``accepted``.
     """
     typed = compute_once(
-        with_entries(spread_if_small(documents)),
+        with_entries(documents),
         deputies=f"transform(filter(entries, e -> e.id IS NOT NULL), entry -> {_TYPED_ENTRY})",
         quarter_keys="""array_distinct(flatten(
             transform(entries, entry -> coalesce(map_keys(entry.trimestral), array()))))""",
@@ -87,28 +80,22 @@ def validate_documents(documents: DataFrame) -> DataFrame:
         for figure, fault in _ENTRY_FAULTS.items()
     }
     failures[Check("trimestre", "has_date")] = "n_undated_keys > 0"
-    failures[Check("parlamentares", "is_readable")] = "is_unreadable"
-    is_faulty = "is_unreadable OR n_bad_entries + n_undated_keys > 0"
+    is_faulty = "n_bad_entries + n_undated_keys > 0"
     return counted.selectExpr(
-        "* EXCEPT (entries, is_unreadable, payload)",
-        f"""CASE WHEN NOT is_unreadable AND (n_entries = 0 OR n_quarter_keys = 0) THEN 'empty'
+        "* EXCEPT (entries, payload)",
+        f"""CASE WHEN n_entries = 0 OR n_quarter_keys = 0 THEN 'empty'
                  WHEN {is_faulty} THEN 'rejected' ELSE 'accepted' END AS verdict""",
         f"{reasons(failures)} AS reasons",
         f"if({is_faulty}, payload, NULL) AS payload",
     )
 
 
-def accepted_rows(checked: DataFrame, *document_columns: str, deal_out: bool = False) -> DataFrame:
-    """The full grid of deputies and quarter keys of each accepted document, gaps as nulls.
-
-    ``deal_out`` shuffles the deputies first, so that a huge document's rows come from many tasks.
-    """
+def accepted_rows(checked: DataFrame, *document_columns: str) -> DataFrame:
+    """The full grid of deputies and quarter keys of each accepted document, gaps as nulls."""
     accepted = checked.where("verdict = 'accepted'").select(
         *document_columns, "file_name", "quarter_keys", "deputies"
     )
-    deputies = explode_entries(accepted, "deputies")
-    if deal_out:
-        deputies = deputies.hint("rebalance")
+    deputies = deal_out(explode_entries(accepted, "deputies"))
     grid = deputies.selectExpr("*", "explode(quarter_keys) AS key")
     return grid.selectExpr(
         *document_columns,
@@ -131,12 +118,56 @@ def load_alignment(lake: Lake, apis: Apis, loaded_at: datetime) -> DataFrame:
     landed = ALIGNMENT_LANDING.land(lake, apis.alignment_pages())
     with cached(validate_documents(landed)) as checked:
         lake.folder("quarantine", "alignment_documents").replace(rejected_documents(checked))
-        accepted = checked.where("verdict = 'accepted'")
-        (largest_grid,) = accepted.selectExpr("nvl(max(n_entries * n_quarter_keys), 0)").first()
-        if largest_grid == 0 and lake.has_table("raw", "alignment_raw"):
+        has_earlier_load = lake.has_table("raw", "alignment_raw")
+        if has_earlier_load and checked.where("verdict = 'accepted'").isEmpty():
             return lake.reopen_table("raw", "alignment_raw")
-        rows = accepted_rows(checked, deal_out=largest_grid > _MAX_GRID_PER_TASK)
-        return lake.publish_table("raw", "alignment_raw", add_load_metadata(rows, loaded_at))
+        rows = add_load_metadata(accepted_rows(checked), loaded_at)
+        return lake.publish_table("raw", "alignment_raw", rows)
+
+
+@dataclass(frozen=True)
+class AlignmentLoads:
+    """Appends documents to ``raw.alignment_raw``, each response as a load of its own and only once."""
+
+    lake: Lake
+
+    def unseen(self, documents: DataFrame) -> DataFrame:
+        """One copy of each response that no earlier ``append`` has dealt with."""
+        seen = self._seen.touched_by(documents).read()
+        return documents.dropDuplicates(["response_id"]).join(seen, "response_id", "left_anti")
+
+    def append(self, unseen: DataFrame, label: str) -> None:
+        """Load the valid documents and quarantine the others; a label's replay completes that.
+
+        The responses are noted as seen last, so until then a replay finds the same ones unseen.
+        """
+        quarantine = self.lake.folder("quarantine", "streamed_alignment_documents")
+        with cached(validate_documents(ALIGNMENT_LANDING.with_file_names(unseen))) as checked:
+            seen = self._seen.touched_by(checked)
+            rows = accepted_rows(checked, "response_id", "fetched_at")
+            stamped = rows.selectExpr("* EXCEPT (fetched_at)", "fetched_at AS data_carga")
+            _, written = run_together(
+                self.lake.spark,
+                lambda: quarantine.append(rejected_documents(checked), label),
+                lambda: self._by_response.append(stamped, label),
+            )
+            loaded = self._by_response.read([written]).drop("response_id")
+            self.lake.append_to_table("raw", "alignment_raw", loaded, label)
+            seen.add(checked.select("response_id"), label)
+
+    def read(self) -> DataFrame:
+        """All rows that were appended, each with the ``response_id`` that brought it."""
+        return self._by_response.read()
+
+    @property
+    def _by_response(self) -> VersionedFolder:
+        schema = f"response_id bigint, {INPUT_SCHEMAS['alignment_raw']}"
+        return self.lake.folder("audit", "alignment_streamed", schema)
+
+    @property
+    def _seen(self) -> BucketedTable:
+        folder = self.lake.folder("state", "alignment_responses", "response_id bigint")
+        return BucketedTable(folder, "response_id")
 
 
 def ingest_alignment(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

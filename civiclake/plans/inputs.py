@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from civiclake import storage
+from civiclake.functions.numbers import parse_integer
+from civiclake.operators.columns import require_columns
 from civiclake.plans.schemas import ALIGNMENT_CONTRACT, DEPUTY_CONTRACT
+from civiclake.sources.delimited import read_csv
 from civiclake.sources.versions import VersionedFolder
 
 _LINEAGE = "arquivo_origem string, data_carga timestamp_ntz"
@@ -18,6 +21,7 @@ INPUT_SCHEMAS = {
     "deputy_csv_files": "file_name string, csv_text string",
     "deputies_raw": f"{DEPUTY_CONTRACT.ddl}, {_LINEAGE}",
     "alignment_raw": f"{ALIGNMENT_CONTRACT.ddl}, {_LINEAGE}",
+    "alignment_unchecked": f"{ALIGNMENT_CONTRACT.ddl}, {_LINEAGE}",
     "crosswalk_raw": (
         "id_parlamentar_voz bigint, id_parlamentar bigint, telefone string, email string,"
         " raca string, transparenciaparlamentar_estrelas double"
@@ -42,7 +46,12 @@ def input_path(spark: SparkSession, data_dir: str, table: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table under its declared schema, which saves the job that would infer one."""
+    """A table under its declared schema, which saves the job that would infer one.
+
+    A lake keeps the id table among its parameters, as text.
+    """
+    if table == "deputy_ids" and storage.exists(spark, f"{data_dir}/params/{table}"):
+        return read_id_table(spark, f"{data_dir}/params/{table}")
     path = input_path(spark, data_dir, table)
     return spark.read.load(path, "parquet", INPUT_SCHEMAS.get(table))
 
@@ -50,3 +59,13 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table with whatever columns it really has, for the jobs that examine them."""
     return spark.read.parquet(input_path(spark, data_dir, table))
+
+
+def read_id_table(spark: SparkSession, path: str) -> DataFrame:
+    """The ``id`` column of a semicolon-separated table; raises if there is none to read.
+
+    The table gets edited by hand, so it may have other columns, and cells that hold no id.
+    """
+    table = read_csv(spark, path, infer_types=False)
+    require_columns(table, ["id"])
+    return table.selectExpr(f"{parse_integer('id')} AS id")

@@ -1,50 +1,20 @@
 """The whole refresh, from API responses to the gold views, as one restartable job."""
 
-import logging
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civiclake import storage
 from civiclake.plans.ingestion.alignment import load_alignment
 from civiclake.plans.ingestion.apis import REPLAY_LOAD_TIME, Apis, LoggedApis
 from civiclake.plans.ingestion.deputies import load_deputies
-from civiclake.plans.ingestion.roster import id_table_path, load_roster, read_id_table
+from civiclake.plans.ingestion.roster import load_roster
+from civiclake.plans.inputs import read_input
+from civiclake.plans.runs import Run
 from civiclake.plans.warehouse.build import build_models, declare_sources, run_warehouse_tests
 from civiclake.session import run_together
 from civiclake.sources.lake import Lake
 
-logger = logging.getLogger(__name__)
-
-
-@dataclass(frozen=True)
-class Run:
-    """One refresh, which notes in the lake how far it has come."""
-
-    lake: Lake
-    run_id: str
-
-    def load_time(self, proposed: datetime) -> datetime:
-        """The time that all loads of the run carry: the one proposed at its first start."""
-        spark, path = self.lake.spark, self.lake.path("runs", self.run_id, "loaded_at")
-        if storage.exists(spark, path) and (noted := storage.read_text(spark, path)):
-            return datetime.fromisoformat(noted)
-        storage.write_text(spark, path, proposed.isoformat())
-        return proposed
-
-    def stage(self, name: str, work: Callable[[], object]) -> None:
-        """Do a stage's work, unless an earlier start of this run has finished it."""
-        marker = self.lake.path("runs", self.run_id, f"{name}.done")
-        if storage.exists(self.lake.spark, marker):
-            logger.info("Run %s: %s was already done", self.run_id, name)
-            return
-        work()
-        storage.write_text(self.lake.spark, marker, "")
-        logger.info("Run %s: finished %s", self.run_id, name)
-
 
 def run_refresh(run: Run, apis: Apis, crosswalk_dir: str, loaded_at: datetime) -> DataFrame:
     """Ingest both sources, rebuild and test the warehouse, and return quarterly alignment.
@@ -56,7 +26,7 @@ def run_refresh(run: Run, apis: Apis, crosswalk_dir: str, loaded_at: datetime) -
     loaded_at = run.load_time(loaded_at)
 
     def load_listed_deputies() -> None:
-        load_deputies(lake, apis, read_id_table(lake.spark, id_table_path(lake)), loaded_at)
+        load_deputies(lake, apis, read_input(lake.spark, lake.root, "deputy_ids"), loaded_at)
 
     def ingest_chamber() -> None:
         run.stage("roster", lambda: load_roster(lake, apis))
@@ -69,8 +39,7 @@ def run_refresh(run: Run, apis: Apis, crosswalk_dir: str, loaded_at: datetime) -
 
     # A new session may have an empty catalog, so names are always published again. The label
     # keeps the silver tables that this run has already written from being computed twice.
-    lake.reopen_table("raw", "deputies_raw")
-    lake.reopen_table("raw", "alignment_raw")
+    declare_sources(lake, lake.root, ["deputies_raw", "alignment_raw"])
     declare_sources(lake, crosswalk_dir, ["crosswalk_raw"])
     build_models(lake, label=run.run_id)
 

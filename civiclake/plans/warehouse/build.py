@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,10 @@ from civiclake.functions.quoting import literal
 from civiclake.operators.checks import DataTest, run_data_tests
 from civiclake.operators.joins import join_dimension
 from civiclake.operators.reshape import union_all
-from civiclake.plans.current import NAME, PARTY, STATE, latest_deputies, read_chamber_series
+from civiclake.plans.current import NAME, PARTY, STATE, chamber_series, latest_deputies
 from civiclake.plans.inputs import INPUT_SCHEMAS, input_path, read_input
 from civiclake.plans.warehouse import models
-from civiclake.plans.warehouse.models import DATA_TESTS, MODELS, SOURCES, Model
+from civiclake.plans.warehouse.models import DATA_TESTS, LAYERS, MODELS, SOURCES, Model
 from civiclake.session import run_together
 from civiclake.sources.lake import Lake
 
@@ -23,7 +24,8 @@ logger = logging.getLogger(__name__)
 def declare_sources(lake: Lake, data_dir: str, sources: Iterable[str] = SOURCES) -> None:
     """Make the raw tables of a data folder readable as ``raw.<name>``, where they lie."""
     for name in sources:
-        lake.declare_table("raw", name, input_path(lake.spark, data_dir, name), INPUT_SCHEMAS[name])
+        location = input_path(lake.spark, data_dir, name)
+        lake.declare_table("raw", name, location, INPUT_SCHEMAS[name], SOURCES[name])
 
 
 def build_models(lake: Lake, chosen: Sequence[Model] = MODELS, label: str = "") -> None:
@@ -42,10 +44,11 @@ def _publish_all(lake: Lake, independent: Sequence[Model], label: str) -> None:
 
 
 def _publish(lake: Lake, model: Model, label: str) -> None:
+    query = model.query_over(lake.qualified)
     if model.storage == "view":
-        lake.publish_view(model.layer, model.name, model.query)
+        lake.publish_view(model.layer, model.name, query, model.description)
     else:
-        lake.publish_table(model.layer, model.name, lake.spark.sql(model.query), label)
+        lake.publish_table(model.layer, model.name, lake.spark.sql(query), label, model.description)
     logger.info("Published %s %s.%s", model.storage, model.layer, model.name)
 
 
@@ -62,8 +65,27 @@ def build_with_upstream(lake: Lake, data_dir: str, target: Model) -> DataFrame:
 
 def run_warehouse_tests(lake: Lake, tests: Sequence[DataTest] = DATA_TESTS) -> DataFrame:
     """The results of data tests on published sources and models."""
-    layers = {model.name: model.layer for model in MODELS}
-    return run_data_tests(tests, lambda name: lake.scan(layers.get(name, "raw"), name))
+    return run_data_tests(tests, lambda name: lake.scan(LAYERS[name], name))
+
+
+def evaluate(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The rows of a source, or those that a model would hold, without publishing anything."""
+    if name in SOURCES:
+        return read_input(spark, data_dir, name)
+    model = next(model for model in MODELS if model.name == name)
+    escaped = replace(model, query=model.query.replace("{", "{{").replace("}", "}}"))
+    inputs = {read: evaluate(spark, data_dir, read) for read in model.inputs}
+    return spark.sql(escaped.query_over(lambda layer, read: f"{{{read}}}"), **inputs)
+
+
+def current_alignment(
+    deputies_raw: DataFrame, crosswalk_raw: DataFrame, alignment_raw: DataFrame
+) -> DataFrame:
+    """The newest percentage of each known deputy and quarter, with the deputy's latest labels."""
+    deputies = latest_deputies(deputies_raw, **NAME | PARTY | STATE)
+    return join_dimension(chamber_series(alignment_raw, crosswalk_raw), deputies, "id").select(
+        "id", "trimestre", *NAME, *PARTY, *STATE, "perc_governismo_trimestre", "data_carga"
+    )
 
 
 def warehouse_build(
@@ -88,12 +110,9 @@ def warehouse_build(
     return union_all(*counts)
 
 
-def warehouse_tests(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Run the declared data tests on the raw tables and on the dimension built from them."""
-    lake = Lake.at(spark, lake_dir)
-    declare_sources(lake, data_dir)
-    build_models(lake, [models.BRONZE_DEPUTIES, models.DIM_DEPUTIES])
-    return run_warehouse_tests(lake)
+def warehouse_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the declared data tests on the raw tables and the dimension they give; only reads."""
+    return run_data_tests(DATA_TESTS, partial(evaluate, spark, data_dir))
 
 
 def bronze_deputies(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -154,8 +173,5 @@ def gold_alignment_current(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Publish exactly one percentage per deputy and quarter, however loads and mappings repeat."""
-    deputies = latest_deputies(read_input(spark, data_dir, "deputies_raw"), **NAME | PARTY | STATE)
-    current = join_dimension(read_chamber_series(spark, data_dir), deputies, "id").select(
-        "id", "trimestre", *NAME, *PARTY, *STATE, "perc_governismo_trimestre", "data_carga"
-    )
+    current = current_alignment(**{name: read_input(spark, data_dir, name) for name in SOURCES})
     return Lake.at(spark, lake_dir).publish_table("gold", "gold_alignment_current", current)

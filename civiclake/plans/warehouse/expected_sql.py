@@ -9,9 +9,16 @@ from civiclake.plans.expected_sql import (
     link_text,
     not_nan,
     quarter_in,
+    series,
+    usable,
     whole,
 )
-from civiclake.plans.ingestion.expected_sql import INGESTED_ALIGNMENT, ROSTER, fetched_deputies
+from civiclake.plans.ingestion.expected_sql import (
+    INGESTED_ALIGNMENT,
+    ROSTER,
+    fetched_deputies,
+    valid_alignment,
+)
 
 
 def _link_to(network: str) -> str:
@@ -138,6 +145,38 @@ UPSERTED_DEPUTIES = f"""
 
 NEWEST_PERCENTAGES = f"SELECT * FROM {RADAR_SERIES}"
 
+ALIGNMENT_CHANGES = f"""
+    WITH earlier AS MATERIALIZED ({CURRENT_ALIGNMENT}),
+         merged AS MATERIALIZED ({UPSERTED_DEPUTIES}),
+         appended AS MATERIALIZED (
+             FROM alignment_raw UNION ALL BY NAME
+             SELECT * EXCLUDE (response_id) FROM {valid_alignment(usable("alignment_responses"))})
+    SELECT id, trimestre, if(b.id IS NULL, 'inserted', 'updated') AS change_type,
+           a.* EXCLUDE (id, trimestre), b.nome_eleitoral_atual AS old_nome_eleitoral_atual,
+           b.partido_atual AS old_partido_atual, b.uf_atual AS old_uf_atual,
+           b.perc_governismo_trimestre AS old_perc_governismo_trimestre
+    FROM (WITH deputies_raw AS (FROM merged), alignment_raw AS (FROM appended)
+          {CURRENT_ALIGNMENT}) a
+    LEFT JOIN earlier b USING (id, trimestre)
+    WHERE a.nome_eleitoral_atual IS DISTINCT FROM b.nome_eleitoral_atual
+       OR a.partido_atual IS DISTINCT FROM b.partido_atual
+       OR a.uf_atual IS DISTINCT FROM b.uf_atual
+       OR a.perc_governismo_trimestre IS DISTINCT FROM b.perc_governismo_trimestre
+"""
+
+_SOUND_LOADS = """(
+    FROM alignment_raw QUALIFY count(*) FILTER (
+        NOT isnan(perc_governismo) AND perc_governismo NOT BETWEEN 0 AND 100
+    ) OVER (PARTITION BY arquivo_origem, data_carga) = 0
+)"""
+WITHDRAWAL_CORRECTIONS = f"""
+    SELECT id, trimestre, if(a.data_carga IS NULL, 'removed', 'restored') AS action,
+           b.perc_governismo_trimestre AS old_perc, b.data_carga AS old_carga,
+           a.perc_governismo_trimestre AS new_perc, a.data_carga AS new_carga
+    FROM {RADAR_SERIES} b LEFT JOIN {series(_SOUND_LOADS)} a USING (id, trimestre)
+    WHERE old_perc IS DISTINCT FROM new_perc OR old_carga IS DISTINCT FROM new_carga
+"""
+
 RELOADED_CROSSWALK = f"""
     SELECT * REPLACE (
                {not_nan("transparenciaparlamentar_estrelas")} AS transparenciaparlamentar_estrelas),

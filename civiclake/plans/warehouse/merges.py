@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.operators.latest import latest_per_key
 from civiclake.plans.current import LOAD_ORDER, newest_values_table, radar_series
-from civiclake.plans.ingestion.apis import REPLAY_LOAD_TIME, LoggedApis
+from civiclake.plans.ingestion.apis import REPLAY_LOAD_TIME, Apis, LoggedApis
 from civiclake.plans.ingestion.deputies import as_raw_rows, fresh_records
 from civiclake.plans.inputs import read_input
 from civiclake.sources.http import RESPONSE_ORDER
 from civiclake.sources.lake import Lake
+from civiclake.storage import materialize
 
 Period = tuple[str | None, str | None]
 
@@ -48,22 +49,37 @@ def merge_deputies(stored: DataFrame, records: DataFrame, loaded_at: datetime) -
     return chosen.select("row.*", "merge_action")
 
 
-def upsert_deputies(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Merge freshly ingested deputies into a stored table with one current row per id.
+def stored_raw_table(lake: Lake, data_dir: str, name: str) -> DataFrame:
+    """A raw table of the lake, which starts as a copy of the data folder's if the lake has none."""
+    if lake.has_table("raw", name):
+        return lake.reopen_table("raw", name)
+    return lake.publish_table("raw", name, read_input(lake.spark, data_dir, name))
 
-    The first run starts that table from the latest raw row of every id.
+
+def merge_fetched_deputies(lake: Lake, apis: Apis, ids: DataFrame, loaded_at: datetime) -> DataFrame:
+    """Merge the ids' fresh records into ``raw.deputies_raw``; returns it with ``merge_action``."""
+    known = lake.scan("raw", "deputies_raw").where("id IS NOT NULL")
+    with fresh_records(lake, apis, ids) as records:
+        merged = merge_deputies(latest_per_key(known, ["id"], LOAD_ORDER), records, loaded_at)
+        merged = materialize(merged, "merged-deputies")
+    lake.publish_table("raw", "deputies_raw", merged.drop("merge_action"))
+    return merged
+
+
+def upsert_deputies(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    apis: Apis | None = None,
+    loaded_at: datetime = REPLAY_LOAD_TIME,
+) -> DataFrame:
+    """Merge freshly ingested deputies into the raw deputy table, leaving one current row per id.
+
+    That is the table which the models read. Responses come from the data folder's log by default.
     """
-    lake = Lake.at(spark, lake_dir)
-    if lake.has_table("raw", "deputies_current"):
-        stored = lake.reopen_table("raw", "deputies_current")
-    else:
-        known = read_input(spark, data_dir, "deputies_raw").where("id IS NOT NULL")
-        latest = latest_per_key(known, ["id"], LOAD_ORDER)
-        stored = lake.publish_table("raw", "deputies_current", latest)
-    ids = read_input(spark, data_dir, "deputy_ids")
-    with fresh_records(lake, LoggedApis(spark, data_dir), ids) as records:
-        merged = merge_deputies(stored, records, REPLAY_LOAD_TIME)
-        return lake.publish_table("raw", "deputies_current", merged)
+    lake, ids = Lake.at(spark, lake_dir), read_input(spark, data_dir, "deputy_ids")
+    stored_raw_table(lake, data_dir, "deputies_raw")
+    return merge_fetched_deputies(lake, apis or LoggedApis(spark, data_dir), ids, loaded_at)
 
 
 def merge_alignment_loads(

@@ -9,6 +9,8 @@ joins carry no hints and read nothing aggregated on the key, so Spark either bro
 it has found to be small or splits the hot key's partition among tasks.
 """
 
+import re
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Literal
 
@@ -16,10 +18,16 @@ from civiclake.functions.dates import parse_date, quarter_start
 from civiclake.functions.lists import first_containing, list_to_text, pieces
 from civiclake.functions.numbers import pad_identifier, round_to_int
 from civiclake.operators.checks import DataTest
+from civiclake.plans.warehouse import descriptions
+from civiclake.sources.lake import Description
 
 Storage = Literal["view", "table"]
 
-SOURCES = ("deputies_raw", "crosswalk_raw", "alignment_raw")
+SOURCES = {
+    "deputies_raw": descriptions.DEPUTIES_RAW,
+    "crosswalk_raw": descriptions.CROSSWALK_RAW,
+    "alignment_raw": descriptions.ALIGNMENT_RAW,
+}
 
 LAYER_STORAGE: dict[str, Storage] = {"bronze": "view", "silver": "table", "gold": "view"}
 
@@ -33,6 +41,7 @@ class Model:
     inputs: tuple[str, ...]
     query: str
     stored_as: Storage | None = None
+    description: Description | None = None
 
     @property
     def storage(self) -> Storage:
@@ -42,6 +51,13 @@ class Model:
         """The same model, kept in another way than its layer's."""
         return replace(self, stored_as=storage)
 
+    def query_over(self, spell: Callable[[str, str], str]) -> str:
+        """The query, with each input spelt as a function of its layer and name says."""
+        query = self.query
+        for name in self.inputs:
+            query = re.sub(rf"\b(\w+)\.({name})\b", lambda read: spell(*read.groups()), query)
+        return query
+
 
 # The dimension looks for each network among a deputy's first four links.
 LINKS_EXAMINED = 4
@@ -52,6 +68,7 @@ BRONZE_DEPUTIES = Model(
     "bronze_deputies",
     "bronze",
     inputs=("deputies_raw",),
+    description=descriptions.BRONZE_DEPUTIES,
     query=f"""
     SELECT id,
            nomecivil AS nome_civil,
@@ -90,6 +107,7 @@ BRONZE_CROSSWALK = Model(
     "bronze_crosswalk",
     "bronze",
     inputs=("crosswalk_raw",),
+    description=descriptions.BRONZE_CROSSWALK,
     query=f"""
     SELECT bigint(id_parlamentar_voz) AS id_deputado_radar,
            bigint(id_parlamentar) AS id_deputado_congresso,
@@ -107,6 +125,7 @@ BRONZE_ALIGNMENT = Model(
     "bronze_alignment",
     "bronze",
     inputs=("alignment_raw",),
+    description=descriptions.BRONZE_ALIGNMENT,
     query=f"""
     SELECT id,
            try_cast(afavor AS int) AS total_votos_favor_governo,
@@ -123,6 +142,7 @@ DIM_DEPUTIES = Model(
     "dim_deputies",
     "silver",
     inputs=("bronze_deputies",),
+    description=descriptions.DIM_DEPUTIES,
     query="SELECT * FROM bronze.bronze_deputies",
 )
 
@@ -131,6 +151,7 @@ FACT_ALIGNMENT_TOTAL = Model(
     "fact_alignment_total",
     "silver",
     inputs=("bronze_alignment", "bronze_crosswalk"),
+    description=descriptions.FACT_ALIGNMENT_TOTAL,
     query="""
     WITH totals AS (
         SELECT DISTINCT id AS id_deputado_radar, total_votos_favor_governo,
@@ -150,6 +171,7 @@ FACT_ALIGNMENT_QUARTERLY = Model(
     "fact_alignment_quarterly",
     "silver",
     inputs=("bronze_alignment", "bronze_crosswalk"),
+    description=descriptions.FACT_ALIGNMENT_QUARTERLY,
     query="""
     SELECT links.id_deputado_congresso AS id, trimestre, perc_governismo_trimestre, data_carga
     FROM bronze.bronze_alignment AS quarters
@@ -162,6 +184,7 @@ GOLD_ALIGNMENT = Model(
     "gold_alignment",
     "gold",
     inputs=("dim_deputies", "fact_alignment_total"),
+    description=descriptions.GOLD_ALIGNMENT,
     query="""
     SELECT id, nome_eleitoral_atual, partido_atual, perc_governismo
     FROM silver.dim_deputies JOIN silver.fact_alignment_total USING (id)
@@ -172,6 +195,7 @@ GOLD_ALIGNMENT_QUARTERLY = Model(
     "gold_alignment_quarterly",
     "gold",
     inputs=("dim_deputies", "fact_alignment_quarterly"),
+    description=descriptions.GOLD_ALIGNMENT_QUARTERLY,
     query="""
     SELECT id, nome_eleitoral_atual, partido_atual, trimestre, perc_governismo_trimestre
     FROM silver.dim_deputies JOIN silver.fact_alignment_quarterly USING (id)
@@ -190,6 +214,8 @@ MODELS = (
     GOLD_ALIGNMENT_QUARTERLY,
 )
 
+LAYERS = dict.fromkeys(SOURCES, "raw") | {model.name: model.layer for model in MODELS}
+
 DATA_TESTS = (
     DataTest("deputies_raw", "id", "not_null"),
     DataTest("deputies_raw", "id", "unique"),

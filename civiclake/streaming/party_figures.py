@@ -3,27 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.operators.joins import join_dimension, join_summary
+from civiclake.operators.joins import join_crosswalk, join_summary
 from civiclake.operators.latest import latest_per_key
 from civiclake.operators.sequences import with_previous
 from civiclake.plans.analytics.history import party_sightings
 from civiclake.plans.current import (
     PARTY,
-    chamber_series,
+    distinct_links,
     latest_deputies,
     newest_values,
-    newest_values_table,
+    radar_series,
 )
 from civiclake.plans.inputs import read_input
+from civiclake.sources.buckets import BucketedTable
 from civiclake.sources.http import RESPONSE_ORDER
 from civiclake.sources.lake import Lake
 from civiclake.storage import materialize
 from civiclake.streaming.runner import catch_up, read_stream
 
-_VALUE = (
-    "id bigint, partido_atual string, trimestre date, perc_governismo_trimestre int,"
-    " data_carga timestamp_ntz"
-)
+_VALUE = "id bigint, trimestre date, perc_governismo_trimestre int, data_carga timestamp_ntz"
+_SIGHTING = "deputy_id bigint, fetched_at timestamp_ntz, response_id bigint, partido string"
 _PARTY_QUARTER = (
     "partido_atual string, trimestre date, n_deputies bigint, sum_perc bigint, mean_perc double,"
     " last_carga timestamp_ntz"
@@ -68,24 +67,26 @@ def stream_party_alignment(
 ) -> DataFrame:
     """Keep each party's quarterly alignment current as loads arrive and revise earlier values.
 
-    A batch moves the totals by its differences only. Deputies count for the party that they had
-    when the stream first knew them, since a difference must go where the old value went.
+    A batch reads the stored values of its own deputies' buckets, and moves the totals by its
+    differences only. Deputies count for the party that they had when the stream first knew them,
+    since a difference must go where the old value went.
     """
     lake = Lake.at(spark, lake_dir)
-    crosswalk = read_input(spark, data_dir, "crosswalk_raw")
+    links = materialize(distinct_links(read_input(spark, data_dir, "crosswalk_raw")), "links")
     deputies = latest_deputies(read_input(spark, data_dir, "deputies_raw"), **PARTY)
     parties = lake.folder("silver", "streamed_parties", deputies.schema)
     parties.append(deputies.join(parties.read(), "id", "left_anti"))
-    values = newest_values_table(lake.folder("silver", "streamed_alignment", _VALUE))
+    values = BucketedTable(lake.folder("state", "streamed_alignment", _VALUE), "id")
     totals = lake.folder("gold", "party_alignment", _PARTY_QUARTER)
 
     def store_batch(loads: DataFrame, label: str) -> None:
-        series = join_dimension(chamber_series(loads, crosswalk), parties.read(), "id")
-        arrived = materialize(series, "arrived-values")
+        mapped = join_crosswalk(radar_series(loads), links, "id", "radar_id", "chamber_id")
+        arrived = materialize(newest_values(mapped).join(parties.read(), "id"), "arrived-values")
+        known = values.touched_by(arrived)
         # Totals come first: until they are stored, a replay must still find the earlier values.
-        revised = revised_totals(totals.read(), values.folder.read(), arrived)
+        revised = revised_totals(totals.read(), known.read(), arrived)
         lake.publish_table("gold", "party_alignment", revised, label)
-        values.merge(arrived, label)
+        known.add(arrived.drop("partido_atual"), label, compact=newest_values)
 
     catch_up(lake, "party_alignment", read_stream(lake, data_dir, "alignment_raw"), store_batch)
     return totals.read().drop("sum_perc")
@@ -117,16 +118,21 @@ def revised_switches(switches: DataFrame, sightings: DataFrame, arrived: DataFra
 def stream_party_switches(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Keep the list of party switches; a late response may add, change or remove some."""
+    """Keep the list of party switches; a late response may add, change or remove some.
+
+    A batch reads and rewrites only its own deputies' buckets of the stored sightings and switches.
+    Once the stream has caught up, the list is published as ``gold.party_switches``.
+    """
     lake = Lake.at(spark, lake_dir)
-    sightings = lake.folder("silver", "party_sightings")
-    switches = lake.folder("gold", "party_switches", _SWITCH)
+    sightings = BucketedTable(lake.folder("state", "party_sightings", _SIGHTING), "deputy_id")
+    switches = BucketedTable(lake.folder("state", "party_switches", _SWITCH), "deputy_id")
 
     def store_batch(batch: DataFrame, label: str) -> None:
-        arrived = sightings.read([sightings.append(batch, label)])
-        revised = revised_switches(switches.read(), sightings.read(), arrived)
-        lake.publish_table("gold", "party_switches", revised, label)
+        arrived = materialize(batch.distinct(), "arrived-sightings")
+        seen, listed = sightings.touched_by(arrived), switches.touched_by(arrived)
+        seen.add(arrived, label)
+        listed.replace(revised_switches(listed.read(), seen.read(), arrived), label)
 
     stream = party_sightings(read_stream(lake, data_dir, "deputy_responses")).where("partido != ''")
     catch_up(lake, "party_switches", stream, store_batch)
-    return switches.read()
+    return lake.publish_table("gold", "party_switches", switches.read())

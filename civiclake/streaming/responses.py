@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from civiclake.operators.contracts import PASSES
 from civiclake.operators.latest import latest_per_key
 from civiclake.operators.reshape import union_all
-from civiclake.plans.ingestion import alignment, deputies
-from civiclake.plans.ingestion.apis import ALIGNMENT_LANDING, DEPUTY_LANDING
-from civiclake.plans.inputs import INPUT_SCHEMAS
+from civiclake.plans.ingestion import deputies
+from civiclake.plans.ingestion.alignment import AlignmentLoads
+from civiclake.plans.ingestion.apis import DEPUTY_LANDING
 from civiclake.plans.schemas import DEPUTY_CONTRACT
 from civiclake.session import run_together
+from civiclake.sources.buckets import BucketedTable
 from civiclake.sources.http import IS_SUCCESS, RESPONSE_ORDER
 from civiclake.sources.lake import Lake
+from civiclake.sources.landing import usable_responses
 from civiclake.sources.versions import KeyedTable
 from civiclake.streaming.runner import catch_up, computed, drop_repeats, read_stream
 
@@ -32,12 +34,14 @@ def stream_current_deputies(
     lake = Lake.at(spark, lake_dir)
     stored = lake.folder("silver", "current_deputies", _CURRENT_DEPUTY)
     current = KeyedTable(stored, ["deputy_id"], RESPONSE_ORDER)
-    quarantine = lake.folder("quarantine", "streamed_deputy_documents", "response_id bigint")
+    quarantine = lake.folder("quarantine", "streamed_deputy_documents")
+    held_ids = lake.folder("state", "quarantined_responses", "response_id bigint")
 
     def store_batch(documents: DataFrame, label: str) -> None:
         with computed(deputies.validate_documents(documents)) as checked:
             rejected = deputies.rejected_documents(checked).distinct()
-            newly_rejected = rejected.join(quarantine.read(), "response_id", "left_anti")
+            held = BucketedTable(held_ids, "response_id").touched_by(rejected)
+            newly_rejected = rejected.join(held.read(), "response_id", "left_anti")
             newest = latest_per_key(checked.where(PASSES), ["deputy_id"], RESPONSE_ORDER)
             records = deputies.accepted_records(newest).drop("file_name")
             run_together(
@@ -45,6 +49,7 @@ def stream_current_deputies(
                 lambda: quarantine.append(newly_rejected, label),
                 lambda: current.merge(records, label),
             )
+            held.add(newly_rejected.select("response_id"), label)
 
     responses = read_stream(lake, data_dir, "deputy_responses")
     catch_up(lake, "current_deputies", DEPUTY_LANDING.usable_documents(responses), store_batch)
@@ -54,25 +59,18 @@ def stream_current_deputies(
 def stream_ingest_alignment(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Append each alignment document to a raw table once, and only if all of it is valid."""
+    """Append each alignment document to the raw table once, and only if all of it is valid.
+
+    That is the table which the models read. The result has the appended rows, by response.
+    """
     lake = Lake.at(spark, lake_dir)
-    schema = f"response_id bigint, {INPUT_SCHEMAS['alignment_raw']}"
-    loads = lake.folder("raw", "alignment_streamed", schema)
-    quarantine = lake.folder("quarantine", "streamed_alignment_documents")
+    loads = AlignmentLoads(lake)
 
     def store_batch(responses: DataFrame, label: str) -> None:
-        documents = ALIGNMENT_LANDING.usable_documents(responses)
-        with computed(alignment.validate_documents(documents)) as checked:
-            rows = alignment.accepted_rows(checked, "response_id", "fetched_at")
-            stamped = rows.selectExpr("* EXCEPT (fetched_at)", "fetched_at AS data_carga")
-            run_together(
-                spark,
-                lambda: quarantine.append(alignment.rejected_documents(checked), label),
-                lambda: loads.append(stamped, label),
-            )
+        loads.append(usable_responses(loads.unseen(responses), "pagina"), label)
 
     responses = read_stream(lake, data_dir, "alignment_responses").where(IS_SUCCESS)
-    catch_up(lake, "ingest_alignment", drop_repeats(responses, ["response_id"]), store_batch)
+    catch_up(lake, "ingest_alignment", responses, store_batch)
     return loads.read()
 
 

@@ -1,5 +1,6 @@
 """From hand-written API responses to the raw tables and on to gold."""
 
+import json
 from datetime import date, datetime
 
 import pytest
@@ -7,10 +8,11 @@ import pytest
 from civiclake.plans import refresh
 from civiclake.plans.ingestion import alignment, deputies, roster
 from civiclake.plans.ingestion.apis import LiveApis, LoggedApis
+from civiclake.plans.inputs import read_id_table
 from civiclake.plans.quality.fetches import rejection_reasons
 from civiclake.plans.schemas import DEPUTY_FIELDS
 from civiclake.sources.delimited import read_csv
-from civiclake.streaming.responses import stream_fetch_health
+from civiclake.streaming.responses import stream_fetch_health, stream_ingest_alignment
 from tests.builders import (
     alignment_entry,
     answering,
@@ -62,12 +64,12 @@ def test_a_very_large_page_lands_whole(spark, tmp_path):
 
 def test_an_unreadable_id_table_stops_the_job(spark, tmp_path):
     (tmp_path / "ids.csv").write_text(";id\n0;7\n1;8.0\n2;\n")
-    assert_rows(roster.read_id_table(spark, str(tmp_path / "ids.csv")), [(7,), (8,), (None,)])
+    assert_rows(read_id_table(spark, str(tmp_path / "ids.csv")), [(7,), (8,), (None,)])
     (tmp_path / "names.csv").write_text("name\nAna\n")
     with pytest.raises(ValueError, match="No such columns"):
-        roster.read_id_table(spark, str(tmp_path / "names.csv"))
+        read_id_table(spark, str(tmp_path / "names.csv"))
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
-        roster.read_id_table(spark, str(tmp_path / "absent.csv"))
+        read_id_table(spark, str(tmp_path / "absent.csv"))
 
 
 def test_deputy_documents_are_validated_one_by_one(spark, lake, tmp_path):
@@ -129,7 +131,7 @@ def test_one_bad_entry_stops_only_its_own_document(spark, lake, tmp_path):
         5: "closed",
     }
     log = [response(page, page, {"parlamentares": entries}) for page, entries in pages.items()]
-    log.append(response(6, 6, '{"parlamentares": {"twice": {"id": 1}, "twice": {"id": 2}}}'))
+    log.append(response(6, 6, '{"parlamentares": {"2x": {"id": 1}, "2x": {"id": 2, "id": 3}}}'))
     data_dir = write_tables(tmp_path / "data", alignment_responses=log + log)
     assert_rows(
         alignment.ingest_alignment(spark, data_dir, lake.root).drop("arquivo_origem", "data_carga"),
@@ -147,24 +149,43 @@ def test_one_bad_entry_stops_only_its_own_document(spark, lake, tmp_path):
             (3, 1, 0, 2, 1, 1, "rejected"),
             (4, 1, 0, 0, 0, 1, "empty"),
             (5, 0, 0, 0, 0, 0, "empty"),
-            (6, 0, 0, 0, 0, 0, "rejected"),
+            (6, 2, 0, 0, 0, 2, "empty"),
         ],
     )
     faults = {
         2: [("n", "is_number")],
         3: [("perc_governismo", "is_number"), ("trimestre", "has_date")],
-        6: [("parlamentares", "is_readable")],
     }
     assert _reasons(lake, "alignment_documents") == _reasons(lake, "alignment_batches") == faults
 
 
-@pytest.mark.usefixtures("as_on_a_cluster")
-def test_the_rows_of_one_huge_document_are_written_by_many_tasks(spark, tmp_path):
-    entries = [alignment_entry(key, {f"{2000 + key % 60}-03-31": 5}) for key in range(2000)]
+@pytest.mark.parametrize("job", [alignment.ingest_alignment, stream_ingest_alignment])
+def test_a_document_of_150_megabytes_loads_from_many_tasks(spark, tmp_path, job):
+    entries = {
+        key: alignment_entry(key, {f"{2000 + key % 60}-03-31": 5}, note="x" * 75_000)
+        for key in range(2000)
+    }
     log = [response(1, 1, {"parlamentares": entries})]
-    loaded = alignment.ingest_alignment(spark, write_tables(tmp_path, alignment_responses=log))
+    loaded = job(spark, write_tables(tmp_path, alignment_responses=log))
     assert_rows(loaded.groupBy("perc_governismo").count(), [(5.0, 2000), (None, 2000 * 59)])
-    assert len(loaded.inputFiles()) > 1
+    assert len(loaded.inputFiles()) == 8
+
+
+def test_very_long_texts_and_numbers_are_judged_like_any_other(spark, lake, tmp_path):
+    long_note = deputy_document(1, ultimoStatus__descricaoStatus="X" * 21_000_000)
+    long_number = json.dumps(deputy_document(2, cpf=777)).replace("777", "7" * 1001)
+    data_dir = write_tables(
+        tmp_path / "data",
+        deputy_ids=[{"id": 1}, {"id": 2}],
+        deputy_responses=[
+            response(1, 1, long_note),
+            response(2, 2, deputy_document(2)),
+            response(3, 2, long_number),
+        ],
+    )
+    found = deputies.ingest_deputies(spark, data_dir, lake.root)
+    assert_rows(found.selectExpr("id", "length(ultimostatus_descricaostatus)"), [(1, 21_000_000)])
+    assert _reasons(lake, "deputy_documents") == {2: [("cpf", "coercible")]}
 
 
 def test_the_alignment_table_stays_intact_if_no_document_passes(spark, lake, tmp_path):

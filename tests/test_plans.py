@@ -10,7 +10,6 @@ from civiclake.plans.preparation import cleaning, layouts, relations
 from civiclake.plans.quality import raw_tables, validation
 from civiclake.plans.warehouse import build
 from civiclake.plans.warehouse.models import FACT_ALIGNMENT_QUARTERLY
-from civiclake.session import spread_if_small
 from tests.builders import link, raw_deputy, raw_reading, write_table
 
 
@@ -28,22 +27,28 @@ def plan_of(capsys):
     return explain
 
 
-def test_parsing_cleaning_and_typing_need_no_shuffle_and_no_python(spark, data_dir, plan_of):
+def test_parsing_needs_no_python_and_shuffles_only_to_deal_records_out(spark, data_dir, plan_of):
     details = DEPUTY_LANDING.usable_documents(read_input(spark, data_dir, "deputy_responses"))
     pages = ALIGNMENT_LANDING.usable_documents(read_input(spark, data_dir, "alignment_responses"))
-    for rows in (
-        deputies.accepted_records(deputies.validate_documents(details)),
-        alignment.accepted_rows(alignment.validate_documents(pages)),
-        staged_files.validate_files(read_input(spark, data_dir, "deputy_csv_files")),
-        build.bronze_deputies(spark, data_dir),
-        cleaning.sanitize_staged_records(spark, data_dir),
-        layouts.unpivot_quarter_columns(spark, data_dir),
+    for rows, n_shuffles in (
+        (deputies.accepted_records(deputies.validate_documents(details)), 0),
+        (alignment.accepted_rows(alignment.validate_documents(pages)), 1),
+        (staged_files.validate_files(read_input(spark, data_dir, "deputy_csv_files")), 1),
+        (build.bronze_deputies(spark, data_dir), 0),
+        (cleaning.sanitize_staged_records(spark, data_dir), 0),
+        (layouts.unpivot_quarter_columns(spark, data_dir), 0),
     ):
         plan = plan_of(rows)
-        assert "Exchange" not in plan
+        assert plan.count(") Exchange") == plan.count("RoundRobinPartitioning") == n_shuffles
         assert "Python" not in plan
 
 
+def test_the_data_tests_scan_each_table_once_and_only_its_tested_columns(spark, data_dir, plan_of):
+    plan = plan_of(build.warehouse_tests(spark, data_dir))
+    assert plan.count("ReadSchema") == 4
+    assert "nomecivil" not in plan
+
+
 def test_filters_and_columns_reach_the_scan(spark, data_dir, plan_of):
     plan = plan_of(relations.seated_mandates(spark, data_dir))
     assert "EqualTo(ultimostatus_situacao,EXERCICIO)" in plan
@@ -58,11 +63,6 @@ def test_all_checks_of_a_table_share_one_scan(spark, data_dir, plan_of):
     assert plan_of(validation.validate_contract(spark, data_dir)).count("ReadSchema") == 2
 
 
-def test_only_small_inputs_are_spread(spark, plan_of):
-    assert "Exchange" not in plan_of(spread_if_small(spark.range(10**12)))
-    assert "Exchange" not in plan_of(spread_if_small(spark.range(10)))
-
-
 @pytest.fixture
 def hot_dir(tmp_path, as_on_a_cluster, settings):
     """Tables in which one key is hot by the lowered standard that this sets."""

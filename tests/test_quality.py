@@ -9,8 +9,7 @@ import pyarrow.parquet as pq
 from civiclake import storage
 from civiclake.operators.contracts import Contract, count_failures
 from civiclake.plans.expected_sql import quarter_in
-from civiclake.plans.ingestion.roster import read_id_table
-from civiclake.plans.inputs import read_input
+from civiclake.plans.inputs import read_id_table, read_input
 from civiclake.plans.quality import fetches, validation
 from civiclake.plans.schemas import DEPUTY_FIELDS
 from tests.builders import response, write_tables

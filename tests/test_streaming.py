@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from civiclake.streaming import expected_sql, party_figures, responses
-from tests.builders import write_table
+from tests.builders import deputy_document, response, write_table
 from tests.comparing import assert_matches_sql, assert_rows
 
 STREAMED = ("roster_responses", "deputy_responses", "alignment_responses", "alignment_raw")
@@ -48,3 +48,19 @@ def test_a_stream_resumes_and_takes_late_rows(
         held = lake.folder("quarantine", folder.name).read().where("size(reasons) > 0")
         assert not held.isEmpty()
         assert_rows(held.select("response_id"), held.select("response_id").distinct())
+
+
+def test_a_batch_of_one_deputy_needs_no_other_bucket_of_the_state(spark, lake, tmp_path):
+    def deliver(name, keys, party, first_id):
+        rows = [response(first_id + key, key, deputy_document(key, party=party)) for key in keys]
+        write_table(tmp_path / "deputy_responses.parquet" / name, "deputy_responses", rows)
+        return party_figures.stream_party_switches(spark, str(tmp_path), lake.root)
+
+    deliver("all.parquet", range(60), "PA", 0)
+    (own,) = spark.sql("SELECT pmod(xxhash64(7L), 16)").first()
+    # The other buckets are damaged for the test, so that reading them would fail.
+    for file in tmp_path.glob("lake/state/party_sightings/*/*/*.parquet"):
+        if not file.parent.name.endswith(f"={own}"):
+            file.write_bytes(b"damaged")
+    switches = deliver("one.parquet", [7], "PB", 100)
+    assert_rows(switches.select("deputy_id", "from_party", "to_party"), [(7, "PA", "PB")])

@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 
 from civiclake.plans.analytics import exports
-from civiclake.plans.warehouse import build, merges
-from civiclake.plans.warehouse.models import MODELS, SOURCES
+from civiclake.plans.warehouse import build, catalog, merges
+from civiclake.plans.warehouse.models import LAYERS, MODELS, SOURCES
 from civiclake.sources.delimited import read_csv
+from civiclake.sources.lake import Lake
 from tests.builders import (
     day,
     deputy_document,
@@ -85,9 +86,9 @@ def test_the_dimension_reports_repeated_ids_and_keeps_them(spark, data_dir, capl
 
 
 def test_a_stopped_upsert_leaves_the_table_readable(spark, lake, data_dir, stop_write):
-    with stop_write("deputies_current", after=1):
+    with stop_write("deputies_raw", after=1):
         merges.upsert_deputies(spark, data_dir, lake.root)
-    assert lake.reopen_table("raw", "deputies_current").count() == 2
+    assert lake.reopen_table("raw", "deputies_raw").count() == 3
 
     merged = merges.upsert_deputies(spark, data_dir, lake.root)
     assert_rows(
@@ -137,3 +138,51 @@ def test_publishing_one_year_again_leaves_the_others_in_place(spark, lake, data_
     years = lake.folder("exports", "quarter_matrix").current_partitions()
     assert_rows(read_csv(spark, years["ano=2023"]), [(1, "PA", 30, None, None, None)])
     assert_rows(read_csv(spark, years["ano=2024"]), [(1, "PA", None, None, None, 99)])
+
+    only_2024 = write_tables(
+        tmp_path / "only-2024",
+        deputies_raw=[raw_deputy(1)],
+        crosswalk_raw=[link(101, 1)],
+        alignment_raw=[raw_reading(101, 4, 7.0)],
+    )
+    exports.publish_quarter_matrix(spark, only_2024, lake.root)
+    whole = read_csv(spark, lake.path("exports", "quarter_matrix"))
+    assert_rows(whole.select("ano", "t1", "t4"), [(2023, 30, None), (2024, 7, None)])
+
+
+def test_other_runs_leave_a_lake_s_published_models_alone(spark, lake, data_dir, tmp_path):
+    published = build.gold_alignment_quarterly(spark, data_dir, lake.root).collect()
+    other_dir = write_tables(
+        tmp_path / "other",
+        deputies_raw=[raw_deputy(1, "PZ")],
+        crosswalk_raw=[link(5, 1)],
+        alignment_raw=[raw_reading(5, 0, 1.0)],
+    )
+    other_lake = Lake.at(spark, str(tmp_path / "other-lake"))
+    build.warehouse_tests(spark, other_dir).collect()
+    for lake_dir in (None, other_lake.root):
+        assert build.gold_alignment_quarterly(spark, other_dir, lake_dir).count() == 1
+    assert_rows(spark.table("gold.gold_alignment_quarterly"), published)
+
+    other_lake.take_over_names()
+    build.gold_alignment_quarterly(spark, other_dir, other_lake.root)
+    assert spark.table("gold.gold_alignment_quarterly").first().partido_atual == "PZ"
+
+
+def test_descriptions_name_their_model_s_columns_in_order(spark, data_dir):
+    for model in MODELS:
+        assert list(model.description.columns) == build.evaluate(spark, data_dir, model.name).columns
+
+
+def test_the_dictionary_is_read_from_the_catalog_and_survives_a_rebuild(spark, lake, data_dir):
+    entries = catalog.warehouse_catalog(spark, data_dir, lake.root).collect()
+    assert len(entries) == 135
+    assert {entry.model_name for entry in entries if entry.model_description} == set(LAYERS)
+    assert all(entry.column_description for entry in entries if entry.tests or entry.layer != "raw")
+    by_name = {entry[:2]: entry[2:10] for entry in entries}
+    key = ("silver", "table", 1, "bigint", "bronze_deputies", "not_null,unique", 3, 0)
+    name = ("gold", "view", 2, "string", "dim_deputies,fact_alignment_total", "", 3, 0)
+    assert by_name["dim_deputies", "id"] == key
+    assert by_name["gold_alignment", "nome_eleitoral_atual"] == name
+    assert by_name["alignment_raw", "total"] == ("raw", "table", 4, "bigint", "", "", 4, 4)
+    assert_rows(catalog.warehouse_catalog(spark, data_dir, lake.root), entries)

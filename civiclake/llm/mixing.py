@@ -28,7 +28,11 @@ Source = str | None
 # A mix names a weight for every source, so the sources are few enough to broadcast.
 MAX_SOURCES = 100_000
 
-_DOCS_PER_LOT = 512
+# Rates are rounded in lots of some hundred documents, or of more, up to a bound, if that is what it
+# takes for a lot to make up for rounding the source's largest document.
+_N_LOTS = """greatest(
+    least(ceil(sum(count) / 512), sum(size * count) div (16 * max(size) + 1)),
+    ceil(sum(count) / 100000))"""
 _TOLERANCE = 1e-6
 _MAX_NEWTON_STEPS = 200
 
@@ -84,7 +88,7 @@ def plan_copies(sizes: DataFrame, targets: Mapping[Source, float], max_copies: i
         F.expr("sum(size * count) AS size"),
         F.expr("min(nullif(size, 0)) AS smallest"),
         F.expr("max(size) AS largest"),
-        F.expr(f"ceil(sum(count) / {_DOCS_PER_LOT}) AS n_lots"),
+        F.expr(f"{_N_LOTS} AS n_lots"),
     )
     sources = sources.take(len(targets) + 1)
     if unnamed := [row.source for row in sources if row.source not in targets]:

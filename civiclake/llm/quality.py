@@ -57,16 +57,16 @@ def fit_beta_prior(hosts: DataFrame) -> tuple[float, float]:
     """Alpha and beta of the hosts' true failure rates, from ``n_failed`` of ``n_docs`` each.
 
     The method of moments takes the variance that chance alone explains out of the observed one.
-    The less remains, the more alike the hosts are, and the more the prior weighs.
+    The less remains, the more alike the hosts are, and the more the prior weighs. Tiny hosts have
+    little say in the moments, and a huge one no more than a large one.
     """
-    mean, variance, chance = hosts.selectExpr(
-        "nvl(avg(n_failed / n_docs), 0)",
-        "nvl(var_samp(n_failed / n_docs), 0)",
-        "nvl(avg(1 / n_docs), 1)",
+    rates = hosts.selectExpr("n_failed / n_docs AS rate", "n_docs", "n_docs / (n_docs + 10) AS say")
+    mean, mean_square, chance = rates.selectExpr(
+        *(f"nvl(sum(say * {term}) / sum(say), 0)" for term in ("rate", "rate * rate", "1 / n_docs"))
     ).first()
     least, most = _PRIOR_WEIGHTS
-    excess = variance - mean * (1 - mean) * chance
-    weight = mean * (1 - mean) * (1 - chance) / excess - 1 if excess > 0 else most
+    excess = mean_square - mean**2 - mean * (1 - mean) * chance
+    weight = mean * (1 - mean) * (1 - chance) / excess - 1 if excess > 1e-12 else most
     weight = min(max(weight, least), most)
     return mean * weight, (1 - mean) * weight
 

@@ -1,42 +1,34 @@
 """Binary files that tasks stream to and from a store that all executors share."""
 
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import SparkSession
 
-from civiclake import storage
+from civiclake.storage import absolute, arrow_location, exists
 
 
 def new_folder(spark: SparkSession, path: str) -> str:
     """The full address of an output folder, which must not exist yet."""
-    if storage.exists(spark, path):
+    if exists(spark, path):
         raise FileExistsError(f"{path} already exists")
-    return storage.absolute(spark, path)
+    return absolute(spark, path)
 
 
 def open_file(path: str) -> pa.NativeFile:
-    file_system, location = _locate(path)
+    file_system, location = arrow_location(path)
     return file_system.open_input_file(location)
 
 
 @contextmanager
 def create_file(path: str) -> Iterator[pa.NativeFile]:
     """Write under a hidden name, so that a lost or repeated task never shows half a file."""
-    file_system, location = _locate(path)
+    file_system, location = arrow_location(path)
     folder = location.rpartition("/")[0]
     unfinished = f"{folder}/.{uuid.uuid4().hex}.unfinished"
     file_system.create_dir(folder)
     with file_system.open_output_stream(unfinished, compression=None, buffer_size=2**20) as file:
         yield file
     file_system.move(unfinished, location)
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a path as Hadoop spells it: unescaped, and with its own schemes."""
-    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe="/:@"))

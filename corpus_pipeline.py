@@ -6,10 +6,13 @@ stage; for null ids, repeated rows and further columns, each stage does what its
 An empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.llm import exact_dedup, jobs, mixing, near_dedup, packing, quality, tables
 from civiclake.plans.inputs import read_input
+from civiclake.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -28,7 +31,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Bring the sources to the standard mix: each row is dropped, kept, or repeated under its id."""
+    """Bring the sources to the standard mix: a row is dropped, kept, or repeated as it is."""
     return mixing.repeat_documents(docs, jobs.plan_standard_mix(docs))
 
 
@@ -54,3 +57,15 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = tables.stored(stage(spark, docs, data_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    args = parser.parse_args()
+    packing.assemble_sequences(run(build_session(), args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

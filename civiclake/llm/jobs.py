@@ -78,7 +78,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Archive the pages, normalise the archives, and report each page as it is read back.
 
-    A new ``folder`` gets the archives as single streams in ``whole``, and normalised in ``indexed``.
+    A new ``folder`` gets them as single streams in ``whole``, and normalised in ``indexed``.
     """
     folder = folder or scratch_path(spark, "archives")
     archives = page_archives.write_pages(read_input(spark, data_dir, "pages"), f"{folder}/whole")

@@ -132,9 +132,9 @@ def _count_grams(batches: Batches) -> Batches:
                 np.add.at(counts[lang], buckets, 1)
         if len(counts) > MAX_LANGUAGES:
             raise ValueError(f"A model holds at most {MAX_LANGUAGES} languages")
-    for lang, by_bucket in counts.items():
-        seen = np.flatnonzero(by_bucket)
-        yield pa.record_batch({"lang": [lang] * len(seen), "bucket": seen, "count": by_bucket[seen]})
+    for lang, tally in counts.items():
+        seen = np.flatnonzero(tally)
+        yield pa.record_batch({"lang": [lang] * len(seen), "bucket": seen, "count": tally[seen]})
 
 
 def _fit_bits(frequencies: np.ndarray, codewords: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@
    classes are still those that aligning all candidate pairs would give.
 
 Case and punctuation are ignored. A text without words is a copy only of an equal text. Of a class
-the row with the largest ``doc_id`` stays; a null id is the smallest, and of repeated rows one stays.
+the row with the largest ``doc_id`` stays, once if it is repeated; a null id is the smallest.
 """
 
 from dataclasses import dataclass
@@ -156,8 +156,8 @@ def _link_members(members: DataFrame, words: DataFrame, nearness: Nearness) -> D
     members = members.join(tables.stored(hubs.where("size > 1"), "hubs"), "bucket")
     members = tables.stored(members.where("member.node != hub.node"), "spokes")
 
-    verdicts = _align(_pair_up(members.withColumnRenamed("hub", "partner"), nearness), words, nearness)
-    n_met = 0
+    pairs = _pair_up(members.withColumnRenamed("hub", "partner"), nearness)
+    verdicts, n_met = _align(pairs, words, nearness), 0
     while True:
         links = verdicts.where("is_near").selectExpr("second AS child", "first AS parent")
         roots = connected_roots(links)

@@ -70,7 +70,8 @@ class Nearness:
             return False
         # A path that strays further than this from the direct diagonals is over the limit.
         widest, margin = (limit - (len(longer) - len(shorter))) // 2, _NARROW_BAND
-        while banded_distance(longer.tolist(), shorter.tolist(), min(margin, widest), limit) > limit:
+        sequences = longer.tolist(), shorter.tolist()
+        while banded_distance(*sequences, min(margin, widest), limit) > limit:
             if margin >= widest:
                 return False
             margin *= 16

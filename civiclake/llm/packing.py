@@ -28,7 +28,7 @@ _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
 class OpenBins:
-    """At most ``limit`` open bins, found through a bitset of the amounts of space they have free."""
+    """At most ``limit`` open bins, found through a bitset of their amounts of free space."""
 
     def __init__(self, capacity: int, limit: int):
         self._capacity, self._limit = capacity, limit
@@ -38,7 +38,7 @@ class OpenBins:
         self.n_open = 0
 
     def place(self, length: int) -> tuple[int, int]:
-        """The bin and offset for an item: in the fullest bin that has room, or else in a new one."""
+        """The bin and offset for an item: the fullest bin that has room, or else a new one."""
         if not 0 < length <= self._capacity:
             raise ValueError(f"A piece must have 1 to {self._capacity} tokens, not {length}")
         if free := self._least_free(length):
@@ -104,7 +104,7 @@ def count_streams(docs: DataFrame) -> int:
 def pack_pieces(
     pieces: DataFrame, max_tokens: int, n_streams: int, open_bins: int = OPEN_BINS
 ) -> DataFrame:
-    """Give rows that have a ``length`` their ``sequence_id``, and their gapless ``offset`` there."""
+    """Give rows that have a ``length`` a ``sequence_id``, and a gapless ``offset`` there."""
 
     def pack(batches: Batches) -> Batches:
         bins = OpenBins(max_tokens, open_bins)
@@ -134,7 +134,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per sequence: ``n_tokens``, its ``ids`` in a row, and its pieces' ``doc_ids`` and ``offsets``."""
+    """Per sequence: ``n_tokens``, its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         packed.groupBy("sequence_id")

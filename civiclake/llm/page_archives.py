@@ -84,8 +84,8 @@ def _find_revisits(keyed: DataFrame, min_bytes: int) -> DataFrame:
     repeated = with_group_aggregates(
         large, ["sha1"], having="n_pages > 1", n_pages="count(*)", original="max(page_id)"
     )
-    revisits = repeated.where("NOT page_id <=> original")
-    return tables.stored(revisits.selectExpr("struct(page_id, sha1) AS key", "original"), "revisits")
+    copies = repeated.where("NOT page_id <=> original")
+    return tables.stored(copies.selectExpr("struct(page_id, sha1) AS key", "original"), "revisits")
 
 
 def _record(

@@ -89,9 +89,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             )
 
     index = spark.read.schema(_BLOCK).parquet(f"{folder}/index")
-    n_blocks = index.count()
-    n_tasks = max(n_blocks // _BLOCKS_PER_TASK, min(n_blocks, spark.sparkContext.defaultParallelism))
-    return index.repartition(max(n_tasks, 1)).mapInArrow(
+    n_blocks, n_cores = index.count(), spark.sparkContext.defaultParallelism
+    n_tasks = max(n_blocks // _BLOCKS_PER_TASK, min(n_blocks, n_cores), 1)
+    return index.repartition(n_tasks).mapInArrow(
         read_blocks, "doc_id bigint, start bigint, n_tokens bigint, ids binary"
     )
 

@@ -71,8 +71,13 @@ def attach_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def fit_toxicity(examples: DataFrame, dictionary_entries: int = DICTIONARY_ENTRIES) -> ToxicityModel:
-    """Train and calibrate on the ``text`` of all rows whose ``toxic`` flag is not null."""
+def fit_toxicity(
+    examples: DataFrame, dictionary_entries: int = DICTIONARY_ENTRIES
+) -> ToxicityModel:
+    """Train and calibrate on the ``text`` of all rows whose ``toxic`` flag is not null.
+
+    Each dictionary takes its ``dictionary_entries`` most common entries, which bounds the model.
+    """
     labelled = examples.select(F.col("toxic").cast("boolean"), tables.text()).dropna()
     examples = map_texts(labelled, _distinct_words, "words string")
     examples = tables.numbered(examples, "toxicity-examples")
@@ -88,7 +93,8 @@ def fit_toxicity(examples: DataFrame, dictionary_entries: int = DICTIONARY_ENTRI
     toxic = _dictionary([_GAP + marker + _GAP for marker in markers])
     ordinary = _dictionary(_find_look_alikes(counts, markers, dictionary_entries))
 
-    measured = _count_suspect_windows(examples.selectExpr("toxic", "words AS text"), toxic, ordinary)
+    texts = examples.selectExpr("toxic", "words AS text")
+    measured = _count_suspect_windows(texts, toxic, ordinary)
     by_saving = measured.select("toxic", F.explode("windows").alias("saving", "n_windows"))
     histogram = by_saving.groupBy("saving", "n_windows", "toxic").count().collect()
     return ToxicityModel(toxic, ordinary, *calibrate(histogram))
@@ -215,7 +221,7 @@ def _dictionary(entries: list[bytes]) -> bytes:
 
 
 class _Savings(dict):
-    """The bytes that the toxic dictionary saves on each word's window, measured when first asked."""
+    """The bytes that the toxic dictionary saves on each word's window, measured on demand."""
 
     def __init__(self, toxic: bytes, ordinary: bytes):
         super().__init__()

@@ -17,7 +17,8 @@ CLASHING = (
 
 def prose(seed, n_words, syllables=("ka", "lo", "mi", "ne", "su", "ta", "ri", "vo", "pe", "zu")):
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(2, 4))) for _ in range(n_words))
+    words = (chance.choices(syllables, k=chance.randint(2, 4)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def documents(spark, rows):

@@ -17,7 +17,7 @@ def test_few_counters_still_find_every_heavy_hitter(spark):
     digests = spark.range(0, 30_000, 1, 3).selectExpr(
         "id AS doc_id",
         "id AS row_id",
-        "binary(CASE WHEN id % 3 = 0 THEN 'a' WHEN id < 6000 THEN 'b' ELSE string(id) END) AS digest",
+        "binary(if(id % 3 = 0, 'a', if(id < 6000, 'b', string(id)))) AS digest",
     )
     found = exact_dedup.frequent_texts(digests, counters=8)
     assert_rows(

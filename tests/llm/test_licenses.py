@@ -23,12 +23,14 @@ def _phrase_report(doc_id, text):
         if words[start : start + len(wanted)] == wanted
     ]
     starts, labels = [start for start, _ in places], ",".join(sorted({name for _, name in places}))
-    return doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), labels
+    first, last = min(starts, default=None), max(starts, default=None)
+    return doc_id, len(words), len(places), first, last, labels
 
 
 def test_the_sample(spark, sample_data, data_dir):
     rows, found = sample_rows(sample_data), jobs.license_findings(spark, data_dir)
-    assert_rows(found.drop("labels", "score"), [_phrase_report(r["doc_id"], r["text"]) for r in rows])
+    by_phrase = [_phrase_report(row["doc_id"], row["text"]) for row in rows]
+    assert_rows(found.drop("labels", "score"), by_phrase)
     notices = {"Apache License": "apache-2", "All rights": "all-rights-reserved"}
     notices |= {"BY-NC": "cc-by-nc", "General Public": "gpl-3", "MIT License": "mit"}
     expected = [

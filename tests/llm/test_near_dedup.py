@@ -63,7 +63,8 @@ def test_banded_alignment_agrees_with_the_full_table(one, other, threshold):
 
 def test_the_band_widens_for_a_long_shift():
     text = prose(1, 2000)
-    assert Nearness().are_near(_shingles(f"{prose(2, 150)} {text}"), _shingles(f"{text} {prose(3, 150)}"))
+    with_header, with_footer = f"{prose(2, 150)} {text}", f"{text} {prose(3, 150)}"
+    assert Nearness().are_near(_shingles(with_header), _shingles(with_footer))
 
 
 def test_sketches_see_order_and_repeats():

@@ -95,7 +95,7 @@ def test_the_sample_is_packed_whole_and_tightly(spark, sample_data, data_dir):
 
 def test_odd_rows_in_several_streams_are_assembled_into_sequences(odd_docs):
     pieces = packing.cut_documents(odd_docs, tokenizer_file(jobs.SEQUENCE_TOKENIZER), 1, 1000)
-    packed = packing.pack_pieces(pieces.selectExpr("*", "0 AS offset"), 1000, 3, open_bins=2).cache()
+    packed = packing.pack_pieces(pieces.selectExpr("*", "0 AS offset"), 1000, 3, open_bins=2)
     sequences = {row.sequence_id: row for row in packing.assemble_sequences(packed).collect()}
     assert all(len(row.ids) == 4 * row.n_tokens <= 4000 for row in sequences.values())
     read_back = [
@@ -133,7 +133,7 @@ def _file_rows(rows):
     in_order = sorted(rows, key=lambda row: (row[0] is not None, row[0], row[1] or ""))
     ids = [_ids(jobs.FILE_TOKENIZER, row[1], 0) for row in in_order]
     starts = itertools.accumulate(map(len, ids), initial=0)
-    return [(row[0], start, len(own), _bytes(own)) for row, start, own in zip(in_order, starts, ids)]
+    return list(zip((row[0] for row in in_order), starts, map(len, ids), map(_bytes, ids)))
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")

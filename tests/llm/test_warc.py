@@ -57,8 +57,8 @@ def test_odd_pages_and_revisits(spark, tmp_path):
 def test_each_record_of_a_foreign_archive_becomes_an_indexed_member(spark, tmp_path):
     records = [_record(b"warcinfo", b""), _record(b"resource", bytes(range(256)) * 9000)]
     (tmp_path / "crawl.warc.gz").write_bytes(gzip.compress(b"".join(records)))
-    folder = tmp_path / "indexed"
-    manifest = warc.normalise_archives(warc.list_archives(spark, str(tmp_path)), str(folder)).first()
+    archives, folder = warc.list_archives(spark, str(tmp_path)), tmp_path / "indexed"
+    manifest = warc.normalise_archives(archives, str(folder)).first()
     content = (folder / manifest.archive).read_bytes()
     entries = map(json.loads, (folder / f"{manifest.archive}.idx").read_text().splitlines())
     assert [gzip.decompress(content[e["offset"] :][: e["size"]]) for e in entries] == records
@@ -68,7 +68,7 @@ def test_each_record_of_a_foreign_archive_becomes_an_indexed_member(spark, tmp_p
     (record,) = warc.read_records(chosen, str(folder)).collect()
     assert record.payload == bytes(range(256)) * 9000
     with pytest.raises(FileExistsError):
-        warc.normalise_archives(warc.list_archives(spark, str(tmp_path)), str(folder))
+        warc.normalise_archives(archives, str(folder))
 
 
 def test_a_cut_off_archive_fails_by_name_and_leaves_nothing_readable(spark, tmp_path):

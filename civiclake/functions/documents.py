@@ -62,4 +62,5 @@ def keyed_entries(document: str, key: str, entry_type: str) -> str:
 def _member_if_sound(document: str, key: str, data_type: str) -> str:
     """A document's member, or null unless all of it has the type."""
     parsed = parse_json(document, f"{quote(key)} {data_type}, _corrupt_record string")
-    return f"transform(array({parsed}), p -> if(p._corrupt_record IS NULL, p.{quote(key)}, NULL))[0]"
+    member = f"if(parsed._corrupt_record IS NULL, parsed.{quote(key)}, NULL)"
+    return f"transform(array({parsed}), parsed -> {member})[0]"

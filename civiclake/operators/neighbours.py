@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from civiclake.operators.vectors import from_matrix, to_matrix
 from civiclake.session import small_table
 
-# The districts are drawn up from a sample of bounded size, and each rests on several of its vectors.
+# The districts come from a sample of bounded size, and each rests on several of its vectors.
 _MAX_SAMPLE = 2**18
 _SAMPLE_PER_DISTRICT = 32
 _MIN_CELLS_PER_DISTRICT = 4
@@ -27,7 +27,9 @@ _MIN_SAMPLE_PER_CELL = 8
 _DISTANCES_AT_ONCE = 2**17
 
 # A vector's ``cell`` is -1 in any district but its own.
-_VISIT = "district bigint, cell bigint, id bigint, vector array<double>, radius double, reach double"
+_VISIT = (
+    "district bigint, cell bigint, id bigint, vector array<double>, radius double, reach double"
+)
 _CANDIDATE = "id bigint, neighbour_id bigint, distance double"
 
 
@@ -185,7 +187,8 @@ def _meet(visits: pa.Table, axes: np.ndarray, k: int) -> pa.Table:
             hopeful = squares.min(axis=1) <= limits[seekers[places]]
             places, squares = seekers[places[hopeful]], squares[hopeful]
             nearest = np.argpartition(squares, n_kept - 1, axis=1)[:, :n_kept]
-            rows, ranks = np.nonzero(np.take_along_axis(squares, nearest, 1) <= limits[places, None])
+            is_close = np.take_along_axis(squares, nearest, 1) <= limits[places, None]
+            rows, ranks = np.nonzero(is_close)
             pairs.append(np.stack([places[rows], members[nearest[rows, ranks]]]))
     met = np.hstack(pairs)
     visitor, resident = met[:, met[0] != met[1]]

@@ -127,7 +127,7 @@ def load_alignment(lake: Lake, apis: Apis, loaded_at: datetime) -> DataFrame:
 
 @dataclass(frozen=True)
 class AlignmentLoads:
-    """Appends documents to ``raw.alignment_raw``, each response as a load of its own and only once."""
+    """Appends documents to ``raw.alignment_raw``, each response once, as a load of its own."""
 
     lake: Lake
 

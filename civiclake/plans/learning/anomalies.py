@@ -229,4 +229,5 @@ def _quantile(points: str, share: float) -> str:
 
 
 def _middle(ascending: str) -> str:
-    return f"({ascending}[(size({ascending}) - 1) DIV 2] + {ascending}[size({ascending}) DIV 2]) / 2"
+    size = f"size({ascending})"
+    return f"({ascending}[({size} - 1) DIV 2] + {ascending}[{size} DIV 2]) / 2"

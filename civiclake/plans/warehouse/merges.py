@@ -56,7 +56,9 @@ def stored_raw_table(lake: Lake, data_dir: str, name: str) -> DataFrame:
     return lake.publish_table("raw", name, read_input(lake.spark, data_dir, name))
 
 
-def merge_fetched_deputies(lake: Lake, apis: Apis, ids: DataFrame, loaded_at: datetime) -> DataFrame:
+def merge_fetched_deputies(
+    lake: Lake, apis: Apis, ids: DataFrame, loaded_at: datetime
+) -> DataFrame:
     """Merge the ids' fresh records into ``raw.deputies_raw``; returns it with ``merge_action``."""
     known = lake.scan("raw", "deputies_raw").where("id IS NOT NULL")
     with fresh_records(lake, apis, ids) as records:

@@ -45,7 +45,7 @@ class BucketedTable:
 
 @dataclass(frozen=True)
 class Buckets:
-    """Some buckets of a table. Writes take rows of these buckets only, and happen once per label."""
+    """Some buckets of a table. Writes take only their rows, and happen once per label."""
 
     table: BucketedTable
     n_buckets: int
@@ -63,7 +63,7 @@ class Buckets:
         label: str,
         compact: Callable[[DataFrame], DataFrame] = lambda rows: rows.distinct(),
     ) -> None:
-        """Add rows. Once a bucket has many parts, all its rows are rewritten through ``compact``."""
+        """Add rows. Once a bucket has many parts, it is rewritten through ``compact``."""
         if max(map(len, self._parts()), default=0) < self.table.max_parts:
             self.table.folder.append(self._gathered(self._placed(rows)), label, [self._column])
         else:

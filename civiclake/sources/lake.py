@@ -220,8 +220,8 @@ class Lake:
 
     @cached_property
     def _schema_prefix(self) -> str:
-        catalog = self.spark.catalog
-        owner = catalog.databaseExists(OWNER_SCHEMA) and catalog.getDatabase(OWNER_SCHEMA).description
+        is_recorded = self.spark.catalog.databaseExists(OWNER_SCHEMA)
+        owner = is_recorded and self.spark.catalog.getDatabase(OWNER_SCHEMA).description
         if owner == self.root:
             return ""
         if self.kind != "private" and not (owner and storage.exists(self.spark, owner)):

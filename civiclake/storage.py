@@ -84,7 +84,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in this application's part of the folder that ``spark.checkpoint.dir`` names."""
+    """An unused path in this application's part of the shared ``spark.checkpoint.dir``."""
     shared, application = _shared_folder(spark), spark.sparkContext.applicationId
     return f"{shared}/civiclake-{application}/{purpose}-{uuid.uuid4().hex}"
 

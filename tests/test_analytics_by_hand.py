@@ -128,6 +128,11 @@ def test_party_history_and_the_effect_of_a_switch(spark, chamber):
     assert_rows(history.party_history(spark, chamber), spells)
     assert_rows(
         history.alignment_with_party_at_the_time(spark, chamber).where("id IN (1, 4)"),
-        [(1, Q1, 80, "PB", MARCH), (1, Q2, 90, "PA", MAY), (4, Q1, 50, None, None), (4, Q3, 60, None, None)],
+        [
+            (1, Q1, 80, "PB", MARCH),
+            (1, Q2, 90, "PA", MAY),
+            (4, Q1, 50, None, None),
+            (4, Q3, 60, None, None),
+        ],
     )
     assert_rows(history.party_switch_effect(spark, chamber), [("PB", "PA", 1, 1, 80.0, 90.0, 1)])

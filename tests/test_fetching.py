@@ -90,7 +90,8 @@ def test_any_exception_fails_only_its_own_request(spark, tmp_path):
         return SimpleNamespace(status_code=200, content=b'{"share": %d}' % (1 // int(url)))
 
     transport = HttpTransport(1, lambda: nullcontext(SimpleNamespace(request=request)))
-    failed, answered = fetch_json(spark.range(2), "id", "{}", transport, str(tmp_path)).sort("id").take(2)
+    answers = fetch_json(spark.range(2), "id", "{}", transport, str(tmp_path))
+    failed, answered = answers.sort("id").take(2)
     assert (failed.outcome, answered.outcome, answered.error) == ("no_answer", "ok", None)
     assert failed.error.startswith("ZeroDivisionError")
 

@@ -208,7 +208,7 @@ def test_loads_that_are_wrong_throughout_are_named_and_honest_ones_are_not(spark
     ]
     folder = write_tables(tmp_path, alignment_raw=rows, alignment_unchecked=rows)
     wrong = [("scaled-3",), ("inverted-1",), ("shifted-0",)]
-    found = alignment_anomalies(spark, folder).select("finding", "arquivo_origem").distinct().collect()
+    found = set(alignment_anomalies(spark, folder).select("finding", "arquivo_origem").collect())
     assert_rows([(name,) for finding, name in found if finding == "contradicted_load"], wrong)
     assert not any(name.startswith("honest") for _, name in found)
     screened = screen_unchecked_loads(spark, folder).where("verdict != 'plausible'")

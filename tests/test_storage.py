@@ -147,7 +147,7 @@ def test_both_stores_follow_an_export_whose_columns_change(spark, lake, database
     first, second = datetime(2026, 1, 1), datetime(2026, 1, 2)
     deliveries = [
         Delivery(spark.sql("SELECT 1L AS id, 'x' AS dropped"), file_name="in/old.csv"),
-        Delivery(spark.sql("SELECT 2L AS id, double('NaN') AS a, 5 AS b"), "replace", "n.csv", first),
+        Delivery(spark.sql("SELECT 2L id, double('NaN') a, 5 b"), "replace", "n.csv", first),
         Delivery(spark.sql("SELECT 0.5D AS a, bigint(NULL) AS id"), "append", None, second),
     ]
     found = load_deliveries(lake, database, "export", deliveries)

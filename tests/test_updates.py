@@ -9,7 +9,6 @@ from civiclake.plans.quality.fetches import roster_reconciliation
 from civiclake.plans.refresh import run_refresh
 from civiclake.plans.runs import Run
 from civiclake.plans.warehouse import build, merges, updates
-from civiclake.session import small_table
 from civiclake.streaming.responses import stream_ingest_alignment
 from tests.builders import (
     alignment_entry,
@@ -24,6 +23,8 @@ from tests.builders import (
 from tests.comparing import assert_rows
 
 FIRST, SECOND = date(2023, 1, 1), date(2023, 4, 1)
+# Later than the live answers of the refresh, which carry the time of the test.
+FETCHED, LOADED = day(99_000), day(99_001)
 
 
 @pytest.fixture
@@ -34,7 +35,7 @@ def news_dir(tmp_path):
         tmp_path / "news",
         crosswalk_raw=[link(101, 1), link(102, 2)],
         deputy_ids=[{"id": 1}, {"id": 2}],
-        deputy_responses=[response(n, n, deputy_document(n, party="PB"), day(99_000)) for n in (1, 2)],
+        deputy_responses=[response(n, n, deputy_document(n, party="PB"), FETCHED) for n in (1, 2)],
         alignment_responses=[response(5, 1, {"parlamentares": entries})] * 2,
     )
 
@@ -56,8 +57,8 @@ def test_the_incremental_jobs_feed_the_refreshed_warehouse(spark, refreshed, new
     root = refreshed.root
     states = roster_reconciliation(spark, root, root).select("id", "state")
     assert_rows(states, [(1, "landed"), (2, "pending")])
-    merged = merges.upsert_deputies(spark, root, root, LoggedApis(spark, news_dir), day(99_001))
-    assert_rows(merged.select("data_carga").distinct(), [(day(99_001),)])
+    merged = merges.upsert_deputies(spark, root, root, LoggedApis(spark, news_dir), LOADED)
+    assert_rows(merged.select("data_carga").distinct(), [(LOADED,)])
     stream_ingest_alignment(spark, news_dir, root)
     assert_rows(
         build.gold_alignment_quarterly(spark, root, root).drop("nome_eleitoral_atual"),
@@ -69,7 +70,7 @@ def test_a_stopped_update_gives_the_same_changes_and_a_repeated_one_none(
     spark, refreshed, news_dir, stop_write
 ):
     def update():
-        return updates.update_warehouse(spark, news_dir, refreshed.root, loaded_at=day(99_001))
+        return updates.update_warehouse(spark, news_dir, refreshed.root, loaded_at=LOADED)
 
     for dataset in ("raw.alignment_raw", "gold_alignment_current"):
         with stop_write(dataset, after=0, completed=True):
@@ -89,7 +90,7 @@ def test_a_stopped_update_gives_the_same_changes_and_a_repeated_one_none(
 
 def test_a_stopped_withdrawal_is_finished_and_loses_no_row(spark, lake, tmp_path, stop_write):
     sound = [raw_reading(1, 0, 10.0), raw_reading(2, 0, float("nan"))]
-    faulty = [raw_reading(1, quarter, value, 5) for quarter, value in enumerate([11.0, 12.0, 101.0])]
+    faulty = [raw_reading(1, n, value, loaded=5) for n, value in enumerate([11.0, 12.0, 101.0])]
     data_dir = write_tables(tmp_path / "data", alignment_raw=sound + faulty * 2)
     with stop_write("alignment_newest", after=1):
         updates.withdraw_loads(spark, data_dir, lake.root)
@@ -98,10 +99,14 @@ def test_a_stopped_withdrawal_is_finished_and_loses_no_row(spark, lake, tmp_path
 
     assert_rows(
         updates.withdraw_loads(spark, data_dir, lake.root),
-        [(1, FIRST, "restored", 11, day(5), 10, day(0)), (1, SECOND, "removed", 12, day(5), None, None)],
+        [
+            (1, FIRST, "restored", 11, day(5), 10, day(0)),
+            (1, SECOND, "removed", 12, day(5), None, None),
+        ],
     )
     assert_rows(newest.read(), [(1, FIRST, 10, day(0))])
-    again = small_table(spark, [("load.json", day(5))], "arquivo_origem string, data_carga timestamp_ntz")
+    again = lake.folder("audit", "withdrawn_loads").read()
+    assert_rows(again, [("load.json", day(5))])
     assert updates.withdraw_loads(spark, data_dir, lake.root, again).isEmpty()
     assert lake.scan("raw", "alignment_raw").count() == 2
     assert lake.folder("quarantine", "withdrawn_alignment").read().count() == 6

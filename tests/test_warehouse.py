@@ -171,7 +171,8 @@ def test_other_runs_leave_a_lake_s_published_models_alone(spark, lake, data_dir,
 
 def test_descriptions_name_their_model_s_columns_in_order(spark, data_dir):
     for model in MODELS:
-        assert list(model.description.columns) == build.evaluate(spark, data_dir, model.name).columns
+        rows = build.evaluate(spark, data_dir, model.name)
+        assert list(model.description.columns) == rows.columns
 
 
 def test_the_dictionary_is_read_from_the_catalog_and_survives_a_rebuild(spark, lake, data_dir):

@@ -51,7 +51,9 @@ def collapse_to_grain(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.selectExpr(*map(quote, columns)).distinct()
 
 
-def join_in_slices(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_in_slices(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_slice: int = _ROWS_PER_SLICE
+) -> DataFrame:
     """An inner join that spreads the pairs of a key over all tasks.
 
     A key in k rows of each side gives k * k rows, so a key that is small in bytes, and invisible to
@@ -62,7 +64,7 @@ def join_in_slices(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     most = F.lit(_SLICES_PER_TASK * n_shuffle_tasks(left.sparkSession))
     sliced_keys = (
         left.groupBy(*key_columns)
-        .agg(F.least(F.ceil(F.count("*") / _ROWS_PER_SLICE), most).alias("_slices"))
+        .agg(F.least(F.ceil(F.count("*") / rows_per_slice), most).alias("_slices"))
         .where("_slices > 1")
     )
     # Numbering the copies of a row, unlike a random salt, gives a repeated task the same slices.
@@ -79,7 +81,11 @@ def join_in_slices(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
 
 
 def join_derived_columns(
-    rows: DataFrame, key: str, kept: Sequence[str], derived: Mapping[str, str]
+    rows: DataFrame,
+    key: str,
+    kept: Sequence[str],
+    derived: Mapping[str, str],
+    rows_per_slice: int = _ROWS_PER_SLICE,
 ) -> DataFrame:
     """Pair the ``kept`` columns of each row with those ``derived`` from every row of its key.
 
@@ -87,4 +93,4 @@ def join_derived_columns(
     """
     keyed = rows.where(f"{quote(key)} IS NOT NULL")
     own = keyed.selectExpr(*map(quote, (key, *kept)))
-    return join_in_slices(own, keyed.selectExpr(quote(key), *named(derived)), [key])
+    return join_in_slices(own, keyed.selectExpr(quote(key), *named(derived)), [key], rows_per_slice)

@@ -47,20 +47,21 @@ def spells(rows: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """One row per unbroken run of a key's rows with the same value; nulls are equal.
 
     ``valid_from`` is the run's first time, ``valid_to`` that of the next run or null, and
-    ``n_rows`` its length. Times must be unique within a key. Stretches are calendar days.
+    ``n_rows`` its length. Times must be unique within a key. Stretches are ranges of equal
+    size, however the rows bunch up in time.
     """
-    single_rows = rows.select(
+    single_rows = rows.repartitionByRange(key, time).select(
         key,
         value,
-        F.col(time).cast("date").alias("_stretch"),
+        F.spark_partition_id().alias("_stretch"),
         F.col(time).alias("valid_from"),
         F.lit(None).cast(rows.schema[time].dataType).alias("valid_to"),
         F.lit(1).alias("n_rows"),
     )
-    daily = _join_runs(single_rows, key, value).withColumn(
+    within = _join_runs(single_rows, key, value).withColumn(
         "_stretch", F.expr("if(_run > 1 AND valid_to IS NOT NULL, _stretch, NULL)")
     )
-    return _join_runs(daily, key, value).select(key, "valid_from", "valid_to", value, "n_rows")
+    return _join_runs(within, key, value).select(key, "valid_from", "valid_to", value, "n_rows")
 
 
 def _join_runs(runs: DataFrame, key: str, value: str) -> DataFrame:

@@ -39,11 +39,7 @@ def revisions(alignment: DataFrame) -> DataFrame:
         .agg(F.expr("max(perc_governismo) AS value"))
     )
     ordered = with_previous(
-        versions,
-        keys=["id", "trimestre"],
-        order=["data_carga"],
-        columns=["data_carga", "value"],
-        stretch="date(data_carga)",
+        versions, keys=["id", "trimestre"], order=["data_carga"], columns=["data_carga", "value"]
     )
     return ordered.where("value != previous.value").selectExpr(
         "id",

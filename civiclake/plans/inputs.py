@@ -7,11 +7,14 @@ from civiclake.functions.numbers import parse_integer
 from civiclake.operators.columns import require_columns
 from civiclake.plans.schemas import ALIGNMENT_CONTRACT, DEPUTY_CONTRACT
 from civiclake.sources.delimited import read_csv
+from civiclake.sources.lake import Lake
 from civiclake.sources.versions import VersionedFolder
 
 _LINEAGE = "arquivo_origem string, data_carga timestamp_ntz"
 _ANSWER = "fetched_at timestamp_ntz, http_status int, payload string"
 
+FETCH_LOGS = ("roster_responses", "deputy_responses", "alignment_responses")
+
 # The tables of fixed layout. ``deputies_staged`` and ``alignment_wide`` gain columns over time.
 INPUT_SCHEMAS = {
     "roster_responses": f"response_id bigint, pagina bigint, {_ANSWER}",
@@ -30,7 +33,7 @@ INPUT_SCHEMAS = {
 
 
 def input_path(spark: SparkSession, data_dir: str, table: str) -> str:
-    """Where a table lies: at ``<table>.parquet``, or in the logs or raw layer of a lake."""
+    """Where a table lies: at ``<table>.parquet``, in a lake's logs or raw layer, or as linked."""
     plain = f"{data_dir}/{table}.parquet"
     if storage.exists(spark, plain):
         return plain
@@ -39,12 +42,21 @@ def input_path(spark: SparkSession, data_dir: str, table: str) -> str:
         return f"{data_dir}/logs/{table}/*"
     stored = VersionedFolder(spark, f"{data_dir}/raw/{table}").current_paths()
     if not stored:
+        if storage.exists(spark, f"{data_dir}/links/{table}"):
+            return storage.read_text(spark, f"{data_dir}/links/{table}")
         raise FileNotFoundError(f"No table {table} in {data_dir}")
     if len(stored) > 1:
         raise ValueError(f"Table {table} is stored in several parts; read it with Lake.folder")
     return stored[0]
 
 
+def link_input(lake: Lake, table: str, location: str) -> None:
+    """Note where a lasting lake took a table from, so that jobs run on the lake find it too."""
+    location = storage.absolute(lake.spark, location)
+    if lake.kind == "lasting" and not location.startswith(f"{lake.root}/"):
+        storage.write_text(lake.spark, lake.path("links", table), location)
+
+
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table under its declared schema, which saves the job that would infer one.
 

@@ -14,7 +14,7 @@ from civiclake.plans.current import quarterly_readings
 from civiclake.plans.inputs import read_as_stored, read_input
 from civiclake.plans.schemas import ALIGNMENT_CONTRACT, DEPUTY_CONTRACT
 from civiclake.plans.warehouse.models import SOURCES
-from civiclake.session import run_together, small_table
+from civiclake.session import cached, run_together, small_table
 from civiclake.sources.lake import Lake
 
 TABLE_CONTRACTS = {"deputies_staged": DEPUTY_CONTRACT, "alignment_raw": ALIGNMENT_CONTRACT}
@@ -58,13 +58,14 @@ def validation_gate(spark: SparkSession, data_dir: str, lake_dir: str | None = N
     staged = read_as_stored(spark, data_dir, "deputies_staged")
     # Typing turns a bad value into null, so the quarantine gets the row as it was staged.
     checked = validate(staged.selectExpr("*", "struct(*) AS staged"), DEPUTY_CONTRACT)
-    accepted, rejected, failed = gate(checked, "file_name")
-    held_back = rejected.select("staged.*", "reasons", "batch_reasons")
-    run_together(
-        spark,
-        lambda: lake.publish_table("raw", "deputies_validated", accepted.drop("staged")),
-        lambda: lake.folder("quarantine", "deputies_staged").replace(held_back),
-    )
+    with cached(checked):
+        accepted, rejected, failed = gate(checked, "file_name")
+        held_back = rejected.select("staged.*", "reasons", "batch_reasons")
+        run_together(
+            spark,
+            lambda: lake.publish_table("raw", "deputies_validated", accepted.drop("staged")),
+            lambda: lake.folder("quarantine", "deputies_staged").replace(held_back),
+        )
     files = staged.groupBy("file_name").agg(F.expr("count(*) AS n_rows"))
     return files.join(failed, "file_name", "left").selectExpr(
         "file_name",

@@ -9,7 +9,7 @@ from civiclake.plans.ingestion.alignment import load_alignment
 from civiclake.plans.ingestion.apis import REPLAY_LOAD_TIME, Apis, LoggedApis
 from civiclake.plans.ingestion.deputies import load_deputies
 from civiclake.plans.ingestion.roster import load_roster
-from civiclake.plans.inputs import read_input
+from civiclake.plans.inputs import FETCH_LOGS, input_path, link_input, read_input
 from civiclake.plans.runs import Run
 from civiclake.plans.warehouse.build import build_models, declare_sources, run_warehouse_tests
 from civiclake.session import run_together
@@ -24,6 +24,9 @@ def run_refresh(run: Run, apis: Apis, crosswalk_dir: str, loaded_at: datetime) -
     """
     lake = run.lake
     loaded_at = run.load_time(loaded_at)
+    if isinstance(apis, LoggedApis):
+        for log in FETCH_LOGS:
+            link_input(lake, log, input_path(lake.spark, apis.data_dir, log))
 
     def load_listed_deputies() -> None:
         load_deputies(lake, apis, read_input(lake.spark, lake.root, "deputy_ids"), loaded_at)

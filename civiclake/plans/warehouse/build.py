@@ -12,10 +12,10 @@ from civiclake.operators.checks import DataTest, run_data_tests
 from civiclake.operators.joins import join_dimension
 from civiclake.operators.reshape import union_all
 from civiclake.plans.current import NAME, PARTY, STATE, chamber_series, latest_deputies
-from civiclake.plans.inputs import INPUT_SCHEMAS, input_path, read_input
+from civiclake.plans.inputs import INPUT_SCHEMAS, input_path, link_input, read_input
 from civiclake.plans.warehouse import models
 from civiclake.plans.warehouse.models import DATA_TESTS, LAYERS, MODELS, SOURCES, Model
-from civiclake.session import run_together
+from civiclake.session import run_together, split_hot_keys
 from civiclake.sources.lake import Lake
 
 logger = logging.getLogger(__name__)
@@ -26,10 +26,12 @@ def declare_sources(lake: Lake, data_dir: str, sources: Iterable[str] = SOURCES)
     for name in sources:
         location = input_path(lake.spark, data_dir, name)
         lake.declare_table("raw", name, location, INPUT_SCHEMAS[name], SOURCES[name])
+        link_input(lake, name, location)
 
 
 def build_models(lake: Lake, chosen: Sequence[Model] = MODELS, label: str = "") -> None:
     """Publish models, given in dependency order; neighbours that are independent run together."""
+    split_hot_keys(lake.spark)
     together: list[Model] = []
     for model in chosen:
         if any(earlier.name in model.inputs for earlier in together):

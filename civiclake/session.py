@@ -13,10 +13,12 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
+_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _SPLIT_HOT_KEYS: "true",
     # Streams remember every response id, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -41,6 +43,12 @@ def build_session() -> SparkSession:
     return spark
 
 
+def split_hot_keys(spark: SparkSession) -> None:
+    """Have a session split every hot join key, unless it has been told otherwise."""
+    if spark.conf.get(_SPLIT_HOT_KEYS, None) is None:
+        spark.conf.set(_SPLIT_HOT_KEYS, "true")
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few values, such as a fitted model, as a DataFrame that needs no Python in its tasks."""
     struct = StructType.fromDDL(schema)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civiclake import storage
 from civiclake.session import small_table
 from civiclake.sources.versions import VersionedFolder
 
@@ -38,9 +39,11 @@ class BucketedTable:
         return Buckets(self, n_buckets, sorted(number for (number,) in numbers))
 
     def _n_buckets(self) -> int:
-        for name in self.folder.partition_parts():
-            return int(name.partition("=")[0].removeprefix("bucket_of_"))
-        return int(self.folder.spark.conf.get(BUCKETS_SETTING, _DEFAULT_BUCKETS))
+        spark = self.folder.spark
+        for version in self.folder.current_paths():
+            for partition in storage.glob(spark, f"{version}/bucket_of_*"):
+                return int(partition.rpartition("/bucket_of_")[2].partition("=")[0])
+        return int(spark.conf.get(BUCKETS_SETTING, _DEFAULT_BUCKETS))
 
 
 @dataclass(frozen=True)
@@ -80,8 +83,8 @@ class Buckets:
         return f"bucket_of_{self.n_buckets}"
 
     def _parts(self) -> list[list[str]]:
-        parts = self.table.folder.partition_parts()
-        return [parts.get(f"{self._column}={number}", []) for number in self.numbers]
+        pattern = f"{self._column}={{{','.join(map(str, self.numbers))}}}"
+        return list(self.table.folder.partition_parts(pattern).values())
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self._column, _bucket(self.table.key, self.n_buckets))

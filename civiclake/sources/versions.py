@@ -56,11 +56,11 @@ class VersionedFolder:
         """Replace those partitions by ``column`` that the rows have; the others stay in place."""
         return self._write(rows, "partitions", label, [column])
 
-    def partition_parts(self) -> dict[str, list[str]]:
-        """The folders that now make up each partition, by names such as ``ano=2024``."""
+    def partition_parts(self, pattern: str = "*=*") -> dict[str, list[str]]:
+        """The folders that now make up each matching partition, by names such as ``ano=2024``."""
         kinds = {version.string: version["kind"] for version in self._current_versions()}
         parts: dict[str, list[str]] = {}
-        for folder in storage.glob(self.spark, f"{self.path}/*/*=*"):
+        for folder in storage.glob(self.spark, f"{self.path}/*/{pattern}"):
             version, _, name = folder.rpartition("/")
             if version in kinds:
                 earlier = parts.get(name, []) if kinds[version] == "append" else []

@@ -25,9 +25,12 @@ _SCHEMAS = INPUT_SCHEMAS | {
     "deputies_staged": ", ".join(
         f"{name} string" for name in ("file_name", *DEPUTY_CONTRACT.names, "observacao")
     ),
-    "alignment_wide": (
-        "id bigint, afavor bigint, n bigint, total double,"
-        " trimestral_2023_03_31_n bigint, trimestral_2023_03_31_total double"
+    "alignment_wide": "id bigint, afavor bigint, n bigint, total double, "
+    + ", ".join(
+        f"trimestral_{year}_{last_day}_{column}"
+        for year in (2023, 2024, 2025)
+        for last_day in ("03_31", "06_30", "09_30", "12_31")
+        for column in ("afavor bigint", "n bigint", "total double")
     ),
 }
 

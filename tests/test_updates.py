@@ -4,9 +4,10 @@ from datetime import date
 
 import pytest
 
+from civiclake.cli import main
 from civiclake.plans.ingestion.apis import LiveApis, LoggedApis
 from civiclake.plans.quality.fetches import roster_reconciliation
-from civiclake.plans.refresh import run_refresh
+from civiclake.plans.refresh import refresh_sources_to_gold, run_refresh
 from civiclake.plans.runs import Run
 from civiclake.plans.warehouse import build, merges, updates
 from civiclake.streaming.responses import stream_ingest_alignment
@@ -66,6 +67,14 @@ def test_the_incremental_jobs_feed_the_refreshed_warehouse(spark, refreshed, new
     )
 
 
+def test_jobs_on_a_lake_find_the_logs_that_it_was_refreshed_from(spark, lake, news_dir, capsys):
+    refresh_sources_to_gold(spark, news_dir, lake.root)
+    assert_rows(roster_reconciliation(spark, lake.root).select("state"), [("departed",)] * 2)
+    main(["update-warehouse", "--lake", lake.root, "--data", news_dir, "--logs", lake.root])
+    assert "gold.alignment_changes: 2 rows" in capsys.readouterr().out
+    assert main(["withdraw-loads", "--lake", lake.root]) == 0
+
+
 def test_a_stopped_update_gives_the_same_changes_and_a_repeated_one_none(
     spark, refreshed, news_dir, stop_write
 ):

@@ -57,7 +57,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that has not seen the ``held_out`` fifth's labels."""
     docs, labels = _documents(spark, data_dir), read_input(spark, data_dir, "labels")
-    model = toxicity.fit_toxicity(toxicity.attach_labels(docs, labels.where(~_held_out())))
+    model = toxicity.fit_toxicity(docs, labels.where(~_held_out()))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", _held_out(), "score", "predicted", "n_suspect_windows"
     )

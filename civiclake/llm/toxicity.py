@@ -51,11 +51,11 @@ class ToxicityModel:
     min_windows: int
 
 
-def attach_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``text`` and ``toxic`` flag of each document that has a label, once for each label.
+def labelled_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``toxic`` flag and distinct ``words`` of each labelled document, once for each label.
 
     Few documents have one. So a bitmap of hashed ids, whose size is fixed, turns most of the
-    others away before their texts are shuffled.
+    others away, and the rest are cut down to their distinct words before they are shuffled.
     """
     labels = labels.select(tables.doc_id(), F.col("toxic").cast("boolean")).dropna()
     word, bit = "shiftrightunsigned(xxhash64(doc_id), 46)", "int(pmod(xxhash64(doc_id), 64))"
@@ -63,24 +63,21 @@ def attach_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
         F.expr(f"bit_or(shiftleft(1L, {bit})) AS bits")
     )
     may_have_label = F.expr(f"word = {word} AND getbit(bits, {bit}) = 1")
-    return (
-        docs.select(tables.doc_id(), tables.text())
-        .join(F.broadcast(bitmap), may_have_label, "left_semi")
-        .join(labels, "doc_id")
-        .select("text", "toxic")
+    likely = docs.select(tables.doc_id(), tables.text()).join(
+        F.broadcast(bitmap), may_have_label, "left_semi"
     )
+    reduced = map_texts(likely, _distinct_words, "words string")
+    return reduced.join(labels, "doc_id").select("toxic", "words")
 
 
 def fit_toxicity(
-    examples: DataFrame, dictionary_entries: int = DICTIONARY_ENTRIES
+    docs: DataFrame, labels: DataFrame, dictionary_entries: int = DICTIONARY_ENTRIES
 ) -> ToxicityModel:
-    """Train and calibrate on the ``text`` of all rows whose ``toxic`` flag is not null.
+    """Train and calibrate on all documents for whose ``doc_id`` the labels have a ``toxic`` flag.
 
     Each dictionary takes its ``dictionary_entries`` most common entries, which bounds the model.
     """
-    labelled = examples.select(F.col("toxic").cast("boolean"), tables.text()).dropna()
-    examples = map_texts(labelled, _distinct_words, "words string")
-    examples = tables.numbered(examples, "toxicity-examples")
+    examples = tables.numbered(labelled_words(docs, labels), "toxicity-examples")
     words = examples.selectExpr("row_id", "toxic", "explode(split(words, ' ')) AS word").where(
         f"octet_length(word) BETWEEN 1 AND {_MAX_WORD_BYTES}"
     )

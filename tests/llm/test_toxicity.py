@@ -8,10 +8,12 @@ from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
 INSULTS = ("grubbler", "snotwick", "flobbart", "kadrizzle")
 
 
-def _examples(spark):
+def _fit(spark, labelled="true"):
     toxic = [(f"{prose(n, 30)} {INSULTS[n % 4]} {INSULTS[n % 4 - 1]}", 1) for n in range(40)]
     ordinary = [(f"{prose(n, 30)} wick drizzle", 0) for n in range(40, 400)]
-    return small_table(spark, [*toxic, *ordinary, (None, 0), ("x", None)], "text string, toxic int")
+    rows = [(n, *row) for n, row in enumerate([*toxic, *ordinary, (None, 0), ("x", None)])]
+    examples = small_table(spark, rows, "doc_id int, text string, toxic int")
+    return toxicity.fit_toxicity(examples, examples.where(labelled))
 
 
 def test_held_out_documents_of_the_sample_are_told_apart(spark, sample_data):
@@ -27,16 +29,16 @@ def test_held_out_documents_of_the_sample_are_told_apart(spark, sample_data):
 def test_insults_are_found_at_the_end_of_a_long_text_and_odd_rows_are_clean(spark):
     planted = [(20, f"{prose(1, 50_000)} “Grubbler”, SNOTWICK!"), (21, "a wick in the drizzle")]
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, *planted]))
-    found = toxicity.score_toxicity(docs, toxicity.fit_toxicity(_examples(spark)))
+    found = toxicity.score_toxicity(docs, _fit(spark))
     expected = [*((row[0], 0) for row in ODD_ROWS), (20, 1), (21, 0)]
     assert_rows(found.select("doc_id", "predicted"), expected)
 
 
 def test_labels_reach_their_documents_and_no_others(spark):
-    docs = documents(spark, [(1, "a"), (1, "a"), (2, None), (3, "c"), (4, "d"), (None, "e")])
+    docs = documents(spark, [(1, "A, a!"), (1, "a"), (2, None), (3, "c"), (4, "d"), (None, "e")])
     labels = [(1, 1), (2, 0), (3, None), (9, 1), (None, 1)]
-    labelled = toxicity.attach_labels(docs, small_table(spark, labels, "doc_id int, toxic int"))
-    assert_rows(labelled, [("a", True), ("a", True), ("", False)])
+    labelled = toxicity.labelled_words(docs, small_table(spark, labels, "doc_id int, toxic int"))
+    assert_rows(labelled, [(True, "a"), (True, "a"), (False, "")])
 
 
 def test_calibration_takes_the_thresholds_with_the_fewest_errors():
@@ -47,7 +49,7 @@ def test_calibration_takes_the_thresholds_with_the_fewest_errors():
 
 def test_without_examples_of_both_kinds_nothing_is_toxic(spark, no_docs):
     for kind in ("false", "toxic = 1"):
-        model = toxicity.fit_toxicity(_examples(spark).where(kind))
+        model = _fit(spark, kind)
         found = toxicity.score_toxicity(documents(spark, [(1, " ".join(INSULTS))]), model)
         assert found.first().predicted == 0
     assert toxicity.score_toxicity(no_docs, model).isEmpty()

@@ -27,12 +27,19 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 def latest_percentage(rows: DataFrame, keys: Sequence[str], value: str, time: str) -> DataFrame:
     """Per key, the whole percentage (0 to 100) with the greatest time, then the greatest one.
 
-    Time and value are packed into one decimal rank, the value below the time's microseconds. A
-    fixed-width rank lets Spark aggregate by hash, where ``latest_per_key`` has to sort.
+    Time and value are packed into one 64-bit rank, which lets Spark aggregate by hash where
+    ``latest_per_key`` has to sort, and far faster than a decimal would. Such a rank spans half of
+    the years 1 to 9999, so each half of the calendar has its own, and the later one counts first.
     """
     value, time = quote(value), quote(time)
-    seconds = f"cast({time} - TIMESTAMP_NTZ '2000-01-01' AS decimal(18, 6))"
-    rank = f"{seconds} + cast({value} AS decimal(3)) * 0.000000001"
+
+    def latest(is_in_half: str, middle_year: int) -> str:
+        offset = f"{time} - TIMESTAMP_NTZ '{middle_year}-01-01'"
+        rank = f"({offset}) * 101 + {value} * INTERVAL 1 MICROSECOND"
+        return f"max_by({value}, if({is_in_half}, {rank}, NULL))"
+
+    is_late = f"{time} >= TIMESTAMP_NTZ '5000-01-01'"
+    newest = f"coalesce({latest(is_late, 7500)}, {latest(f'NOT {is_late}', 2500)})"
     return rows.groupBy(*map(quote, keys)).agg(
-        F.expr(f"max_by({value}, {rank}) AS {value}"), F.expr(f"max({time}) AS {time}")
+        F.expr(f"{newest} AS {value}"), F.expr(f"max({time}) AS {time}")
     )

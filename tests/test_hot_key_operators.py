@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from civiclake.operators.fuzzy import close_text_pairs
 from civiclake.operators.graphs import connected_members, connected_roots, count_reachable
 from civiclake.operators.groups import with_group_aggregates
+from civiclake.operators.latest import latest_percentage
 from civiclake.operators.neighbours import nearest_neighbours
 from civiclake.operators.sequences import spells, with_previous
 from civiclake.session import small_table
@@ -61,6 +62,19 @@ def test_spells_join_up_across_days(spark):
     assert_rows(spells(small_table(spark, events, EVENT), "key", "time", "value"), expected)
 
 
+def test_the_latest_percentage_is_found_over_the_whole_calendar(spark):
+    middle, tick = datetime(5000, 1, 1), timedelta(microseconds=1)
+    times = [datetime.min, datetime.min + tick, middle - tick, middle, datetime.max]
+    rows = [
+        (key, value, time)
+        for key, (earlier, later) in enumerate(pairwise(times))
+        for value, time in ((100, earlier), (key, later), (0, later))
+    ]
+    table = small_table(spark, rows, "key int, value int, time timestamp_ntz")
+    expected = [(key, key, time) for key, time in enumerate(times[1:])]
+    assert_rows(latest_percentage(table, ["key"], "value", "time"), expected)
+
+
 def test_group_aggregates_reach_every_row_of_a_hot_group_in_many_tasks(spark):
     rows = spark.range(3000).selectExpr("id", "if(id < 2900, NULL, id DIV 2) AS key")
     totals = with_group_aggregates(rows, ["key"], size="count(*)")

@@ -26,6 +26,8 @@ _MAX_LANES = 8192
 # A coder's range has 62 bits. When it falls below 30, one code word is shifted out.
 _RANGE_BITS, _LEAST_RANGE_BITS, _WORD_BITS = 62, 30, 32
 _WEIGHT_BITS = 7
+# The three orders' weights share one integer, since looking up is the costliest thing a step does.
+_WEIGHT_PLACES = np.array([[0], [8], [16]], np.int32)
 _ORDER_2_SLOTS = 2**16
 _STEPS_PER_REFRESH = 32
 
@@ -106,14 +108,16 @@ class _Model:
         entries = self._memory.take(self._contexts)
         guesses, confidences = self._guesses, self._confidences = entries >> 2, entries & 3
         self._situations = confidences[0] * 8 + confidences[1] * 2 + (guesses[0] == guesses[1])
-        mix = self._mixes.take(self._situations, axis=1)
-        self._weight, self._masses = mix[0], mix[1:]
+        weights = self._mixes.take(self._situations) >> _WEIGHT_PLACES & 0xFF
+        self._weight, self._masses = weights[0], weights[1:] << self._frequency_bits
 
     def symbols_at(self, points: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold the points.
 
         Taking the guesses' masses below a point away leaves a point of the order-0 distribution.
         """
+        if self._symbol_at is None:
+            self._symbol_at = np.arange(len(self._counts), dtype=np.int32).repeat(self._widths)
         starts = self._starts.take(self._guesses) * self._weight
         in_order = self._guesses[0] <= self._guesses[1]
         starts[0] += self._masses[1] * ~in_order
@@ -126,8 +130,9 @@ class _Model:
         hits = self._guesses == symbols
         before, within = self._masses * (self._guesses < symbols), self._masses * hits
         places = symbols.astype(np.intp)
-        starts = self._starts.take(places) * self._weight + before[0] + before[1]
-        widths = self._widths.take(places) * self._weight + within[0] + within[1]
+        starts, widths = self._intervals.take(places, axis=0).T
+        starts = starts * self._weight + before[0] + before[1]
+        widths = widths * self._weight + within[0] + within[1]
         self._learn(symbols, places, hits)
         return starts, widths
 
@@ -137,7 +142,8 @@ class _Model:
         confidences = np.minimum(self._confidences + hits + hits - 1, 3)
         replaced = confidences >> 31
         guesses = self._guesses ^ ((self._guesses ^ symbols) & replaced)
-        self._memory.put(self._contexts, guesses * 4 + confidences - replaced)
+        # Of lanes that share a context, the last one's entry stays.
+        self._memory[self._contexts.ravel()] = (guesses * 4 + confidences - replaced).ravel()
         pairs = (self._contexts[0] * 40503 + places) & (_ORDER_2_SLOTS - 1)
         self._contexts[0], self._contexts[1] = places, pairs + len(self._counts)
 
@@ -155,13 +161,14 @@ class _Model:
         spare = 2**self._frequency_bits - len(self._counts)
         self._widths = (1 + self._counts * spare // self._counts.sum()).astype(np.int32)
         self._starts = self._widths.cumsum(dtype=np.int32) - self._widths
-        self._symbol_at = np.arange(len(self._counts), dtype=np.int32).repeat(self._widths)
+        self._intervals = np.column_stack([self._starts, self._widths])
+        self._symbol_at = None
 
         _, first, second, both = self._outcomes.T
         whole = 2**_WEIGHT_BITS
         weights = np.array([first, second + both]) * (whole - 1) // self._outcomes.sum(axis=1)
-        mixes = [whole - weights.sum(axis=0), *(weights << self._frequency_bits)]
-        self._mixes = np.array(mixes, np.int32)
+        weights = np.array([whole - weights.sum(axis=0), *weights])
+        self._mixes = (weights << _WEIGHT_PLACES).sum(axis=0, dtype=np.int32)
 
 
 class _Encoder:

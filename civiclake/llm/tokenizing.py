@@ -8,6 +8,7 @@ The result is the same as for whole texts.
 import itertools
 import json
 import os
+from collections.abc import Iterable
 from pathlib import Path
 
 import numpy as np
@@ -85,12 +86,12 @@ class Encoder:
         known_places = places.drop_null().to_numpy()
         new_places = np.delete(np.arange(len(words)), known_places)
         new_words = words.take(new_places)
-        new_ids = self._encode_words(new_words.to_pylist())
+        new_ids = self._encode_words(new_words.to_numpy(zero_copy_only=False))
         ids = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, new_ids])
         self._known = pa.concat_tables([self._known, pa.table({"word": new_words, "ids": new_ids})])
-        return ids.take(np.argsort(np.concatenate([known_places, new_places])))
+        return ids.take(pc.inverse_permutation(np.concatenate([known_places, new_places])))
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
+    def _encode_words(self, words: Iterable[str]) -> pa.ListArray:
         calls = (_SEPARATOR.join((*some, "")) for some in itertools.batched(words, _WORDS_PER_CALL))
         ids = np.fromiter(itertools.chain.from_iterable(map(self._encode_whole, calls)), np.uint32)
         ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))

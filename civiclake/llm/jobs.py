@@ -119,9 +119,9 @@ def cut_standard_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> Da
 def plan_standard_mix(docs: DataFrame) -> DataFrame:
     """The copies of each document that bring every source to its share of the standard mix."""
     sizes = mixing.measure_documents(docs)
-    totals = mixing.source_sizes(sizes)
-    weights = mixing.repeating_weights(totals, MIX_WEIGHTS)
-    targets = mixing.share_out(totals, weights, MIX_BUDGET * sum(totals.values()), MIX_MAX_COPIES)
+    (n_words,) = sizes.selectExpr("nvl(sum(size), 0)").first()
+    sources = mixing.repeating_weights(mixing.source_sizes(sizes), MIX_WEIGHTS)
+    targets = mixing.share_out(sources, MIX_BUDGET * n_words, MIX_MAX_COPIES)
     return mixing.plan_copies(sizes, targets, MIX_MAX_COPIES)
 
 

@@ -3,36 +3,33 @@
 Of all rates that give each source its target, entropy balancing takes those nearest, in relative
 entropy, to reading every document once. They have the form ``exp(tilt * size)``, cut off at
 ``max_copies``, with one tilt per source. Newton's method finds the tilts on the convex dual, whose
-gradient and curvature Spark sums. The rates are then rounded into whole copies.
+gradient and curvature Spark sums. The rates are then rounded into whole copies. Weights, targets
+and tilts are all tables, so a mix may have as many sources as the web has hosts.
 
 A document's size is its number of words. One without words gets no copy. A null source is a source
 of its own. Rows that agree in ``doc_id`` and source, null or not, are one document: their words
 add up and they are copied together. The result depends on neither row order nor partitioning.
 """
 
-import itertools
 import math
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.llm import tables
-from civiclake.session import small_table
-
-Source = str | None
-
-# A mix names a weight for every source, so the sources are few enough to broadcast.
-MAX_SOURCES = 100_000
+from civiclake.operators.joins import join_summary
+from civiclake.operators.reshape import union_all
 
 # Rates are rounded in lots of some hundred documents, or of more, up to a bound, if that is what it
 # takes for a lot to make up for rounding the source's largest document.
 _N_LOTS = """greatest(
     least(ceil(sum(count) / 512), sum(size * count) div (16 * max(size) + 1)),
     ceil(sum(count) / 100000))"""
+# The bounds of a tilt have one sign and can lie orders of magnitude apart.
+_MIDDLE_TILT = "signum(low) * sqrt(low * high)"
 _TOLERANCE = 1e-6
 _MAX_NEWTON_STEPS = 200
 
@@ -44,69 +41,59 @@ def measure_documents(docs: DataFrame) -> DataFrame:
     return tables.stored(sizes, "document-sizes")
 
 
-def source_sizes(sizes: DataFrame) -> dict[Source, int]:
-    """The words of each source."""
-    totals = sizes.groupBy("source").sum("size").take(MAX_SOURCES + 1)
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"A mix takes at most {MAX_SOURCES} sources; group them first")
-    return dict(totals)
-
-
-def repeating_weights(sources: Iterable[Source], cycle: Sequence[float]) -> dict[Source, float]:
-    """Hand the weights of a cycle out to the sources in code point order, null last."""
-    in_order = sorted(sources, key=lambda source: (source is None, source))
-    return dict(zip(in_order, itertools.cycle(cycle)))
+def source_sizes(sizes: DataFrame) -> DataFrame:
+    """Each ``source`` with its words, as ``source_size``."""
+    return sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
 
 
-def share_out(
-    sizes: Mapping[Source, int], weights: Mapping[Source, float], budget: float, max_copies: int
-) -> dict[Source, float]:
-    """Share a budget of words by weight; what a source cannot supply goes to the others.
+def repeating_weights(sources: DataFrame, cycle: Sequence[float]) -> DataFrame:
+    """Add a ``weight``: those of a cycle, handed out to the sources in code point order, null last.
 
-    A source without a weight gets nothing.
+    The sources are numbered within ranges, so that no task sorts them all.
     """
-    targets = dict.fromkeys(sizes, 0.0)
-    wanted = [source for source in sizes if weights.get(source, 0) > 0]
-    wanted.sort(key=lambda source: (sizes[source] / weights[source], source is None, source))
-    open_weight = math.fsum(weights[source] for source in wanted)
-    for source in wanted:
-        share = budget * weights[source] / open_weight
-        targets[source] = float(min(share, max_copies * sizes[source]))
-        if targets[source] < share:
-            budget -= targets[source]
-            open_weight -= weights[source]
-    return targets
-
-
-def plan_copies(sizes: DataFrame, targets: Mapping[Source, float], max_copies: int) -> DataFrame:
+    order = F.asc_nulls_last("source")
+    ranges = sources.repartitionByRange(order).withColumn("range", F.spark_partition_id())
+    ranges = tables.stored(ranges, "source-ranges")
+    # This window has one row per range.
+    earlier = F.sum("count").over(Window.orderBy("range")) - F.col("count")
+    starts = ranges.groupBy("range").count().select("range", earlier.alias("start"))
+    place = F.col("start") + F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
+    weight = F.lit(list(map(float, cycle)))[place % len(cycle)]
+    return ranges.join(starts, "range").select("source", "source_size", weight.alias("weight"))
+
+
+def share_out(sources: DataFrame, budget: float, max_copies: int) -> DataFrame:
+    """Each source's ``target``, when a budget of words is shared by ``weight``.
+
+    What a source cannot supply with ``max_copies`` times its ``source_size`` goes to the others. A
+    source whose weight is null or not positive gets nothing.
+    """
+    sources = tables.stored(sources, "weighted-sources")
+    weight, supply = F.greatest("weight", F.lit(0.0)), max_copies * F.col("source_size")
+    words_per_weight = 0.0
+    while True:
+        share = words_per_weight * weight
+        supplied, open_weight = sources.agg(
+            F.sum(F.when(share > supply, supply).otherwise(0)),
+            _exact_sum(F.when(share <= supply, weight)),
+        ).first()
+        if not open_weight or (raised := (budget - supplied) / open_weight) <= words_per_weight:
+            return sources.select("source", F.least(share, supply).alias("target"))
+        words_per_weight = raised
+
+
+def plan_copies(sizes: DataFrame, targets: DataFrame, max_copies: int) -> DataFrame:
     """Add ``source_size``, ``target``, the tilted ``rate`` and its whole ``copies`` to the sizes.
 
-    ``targets`` must name every source. One beyond a source's reach copies it ``max_copies`` times.
+    ``targets`` must have one ``target`` for every ``source``. One beyond a source's reach copies
+    it ``max_copies`` times.
     """
     histogram = tables.stored(sizes.groupBy("source", "size").count(), "size-histogram")
-    sources = histogram.groupBy("source").agg(
-        F.expr("sum(size * count) AS size"),
-        F.expr("min(nullif(size, 0)) AS smallest"),
-        F.expr("max(size) AS largest"),
-        F.expr(f"{_N_LOTS} AS n_lots"),
-    )
-    sources = sources.take(len(targets) + 1)
-    if unnamed := [row.source for row in sources if row.source not in targets]:
-        raise ValueError(f"No target for the source {unnamed[0]!r}")
-    searches = {
-        row.source: _TiltSearch.start(
-            targets[row.source], row.size, row.smallest, row.largest, max_copies
-        )
-        for row in sources
-    }
-    _solve_dual(histogram, searches, max_copies)
-
-    solved = small_table(
-        sizes.sparkSession,
-        [(s.source, s.size, targets[s.source], searches[s.source].tilt, s.n_lots) for s in sources],
-        "source string, source_size bigint, target double, tilt double, n_lots bigint",
-    )
-    rated = _join_on_source(sizes, solved).select(
+    searches = tables.stored(_start_searches(histogram, targets, max_copies), "tilts")
+    if unnamed := searches.where("target IS NULL").first():
+        raise ValueError(f"No target for the source {unnamed.source!r}")
+
+    rated = join_summary(sizes, _solve_dual(histogram, searches, max_copies), "source").select(
         *("doc_id", "source", "size", "source_size", "target"),
         _rate(max_copies).alias("rate"),
         F.pmod(F.xxhash64("doc_id"), "n_lots").alias("lot"),
@@ -127,56 +114,70 @@ def repeat_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     )
 
 
-@dataclass
-class _TiltSearch:
-    """Newton's method for one source, kept within bounds that are known to hold the solution."""
-
-    target: float
-    tilt: float
-    low: float = 0.0
-    high: float = 0.0
-    is_open: bool = False
-
-    @classmethod
-    def start(cls, target: float, size: int, smallest: int, largest: int, max_copies: int):
-        if target <= 0 or target >= max_copies * size:
-            return cls(target, math.inf if target > 0 else -math.inf)
-        low, high = sorted(math.log(target / size) / words for words in (smallest, largest))
-        return cls(target, _geometric_mean(low, high), low, high, is_open=low < high)
+def _start_searches(histogram: DataFrame, targets: DataFrame, max_copies: int) -> DataFrame:
+    """Per source: a first ``tilt``, bounds known to hold the right one, and if that ``is_open``."""
+    sources = histogram.groupBy("source").agg(
+        F.expr("sum(size * count) AS source_size"),
+        F.expr("array(min(nullif(size, 0)), max(nullif(size, 0))) AS extremes"),
+        F.expr(f"{_N_LOTS} AS n_lots"),
+    )
+    targets = targets.select(_source(), F.col("target").cast("double"))
+    bounds = F.expr("transform(extremes, size -> ln(try_divide(target, source_size)) / size)")
+    is_in_reach = F.expr(f"target > 0 AND target < {max_copies} * source_size")
+    all_or_nothing = F.when(F.col("target") > 0, math.inf).otherwise(-math.inf)
+    return (
+        join_summary(sources, targets, "source", "left")
+        .withColumns({"low": F.array_min(bounds), "high": F.array_max(bounds)})
+        .withColumn("tilt", F.when(is_in_reach, F.expr(_MIDDLE_TILT)).otherwise(all_or_nothing))
+        .withColumn("is_open", is_in_reach & F.expr("low < high"))
+        .drop("extremes")
+    )
 
-    def step(self, words: float, curvature: float) -> None:
-        gradient = words - self.target
-        if abs(gradient) <= max(_TOLERANCE * self.target, 0.5):
-            self.is_open = False
-            return
-        self.low, self.high = (self.low, self.tilt) if gradient > 0 else (self.tilt, self.high)
-        self.tilt -= gradient / curvature if curvature else math.inf
-        if not self.low < self.tilt < self.high:
-            self.tilt = _geometric_mean(self.low, self.high)
 
+def _solve_dual(histogram: DataFrame, searches: DataFrame, max_copies: int) -> DataFrame:
+    """Step all open searches together, until every source's ``tilt`` meets its target."""
+    settled = []
+    for _ in range(_MAX_NEWTON_STEPS):
+        settled.append(searches.where("NOT is_open"))
+        searches = searches.where("is_open")
+        if searches.isEmpty():
+            return tables.stored(union_all(*settled).hint("rebalance"), "tilts")
+        searches = tables.stored(_newton_step(histogram, searches, max_copies), "tilts")
+    raise ArithmeticError("The sources' tilts did not converge")
 
-def _geometric_mean(low: float, high: float) -> float:
-    return math.copysign(math.sqrt(low * high), low)
 
+def _newton_step(histogram: DataFrame, searches: DataFrame, max_copies: int) -> DataFrame:
+    """One step for each source, or the middle of its bounds where the step would leave them.
 
-def _solve_dual(
-    histogram: DataFrame, searches: Mapping[Source, _TiltSearch], max_copies: int
-) -> None:
-    """Step all searches together, one aggregation per step. Sources share no document, so the
-    dual's Hessian is diagonal, and a document at ``max_copies`` adds nothing to it."""
+    Sources share no document, so the dual's Hessian is diagonal. A document at ``max_copies``
+    adds nothing to it.
+    """
     rate, size = _rate(max_copies), F.col("size")
     words = rate * size * F.col("count")
-    curvature = F.when(rate < max_copies, words * size).otherwise(0.0)
-    for _ in range(_MAX_NEWTON_STEPS):
-        tilts = [(source, search.tilt) for source, search in searches.items() if search.is_open]
-        if not tilts:
-            return
-        tilts = small_table(histogram.sparkSession, tilts, "source string, tilt double")
-        tilted = _join_on_source(histogram, tilts).groupBy("source")
-        for source, *sums in tilted.agg(F.sum(words), F.sum(curvature)).collect():
-            # The last digits of a sum depend on the order of its terms.
-            searches[source].step(*(float(f"{value:.8e}") for value in sums))
-    raise ArithmeticError("The sources' tilts did not converge")
+    next_tilt = f"if(low < proposal AND proposal < high, proposal, {_MIDDLE_TILT})"
+    return (
+        join_summary(histogram, searches, "source")
+        .groupBy(*searches.columns)
+        .agg(
+            (_exact_sum(words) - F.col("target")).alias("gradient"),
+            _exact_sum(F.when(rate < max_copies, words * size)).alias("curvature"),
+        )
+        .withColumns(
+            {
+                "is_open": F.expr(f"abs(gradient) > greatest({_TOLERANCE} * target, 0.5)"),
+                "low": F.expr("if(gradient > 0, low, tilt)"),
+                "high": F.expr("if(gradient > 0, tilt, high)"),
+                "proposal": F.expr("tilt - try_divide(gradient, curvature)"),
+            }
+        )
+        .withColumn("tilt", F.expr(f"if(is_open, {next_tilt}, tilt)"))
+        .select(*searches.columns)
+    )
+
+
+def _exact_sum(terms: Column) -> Column:
+    """A sum that, unlike one of floating-point numbers, does not depend on its terms' order."""
+    return F.sum(terms.cast("decimal(38, 12)")).cast("double")
 
 
 def _round_lot(lot: pa.Table) -> pa.Table:
@@ -208,8 +209,3 @@ def _rate(max_copies: int) -> Column:
 
 def _source() -> Column:
     return F.col("source").cast("string").alias("source")
-
-
-def _join_on_source(rows: DataFrame, by_source: DataFrame) -> DataFrame:
-    renamed = F.broadcast(by_source.withColumnRenamed("source", "of_source"))
-    return rows.join(renamed, F.expr("source <=> of_source")).drop("of_source")

@@ -4,18 +4,31 @@ import numpy as np
 import pytest
 
 from civiclake.llm import jobs, mixing
+from civiclake.session import small_table
 from tests.comparing import assert_rows, rows_of
 
 
-def test_what_a_source_cannot_supply_is_shared_again_by_weight():
+def _targets(spark, by_source):
+    return small_table(spark, by_source.items(), "source string, target double")
+
+
+def test_what_a_source_cannot_supply_is_shared_again_by_weight(spark):
     sizes = {"b": 30, None: 200, "B": 10, "é": 160, "empty": 0}
-    weights = mixing.repeating_weights(sizes, (5, 2, 1))
+    sources = small_table(spark, sizes.items(), "source string, source_size bigint")
+    weighted = mixing.repeating_weights(sources, (5, 2, 1))
+    weights = dict(weighted.select("source", "weight").collect())
     assert weights == {"B": 5, "b": 2, "empty": 1, "é": 5, None: 2}
-    assert mixing.share_out(sizes, weights, 600, 2) == pytest.approx(
+    assert dict(mixing.share_out(weighted, 600, 2).collect()) == pytest.approx(
         {"B": 20, "b": 60, "empty": 0, "é": 320, None: 200}
     )
 
 
+def test_a_budget_beyond_all_supply_still_skips_sources_without_a_weight(spark):
+    rows = [("a", 10, 1.0), ("b", 30, 9.0), ("c", 50, None), ("d", 50, -1.0)]
+    sources = small_table(spark, rows, "source string, source_size bigint, weight double")
+    assert_rows(mixing.share_out(sources, 500, 2), zip("abcd", [20.0, 60.0, 0.0, 0.0]))
+
+
 def test_every_source_of_the_sample_comes_near_its_target(spark, data_dir, request):
     mix = jobs.source_mix(spark, data_dir)
     found = mix.toPandas()
@@ -43,22 +56,38 @@ def test_extreme_targets_and_a_huge_source(spark):
         "string(least(id % 9, 4)) AS source",
         "if(id < 9, 1000000, 1 + pmod(xxhash64(id), 300)) AS size",
     )
-    totals = mixing.source_sizes(sizes)
+    totals = dict(mixing.source_sizes(sizes).collect())
     shares = {"0": 0.0, "1": 0.001, "2": 2.999, "3": 1.0, "4": 0.4}
     targets = {source: share * totals[source] for source, share in shares.items()}
-    plan = mixing.plan_copies(sizes, targets, max_copies=3)
+    plan = mixing.plan_copies(sizes, _targets(spark, targets), max_copies=3)
     taken = plan.selectExpr("source", "size * copies AS taken").groupBy("source").sum()
     assert dict(taken.collect()) == pytest.approx(targets, rel=0.01)
 
 
-def test_odd_rows(odd_docs):
+def test_as_many_sources_as_a_crawl_has_hosts(spark):
+    n_sources = 120_000
+    docs = spark.range(2 * n_sources).selectExpr(
+        "id AS doc_id",
+        "repeat('word ', 10 + id % 2) AS text",
+        "format_string('host%06d', id div 2) AS source",
+    )
+    plan = jobs.plan_standard_mix(docs)
+    by_source = plan.selectExpr("source", "target", "rate * size AS words").toPandas()
+    by_source = by_source.groupby("source").agg({"target": "first", "words": "sum"})
+    # Of 94.5 words for three sources of 21, the first can take 42; the rest is shared 2 to 1.
+    assert np.allclose(by_source.target, np.resize([42, 35, 17.5], n_sources))
+    assert np.allclose(by_source.words, by_source.target, rtol=0, atol=0.5)
+
+
+def test_odd_rows(spark, odd_docs):
     sizes = mixing.measure_documents(odd_docs)
-    targets = dict.fromkeys(mixing.source_sizes(sizes), 1e9) | {"books": 0.0}
+    sources = mixing.source_sizes(sizes)
+    targets = sources.selectExpr("source", "if(source = 'books', 0, 1e9) AS target")
     mixed = mixing.repeat_documents(odd_docs, mixing.plan_copies(sizes, targets, max_copies=2))
     assert mixed.columns == odd_docs.columns
     assert_rows(mixed.select("doc_id"), zip([4, 5, 5, None, 10, 11] * 2))
     with pytest.raises(ValueError, match="No target"):
-        mixing.plan_copies(sizes, {"web": 1.0}, max_copies=2)
+        mixing.plan_copies(sizes, _targets(spark, {"web": 1.0}), max_copies=2)
 
 
 def test_an_empty_table(no_docs):

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.llm import tables
+from civiclake.llm.sieve import IdSieve
 
 COUNTERS = 10_000
 
@@ -24,12 +25,7 @@ COUNTERS = 10_000
 def find_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """Per row: ``doc_id``, the ``keep_id`` and ``group_size`` of its text, ``kept``, the digest."""
     digests = _digests(docs)
-    marked = digests.join(F.broadcast(frequent_texts(digests, counters)), "digest", "left")
-    same_text = Window.partitionBy("digest")
-    others = marked.where("group_size IS NULL").withColumns(
-        {"winner": _winner().over(same_text), "group_size": F.count("*").over(same_text)}
-    )
-    return others.unionByName(marked.where("group_size IS NOT NULL")).selectExpr(
+    return _with_groups(digests, frequent_texts(digests, counters)).selectExpr(
         "doc_id",
         "winner.doc_id AS keep_id",
         "group_size",
@@ -39,15 +35,23 @@ def find_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """One row of ``docs`` for each distinct text, with all its columns."""
-    winners = frequent_texts(_digests(docs), counters)
-    contenders = (
-        docs.select(tables.doc_id(), tables.digest(), tables.whole_row())
-        .join(F.broadcast(winners), "digest", "left")
+    """One row of ``docs`` for each distinct text, with all its columns.
+
+    The digests tell which documents have a copy, so the others' texts need not be shuffled.
+    """
+    digests = _digests(docs)
+    frequent = frequent_texts(digests, counters)
+    copied = IdSieve(_with_groups(digests, frequent).where("group_size > 1"))
+    rows = docs.select(tables.doc_id(), tables.text(), tables.whole_row())
+    winners = (
+        copied.suspects(rows)
+        .select("doc_id", tables.digest(), "document")
+        .join(F.broadcast(frequent), "digest", "left")
         .where("group_size IS NULL OR doc_id <=> winner.doc_id")
+        .groupBy("digest")
+        .agg(F.expr("max_by(document, struct(doc_id)) AS document"))
     )
-    place = F.row_number().over(Window.partitionBy("digest").orderBy(F.desc("doc_id")))
-    return contenders.withColumn("place", place).where("place = 1").select("document.*")
+    return copied.cleared(rows).select("document.*").union(winners.select("document.*"))
 
 
 def frequent_texts(digests: DataFrame, counters: int) -> DataFrame:
@@ -72,6 +76,16 @@ def frequent_texts(digests: DataFrame, counters: int) -> DataFrame:
     return tables.stored(verified.where("group_size > 1"), "frequent-texts")
 
 
+def _with_groups(digests: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Add each text's ``winner`` and ``group_size``; only rows of infrequent texts are shuffled."""
+    marked = digests.join(F.broadcast(frequent), "digest", "left")
+    same_text = Window.partitionBy("digest")
+    others = marked.where("group_size IS NULL").withColumns(
+        {"winner": _winner().over(same_text), "group_size": F.count("*").over(same_text)}
+    )
+    return others.unionByName(marked.where("group_size IS NOT NULL"))
+
+
 def _digests(docs: DataFrame) -> DataFrame:
     return tables.numbered(docs.select(tables.doc_id(), tables.digest()), "digests")
 

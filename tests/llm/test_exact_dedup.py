@@ -7,6 +7,7 @@ import pytest
 from civiclake.llm import exact_dedup, jobs
 from civiclake.llm.expected_sql import EXACT_COPIES
 from tests.comparing import assert_matches_sql, assert_rows
+from tests.llm.corpora import documents
 
 
 def test_the_sample_matches_its_sql(spark, data_dir):
@@ -40,5 +41,11 @@ def test_odd_rows(odd_docs, counters):
     )
 
 
+def test_a_lone_text_stays_though_it_shares_its_id_with_a_dropped_copy(spark):
+    rows = [(None, "copy"), (1, "copy"), (2, "copy"), (1, "lone"), (None, "other"), (3, "last")]
+    kept = exact_dedup.drop_exact_copies(documents(spark, rows))
+    assert_rows(kept.select("doc_id", "text"), rows[2:])
+
+
 def test_an_empty_table(no_docs):
     assert exact_dedup.find_exact_copies(no_docs).isEmpty()

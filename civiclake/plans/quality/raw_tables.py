@@ -35,17 +35,30 @@ def unreadable_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each alignment load: is its grid of deputies and dates whole, and are values possible?"""
+    """For each alignment load: is its grid of deputies and dates whole, and are values possible?
+
+    Several distinct counts in one aggregate would copy every row for each of them. So the cells
+    are counted deputy by deputy, and the dates in a narrow scan of their own.
+    """
     alignment = nans_to_nulls(read_input(spark, data_dir, "alignment_raw"))
-    loads = alignment.groupBy("arquivo_origem", "data_carga").agg(
+    load = ("arquivo_origem", "data_carga")
+    by_deputy = alignment.groupBy(*load, "id").agg(
         F.expr("count(*) AS n_rows"),
-        F.expr("count(DISTINCT id) AS n_ids"),
         F.expr("count(DISTINCT trimestre) AS n_dates"),
-        F.expr("count(DISTINCT id, trimestre) AS n_cells"),
         F.expr("count_if(perc_governismo IS NULL) AS n_gaps"),
         F.expr("count_if(perc_governismo < 0 OR perc_governismo > 100) AS n_out_of_range"),
     )
-    return loads.selectExpr("*", "n_rows = n_cells AND n_cells = n_ids * n_dates AS is_complete")
+    deputies = by_deputy.selectExpr(
+        "* EXCEPT (id, n_dates)", "nvl2(id, 1, 0) AS n_ids", "nvl2(id, n_dates, 0) AS n_cells"
+    )
+    dates = alignment.groupBy(*load).agg(F.expr("count(DISTINCT trimestre) AS n_dates"))
+    counts = ("n_rows", "n_ids", "n_dates", "n_cells", "n_gaps", "n_out_of_range")
+    return (
+        deputies.unionByName(dates, allowMissingColumns=True)
+        .groupBy(*load)
+        .agg(*(F.sum(count).alias(count) for count in counts))
+        .selectExpr("*", "n_rows = n_cells AND n_cells = n_ids * n_dates AS is_complete")
+    )
 
 
 def gold_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

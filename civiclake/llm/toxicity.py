@@ -2,9 +2,10 @@
 
 Two zstandard dictionaries are trained, one from toxic documents and one from ordinary ones. Each
 window of a text is compressed with both. A window is suspect if the toxic dictionary saves enough
-bytes, and a text is toxic if it has enough distinct suspect windows. Both thresholds are calibrated
-on all examples. A window is one word with the gaps around it: an insult saves a handful of bytes,
-which the chance matches of a longer window would drown.
+bytes, and a text is toxic if it has enough suspect windows. Both thresholds are calibrated on all
+examples. A window is one word with the gaps around it: an insult saves a handful of bytes, which
+the chance matches of a longer window would drown. Equal windows count twice at most, so a repeated
+insult tells, but a much repeated chance match does not pile up.
 
 A toxic document is mostly ordinary text, so dictionaries of each side's commonest content would
 differ mainly by chance. They are therefore trained on the contrast. The toxic one gets the windows
@@ -15,6 +16,7 @@ Only the text enters a score. Each row is scored by itself, repeated or not; an
 windows. Without examples of both kinds nothing is learned, and nothing is called toxic.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -23,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.llm import tables
+from civiclake.llm.sieve import IdSieve
 from civiclake.llm.texts import map_texts, split_loosely
 
 DICTIONARY_ENTRIES = 8192
@@ -52,21 +55,14 @@ class ToxicityModel:
 
 
 def labelled_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``toxic`` flag and distinct ``words`` of each labelled document, once for each label.
+    """The ``toxic`` flag and counted ``words`` of each labelled document, once for each label.
 
-    Few documents have one. So a bitmap of hashed ids, whose size is fixed, turns most of the
-    others away, and the rest are cut down to their distinct words before they are shuffled.
+    Few documents have one. So a sieve turns most of the others away, and the rest are cut down to
+    the words that count before they are shuffled.
     """
     labels = labels.select(tables.doc_id(), F.col("toxic").cast("boolean")).dropna()
-    word, bit = "shiftrightunsigned(xxhash64(doc_id), 46)", "int(pmod(xxhash64(doc_id), 64))"
-    bitmap = labels.groupBy(F.expr(f"{word} AS word")).agg(
-        F.expr(f"bit_or(shiftleft(1L, {bit})) AS bits")
-    )
-    may_have_label = F.expr(f"word = {word} AND getbit(bits, {bit}) = 1")
-    likely = docs.select(tables.doc_id(), tables.text()).join(
-        F.broadcast(bitmap), may_have_label, "left_semi"
-    )
-    reduced = map_texts(likely, _distinct_words, "words string")
+    likely = IdSieve(labels).suspects(docs.select(tables.doc_id(), tables.text()))
+    reduced = map_texts(likely, lambda text: (b" ".join(_counted_words(text)),), "words string")
     return reduced.join(labels, "doc_id").select("toxic", "words")
 
 
@@ -78,9 +74,9 @@ def fit_toxicity(
     Each dictionary takes its ``dictionary_entries`` most common entries, which bounds the model.
     """
     examples = tables.numbered(labelled_words(docs, labels), "toxicity-examples")
-    words = examples.selectExpr("row_id", "toxic", "explode(split(words, ' ')) AS word").where(
-        f"octet_length(word) BETWEEN 1 AND {_MAX_WORD_BYTES}"
-    )
+    words = examples.selectExpr(
+        "row_id", "toxic", "explode(array_distinct(split(words, ' '))) AS word"
+    ).where(f"octet_length(word) BETWEEN 1 AND {_MAX_WORD_BYTES}")
     counts = words.groupBy("word").agg(
         F.expr("count_if(toxic) AS n_toxic"), F.expr("count(*) AS n_examples")
     )
@@ -129,8 +125,10 @@ def calibrate(histogram: Sequence[tuple[int, int, bool, int]]) -> tuple[int, int
     return min(choices, key=n_errors, default=(_SAVINGS[0], 1))
 
 
-def _distinct_words(text: str) -> tuple[bytes]:
-    return (b" ".join(dict.fromkeys(split_loosely(text))),)
+def _counted_words(text: str) -> list[bytes]:
+    """Each word of a text, and once more those that it repeats."""
+    counts = Counter(split_loosely(text))
+    return [*counts, *(word for word, count in counts.items() if count > 1)]
 
 
 def _find_markers(toxic_words: DataFrame, counts: DataFrame, limit: int) -> list[bytes]:
@@ -257,7 +255,7 @@ def _count_suspect_windows(rows: DataFrame, toxic: bytes, ordinary: bytes) -> Da
         state = shared.value
         if "savings" not in state:
             state["savings"] = _Savings(*state["dictionaries"])
-        savings = map(state["savings"].__getitem__, set(split_loosely(text)))
+        savings = map(state["savings"].__getitem__, _counted_words(text))
         notable = [saving for saving in savings if saving >= _SAVINGS[0]]
         return ([(least, sum(saving >= least for saving in notable)) for least in _SAVINGS],)
 

@@ -34,11 +34,17 @@ def test_insults_are_found_at_the_end_of_a_long_text_and_odd_rows_are_clean(spar
     assert_rows(found.select("doc_id", "predicted"), expected)
 
 
+def test_a_repeated_insult_counts_twice_at_most(spark):
+    docs = documents(spark, [(n, "grubbler " * n) for n in (1, 2, 50)])
+    found = toxicity.score_toxicity(docs, _fit(spark))
+    assert_rows(found.select("doc_id", "n_suspect_windows"), [(1, 1), (2, 2), (50, 2)])
+
+
 def test_labels_reach_their_documents_and_no_others(spark):
     docs = documents(spark, [(1, "A, a!"), (1, "a"), (2, None), (3, "c"), (4, "d"), (None, "e")])
     labels = [(1, 1), (2, 0), (3, None), (9, 1), (None, 1)]
     labelled = toxicity.labelled_words(docs, small_table(spark, labels, "doc_id int, toxic int"))
-    assert_rows(labelled, [(True, "a"), (True, "a"), (False, "")])
+    assert_rows(labelled, [(True, "a a"), (True, "a"), (False, "")])
 
 
 def test_calibration_takes_the_thresholds_with_the_fewest_errors():

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from civiclake.llm import tables
 from civiclake.llm.order_minhash import Nearness, hash_words, label_occurrences
+from civiclake.llm.sieve import IdSieve
 from civiclake.llm.texts import Batches, map_batches, map_texts
 from civiclake.operators.graphs import connected_roots
 
@@ -35,7 +36,7 @@ def find_near_copies(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``class_id`` (the id that stays), ``class_size`` and ``kept``."""
     found = _classify(docs, nearness, crowded_bucket)
-    return found.rows.join(found.texts.join(found.classes, "class"), "digest").selectExpr(
+    return found.members().selectExpr(
         "doc_id", "winner.doc_id AS class_id", "class_size", "row_id = winner.row_id AS kept"
     )
 
@@ -43,10 +44,16 @@ def find_near_copies(
 def drop_near_copies(
     docs: DataFrame, nearness: Nearness = Nearness(), crowded_bucket: int = CROWDED_BUCKET
 ) -> DataFrame:
-    """One row of ``docs`` for each class, with all its columns."""
-    winners = _classify(docs, nearness, crowded_bucket).classes.select(_winner_key())
-    kept = docs.select(_row_key(), tables.whole_row()).join(winners, "key", "left_semi")
-    return kept.dropDuplicates(["key"]).select("document.*")
+    """One row of ``docs`` for each class, with all its columns.
+
+    Documents that are alone in their class stay where they are read.
+    """
+    found = _classify(docs, nearness, crowded_bucket)
+    copied = IdSieve(found.members().where("class_size > 1"))
+    rows = docs.select(tables.doc_id(), tables.text(), tables.whole_row())
+    contenders = copied.suspects(rows).select(_row_key(), "document").dropDuplicates(["key"])
+    winners = contenders.join(found.classes.select(_winner_key()), "key", "left_semi")
+    return copied.cleared(rows).select("document.*").union(winners.select("document.*"))
 
 
 @dataclass
@@ -57,6 +64,10 @@ class _Classification:
     texts: DataFrame
     classes: DataFrame
 
+    def members(self) -> DataFrame:
+        """The rows, each with the ``winner`` and ``class_size`` of its class."""
+        return self.rows.join(self.texts.join(self.classes, "class"), "digest")
+
 
 def _classify(docs: DataFrame, nearness: Nearness, crowded_bucket: int) -> _Classification:
     """Aggregates are stored before they are joined back, which lets Spark split any hot key."""
@@ -107,7 +118,9 @@ def _read_words(docs: DataFrame, texts: DataFrame, shared: DataFrame) -> DataFra
     """The hashed ``words`` of each node that shares a bucket, and if any of those is crowded."""
     candidates = shared.groupBy("node").agg(F.bool_or("is_crowded").alias("is_crowded"))
     wanted = texts.join(candidates, "node").select(_winner_key(), "node", "is_crowded")
-    found = docs.select(_row_key(), tables.text()).join(wanted, "key").dropDuplicates(["key"])
+    wanted = tables.stored(wanted, "candidates")
+    rows = IdSieve(wanted.select("key.doc_id")).suspects(docs.select("doc_id", "text"))
+    found = rows.select(_row_key(), tables.text()).dropDuplicates(["key"]).join(wanted, "key")
     words = map_texts(found.drop("key"), lambda text: (hash_words(text).tobytes(),), "words binary")
     return tables.stored(words, "candidate-words")
 

@@ -117,5 +117,11 @@ def test_odd_rows(odd_docs):
     assert_rows(kept.select("doc_id"), found.where("kept").select("doc_id"))
 
 
+def test_a_lone_text_stays_though_it_shares_its_id_with_a_dropped_copy(spark):
+    rows = [(1, prose(1, 50)), (2, prose(1, 50) + " more"), (1, prose(2, 50)), (3, prose(3, 50))]
+    kept = near_dedup.drop_near_copies(documents(spark, rows))
+    assert_rows(kept.select("doc_id", "text"), rows[1:])
+
+
 def test_an_empty_table(no_docs):
     assert near_dedup.find_near_copies(no_docs).isEmpty()

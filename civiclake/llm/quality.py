@@ -38,7 +38,11 @@ def judge_documents(
     docs: DataFrame, host: Column | str = "source", max_failure_rate: float = MAX_FAILURE_RATE
 ) -> DataFrame:
     """Per row: ``doc_id``, its measures, ``base_failed``, ``kept`` and its host's shrunk rate."""
-    return _judge(docs, tables.doc_id(), host, max_failure_rate).select(
+    measured = _store_measures(docs, tables.doc_id(), host)
+    rates = tables.stored(_rate_hosts(measured), "host-rates")
+    host_failed = F.coalesce(F.col("host_failure_rate") > max_failure_rate, F.lit(False))
+    rated = measured.join(rates, ["host", "salt"], "left")
+    return rated.withColumn("kept", ~F.col("base_failed") & ~host_failed).select(
         "doc_id",
         *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "host", "host_failure_rate"),
@@ -48,9 +52,17 @@ def judge_documents(
 def drop_poor_documents(
     docs: DataFrame, host: Column | str = "source", max_failure_rate: float = MAX_FAILURE_RATE
 ) -> DataFrame:
-    """The rows of ``docs`` that pass the rules and whose host does, with all their columns."""
-    judged = _judge(docs, tables.whole_row(), host, max_failure_rate)
-    return judged.where("kept").select("document.*")
+    """The rows of ``docs`` that pass the rules and whose host does, with all their columns.
+
+    Only the failing hosts are joined back, so the texts are shuffled only if those are very many.
+    """
+    measured = _store_measures(docs, tables.whole_row(), host)
+    failing = _rate_hosts(measured).where(F.col("host_failure_rate") > max_failure_rate)
+    return (
+        measured.where("NOT base_failed")
+        .join(tables.stored(failing, "failing-hosts"), ["host", "salt"], "left_anti")
+        .select("document.*")
+    )
 
 
 def fit_beta_prior(hosts: DataFrame) -> tuple[float, float]:
@@ -71,14 +83,11 @@ def fit_beta_prior(hosts: DataFrame) -> tuple[float, float]:
     return mean * weight, (1 - mean) * weight
 
 
-def _judge(docs: DataFrame, carried: Column, host: Column | str, limit: float) -> DataFrame:
+def _store_measures(docs: DataFrame, carried: Column, host: Column | str) -> DataFrame:
+    """Each row's ``carried`` column, ``host`` and measures, and a ``salt`` for joins by host."""
     host = (F.col(host) if isinstance(host, str) else host).cast("string").alias("host")
     measured = tables.numbered(_measure(docs.select(carried, host, tables.text())), "measures")
-    salted = measured.withColumn("salt", F.pmod(F.xxhash64("row_id"), F.lit(_SALTS)))
-    host_failed = F.coalesce(F.col("host_failure_rate") > limit, F.lit(False))
-    return salted.join(_rate_hosts(salted), ["host", "salt"], "left").withColumn(
-        "kept", ~F.col("base_failed") & ~host_failed
-    )
+    return measured.withColumn("salt", F.pmod(F.xxhash64("row_id"), F.lit(_SALTS)))
 
 
 def _rate_hosts(salted: DataFrame) -> DataFrame:
@@ -95,8 +104,7 @@ def _rate_hosts(salted: DataFrame) -> DataFrame:
     hosts = tables.stored(counts, "hosts")
     alpha, beta = fit_beta_prior(hosts)
     rate = (F.col("n_failed") + alpha) / (F.col("n_docs") + alpha + beta)
-    rates = hosts.select("host", F.explode("salts").alias("salt"), rate.alias("host_failure_rate"))
-    return tables.stored(rates, "host-rates")
+    return hosts.select("host", F.explode("salts").alias("salt"), rate.alias("host_failure_rate"))
 
 
 def _measure(rows: DataFrame) -> DataFrame:

@@ -56,6 +56,15 @@ def test_a_large_bad_host_goes_but_a_small_unlucky_one_stays(spark):
     judged = quality.judge_documents(docs, quality.host_of("url"))
     lost = judged.where("NOT base_failed AND NOT kept")
     assert_rows(lost.groupBy("host").count(), [("farm.example", 12)])
+    kept = quality.drop_poor_documents(docs, quality.host_of("url"))
+    assert_rows(kept.select("doc_id"), judged.where("kept").select("doc_id"))
+
+
+def test_a_sound_row_stays_though_it_shares_its_id_with_a_poor_one(spark):
+    sound = [(1, prose(1, 20), "en", "web"), (None, prose(2, 20), None, None)]
+    poor = [(1, "too short", "en", "web"), (None, None, None, None)]
+    kept = quality.drop_poor_documents(documents(spark, sound + poor), max_failure_rate=1)
+    assert_rows(kept, sound)
 
 
 def test_the_prior_recovers_the_hosts_true_distribution(spark):

@@ -112,8 +112,13 @@ def encoded_documents(
 def cut_standard_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents as pieces of at most one standard sequence, with their ids and a checksum."""
     tokenizer = tokenizer_file(SEQUENCE_TOKENIZER, tokenizer_dir)
-    pieces = packing.cut_documents(docs, tokenizer, SEQUENCE_END_ID, SEQUENCE_TOKENS)
-    return pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32", "ids")
+    return _with_checksum(packing.cut_documents(docs, tokenizer, SEQUENCE_END_ID, SEQUENCE_TOKENS))
+
+
+def pack_standard_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of ``cut_standard_pieces``, each with its place in a sequence."""
+    tokenizer = tokenizer_file(SEQUENCE_TOKENIZER, tokenizer_dir)
+    return _with_checksum(packing.pack_documents(docs, tokenizer, SEQUENCE_END_ID, SEQUENCE_TOKENS))
 
 
 def plan_standard_mix(docs: DataFrame) -> DataFrame:
@@ -129,6 +134,10 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "documents")
 
 
+def _with_checksum(pieces: DataFrame) -> DataFrame:
+    return pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32", "ids")
+
+
 def _held_out() -> Column:
     """A fixed fifth of the documents, on which a model can be judged. A null id is not in it."""
     return F.expr("nvl(crc32(string(doc_id)) % 5 = 0, false)").alias("held_out")

@@ -7,6 +7,7 @@ repeated row is packed again, and one without an id is packed like any other.
 
 import itertools
 from collections import defaultdict
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from civiclake.llm import tables
 from civiclake.llm.texts import Batches, map_batches
-from civiclake.llm.tokenizing import SharedEncoder, ids_as_bytes
+from civiclake.llm.tokenizing import SharedEncoder, bytes_per_id, ids_as_bytes
 
 OPEN_BINS = 2048
 # A stream ends with a part-filled sequence, so streams should be long.
@@ -25,6 +26,7 @@ DOCS_PER_STREAM = 16_000
 # length, each about as long as there are open bins.
 _RUNS_PER_STREAM = 8
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+_PLACED_PIECE = f"{_PIECE}, sequence_id bigint, offset bigint"
 
 
 class OpenBins:
@@ -68,11 +70,38 @@ class OpenBins:
         self.n_open += 1
 
 
-def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: int) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: int, open_bins: int = OPEN_BINS
+) -> DataFrame:
+    """The pieces that ``cut_documents`` gives, each with its place as from ``pack_pieces``.
+
+    The ids are most of what is shuffled, so they travel in as few bytes as the vocabulary allows.
+    They arrive as 32-bit integers.
+    """
+    id_bytes, n_streams = bytes_per_id(tokenizer_path, end_id), count_streams(docs)
+
+    def pack(batches: Batches) -> Batches:
+        for placed in _pack_stream(batches, max_tokens, n_streams, open_bins):
+            pieces = pa.RecordBatch.from_struct_array(placed["document"])
+            ids = np.frombuffer(b"".join(pieces["ids"].to_pylist()), f"<u{id_bytes}")
+            yield (
+                pieces.drop_columns("ids")
+                .append_column("ids", ids_as_bytes(ids, pieces["length"].to_numpy()))
+                .append_column("sequence_id", placed["sequence_id"])
+                .append_column("offset", placed["offset"])
+            )
+
+    narrow = cut_documents(docs, tokenizer_path, end_id, max_tokens, id_bytes)
+    return map_batches(_deal_to_streams(narrow, n_streams), pack, _PLACED_PIECE)
+
+
+def cut_documents(
+    docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: int, id_bytes: int = 4
+) -> DataFrame:
     """Tokenize documents, close each with ``end_id``, and cut them every ``max_tokens`` ids.
 
     Gives ``doc_id``, ``piece``, its ``start`` in the document, its ``length``, and its ``ids`` as
-    little-endian 32-bit integers. An empty text has one piece, the end id.
+    little-endian integers of ``id_bytes`` bytes. An empty text has one piece, the end id.
     """
     encoder = SharedEncoder(docs.sparkSession, tokenizer_path, end_id)
 
@@ -89,7 +118,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens:
                     "piece": pieces.astype(np.int32),
                     "start": pieces * max_tokens,
                     "length": lengths,
-                    "ids": ids_as_bytes(ids, lengths),
+                    "ids": ids_as_bytes(ids, lengths, id_bytes),
                 }
             )
 
@@ -105,29 +134,8 @@ def pack_pieces(
     pieces: DataFrame, max_tokens: int, n_streams: int, open_bins: int = OPEN_BINS
 ) -> DataFrame:
     """Give rows that have a ``length`` a ``sequence_id``, and a gapless ``offset`` there."""
-
-    def pack(batches: Batches) -> Batches:
-        bins = OpenBins(max_tokens, open_bins)
-        for batch in batches:
-            lengths = batch["document"].field("length").to_pylist()
-            numbers, offsets = np.array(list(map(bins.place, lengths)), np.int64).reshape(-1, 2).T
-            yield pa.record_batch(
-                {
-                    "document": batch["document"],
-                    "sequence_id": numbers * n_streams + batch["stream"].to_numpy(),
-                    "offset": offsets,
-                }
-            )
-
-    # The order is total up to equal rows, so a task that is run again packs the same way.
-    streams = (
-        pieces.select(tables.whole_row(), F.xxhash64("*").alias("turn"))
-        .repartition(n_streams)
-        .sortWithinPartitions(
-            F.pmod("turn", F.lit(_RUNS_PER_STREAM)), F.desc("document.length"), "turn"
-        )
-        .select("document", F.spark_partition_id().alias("stream"))
-    )
+    streams = _deal_to_streams(pieces, n_streams)
+    pack = partial(_pack_stream, max_tokens=max_tokens, n_streams=n_streams, open_bins=open_bins)
     placed = streams.selectExpr("document", "0L AS sequence_id", "0L AS offset").schema
     kept = [F.col("document")[name].alias(name) for name in pieces.drop(*placed.names[1:]).columns]
     return map_batches(streams, pack, placed).select(*kept, "sequence_id", "offset")
@@ -147,3 +155,29 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             "pieces.offset AS offsets",
         )
     )
+
+
+def _deal_to_streams(pieces: DataFrame, n_streams: int) -> DataFrame:
+    """The order is total up to equal rows, so a task that is run again packs the same way."""
+    return (
+        pieces.select(tables.whole_row(), F.xxhash64("*").alias("turn"))
+        .repartition(n_streams)
+        .sortWithinPartitions(
+            F.pmod("turn", F.lit(_RUNS_PER_STREAM)), F.desc("document.length"), "turn"
+        )
+        .select("document", F.spark_partition_id().alias("stream"))
+    )
+
+
+def _pack_stream(batches: Batches, max_tokens: int, n_streams: int, open_bins: int) -> Batches:
+    bins = OpenBins(max_tokens, open_bins)
+    for batch in batches:
+        lengths = batch["document"].field("length").to_pylist()
+        numbers, offsets = np.array(list(map(bins.place, lengths)), np.int64).reshape(-1, 2).T
+        yield pa.record_batch(
+            {
+                "document": batch["document"],
+                "sequence_id": numbers * n_streams + batch["stream"].to_numpy(),
+                "offset": offsets,
+            }
+        )

@@ -102,9 +102,15 @@ class Encoder:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
-def ids_as_bytes(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
-    """Successive runs of ``counts`` ids, each as a string of little-endian 32-bit integers."""
-    buffers = [np.append(0, counts.cumsum() * 4), np.ascontiguousarray(ids, "<u4")]
+def bytes_per_id(tokenizer_path: str, end_id: int) -> int:
+    """The size of the smallest unsigned integer that holds the end id and all of a vocabulary."""
+    ids = Tokenizer.from_file(tokenizer_path).get_vocab().values()
+    return np.min_scalar_type(max([end_id, *ids])).itemsize
+
+
+def ids_as_bytes(ids: np.ndarray, counts: np.ndarray, id_bytes: int = 4) -> pa.Array:
+    """Successive runs of ``counts`` ids, each as a string of little-endian unsigned integers."""
+    buffers = [np.append(0, counts.cumsum() * id_bytes), np.ascontiguousarray(ids, f"<u{id_bytes}")]
     runs = pa.Array.from_buffers(
         pa.large_binary(), len(counts), [None, *map(pa.py_buffer, buffers)]
     )

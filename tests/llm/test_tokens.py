@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from civiclake.llm import jobs, packing, range_coder, token_files
-from civiclake.llm.tokenizing import Encoder, tokenizer_file
+from civiclake.llm.tokenizing import Encoder, bytes_per_id, tokenizer_file
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_ROWS, sample_rows
 
@@ -41,11 +41,11 @@ def _bytes(ids):
     return np.array(ids, "<u4").tobytes()
 
 
-def _pieces(rows, max_tokens):
+def _pieces(rows, max_tokens, end_id=1):
     return [
         (doc_id, piece, piece * max_tokens, len(ids), _bytes(ids))
         for doc_id, text, *_ in rows
-        for all_ids in [_ids(jobs.SEQUENCE_TOKENIZER, text, 1)]
+        for all_ids in [_ids(jobs.SEQUENCE_TOKENIZER, text, end_id)]
         for piece, ids in enumerate(itertools.batched(all_ids, max_tokens))
     ]
 
@@ -105,6 +105,19 @@ def test_odd_rows_in_several_streams_are_assembled_into_sequences(odd_docs):
     assert_rows(read_back, _pieces(ODD_ROWS, 1000))
 
 
+@pytest.mark.parametrize(("end_id", "id_bytes"), [(1, 2), (2**16 - 1, 2), (2**16, 4)])
+def test_ids_that_travel_in_fewer_bytes_arrive_whole(odd_docs, end_id, id_bytes):
+    tokenizer = tokenizer_file(jobs.SEQUENCE_TOKENIZER)
+    assert bytes_per_id(tokenizer, end_id) == id_bytes
+    packed = packing.pack_documents(odd_docs, tokenizer, end_id, 1000).collect()
+    assert_rows([row[:5] for row in packed], _pieces(ODD_ROWS, 1000, end_id))
+    ends = {}
+    for row in sorted(packed, key=lambda row: row.offset):
+        assert row.offset == ends.get(row.sequence_id, 0)
+        ends[row.sequence_id] = row.offset + row.length
+    assert max(ends.values()) == 1000
+
+
 @pytest.mark.parametrize(
     "ids",
     [
@@ -160,6 +173,7 @@ def test_odd_rows_come_back_and_damage_is_noticed(spark, odd_docs, tmp_path):
 
 def test_an_empty_table(spark, no_docs, tmp_path):
     assert packing.pack_pieces(jobs.cut_standard_pieces(no_docs), 4096, 1).isEmpty()
+    assert jobs.pack_standard_sequences(no_docs).isEmpty()
     folder = str(tmp_path / "tokens")
     token_files.write_token_files(no_docs, folder, tokenizer_file(jobs.FILE_TOKENIZER), 0)
     assert token_files.read_token_files(spark, folder).isEmpty()

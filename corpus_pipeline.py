@@ -37,9 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row per piece of each row of ``docs``, with its place in a sequence and its token ids."""
-    pieces = jobs.cut_standard_pieces(docs)
-    packed = packing.pack_pieces(pieces, jobs.SEQUENCE_TOKENS, packing.count_streams(docs))
-    return packed.selectExpr("* EXCEPT (ids)", "ids")
+    return jobs.pack_standard_sequences(docs)
 
 
 STAGES = [

@@ -5,7 +5,8 @@ window of a text is compressed with both. A window is suspect if the toxic dicti
 bytes, and a text is toxic if it has enough suspect windows. Both thresholds are calibrated on all
 examples. A window is one word with the gaps around it: an insult saves a handful of bytes, which
 the chance matches of a longer window would drown. Equal windows count twice at most, so a repeated
-insult tells, but a much repeated chance match does not pile up.
+insult tells, but a much repeated chance match does not pile up. In scripts that are written without
+spaces, every two neighbouring characters count as a word.
 
 A toxic document is mostly ordinary text, so dictionaries of each side's commonest content would
 differ mainly by chance. They are therefore trained on the contrast. The toxic one gets the windows
@@ -16,6 +17,8 @@ Only the text enters a score. Each row is scored by itself, repeated or not; an
 windows. Without examples of both kinds nothing is learned, and nothing is called toxic.
 """
 
+import itertools
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -37,6 +40,8 @@ _BALLAST = b"\x01" * 32
 # The savings, in bytes, from which calibration may call a window suspect; one may be mere rounding.
 _SAVINGS = (2, 3, 4, 5, 6)
 _REMEMBERED_WINDOWS = 400_000
+# Thai and Lao, Burmese, Khmer, kana and the Han characters.
+_UNSPACED_RUN = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]+")
 
 _STEM_LETTERS, _MAX_WORD_BYTES = range(4, 9), 40
 _MIN_TOXIC_SHARE = 0.6
@@ -127,10 +132,15 @@ def calibrate(histogram: Sequence[tuple[int, int, bool, int]]) -> tuple[int, int
 
 def _counted_words(text: str) -> list[bytes]:
     """Each word of a text, and once more those that it repeats."""
-    counts = Counter(split_loosely(text))
+    counts = Counter(split_loosely(text if text.isascii() else _UNSPACED_RUN.sub(_in_pairs, text)))
     return [*counts, *(word for word, count in counts.items() if count > 1)]
 
 
+def _in_pairs(run: re.Match[str]) -> str:
+    pairs = " ".join(map("".join, itertools.pairwise(run[0])))
+    return f" {pairs or run[0]} "
+
+
 def _find_markers(toxic_words: DataFrame, counts: DataFrame, limit: int) -> list[bytes]:
     """The words that best explain why examples are toxic, the most common first.
 

@@ -40,6 +40,18 @@ def test_a_repeated_insult_counts_twice_at_most(spark):
     assert_rows(found.select("doc_id", "n_suspect_windows"), [(1, 1), (2, 2), (50, 2)])
 
 
+def test_an_insult_is_learned_in_a_script_without_spaces(spark):
+    def sentence(seed, insult=""):
+        halves = (prose(2 * seed + half, 10, "山川日月水火木金") for half in (0, 1))
+        return insult.join(halves).replace(" ", "")
+
+    rows = [(n, sentence(n, "泥瓜头" * (n < 40)), int(n < 40)) for n in range(400)]
+    examples = small_table(spark, rows, "doc_id int, text string, toxic int")
+    unseen = documents(spark, [(1, sentence(500, "泥瓜头")), (2, sentence(501)), (3, "山")])
+    found = toxicity.score_toxicity(unseen, toxicity.fit_toxicity(examples, examples))
+    assert_rows(found.select("doc_id", "predicted"), [(1, 1), (2, 0), (3, 0)])
+
+
 def test_labels_reach_their_documents_and_no_others(spark):
     docs = documents(spark, [(1, "A, a!"), (1, "a"), (2, None), (3, "c"), (4, "d"), (None, "e")])
     labels = [(1, 1), (2, 0), (3, None), (9, 1), (None, 1)]

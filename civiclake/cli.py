@@ -165,7 +165,7 @@ def _lake(args: Arguments) -> Lake:
 
 def _apis(lake: Lake, args: Arguments) -> Apis:
     if args.logs:
-        return LoggedApis(lake.spark, args.logs)
+        return LoggedApis(lake.spark, args.logs, lake)
     return LiveApis(
         lake,
         args.roster_url,

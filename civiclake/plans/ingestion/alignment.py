@@ -172,7 +172,8 @@ class AlignmentLoads:
 
 def ingest_alignment(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Land the logged alignment pages and load one row per deputy and quarter date."""
-    return load_alignment(Lake.at(spark, lake_dir), LoggedApis(spark, data_dir), REPLAY_LOAD_TIME)
+    lake = Lake.at(spark, lake_dir)
+    return load_alignment(lake, LoggedApis(spark, data_dir, lake), REPLAY_LOAD_TIME)
 
 
 def alignment_batch_gate(

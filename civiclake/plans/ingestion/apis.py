@@ -48,31 +48,39 @@ class Apis(Protocol):
 
 @dataclass(frozen=True)
 class LoggedApis:
-    """Answers from the fetch logs in a data folder."""
+    """Answers from the fetch logs in a data folder.
+
+    Given the ``lake`` that the documents are for, it leaves out the keys whose latest one has
+    landed there. A rerun then parses only the responses that could change something.
+    """
 
     spark: SparkSession
     data_dir: str
+    lake: Lake | None = None
 
     def roster_pages(self) -> DataFrame:
-        return self._documents("roster_responses", "pagina")
+        return self._documents("roster_responses", ROSTER_LANDING)
 
     def deputy_details(self, ids: DataFrame | None = None) -> DataFrame:
         """Without ``ids``, the record of every deputy in the log."""
-        documents = self._documents("deputy_responses", "deputy_id")
+        documents = self._documents("deputy_responses", DEPUTY_LANDING)
         if ids is None:
             return documents
         wanted = ids.selectExpr("id AS deputy_id").distinct()
         return documents.join(wanted, "deputy_id", "left_semi")
 
     def alignment_pages(self) -> DataFrame:
-        return self._documents("alignment_responses", "pagina")
+        return self._documents("alignment_responses", ALIGNMENT_LANDING)
 
     def alignment_versions(self) -> DataFrame:
         log = read_input(self.spark, self.data_dir, "alignment_responses")
         return usable_responses(log, "pagina")
 
-    def _documents(self, log: str, key: str) -> DataFrame:
-        return latest_documents(read_input(self.spark, self.data_dir, log), key)
+    def _documents(self, log: str, landing: Landing) -> DataFrame:
+        responses = read_input(self.spark, self.data_dir, log)
+        if self.lake is not None:
+            responses = landing.without_superseded(self.lake, responses)
+        return latest_documents(responses, landing.key)
 
 
 @dataclass(frozen=True)

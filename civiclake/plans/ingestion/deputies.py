@@ -94,7 +94,7 @@ def ingest_deputies(spark: SparkSession, data_dir: str, lake_dir: str | None = N
     """Land, validate, clean and load the logged record of each deputy in the id table."""
     ids = read_input(spark, data_dir, "deputy_ids")
     lake = Lake.at(spark, lake_dir)
-    return load_deputies(lake, LoggedApis(spark, data_dir), ids, REPLAY_LOAD_TIME)
+    return load_deputies(lake, LoggedApis(spark, data_dir, lake), ids, REPLAY_LOAD_TIME)
 
 
 def stage_deputy_documents(
@@ -105,7 +105,7 @@ def stage_deputy_documents(
     Documents that hold no record are reported in the quarantine.
     """
     lake = Lake.at(spark, lake_dir)
-    landed = DEPUTY_LANDING.land(lake, LoggedApis(spark, data_dir).deputy_details())
+    landed = DEPUTY_LANDING.land(lake, LoggedApis(spark, data_dir, lake).deputy_details())
     with cached(flatten_documents(landed)) as flat:
         without_record = flat.where("NOT has_object").select(*_DOCUMENT_COLUMNS)
         lake.folder("quarantine", "documents_without_record").replace(without_record)

@@ -56,4 +56,4 @@ def refresh_sources_to_gold(
 ) -> DataFrame:
     """Run the whole refresh on the logged responses; pass a stopped run's id to resume it."""
     run = Run(Lake.at(spark, lake_dir), run_id or uuid.uuid4().hex)
-    return run_refresh(run, LoggedApis(spark, data_dir), data_dir, REPLAY_LOAD_TIME)
+    return run_refresh(run, LoggedApis(spark, data_dir, run.lake), data_dir, REPLAY_LOAD_TIME)

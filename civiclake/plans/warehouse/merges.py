@@ -81,7 +81,7 @@ def upsert_deputies(
     """
     lake, ids = Lake.at(spark, lake_dir), read_input(spark, data_dir, "deputy_ids")
     stored_raw_table(lake, data_dir, "deputies_raw")
-    return merge_fetched_deputies(lake, apis or LoggedApis(spark, data_dir), ids, loaded_at)
+    return merge_fetched_deputies(lake, apis or LoggedApis(spark, data_dir, lake), ids, loaded_at)
 
 
 def merge_alignment_loads(

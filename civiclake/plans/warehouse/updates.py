@@ -37,7 +37,8 @@ def update_warehouse(
     ``gold.gold_alignment_current`` that is new or differs in more than its load time. The data
     folder supplies the id table, any raw table that the lake lacks, and by default the responses.
     """
-    lake, apis = Lake.at(spark, lake_dir, private=True), apis or LoggedApis(spark, data_dir)
+    lake = Lake.at(spark, lake_dir, private=True)
+    apis = apis or LoggedApis(spark, data_dir, lake)
     run = Run.next_of(lake, "update")
     label, loaded_at = run.run_id, run.load_time(loaded_at)
 

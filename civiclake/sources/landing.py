@@ -3,13 +3,16 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from civiclake.functions.documents import is_filled_object
 from civiclake.functions.quoting import literal, quote
+from civiclake.operators.joins import join_summary
 from civiclake.operators.latest import latest_per_key
 from civiclake.sources.http import IS_SUCCESS, RESPONSE_ORDER
 from civiclake.sources.lake import Lake
-from civiclake.sources.versions import PARQUET, FileFormat, KeyedTable
+from civiclake.sources.versions import PARQUET, FileFormat, KeyedTable, VersionedFolder
+from civiclake.storage import materialize
 
 # A response is worth keeping if it succeeded and its body is a whole, non-empty JSON object.
 IS_USABLE = f"{IS_SUCCESS} AND {is_filled_object('payload')}"
@@ -46,13 +49,32 @@ class Landing:
 
         A newer document replaces its key's older one; keys without a new one keep theirs.
         """
-        named = self.with_file_names(documents)
-        folder = lake.folder("landing", self.name, named.schema, self.file_format)
-        landed = KeyedTable(folder, [self.key], RESPONSE_ORDER)
-        landed.merge(named)
+        landed = KeyedTable(self._folder(lake, documents), [self.key], RESPONSE_ORDER)
+        landed.merge(self.with_file_names(documents))
         return landed.read()
 
+    def without_superseded(self, lake: Lake, responses: DataFrame) -> DataFrame:
+        """Leave out the responses that are no newer than their key's landed document.
+
+        This is decided on keys and times alone. The rest is stored, or Spark would move a later
+        test of the bodies in front of the join, and parse the whole log after all.
+        """
+        folder = self._folder(lake, responses)
+        if not folder.current_paths():
+            return responses
+        order = F.struct(*RESPONSE_ORDER)
+        landed = folder.read().groupBy(quote(self.key)).agg(F.max(order).alias("landed"))
+        newer = join_summary(responses, landed, self.key, "left").where(
+            F.isnull("landed") | (order > F.col("landed"))
+        )
+        ids = materialize(newer.select("response_id"), "newer-response-ids")
+        return materialize(responses.join(ids, "response_id", "left_semi"), "newer-responses")
+
     def with_file_names(self, documents: DataFrame) -> DataFrame:
         key = quote(self.key)
         file_name = f"replace({literal(self.file_name)}, '{{}}', string({key})) AS file_name"
         return documents.selectExpr(key, file_name, "response_id", "fetched_at", "payload")
+
+    def _folder(self, lake: Lake, documents: DataFrame) -> VersionedFolder:
+        schema = self.with_file_names(documents).schema
+        return lake.folder("landing", self.name, schema, self.file_format)

@@ -7,8 +7,8 @@ import pytest
 
 from civiclake.plans import refresh
 from civiclake.plans.ingestion import alignment, deputies, roster
-from civiclake.plans.ingestion.apis import LiveApis, LoggedApis
-from civiclake.plans.inputs import read_id_table
+from civiclake.plans.ingestion.apis import DEPUTY_LANDING, LiveApis, LoggedApis
+from civiclake.plans.inputs import read_id_table, read_input
 from civiclake.plans.quality.fetches import rejection_reasons
 from civiclake.plans.schemas import DEPUTY_FIELDS
 from civiclake.sources.delimited import read_csv
@@ -105,6 +105,28 @@ def test_deputy_documents_are_validated_one_by_one(spark, lake, tmp_path):
     }
 
 
+def test_a_rerun_parses_only_responses_newer_than_the_landed_ones(spark, lake, tmp_path):
+    ids = [{"id": key} for key in (1, 2, 3, 4)]
+    first = [response(10 + key, key, deputy_document(key, "Old"), day(5)) for key in (1, 2, 3)]
+    further = [
+        response(20, 1, deputy_document(1, "Late"), day(4)),
+        response(21, 2, deputy_document(2, "Tied"), day(5)),
+        response(22, 3, {}, day(6)),
+        response(23, 4, deputy_document(4, "New"), day(0)),
+    ]
+    before = write_tables(tmp_path / "before", deputy_ids=ids, deputy_responses=first)
+    after = write_tables(tmp_path / "after", deputy_ids=ids, deputy_responses=first + further)
+    deputies.ingest_deputies(spark, before, lake.root)
+
+    newer = DEPUTY_LANDING.without_superseded(lake, read_input(spark, after, "deputy_responses"))
+    assert_rows(newer.select("response_id"), [(21,), (22,), (23,)])
+    changed = LoggedApis(spark, after, lake).deputy_details()
+    assert_rows(changed.select("response_id"), [(21,), (23,)])
+    rerun = deputies.ingest_deputies(spark, after, lake.root).collect()
+    assert len(rerun) == 4
+    assert_rows(rerun, deputies.ingest_deputies(spark, after))
+
+
 def test_staged_files_keep_the_text_under_dotted_names(spark, lake, tmp_path):
     data_dir = write_tables(
         tmp_path / "data",

@@ -1,9 +1,10 @@
 """Finding all texts within two edits of each other, without comparing all pairs.
 
-A text is cut into segments. Two edits touch two of them at most, so a close text shares all the
-others, each at a nearly known place. Texts meet only in the bucket of such shared segments, which
-keeps the join small even if a third of the table lies in one block. Where a bucket is crowded, its
-texts are cut again within the two segments in which they differ. No pair is missed.
+The few texts of a small block all meet. In a larger one, a text is cut into segments. Two edits
+touch two of them at most, so a close text shares all the others, each at a nearly known place.
+Texts meet only in the bucket of such shared segments, which keeps the join small even if a third
+of the table lies in one block. Where a bucket is crowded, its texts are cut again within the two
+segments in which they differ. No pair is missed.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,9 +14,12 @@ from pyspark.sql import DataFrame
 
 from civiclake.functions.quoting import quote
 from civiclake.operators.reshape import union_all
+from civiclake.session import deal_out
 from civiclake.storage import materialize
 
 MAX_EDITS = 2
+# Cutting a text makes dozens of rows of it, which costs more than this many comparisons.
+_SMALL_BLOCK = 64
 
 
 def close_text_pairs(
@@ -51,12 +55,13 @@ def _meetings(texts: DataFrame, segments: int, crowded_above: int) -> Iterator[D
     masks = list(_masks(segments))
     unshifted = [mask for mask in masks if mask[2:] == (0, 0)]
     shorter = longer = texts
+    most = min(_SMALL_BLOCK, crowded_above)
     while True:
-        shorter, longer = _masked(shorter, unshifted, segments), _masked(longer, masks, segments)
-        others = longer.selectExpr("block", "bucket", "text AS other")
+        # Spark sizes cut texts as if each were still one row, and would broadcast them all.
+        others = longer.selectExpr("block", "bucket", "text AS other").hint("merge")
         # Texts that differ in two characters at most are all real pairs, however many they are.
         sizes = shorter.where(f"length(rest) > {MAX_EDITS}").groupBy("bucket").count()
-        crowded = materialize(sizes.where(f"count > {crowded_above}"), "crowded-buckets")
+        crowded = materialize(sizes.where(f"count > {most}"), "crowded-buckets")
         if crowded.isEmpty():
             yield shorter.join(others, ["bucket", "block"])
             return
@@ -65,6 +70,9 @@ def _meetings(texts: DataFrame, segments: int, crowded_above: int) -> Iterator[D
             materialize(side.join(crowded, "bucket", "left_semi").distinct(), "crowded-texts")
             for side in (shorter, longer)
         )
+        shorter = _masked(deal_out(shorter), unshifted, segments)
+        longer = _masked(deal_out(longer), masks, segments)
+        most = crowded_above
 
 
 def _masks(segments: int) -> Iterator[tuple[int, int, int, int]]:

@@ -77,7 +77,8 @@ def join_in_slices(
         "* EXCEPT (_slices)", "explode(sequence(0L, nvl(_slices, 1) - 1)) AS _slice"
     )
     one, other = (deal_out(side, *key_columns, "_slice") for side in (left_slices, right_copies))
-    return one.join(other, [*keys, "_slice"]).drop("_slice")
+    # Spark's size estimates leave the copies out, so it must not broadcast either side.
+    return one.join(other.hint("merge"), [*keys, "_slice"]).drop("_slice")
 
 
 def join_derived_columns(

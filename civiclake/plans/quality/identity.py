@@ -65,7 +65,11 @@ def repair_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_deputies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of chamber ids born on one day in one town, with names at most two edits apart."""
+    """Pairs of chamber ids born on one day in one town, with names at most two edits apart.
+
+    People are joined by merging. Spark would judge them by their compressed size and broadcast
+    them, although they take many times that in memory.
+    """
     latest = latest_deputies(
         read_input(spark, data_dir, "deputies_raw"),
         data_nascimento=parse_date("datanascimento"),
@@ -73,14 +77,15 @@ def near_duplicate_deputies(spark: SparkSession, data_dir: str) -> DataFrame:
         name="nomecivil",
         cpf="cpf",
     ).where("data_nascimento IS NOT NULL AND town != '' AND name != ''")
-    people = materialize(
-        with_group_aggregates(latest, _BIRTH, having="n_ids > 1", n_ids="count(*)"), "people"
+    born_alike = with_group_aggregates(
+        latest.hint("merge"), _BIRTH, having="n_ids > 1", n_ids="count(*)"
     )
+    people = materialize(born_alike, "people")
     equal_names = people.selectExpr(*_BIRTH, "name", "name", "0").distinct()
     name_pairs = close_text_pairs(people, _BIRTH, "name").union(equal_names)
     one = people.selectExpr(*_BIRTH, "name AS text_a", "id AS one_id", "cpf AS one_cpf")
     other = people.selectExpr(*_BIRTH, "name AS text_b", "id AS other_id", "cpf AS other_cpf")
-    seekers = materialize(name_pairs.join(one, [*_BIRTH, "text_a"]), "close-names")
+    seekers = materialize(name_pairs.join(one.hint("merge"), [*_BIRTH, "text_a"]), "close-names")
     return (
         join_in_slices(seekers, other, [*_BIRTH, "text_b"])
         .where("distance > 0 OR one_id < other_id")

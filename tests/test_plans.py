@@ -2,6 +2,8 @@
 
 import pytest
 
+from civiclake.operators.fuzzy import close_text_pairs
+from civiclake.operators.joins import join_in_slices
 from civiclake.plans.analytics import parties
 from civiclake.plans.ingestion import alignment, deputies, staged_files
 from civiclake.plans.ingestion.apis import ALIGNMENT_LANDING, DEPUTY_LANDING
@@ -10,7 +12,10 @@ from civiclake.plans.preparation import cleaning, layouts, relations
 from civiclake.plans.quality import raw_tables, validation
 from civiclake.plans.warehouse import build
 from civiclake.plans.warehouse.models import FACT_ALIGNMENT_QUARTERLY
+from civiclake.session import small_table
+from civiclake.storage import materialize
 from tests.builders import link, raw_deputy, raw_reading, write_table
+from tests.comparing import assert_rows
 
 
 @pytest.fixture
@@ -85,3 +90,36 @@ def test_spark_can_split_the_hot_keys_of_unreduced_joins(spark, hot_dir, plan_of
     for rows in (gold, facts, raw_tables.gold_row_reconciliation(spark, hot_dir)):
         rows.collect()
         assert "skew=true" in plan_of(rows)
+
+
+def _twice_spelt_names(spark, *names_per_block):
+    """Stored blocks of unlike names, each also with a letter added, and the pairs in them."""
+    pairs = [
+        (block, name, f"{name}x", 1)
+        for block, n_names in enumerate(names_per_block)
+        for name in (chr(0x100 + n) * 12 for n in range(n_names))
+    ]
+    names = [(block, name) for block, *spellings, _ in pairs for name in spellings]
+    return materialize(small_table(spark, names, "block int, name string"), "names"), pairs
+
+
+def test_texts_that_are_cut_into_segments_are_not_broadcast(spark, plan_of):
+    names, expected = _twice_spelt_names(spark, 1, 32, 33, 200)
+    pairs = close_text_pairs(names, ["block"], "name")
+    assert_rows(pairs, expected)
+    plan = plan_of(pairs)
+    assert "Generate" in plan and "BroadcastHashJoin Inner" not in plan
+
+
+def test_the_texts_of_small_blocks_are_not_multiplied(spark, plan_of):
+    names, expected = _twice_spelt_names(spark, 1, 2, 20)
+    pairs = close_text_pairs(names, ["block"], "name")
+    assert_rows(pairs, expected)
+    assert "Generate" not in plan_of(pairs)
+
+
+def test_rows_that_are_copied_to_slices_are_not_broadcast(spark, plan_of):
+    rows = materialize(spark.range(100).selectExpr("id DIV 100 AS key", "id"), "rows")
+    pairs = join_in_slices(rows, rows.toDF("key", "other"), ["key"])
+    assert_rows(pairs, [(0, one, other) for one in range(100) for other in range(100)])
+    assert "BroadcastHashJoin Inner" not in plan_of(pairs)

@@ -10,11 +10,14 @@ from civiclake.operators.columns import compute_once
 from civiclake.operators.joins import join_summary
 from civiclake.operators.reshape import union_all, unpivot
 from civiclake.plans.inputs import read_input
+from civiclake.session import n_shuffle_tasks
+from civiclake.storage import materialize
 
 _DATE_COLUMNS = {
     "deputies_raw": ("datanascimento", "datafalecimento"),
     "alignment_raw": ("trimestre",),
 }
+_ROWS_PER_TASK = 2_000_000
 
 
 def unreadable_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,27 +37,39 @@ def unreadable_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return compute_once(counted, date=parse_date("date_text")).where("date IS NULL").drop("date")
 
 
-def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_audit(
+    spark: SparkSession, data_dir: str, rows_per_task: int = _ROWS_PER_TASK
+) -> DataFrame:
     """For each alignment load: is its grid of deputies and dates whole, and are values possible?
 
-    Several distinct counts in one aggregate would copy every row for each of them. So the cells
-    are counted deputy by deputy, and the dates in a narrow scan of their own.
+    A load has about as many cells as rows, so a distinct count would keep every row in memory.
+    Instead, each date text stands for one bit, and a deputy's dates are kept in words of 64 bits.
+    The ids are counted in a narrow scan of their own.
     """
     alignment = nans_to_nulls(read_input(spark, data_dir, "alignment_raw"))
     load = ("arquivo_origem", "data_carga")
-    by_deputy = alignment.groupBy(*load, "id").agg(
+    bits = _date_bits(alignment, rows_per_task)
+    marked = alignment.join(bits, "trimestre", "left")
+    # Rows with rarer dates seldom share a word, so many of them get tasks in proportion.
+    n_rare = bits.where("word > 0").agg(F.sum("count")).first()[0] or 0
+    if n_rare > rows_per_task:
+        n_tasks = max(n_shuffle_tasks(spark), n_rare // rows_per_task + 1)
+        marked = marked.repartition(n_tasks, *load, "word", "id")
+    by_deputy = marked.groupBy(*load, "word", "id").agg(
         F.expr("count(*) AS n_rows"),
-        F.expr("count(DISTINCT trimestre) AS n_dates"),
+        F.expr("bit_or(nvl(bit, 0)) AS dates"),
         F.expr("count_if(perc_governismo IS NULL) AS n_gaps"),
         F.expr("count_if(perc_governismo < 0 OR perc_governismo > 100) AS n_out_of_range"),
     )
-    deputies = by_deputy.selectExpr(
-        "* EXCEPT (id, n_dates)", "nvl2(id, 1, 0) AS n_ids", "nvl2(id, n_dates, 0) AS n_cells"
+    cells = by_deputy.groupBy(*load, "word").agg(
+        F.expr("bit_count(bit_or(dates)) AS n_dates"),
+        F.expr("sum(nvl2(id, bit_count(dates), 0)) AS n_cells"),
+        *(F.sum(count).alias(count) for count in ("n_rows", "n_gaps", "n_out_of_range")),
     )
-    dates = alignment.groupBy(*load).agg(F.expr("count(DISTINCT trimestre) AS n_dates"))
+    ids = alignment.groupBy(*load).agg(F.expr("count(DISTINCT id) AS n_ids"))
     counts = ("n_rows", "n_ids", "n_dates", "n_cells", "n_gaps", "n_out_of_range")
     return (
-        deputies.unionByName(dates, allowMissingColumns=True)
+        cells.unionByName(ids, allowMissingColumns=True)
         .groupBy(*load)
         .agg(*(F.sum(count).alias(count) for count in counts))
         .selectExpr("*", "n_rows = n_cells AND n_cells = n_ids * n_dates AS is_complete")
@@ -100,3 +115,21 @@ def gold_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
                     ELSE 'ok' END AS finding""",
         )
     )
+
+
+def _date_bits(alignment: DataFrame, rows_per_task: int) -> DataFrame:
+    """Each date text with its ``count`` and its own ``bit`` of a ``word``, the commonest first.
+
+    The numbers are stored, so that every task and every retry sees the same ones.
+    """
+    dated = alignment.where("trimestre IS NOT NULL")
+    dates = materialize(dated.groupBy("trimestre").count(), "date-counts")
+    numbered = (
+        dates.repartition(dates.count() // rows_per_task + 1, "trimestre")
+        .sortWithinPartitions(F.desc("count"), "trimestre")
+        .selectExpr("*", "monotonically_increasing_id() AS number")
+    )
+    bits = numbered.selectExpr(
+        "trimestre", "count", "number DIV 64 AS word", "shiftleft(1L, int(number % 64)) AS bit"
+    )
+    return materialize(bits, "date-bits")

@@ -14,7 +14,7 @@ from civiclake.plans.warehouse import build
 from civiclake.plans.warehouse.models import FACT_ALIGNMENT_QUARTERLY
 from civiclake.session import small_table
 from civiclake.storage import materialize
-from tests.builders import link, raw_deputy, raw_reading, write_table
+from tests.builders import link, raw_deputy, raw_reading, write_table, write_tables
 from tests.comparing import assert_rows
 
 
@@ -68,6 +68,14 @@ def test_all_checks_of_a_table_share_one_scan(spark, data_dir, plan_of):
     assert plan_of(validation.validate_contract(spark, data_dir)).count("ReadSchema") == 2
 
 
+def test_the_load_audit_keeps_no_entry_per_cell(spark, tmp_path, plan_of):
+    readings = [raw_reading(deputy, quarter, 50) for deputy in range(3) for quarter in range(12)]
+    audit = raw_tables.load_audit(spark, write_tables(tmp_path, alignment_raw=readings))
+    assert_rows(audit.drop("arquivo_origem", "data_carga"), [(36, 3, 12, 36, 0, 0, True)])
+    keys = [line for line in plan_of(audit).splitlines() if line.startswith("Keys")]
+    assert keys and not any("trimestre" in line for line in keys)
+
+
 @pytest.fixture
 def hot_dir(tmp_path, as_on_a_cluster, settings):
     """Tables in which one key is hot by the lowered standard that this sets."""

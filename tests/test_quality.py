@@ -5,15 +5,17 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from civiclake import storage
 from civiclake.operators.contracts import Contract, count_failures
 from civiclake.plans.expected_sql import quarter_in
 from civiclake.plans.inputs import read_id_table, read_input
-from civiclake.plans.quality import fetches, validation
+from civiclake.plans.quality import fetches, raw_tables, validation
+from civiclake.plans.quality.expected_sql import LOAD_GRIDS
 from civiclake.plans.schemas import DEPUTY_FIELDS
-from tests.builders import response, write_tables
-from tests.comparing import assert_rows, run_sql
+from tests.builders import raw_reading, response, write_tables
+from tests.comparing import assert_matches_sql, assert_rows, run_sql
 
 JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", list: "array"}
 
@@ -55,6 +57,20 @@ def test_schema_drift_lists_every_leaf_at_any_depth(spark, sample_data, tmp_path
     )
 
 
+@pytest.mark.parametrize("rows_per_task", [100, 10_000])
+def test_loads_with_hundreds_of_dates_are_audited_exactly(spark, tmp_path, rows_per_task):
+    grid = [raw_reading(deputy, quarter, quarter) for deputy in (1, 2) for quarter in range(200)]
+    ragged = [
+        raw_reading(deputy, quarter, percentage, loaded=1)
+        for deputy, step in ((None, 2), (1, 3), (2**40, 7))
+        for quarter in (None, "", *range(0, 300, step))
+        for percentage in (None, float("nan"), -1.0)
+    ]
+    blank = [raw_reading(None, None, None, loaded=2), raw_reading(1, None, 5, loaded=3)]
+    data_dir = write_tables(tmp_path, alignment_raw=grid + ragged + blank)
+    assert_matches_sql(raw_tables.load_audit(spark, data_dir, rows_per_task), LOAD_GRIDS, data_dir)
+
+
 def test_pending_ids_are_written_as_an_id_table(spark, sample_data, lake):
     states = fetches.roster_reconciliation(spark, str(sample_data / "sf0.01"), lake.root)
     pending = states.where("state = 'pending'").select("id").collect()

@@ -61,10 +61,18 @@ def radar_series(alignment: DataFrame) -> DataFrame:
     return newest_values(readings.selectExpr("*", whole))
 
 
-def chamber_series(alignment: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """``radar_series`` by chamber ``id``, across all the radar ids that are mapped to it."""
+def chamber_series(
+    alignment: DataFrame, crosswalk: DataFrame, earlier: DataFrame | None = None
+) -> DataFrame:
+    """``radar_series`` by chamber ``id``, across all the radar ids that are mapped to it.
+
+    An ``earlier`` series, made with the same crosswalk, stands in for the raw rows it came from.
+    """
     series, links = radar_series(alignment), distinct_links(crosswalk)
-    return newest_values(join_crosswalk(series, links, "id", "radar_id", "chamber_id"))
+    mapped = join_crosswalk(series, links, "id", "radar_id", "chamber_id")
+    if earlier is not None:
+        mapped = mapped.unionByName(earlier.select(*mapped.columns))
+    return newest_values(mapped)
 
 
 def overall_percentages(alignment: DataFrame, crosswalk: DataFrame) -> DataFrame:

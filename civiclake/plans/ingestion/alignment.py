@@ -159,6 +159,10 @@ class AlignmentLoads:
         """All rows that were appended, each with the ``response_id`` that brought it."""
         return self._by_response.read()
 
+    def appended(self, label: str) -> DataFrame:
+        """The rows of the finished ``append`` with this label."""
+        return self._by_response.read([self._by_response.find(label)])
+
     @property
     def _by_response(self) -> VersionedFolder:
         schema = f"response_id bigint, {INPUT_SCHEMAS['alignment_raw']}"

@@ -81,11 +81,18 @@ def evaluate(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def current_alignment(
-    deputies_raw: DataFrame, crosswalk_raw: DataFrame, alignment_raw: DataFrame
+    deputies_raw: DataFrame,
+    crosswalk_raw: DataFrame,
+    alignment_raw: DataFrame,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
-    """The newest percentage of each known deputy and quarter, with the deputy's latest labels."""
+    """The newest percentage of each known deputy and quarter, with the deputy's latest labels.
+
+    Given an ``earlier`` ``chamber_series``, ``alignment_raw`` need hold only the rows added since.
+    """
     deputies = latest_deputies(deputies_raw, **NAME | PARTY | STATE)
-    return join_dimension(chamber_series(alignment_raw, crosswalk_raw), deputies, "id").select(
+    series = chamber_series(alignment_raw, crosswalk_raw, earlier)
+    return join_dimension(series, deputies, "id").select(
         "id", "trimestre", *NAME, *PARTY, *STATE, "perc_governismo_trimestre", "data_carga"
     )
 

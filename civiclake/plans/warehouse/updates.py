@@ -8,7 +8,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civiclake.plans.current import NAME, PARTY, STATE, newest_values_table, radar_series
+from civiclake.plans.current import (
+    NAME,
+    PARTY,
+    STATE,
+    chamber_series,
+    latest_deputies,
+    newest_values_table,
+    radar_series,
+)
 from civiclake.plans.ingestion.alignment import AlignmentLoads
 from civiclake.plans.ingestion.apis import REPLAY_LOAD_TIME, Apis, LoggedApis
 from civiclake.plans.inputs import read_input
@@ -41,15 +49,16 @@ def update_warehouse(
     apis = apis or LoggedApis(spark, data_dir, lake)
     run = Run.next_of(lake, "update")
     label, loaded_at = run.run_id, run.load_time(loaded_at)
+    loads = AlignmentLoads(lake)
 
-    def current() -> DataFrame:
-        return current_alignment(**{name: lake.scan("raw", name) for name in SOURCES})
+    def raw_tables() -> dict[str, DataFrame]:
+        return {name: lake.scan("raw", name) for name in SOURCES}
 
     def merge_deputies() -> None:
         merge_fetched_deputies(lake, apis, read_input(spark, data_dir, "deputy_ids"), loaded_at)
 
     def append_alignment() -> None:
-        loads, arrivals = AlignmentLoads(lake), lake.folder("landing", "alignment_arrivals")
+        arrivals = lake.folder("landing", "alignment_arrivals")
         if not arrivals.find(label):
             arrivals.replace(loads.unseen(apis.alignment_versions()), label)
         loads.append(arrivals.read(), label)
@@ -57,7 +66,8 @@ def update_warehouse(
     for name in SOURCES:
         stored_raw_table(lake, data_dir, name)
     before = lake.folder("audit", "alignment_before_update")
-    before.replace(current(), label)
+    is_resumed = before.find(label) is not None
+    before.replace(_snapshot(**raw_tables()), label)
     run_together(
         spark,
         lambda: run.stage("deputies", merge_deputies),
@@ -65,7 +75,11 @@ def update_warehouse(
     )
     declare_sources(lake, lake.root)
     build_models(lake, label=label)
-    after = lake.publish_table("gold", "gold_alignment_current", current(), label)
+    inputs = raw_tables()
+    # While a run was stopped, other jobs may have changed the raw tables behind its snapshot.
+    if not is_resumed:
+        inputs |= {"alignment_raw": loads.appended(label), "earlier": before.read()}
+    after = lake.publish_table("gold", "gold_alignment_current", current_alignment(**inputs), label)
     changes = lake.publish_table("gold", "alignment_changes", _changes(before.read(), after), label)
     run.finish()
     return changes
@@ -112,7 +126,22 @@ def faulty_loads(alignment: DataFrame) -> DataFrame:
     return alignment.where(impossible).select(*_LOAD).distinct()
 
 
-def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
+def _snapshot(
+    deputies_raw: DataFrame, crosswalk_raw: DataFrame, alignment_raw: DataFrame
+) -> DataFrame:
+    """The rows of ``current_alignment``, and those it leaves out, marked by ``lacks_deputy``.
+
+    The update may bring their deputy, whose earlier quarters are then published too.
+    """
+    deputies = latest_deputies(deputies_raw, **NAME | PARTY | STATE)
+    labelled = chamber_series(alignment_raw, crosswalk_raw).join(
+        deputies.selectExpr("*", "false AS lacks_deputy"), "id", "left"
+    )
+    return labelled.fillna({"lacks_deputy": True})
+
+
+def _changes(snapshot: DataFrame, after: DataFrame) -> DataFrame:
+    before = snapshot.where("lacks_deputy IS NOT TRUE")
     watched = f"struct({', '.join(_WATCHED)})"
     return (
         after.join(before.selectExpr(*_KEY, f"{watched} AS old"), _KEY, "left")

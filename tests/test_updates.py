@@ -9,7 +9,9 @@ from civiclake.plans.ingestion.apis import LiveApis, LoggedApis
 from civiclake.plans.quality.fetches import roster_reconciliation
 from civiclake.plans.refresh import refresh_sources_to_gold, run_refresh
 from civiclake.plans.runs import Run
-from civiclake.plans.warehouse import build, merges, updates
+from civiclake.plans.warehouse import build, expected_sql, merges, updates
+from civiclake.plans.warehouse.models import SOURCES
+from civiclake.sources.lake import Lake
 from civiclake.streaming.responses import stream_ingest_alignment
 from tests.builders import (
     alignment_entry,
@@ -17,11 +19,13 @@ from tests.builders import (
     day,
     deputy_document,
     link,
+    raw_deputy,
     raw_reading,
     response,
+    tangled_tables,
     write_tables,
 )
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 
 FIRST, SECOND = date(2023, 1, 1), date(2023, 4, 1)
 # Later than the live answers of the refresh, which carry the time of the test.
@@ -97,6 +101,72 @@ def test_a_stopped_update_gives_the_same_changes_and_a_repeated_one_none(
     assert_rows(gold.select("perc_governismo_trimestre"), [(10,), (20,), (30,)])
 
 
+def _assert_gold_is_as_if_rebuilt(lake):
+    rebuilt = build.current_alignment(**{name: lake.scan("raw", name) for name in SOURCES})
+    assert_rows(lake.scan("gold", "gold_alignment_current"), rebuilt)
+
+
+def test_an_update_publishes_a_new_deputys_history_without_reading_it_again(
+    spark, lake, tmp_path, monkeypatch
+):
+    files_read, publish = {}, Lake.publish_table
+
+    def note_and_publish(self, layer, name, rows, *arguments):
+        files_read[name] = rows.inputFiles()
+        return publish(self, layer, name, rows, *arguments)
+
+    monkeypatch.setattr(Lake, "publish_table", note_and_publish)
+    late = alignment_entry(101, {"2023-03-31": 99, "2023-06-30": 21})
+    data_dir = write_tables(
+        tmp_path / "data",
+        deputies_raw=[raw_deputy(1, party=None)],
+        crosswalk_raw=[link(101, 1), link(102, 2), link(103, 3)],
+        alignment_raw=[
+            *(raw_reading(radar_id, 0, 10.0, loaded=9) for radar_id in (101, 102, 103)),
+            raw_reading(101, 1, 20.0),
+        ],
+        deputy_ids=[{"id": 2}],
+        deputy_responses=[response(1, 2, deputy_document(2))],
+        alignment_responses=[response(5, 1, {"parlamentares": [late]})],
+    )
+    changes = updates.update_warehouse(spark, data_dir, lake.root)
+    assert_rows(
+        changes.select("id", "trimestre", "change_type", "perc_governismo_trimestre"),
+        [(1, SECOND, "updated", 21), (2, FIRST, "inserted", 10)],
+    )
+    assert any("/raw/alignment_raw/" in file for file in files_read["fact_alignment_quarterly"])
+    assert not any("/raw/alignment_raw/" in file for file in files_read["gold_alignment_current"])
+
+
+@pytest.mark.parametrize("n_documents", [0, 4])
+def test_an_update_of_tables_with_nulls_ties_and_repeats_equals_a_rebuild(
+    spark, lake, tmp_path, n_documents
+):
+    documents = [
+        response(n, 1, {"parlamentares": entries}, day(loaded))
+        for n, loaded in enumerate([0, 547, 600, 601][:n_documents])
+        for quarters in [{"2023-03-31": 50 + n, f"202{n + 2}-12-31": 86.5, "2023-06-30": 101}]
+        for entries in [[alignment_entry(radar_id, quarters) for radar_id in range(7 + n, 50, 2)]]
+    ]
+    tables = tangled_tables(1) | {"alignment_responses": documents * 2}
+    tables["deputies_raw"] = tables["deputies_raw"][:30] * 2
+    data_dir = write_tables(tmp_path / "data", **tables)
+    changes = updates.update_warehouse(spark, data_dir, lake.root)
+    assert not changes.isEmpty()
+    assert_matches_sql(changes, expected_sql.ALIGNMENT_CHANGES, data_dir)
+    _assert_gold_is_as_if_rebuilt(lake)
+
+
+def test_a_resumed_update_sees_what_was_withdrawn_meanwhile(spark, refreshed, news_dir, stop_write):
+    with stop_write("gold_alignment_current", after=0):
+        updates.update_warehouse(spark, news_dir, refreshed.root, loaded_at=LOADED)
+    first_load = refreshed.scan("raw", "alignment_raw").where("perc_governismo = 10")
+    updates.withdraw_loads(spark, news_dir, refreshed.root, first_load)
+    changes = updates.update_warehouse(spark, news_dir, refreshed.root, loaded_at=LOADED)
+    assert_rows(changes.select("id", "trimestre"), [(1, SECOND), (2, SECOND)])
+    _assert_gold_is_as_if_rebuilt(refreshed)
+
+
 def test_a_stopped_withdrawal_is_finished_and_loses_no_row(spark, lake, tmp_path, stop_write):
     sound = [raw_reading(1, 0, 10.0), raw_reading(2, 0, float("nan"))]
     faulty = [raw_reading(1, n, value, loaded=5) for n, value in enumerate([11.0, 12.0, 101.0])]

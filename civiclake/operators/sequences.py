alignment_revisions: shuffle ordinary deputies' readings once

Symptom: Listing revisions shuffled 288 MB for an 18 MB table.
Evidence: All 3.2 million versions crossed four shuffles (grouping, ranges, and a window each inside and across stretches), a route that only an id and quarter with very many rows needs.
Fix: A count per hash slot finds such hot keys, which keep that route; for all others one shuffle and sort both picks each load's greatest percentage and finds the one before it, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 405 -> 376 s, shuffle 3.00 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.37 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 1569 -> 1064 s, shuffle 18.24 -> 4.84 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 2.21 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 638 -> 369 MB; with hot keys, at 1 GB of input CPU 390 -> 310 s, shuffle 2.80 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.41 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 302 -> 336 MB.

@@ -3,13 +3,35 @@
 A window over a key puts all of its rows in one task. Both operators cut each key's history into
 stretches instead, and work in two steps. The first settles the rows inside each stretch. The
 second brings together only the first and last row of every stretch, to settle the seams.
+
+Each step is a shuffle. A job can spare its ordinary keys those by finding the hot ones first.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civiclake.session import n_shuffle_tasks
+
+# The stretch for keys that are known to be small: all of a key's rows, which leaves no seams.
+WHOLE_KEY = "0"
+
+_SLOTS_PER_TASK = 16
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition, never null, for the keys that hold over half of one task's share of the rows.
+
+    Keys are counted by hash slot, so what is shuffled and collected for that does not grow with
+    their number. The few that share a slot with a hot key count as hot too.
+    """
+    n_tasks = n_shuffle_tasks(rows.sparkSession)
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS_PER_TASK * n_tasks))
+    sizes = dict(rows.groupBy(slot).count().collect())
+    share = sum(sizes.values()) / n_tasks
+    return slot.isin([number for number, size in sizes.items() if size > share / 2])
+
 
 def with_previous(
     rows: DataFrame,
@@ -24,11 +46,14 @@ def with_previous(
     falls along that order, such as the day of a timestamp. Without one, stretches are ranges of
     equal size, which costs a further shuffle but holds however the rows bunch up in time.
     """
+    preceding = F.lag(F.struct(*columns))
+    if stretch == WHOLE_KEY:
+        whole = Window.partitionBy(*keys).orderBy(*order)
+        return rows.withColumn("previous", preceding.over(whole))
     if stretch is None:
         rows = rows.repartitionByRange(*keys, *order)
     inside = Window.partitionBy(*keys, "_stretch").orderBy(*order)
     seams = Window.partitionBy(*keys, "_settled_stretch").orderBy(*order)
-    preceding = F.lag(F.struct(*columns))
     is_inner = F.lag(F.lit(True)).over(inside) & F.lead(F.lit(True)).over(inside)
     return (
         rows.withColumn("_stretch", F.expr(stretch or "spark_partition_id()"))

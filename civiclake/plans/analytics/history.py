@@ -11,7 +11,7 @@ from civiclake.operators.checks import check_unique
 from civiclake.operators.columns import compute_once
 from civiclake.operators.joins import join_summary
 from civiclake.operators.latest import latest_per_key
-from civiclake.operators.sequences import spells, with_previous
+from civiclake.operators.sequences import WHOLE_KEY, find_hot_keys, spells, with_previous
 from civiclake.plans.current import LOAD_ORDER, quarterly_readings, read_chamber_series
 from civiclake.plans.inputs import read_input
 from civiclake.plans.schemas import DEPUTY_CONTRACT
@@ -32,14 +32,20 @@ def party_sightings(responses: DataFrame) -> DataFrame:
 
 
 def revisions(alignment: DataFrame) -> DataFrame:
-    """Each time that a load changed a radar id's percentage for a quarter."""
-    versions = (
-        quarterly_readings(alignment.where("id IS NOT NULL"))
-        .groupBy("id", "trimestre", "data_carga")
-        .agg(F.expr("max(perc_governismo) AS value"))
+    """Each time that a load changed a radar id's percentage for a quarter.
+
+    A load's version is its greatest percentage. For an ordinary id and quarter, one shuffle and
+    sort both finds the versions and orders them. Hot ones are reduced first and cut into stretches.
+    """
+    keys, order, columns = ["id", "trimestre"], ["data_carga"], ["data_carga", "value"]
+    readings = quarterly_readings(alignment.where("id IS NOT NULL")).selectExpr(
+        *keys, *order, "perc_governismo AS value"
     )
-    ordered = with_previous(
-        versions, keys=["id", "trimestre"], order=["data_carga"], columns=["data_carga", "value"]
+    is_hot = find_hot_keys(readings, keys)
+    ordinary = _greatest_of_each_load(readings.where(~is_hot))
+    hot = readings.where(is_hot).groupBy(*keys, *order).agg(F.expr("max(value) AS value"))
+    ordered = with_previous(ordinary, keys, order, columns, WHOLE_KEY).unionByName(
+        with_previous(hot, keys, order, columns)
     )
     return ordered.where("value != previous.value").selectExpr(
         "id",
@@ -51,6 +57,14 @@ def revisions(alignment: DataFrame) -> DataFrame:
     )
 
 
+def _greatest_of_each_load(readings: DataFrame) -> DataFrame:
+    """Unlike a grouping, this leaves each id and quarter's rows together and in order of time."""
+    rising = "OVER (PARTITION BY id, trimestre ORDER BY data_carga, value)"
+    is_beaten = f"lead(value) {rising} IS NOT NULL AND lead(data_carga) {rising} <=> data_carga"
+    marked = readings.withColumn("is_beaten", F.expr(is_beaten))
+    return marked.where("NOT is_beaten").drop("is_beaten")
+
+
 def alignment_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time that a later load changed a deputy's percentage for a quarter."""
     return revisions(read_input(spark, data_dir, "alignment_raw"))

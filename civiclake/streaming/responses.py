@@ -44,12 +44,13 @@ def stream_current_deputies(
             newly_rejected = rejected.join(held.read(), "response_id", "left_anti")
             newest = latest_per_key(checked.where(PASSES), ["deputy_id"], RESPONSE_ORDER)
             records = deputies.accepted_records(newest).drop("file_name")
-            run_together(
+            quarantined, _ = run_together(
                 spark,
                 lambda: quarantine.append(newly_rejected, label),
                 lambda: current.merge(records, label),
             )
-            held.add(newly_rejected.select("response_id"), label)
+            # Using ``newly_rejected`` again would repeat its shuffle and its scan of the held ids.
+            held.add(quarantine.read([quarantined]).select("response_id"), label)
 
     responses = read_stream(lake, data_dir, "deputy_responses")
     catch_up(lake, "current_deputies", DEPUTY_LANDING.usable_documents(responses), store_batch)

@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from civiclake.sources.buckets import BucketedTable, Buckets
 from civiclake.streaming import expected_sql, party_figures, responses
 from tests.builders import deputy_document, response, write_table
 from tests.comparing import assert_matches_sql, assert_rows
@@ -50,6 +51,39 @@ def test_a_stream_resumes_and_takes_late_rows(
         assert_rows(held.select("response_id"), held.select("response_id").distinct())
 
 
+def test_a_batchs_new_rejects_are_worked_out_once_and_held_once(
+    spark, lake, tmp_path, monkeypatch, capsys, stop_write
+):
+    add = Buckets.add
+
+    def explain_and_add(buckets, rows, label):
+        rows.explain()
+        add(buckets, rows, label)
+
+    monkeypatch.setattr(Buckets, "add", explain_and_add)
+    # The faulty bodies are made up for the test.
+    nameless = response(2, 1, deputy_document(1, name=None))
+    batches = [
+        [response(1, 1, deputy_document(1)), nameless, nameless],
+        [response(3, 1, None), response(4, 1, '{"dados": '), response(5, 2, "{}", status=None)],
+        [nameless, response(6, None, {"dados": 1})],
+    ]
+    for number, rows in enumerate(batches):
+        file = tmp_path / "deputy_responses.parquet" / f"{number}.parquet"
+        write_table(file, "deputy_responses", rows)
+    with stop_write("streamed_deputy_documents", after=0, completed=True):
+        responses.stream_current_deputies(spark, str(tmp_path), lake.root)
+    current = responses.stream_current_deputies(spark, str(tmp_path), lake.root)
+
+    assert_rows(current.select("deputy_id", "response_id"), [(1, 1)])
+    quarantined = lake.folder("quarantine", "streamed_deputy_documents").read()
+    assert_rows(quarantined.select("response_id"), [(2,), (6,)])
+    held = lake.folder("state", "quarantined_responses", "response_id bigint")
+    assert_rows(BucketedTable(held, "response_id").read(), [(2,), (6,)])
+    plans = capsys.readouterr().out
+    assert "FileScan" in plans and "Exchange" not in plans and "Join" not in plans
+
+
 def test_a_batch_of_one_deputy_needs_no_other_bucket_of_the_state(spark, lake, tmp_path):
     def deliver(name, keys, party, first_id):
         rows = [response(first_id + key, key, deputy_document(key, party=party)) for key in keys]

@@ -131,9 +131,13 @@ class AlignmentLoads:
 
     lake: Lake
 
-    def unseen(self, documents: DataFrame) -> DataFrame:
-        """One copy of each response that no earlier ``append`` has dealt with."""
-        seen = self._seen.touched_by(documents).read()
+    def unseen(self, documents: DataFrame, whole_log: bool = False) -> DataFrame:
+        """One copy of each response that no earlier ``append`` has dealt with.
+
+        A batch is first read to find its buckets of the seen ids. A ``whole_log`` is compared with
+        all of them, which costs less than parsing it a second time.
+        """
+        seen = (self._seen if whole_log else self._seen.touched_by(documents)).read()
         return documents.dropDuplicates(["response_id"]).join(seen, "response_id", "left_anti")
 
     def append(self, unseen: DataFrame, label: str) -> None:

@@ -60,7 +60,7 @@ def update_warehouse(
     def append_alignment() -> None:
         arrivals = lake.folder("landing", "alignment_arrivals")
         if not arrivals.find(label):
-            arrivals.replace(loads.unseen(apis.alignment_versions()), label)
+            arrivals.replace(loads.unseen(apis.alignment_versions(), whole_log=True), label)
         loads.append(arrivals.read(), label)
 
     for name in SOURCES:

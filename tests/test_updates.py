@@ -157,6 +157,30 @@ def test_an_update_of_tables_with_nulls_ties_and_repeats_equals_a_rebuild(
     _assert_gold_is_as_if_rebuilt(lake)
 
 
+def test_an_update_reads_the_alignment_log_once_and_skips_what_was_streamed(
+    spark, lake, news_dir, tmp_path
+):
+    stream_ingest_alignment(spark, news_dir, lake.root)
+    new = response(6, None, {"parlamentares": [alignment_entry(101, {"2023-03-31": 10})]})
+    later = write_tables(tmp_path / "later", alignment_responses=[new, new, response(7, 1, None)])
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    class CountingApis(LoggedApis):
+        def alignment_versions(self):
+            log = super().alignment_versions().union(LoggedApis(spark, later).alignment_versions())
+            return log.mapInArrow(counted, log.schema)
+
+    updates.update_warehouse(spark, news_dir, lake.root, CountingApis(spark, news_dir))
+    loaded = lake.scan("raw", "alignment_raw").select("perc_governismo")
+    assert_rows(loaded, [(10.0,), (20.0,), (30.0,)])
+    assert n_read.value == 4
+
+
 def test_a_resumed_update_sees_what_was_withdrawn_meanwhile(spark, refreshed, news_dir, stop_write):
     with stop_write("gold_alignment_current", after=0):
         updates.update_warehouse(spark, news_dir, refreshed.root, loaded_at=LOADED)
